@@ -1,0 +1,51 @@
+"""Small bookkeeping files, on whichever file system the session's Hadoop settings reach."""
+
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder that need not exist yet. All names are relative to it."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._jvm = spark._jvm
+        root = self._jvm.org.apache.hadoop.fs.Path(str(path))
+        self._system = root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._root = self._system.makeQualified(root)
+        self.path: str = self._root.toString()
+
+    def exists(self, name: str) -> bool:
+        """Whether there is a file or folder of that name."""
+        return self._system.exists(self._child(name))
+
+    def glob(self, pattern: str) -> list[str]:
+        """The sorted names that match a pattern such as `logs/*.json`."""
+        matches = self._system.globStatus(self._child(pattern)) or []
+        return sorted(match.getPath().toString()[len(self.path) + 1 :] for match in matches)
+
+    def size(self, name: str) -> int:
+        """The number of bytes in a file, or in all files below a folder."""
+        return self._system.getContentSummary(self._child(name)).getLength()
+
+    def read_text(self, name: str) -> str:
+        """The whole content of a small text file."""
+        stream = self._system.open(self._child(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create_text(self, name: str, text: str) -> None:
+        """Create a file that appears whole or not at all. An existing one is never replaced."""
+        draft = self._child(f"{name}.{uuid4().hex}.draft")
+        stream = self._system.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if self.exists(name) or not self._system.rename(draft, self._child(name)):
+            raise FileExistsError(f"{self.path}/{name}")
+
+    def _child(self, name: str):
+        return self._root.suffix(f"/{name}")

@@ -1,0 +1,14 @@
+"""A handful of already computed values as a DataFrame."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
+
+
+def literal_rows(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
+    """Like `createDataFrame`, but as constants in the plan, so no Python worker has to start."""
+    structs = F.array(*(F.struct(*map(F.lit, row)) for row in rows))
+    typed = structs.cast(ArrayType(StructType.fromDDL(schema)))
+    return spark.range(1, numPartitions=1).select(F.inline(typed))

@@ -1,0 +1,42 @@
+"""Working space on storage that outlives any executor."""
+
+import tempfile
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def scratch_dir(spark: SparkSession, purpose: str) -> str:
+    """A new, unused path inside the shared folder named by `spark.checkpoint.dir`."""
+    return f"{_shared_root(spark).rstrip('/')}/{purpose}-{uuid4().hex}"
+
+
+def cut_lineage(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once, into shared Parquet files, and continue from those.
+
+    Compared with `checkpoint()`, later steps can skip columns and are planned with true sizes.
+    """
+    spark = rows.sparkSession
+    path = scratch_dir(spark, "step")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def pin_partitions(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once, keeping their partitions and order exactly as they come out."""
+    context = rows.sparkSession.sparkContext
+    root = _shared_root(rows.sparkSession)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
+    return rows.checkpoint()
+
+
+def _shared_root(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if root:
+        return root
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyfold-"))
+    return context.getCheckpointDir()
