@@ -61,9 +61,9 @@ def activity_flags(
     df: DataFrame, bitmap: str = "total_active_bit", spans: Mapping[str, int] = SPANS
 ) -> DataFrame:
     """Add `dim_active_<name>` for each span, longest first: any active day within it."""
-    longest_first = sorted(spans, key=spans.get, reverse=True)
+    bits, longest_first = F.col(bitmap), sorted(spans, key=spans.get, reverse=True)
     return df.withColumns(
-        {f"dim_active_{name}": recent_days(F.col(bitmap), spans[name]) > 0 for name in longest_first}
+        {f"dim_active_{name}": recent_days(bits, spans[name]) > 0 for name in longest_first}
     )
 
 

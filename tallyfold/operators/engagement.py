@@ -61,8 +61,8 @@ def growth_accounting(snapshot: DataFrame) -> DataFrame:
         .groupBy("activity_date")
         .agg(*(F.count_if(F.col("move") == kind).alias(kind) for kind in kinds))
     )
-    stale = F.col("known_users") - sum(map(F.col, kinds))
-    return _on_calendar(counts, snapshot).select("activity_date", *kinds, stale.alias("stale_users"))
+    stale = (F.col("known_users") - sum(map(F.col, kinds))).alias("stale_users")
+    return _on_calendar(counts, snapshot).select("activity_date", *kinds, stale)
 
 
 def churn_by_activity(snapshot: DataFrame) -> DataFrame:
@@ -75,10 +75,10 @@ def churn_by_activity(snapshot: DataFrame) -> DataFrame:
         .select(
             month,
             F.size(F.filter("months", lambda listed: listed == month)).alias("active_days"),
-            F.array_contains("months", F.add_months(month, 1)).alias("came_back"),
+            (~F.array_contains("months", F.add_months(month, 1))).alias("churned"),
         )
         .groupBy("month_start", "active_days")
-        .agg(F.count("*").alias("user_count"), F.count_if(~F.col("came_back")).alias("churned_users"))
+        .agg(F.count("*").alias("user_count"), F.count_if("churned").alias("churned_users"))
         .withColumn("churn_rate", F.col("churned_users") / F.col("user_count"))
     )
 
@@ -90,14 +90,15 @@ def weekly_retention(snapshot: DataFrame) -> DataFrame:
         return F.floor(F.datediff(day, "cohort_week") / 7).cast("int")
 
     weeks = F.array_distinct(F.transform("dates_active", week_number))
-    users = F.col("users_by_week")
+    users_by_week = F.map_from_entries(F.collect_list(F.struct("week_number", "count")))
+    users = F.col("users")
     return (
         snapshot.withColumn("cohort_week", F.trunc(F.array_min("dates_active"), "week"))
         .select("cohort_week", "snapshot_date", F.explode(weeks).alias("week_number"))
         .groupBy("cohort_week", "snapshot_date", "week_number")
         .count()
         .groupBy("cohort_week", "snapshot_date")
-        .agg(F.map_from_entries(F.collect_list(F.struct("week_number", "count"))).alias("users_by_week"))
+        .agg(users_by_week.alias("users"))
         .withColumn(
             "week_number", F.explode(F.sequence(F.lit(0), week_number(F.col("snapshot_date"))))
         )
@@ -121,7 +122,7 @@ def activity_streaks(snapshot: DataFrame, keys: Sequence[str]) -> DataFrame:
         return F.datediff(run.last_day, run.first_day) + 1
 
     def longest_first(run: Column) -> Column:
-        return F.struct((-length(run)).alias("rank"), run.first_day.alias("first_day"), run.alias("run"))
+        return F.struct((-length(run)).alias("rank"), run.alias("run"))
 
     newest = F.get("runs", 0)
     pauses = F.transform("runs", lambda run: F.datediff(run.next_day, run.last_day) - 1)
@@ -190,7 +191,8 @@ def activity_lapses(lists: DataFrame, keys: Sequence[str], quiet_days: int) -> D
 def _visits(snapshot: DataFrame) -> DataFrame:
     """A row per listed day, with the same entity's visit before and after it."""
     index = F.col("index")
-    return snapshot.select("*", F.posexplode("dates_active").alias("index", "activity_date")).select(
+    days = snapshot.select("*", F.posexplode("dates_active").alias("index", "activity_date"))
+    return days.select(
         "snapshot_date",
         "activity_date",
         F.get("dates_active", index + 1).alias("previous_date"),
@@ -207,4 +209,5 @@ def _on_calendar(counts: DataFrame, snapshot: DataFrame) -> DataFrame:
         .groupBy("activity_date")
         .agg(F.sum("count").alias("known_users"))
     )
-    return known.join(counts, "activity_date", "left").fillna(0).select(*counts.columns, "known_users")
+    days = known.join(counts, "activity_date", "left").fillna(0)
+    return days.select(*counts.columns, "known_users")

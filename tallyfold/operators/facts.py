@@ -52,10 +52,10 @@ def clock_to_minutes(df: DataFrame, column: str, name: str) -> DataFrame:
     return df.withColumn(name, clock_minutes(F.col(column)))
 
 
-def project_fact(df: DataFrame, dims: Mapping[str, str], measures: Sequence[str]) -> DataFrame:
-    """Name a fact's columns: `dim_<name>` from the mapped columns, then `m_<measure>`."""
+def project_fact(df: DataFrame, dims: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """Keep `dims` as `dim_<name>`, to filter and group by, and `measures` as `m_<name>`."""
     return df.select(
-        *(F.col(source).alias(f"dim_{name}") for name, source in dims.items()),
+        *(F.col(name).alias(f"dim_{name}") for name in dims),
         *(F.col(name).alias(f"m_{name}") for name in measures),
     )
 
@@ -66,7 +66,7 @@ def build_fact(
     on: Sequence[str],
     grain: Sequence[str],
     order_by: Sequence[str],
-    dims: Mapping[str, str],
+    dims: Sequence[str],
     measures: Sequence[str],
     derive: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:

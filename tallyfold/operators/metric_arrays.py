@@ -117,9 +117,9 @@ def metric_array_repair(
     length = F.coalesce("_length", days_in_month(F.col("month_start")))
     before = fill_slots(length, F.col("_stored"))
     after = fill_slots(length, F.col(metric), F.col("_stored"))
-    corrections = lookup_join(_monthly_slots(daily, keys, [metric]), lengths, ["month_start"], "left")
     return (
-        corrections.join(stored, month_keys, "left")
+        lookup_join(_monthly_slots(daily, keys, [metric]), lengths, ["month_start"], "left")
+        .join(stored, month_keys, "left")
         .where(after != before)
         .select(
             *month_keys,

@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfold.functions.keys import all_filled
-from tallyfold.operators.joins import lookup_join
+from tallyfold.operators.joins import null_safe_join
+from tallyfold.sources.scratch import cut_lineage
 
 _EXAMPLES_SHOWN = 5
 
@@ -25,12 +26,11 @@ def key_violations(df: DataFrame, keys: Sequence[str], *details: Column) -> Data
 
     `details` are further aggregates to report for each such key.
     """
-    problem = F.when(~all_filled(keys), "null_key").when(F.col("row_count") > 1, "duplicate_key")
     return (
         df.groupBy(*keys)
         .agg(F.count("*").alias("row_count"), *details)
-        .withColumn("problem", problem)
-        .where(F.col("problem").isNotNull())
+        .where(~all_filled(keys) | (F.col("row_count") > 1))
+        .withColumn("problem", F.when(all_filled(keys), "duplicate_key").otherwise("null_key"))
     )
 
 
@@ -52,15 +52,27 @@ def key_conflicts(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def split_on_key(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Split rows into those with a filled key of their own and the rest, with their `problem`.
+    """Split stored rows into those with a filled key of their own, and the rest with a `problem`.
 
-    All rows of a shared key are rejected, because nothing says which of them is right.
+    All rows of a shared key are rejected, because nothing says which of them is right. The key is
+    checked at once, on its own columns; the rows move only if its violations are too many to
+    broadcast.
     """
-    filled = df.where(all_filled(keys))
-    shared = key_violations(filled, keys).select(*keys, "problem")
-    accepted = lookup_join(filled, shared, keys, "left_anti").select(*df.columns)
-    unkeyed = df.where(~all_filled(keys)).withColumn("problem", F.lit("null_key"))
-    return accepted, unkeyed.unionByName(lookup_join(filled, shared, keys))
+    violations = cut_lineage(key_violations(df, keys).select(*keys, "problem"))
+    accepted = null_safe_join(df, violations, keys, "left_anti")
+    return accepted, null_safe_join(df, violations, keys, "inner")
+
+
+def sole_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows that `split_on_key` accepts, in one pass over input that is costly to repeat."""
+    values = (F.first(name).alias(name) for name in df.columns if name not in keys)
+    return (
+        df.where(all_filled(keys))
+        .groupBy(*keys)
+        .agg(F.count("*").alias("_rows"), *values)
+        .where(F.col("_rows") == 1)
+        .select(*df.columns)
+    )
 
 
 def domain_violations(

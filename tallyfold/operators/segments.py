@@ -80,10 +80,9 @@ def _by_segment(vectors: Means) -> Column:
 
 def _nearest(vector: Column, centres: Means) -> Column:
     """The segment with the nearest centre; the lowest one on a tie."""
-    candidates = F.transform(
-        F.map_entries(_by_segment(centres)),
-        lambda entry: F.struct(
-            squared_distance(vector, entry["value"]).alias("distance"), entry["key"].alias("segment")
-        ),
-    )
-    return F.array_min(candidates)["segment"]
+
+    def candidate(entry: Column) -> Column:
+        distance = squared_distance(vector, entry["value"])
+        return F.struct(distance.alias("distance"), entry["key"].alias("segment"))
+
+    return F.array_min(F.transform(F.map_entries(_by_segment(centres)), candidate))["segment"]

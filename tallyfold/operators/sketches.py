@@ -64,7 +64,7 @@ def estimate_month_overlap(sketches: DataFrame) -> DataFrame:
         .withColumn("later_month", F.explode(months_since))
         .where(F.col("later_month") > F.col("earlier_month"))
     )
-    later = sketches.select(F.col("month_start").alias("later_month"), F.col("sketch").alias("later"))
+    later = sketches.withColumnsRenamed({"month_start": "later_month", "sketch": "later"})
     sets = {
         "either_users": F.theta_union("earlier", "later", THETA_PRECISION),
         "retained_users": F.theta_intersection("earlier", "later"),

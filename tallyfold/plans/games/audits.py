@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyfold.functions.text import clock_form
 from tallyfold.operators.facts import clock_to_minutes, enrich_details, token_flags
 from tallyfold.operators.quality import domain_violations, key_violations
+from tallyfold.plans.games.facts import first_headers
 from tallyfold.plans.games.model import ABSENCE_CODES, FACT_KEY, GAME, LINE, START_POSITIONS
 from tallyfold.sources.raw import GAME_DETAILS, GAMES
 
@@ -13,12 +14,11 @@ from tallyfold.sources.raw import GAME_DETAILS, GAMES
 def fact_key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     """The fact keys that deduplication cannot save, such as two games on one day."""
     lines = GAME_DETAILS.read(spark, source_dir).select(*LINE).distinct()
-    first_date = F.min("game_date_est").alias("dim_game_date")
-    dates = GAMES.read(spark, source_dir).groupBy(*GAME).agg(first_date)
-    keyed = enrich_details(lines, dates, GAME, ["dim_game_date"]).withColumnsRenamed(
-        {"team_id": "dim_team_id", "player_id": "dim_player_id"}
+    headers = first_headers(GAMES.read(spark, source_dir).select(*GAME, "game_date_est"))
+    keys = enrich_details(lines, headers, GAME, ["game_date_est"]).withColumnsRenamed(
+        {"game_date_est": "dim_game_date", "team_id": "dim_team_id", "player_id": "dim_player_id"}
     )
-    return key_violations(keyed, FACT_KEY, F.sort_array(F.collect_list("game_id")).alias("game_ids"))
+    return key_violations(keys, FACT_KEY, F.sort_array(F.collect_list("game_id")).alias("game_ids"))
 
 
 def start_position_violations(spark: SparkSession, source_dir: str) -> DataFrame:

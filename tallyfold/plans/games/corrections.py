@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyfold.functions.keys import all_filled
 from tallyfold.operators.facts import dedup_first
 from tallyfold.operators.merge import pair_rows, replace_rows, upsert
+from tallyfold.plans.games.facts import first_headers
 from tallyfold.plans.games.model import GAME, LINE
 from tallyfold.sources.raw import GAME_DETAILS, GAMES
 from tallyfold.sources.scratch import cut_lineage
@@ -67,7 +68,7 @@ def game_schedule_upsert(
     table = Warehouse(spark, warehouse_dir).table(GAME_SCHEDULE)
     games = GAMES.read(spark, source_dir)
     if not table.exists():
-        table.replace(dedup_first(games, GAME, ["game_date_est"]))
+        table.replace(first_headers(games))
     announced = dedup_first(games, GAME, [F.desc("game_date_est")])
     table.replace(upsert(table.read(), announced, GAME, ["game_date_est"]))
     return table.read()

@@ -3,8 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfold.operators.facts import build_fact, clock_to_minutes, match_flag, token_flags
-from tallyfold.operators.quality import split_on_key
+from tallyfold.operators.facts import (
+    build_fact,
+    clock_to_minutes,
+    dedup_first,
+    match_flag,
+    project_fact,
+    token_flags,
+)
+from tallyfold.operators.quality import sole_rows, split_on_key
 from tallyfold.plans.games.model import (
     ABSENCE_CODES,
     FACT_KEY,
@@ -17,6 +24,16 @@ from tallyfold.sources.raw import GAME_DETAILS, GAMES
 from tallyfold.sources.scratch import cut_lineage
 from tallyfold.sources.warehouse import Warehouse
 
+_HEADER_ORDER = ("game_date_est",)
+_DIMS = (
+    "game_date", "season", "team_id", "player_id", "player_name", "start_position",
+    "is_playing_at_home", *ABSENCE_CODES, "game_id",
+)
+_MEASURES = (
+    "minutes", "fgm", "fga", "fg3m", "fg3a", "ftm", "fta", "oreb", "dreb", "reb",
+    "ast", "stl", "blk", "turnovers", "pf", "pts", "plus_minus",
+)
+
 
 def game_fact_load(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
@@ -36,41 +53,36 @@ def game_fact_load(
 
 
 def game_fact_candidates(spark: SparkSession, source_dir: str) -> DataFrame:
-    """One fact row per game, team and player, before the fact table's key is enforced."""
-    return fact_candidates(GAME_DETAILS.read(spark, source_dir), GAMES.read(spark, source_dir))
-
-
-def fact_candidates(lines: DataFrame, games: DataFrame) -> DataFrame:
-    """The fact table's columns and `dim_game_id`, from raw lines and headers.
+    """One fact row per game, team and player, before the fact table's key is enforced.
 
     Of a game's headers the earliest counts, and of a line's versions the smallest.
     """
-    columns = [*FCT_GAME_DETAILS.struct.names, "dim_game_id"]
-    dims = [name.removeprefix("dim_") for name in columns if name.startswith("dim_")]
-    return build_fact(
-        lines,
-        games,
-        on=GAME,
-        grain=LINE,
-        order_by=["game_date_est"],
-        dims={name: name for name in dims} | {"game_date": "game_date_est"},
-        measures=[name.removeprefix("m_") for name in columns if name.startswith("m_")],
-        derive=_describe_lines,
-    )
+    lines, games = GAME_DETAILS.read(spark, source_dir), GAMES.read(spark, source_dir)
+    return build_fact(lines, games, GAME, LINE, _HEADER_ORDER, _DIMS, _MEASURES, _describe)
+
+
+def first_headers(games: DataFrame) -> DataFrame:
+    """The header that counts for each game."""
+    return dedup_first(games, GAME, _HEADER_ORDER)
+
+
+def as_facts(lines: DataFrame) -> DataFrame:
+    """Turn lines that carry their header into the fact table's columns, and `dim_game_id`."""
+    return project_fact(_describe(lines), _DIMS, _MEASURES)
 
 
 def current_facts(spark: SparkSession, source_dir: str, warehouse_dir: str | None) -> DataFrame:
     """The facts to report on: a warehouse's table, loaded if missing, or else computed afresh."""
     if warehouse_dir is None:
-        accepted, _ = split_on_key(game_fact_candidates(spark, source_dir), FACT_KEY)
-        return FCT_GAME_DETAILS.conform(accepted)
+        return sole_rows(game_fact_candidates(spark, source_dir).drop("dim_game_id"), FACT_KEY)
     table = Warehouse(spark, warehouse_dir).table(FCT_GAME_DETAILS)
     return table.read() if table.exists() else game_fact_load(spark, source_dir, warehouse_dir)
 
 
-def _describe_lines(lines: DataFrame) -> DataFrame:
+def _describe(lines: DataFrame) -> DataFrame:
     return (
-        lines.transform(match_flag, "team_id", "home_team_id", "is_playing_at_home")
+        lines.withColumnRenamed("game_date_est", "game_date")
+        .transform(match_flag, "team_id", "home_team_id", "is_playing_at_home")
         .transform(token_flags, "comment_text", ABSENCE_CODES)
         .transform(clock_to_minutes, "min_played", "minutes")
         .withColumn("minutes", F.col("minutes").cast("float"))

@@ -10,6 +10,7 @@ from tallyfold.operators.facts import (
     match_flag,
     token_flags,
 )
+from tallyfold.plans.games.facts import first_headers
 from tallyfold.plans.games.model import ABSENCE_CODES, GAME, LINE
 from tallyfold.sources.raw import GAME_DETAILS, GAMES
 
@@ -26,7 +27,7 @@ def surviving_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def dated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every delivered line that has a header, with its game's date, season and teams."""
-    headers = dedup_first(GAMES.read(spark, source_dir), GAME, ["game_date_est"])
+    headers = first_headers(GAMES.read(spark, source_dir))
     return enrich_details(raw_lines(spark, source_dir), headers, GAME, headers.drop(*GAME).columns)
 
 

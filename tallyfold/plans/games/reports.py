@@ -39,7 +39,9 @@ def player_absence_report(
     )
 
 
-def fact_rollup(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def fact_rollup(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Totals by player and team, player and season, team and season, and overall, in one pass."""
     player, team, season = "dim_player_id", "dim_team_id", "dim_season"
     grain = (

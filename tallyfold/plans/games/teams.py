@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyfold.functions.keys import all_filled
 from tallyfold.operators.facts import dedup_first
 from tallyfold.operators.ratings import strength_ratings
+from tallyfold.plans.games.facts import first_headers
 from tallyfold.plans.games.model import GAME, LINE
 from tallyfold.sources.raw import GAME_DETAILS, GAMES
 
@@ -43,7 +44,7 @@ def _team_results(spark: SparkSession, source_dir: str) -> DataFrame:
         .groupBy("game_id", "team_id")
         .agg(F.sum("pts").alias("score"))
     )
-    games = dedup_first(GAMES.read(spark, source_dir), GAME, ["game_date_est"])
+    games = first_headers(GAMES.read(spark, source_dir))
     for side in ("home", "visitor"):
         side_scores = scores.toDF("game_id", f"{side}_team_id", f"{side}_score")
         games = games.join(side_scores, ["game_id", f"{side}_team_id"])

@@ -77,6 +77,8 @@ def rebuilt_snapshot(warehouse: Warehouse, reports: DataFrame, season: int) -> D
     """The stored rebuilt snapshot of `season`, first built if it is missing."""
     table = warehouse.table(REBUILT_PLAYERS)
     if not table.holds(season):
-        rows = dimension_snapshots(reports, REBUILT_DIMENSION, FIRST_SEASON, season, final_only=True)
+        rows = dimension_snapshots(
+            reports, REBUILT_DIMENSION, FIRST_SEASON, season, final_only=True
+        )
         table.write_snapshot(rows, [season])
     return table.snapshot(season)

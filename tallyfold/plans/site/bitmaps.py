@@ -3,10 +3,10 @@
 import calendar
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyfold.functions.bits import bit_text
+from tallyfold.functions.bits import WIDTH, bit_text
 from tallyfold.functions.dates import ONE_DAY, day_range
 from tallyfold.operators.bitmap import (
     active_day_counts,
@@ -98,6 +98,32 @@ def long_history_bitmaps(
     return table.read()
 
 
+def bitmap_block_churn(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Churn from each 32-day block to the next over the whole history, from stored bitmaps only.
+
+    Of a block's users, `churned_users` skip the following block and `lost_users` never return.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    table = warehouse.table(USER_BITMAP_BLOCKS)
+    if not table.exists():
+        long_history_bitmaps(spark, source_dir, warehouse.path)
+    block, next_seen = F.col("block_number"), F.col("next_seen")
+    return (
+        table.read()
+        .withColumn("next_seen", F.lag(block).over(Window.partitionBy(*USER).orderBy(block)))
+        .where(block > 0)
+        .groupBy(block, F.date_sub("snapshot_date", block * WIDTH + 1).alias("block_end"))
+        .agg(
+            F.count("*").alias("user_count"),
+            F.count_if(~next_seen.eqNullSafe(block - 1)).alias("churned_users"),
+            F.count_if(next_seen.isNull()).alias("lost_users"),
+        )
+        .withColumn("churn_rate", F.col("churned_users") / F.col("user_count"))
+    )
+
+
 def bitmap_daily_roll(
     spark: SparkSession,
     source_dir: str,

@@ -75,6 +75,18 @@ FROM ages
 GROUP BY ALL
 """
 
+BITMAP_BLOCK_CHURN = f"""
+WITH blocks AS (
+    SELECT *, list(block_number) OVER (PARTITION BY user_id) AS seen FROM ({LONG_HISTORY_BITMAPS})
+)
+SELECT block_number, snapshot_date - 32 * block_number - 1 AS block_end, count(*) AS user_count,
+    count(*) FILTER (NOT list_contains(seen, block_number - 1)) AS churned_users,
+    count(*) FILTER (list_min(seen) = block_number) AS lost_users,
+    churned_users / user_count AS churn_rate
+FROM blocks WHERE block_number > 0
+GROUP BY block_number, snapshot_date
+"""
+
 BITMAP_DAILY_ROLL = f"""
 WITH {ACTIVITY},
 ages AS (SELECT user_id, DATE '2023-01-23' - day AS age FROM user_days)

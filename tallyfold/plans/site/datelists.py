@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallyfold.functions.dates import ONE_DAY, day_range
 from tallyfold.functions.text import ascii_lower
 from tallyfold.operators.datelist import (
+    daily_active,
     datelist_backfill,
     datelist_history,
     datelist_rewind,
@@ -25,6 +26,7 @@ from tallyfold.plans.site.model import (
     USERS_CUMULATED,
 )
 from tallyfold.plans.site.text_events import LOADED, parse_text_events
+from tallyfold.sources.catalog import BucketedTable
 from tallyfold.sources.raw import SITE_EVENTS, TEXT_EVENTS
 from tallyfold.sources.spec import TableSpec
 from tallyfold.sources.warehouse import Table, Warehouse
@@ -67,6 +69,31 @@ def user_datelist_daily_load(
     return table.snapshot(day)
 
 
+def user_datelist_bucketed_load(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    day: date = LAST_DAY,
+    first_day: date = FIRST_DAY,
+    buckets: int = 16,
+) -> DataFrame:
+    """The nightly load on a table bucketed by user, which shuffles only the day's visitors.
+
+    Use it when most known users are dormant. Choose `buckets` so that each takes a few hundred
+    megabytes of a snapshot.
+    """
+    table = BucketedTable(Warehouse(spark, warehouse_dir), USERS_CUMULATED, USER, buckets)
+    events = SITE_EVENTS.read(spark, source_dir)
+    yesterday = day - ONE_DAY
+    if not table.holds(yesterday):
+        known = datelist_snapshot(events, USER, EVENT_TIME, first_day, yesterday)
+        table.write_snapshot(table.align(known), [yesterday])
+    visits = table.align(daily_active(events, USER, EVENT_TIME, day, day))
+    today = datelist_step(table.snapshot(yesterday), visits, USER, "activity_date", day)
+    table.write_snapshot(today, [day])
+    return table.snapshot(day)
+
+
 def user_datelist_catch_up(
     spark: SparkSession,
     source_dir: str,
@@ -86,9 +113,9 @@ def user_datelist_catch_up(
     if missing:
         since = missing[0]
         log.info("resuming at %s, discarding %d folders", since, len(table.unreferenced()))
-        previous = table.spec.empty(spark) if since == first_day else table.snapshot(since - ONE_DAY)
+        known = table.spec.empty(spark) if since == first_day else table.snapshot(since - ONE_DAY)
         events = SITE_EVENTS.read(spark, source_dir)
-        latest = datelist_step(previous, events, USER, EVENT_TIME, missing[-1], since)
+        latest = datelist_step(known, events, USER, EVENT_TIME, missing[-1], since)
         snapshots = datelist_history(latest, since).where(F.col("snapshot_date").isin(missing))
         table.write_snapshot(snapshots, missing)
     return (

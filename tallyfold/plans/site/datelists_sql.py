@@ -14,6 +14,8 @@ USER_DATELIST_DAILY_LOAD = f"""
 SELECT * FROM ({USER_DATELIST_BACKFILL}) WHERE snapshot_date = DATE '2023-01-31'
 """
 
+USER_DATELIST_BUCKETED_LOAD = USER_DATELIST_DAILY_LOAD
+
 USER_DATELIST_CATCH_UP = f"""
 SELECT snapshot_date, count(*) AS user_count,
     count(*) FILTER (list_contains(dates_active, snapshot_date)) AS active_count,

@@ -71,7 +71,8 @@ def hit_array_daily_upsert(
     for day in days:
         month = [(SITE_HITS, day.replace(day=1))]
         hits = daily_metric(events, USER, EVENT_TIME, day, day, {SITE_HITS: F.count("*")})
-        table.write_snapshot(metric_array_step(table.read(month), hits, USER, SITE_HITS, day), month)
+        arrays = metric_array_step(table.read(month), hits, USER, SITE_HITS, day)
+        table.write_snapshot(arrays, month)
     return table.read()
 
 
@@ -98,16 +99,17 @@ def metric_daily_totals(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Site-wide hits per day, from adding the stored arrays slot by slot and dating each slot."""
-    arrays = _stored_arrays(spark, source_dir, warehouse_dir)
+    arrays = stored_hit_arrays(spark, source_dir, warehouse_dir)
     sums = sum_metric_arrays(arrays, ["metric_name", "month_start"])
-    return metric_array_to_days(sums, "summed_array").withColumnRenamed("metric_value", "total_hits")
+    days = metric_array_to_days(sums, "summed_array")
+    return days.withColumnRenamed("metric_value", "total_hits")
 
 
 def metric_array_length_histogram(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Count the stored arrays by month and length. An aligned month has a single row."""
-    arrays = _stored_arrays(spark, source_dir, warehouse_dir)
+    arrays = stored_hit_arrays(spark, source_dir, warehouse_dir)
     return array_length_histogram(arrays, "metrics_array", ["month_start"])
 
 
@@ -118,7 +120,7 @@ def metric_array_slot_sums(
     slots: Sequence[int] = (1, 2, 3),
 ) -> DataFrame:
     """Add chosen slots of the stored arrays over all users, to compare how months start."""
-    arrays = _stored_arrays(spark, source_dir, warehouse_dir)
+    arrays = stored_hit_arrays(spark, source_dir, warehouse_dir)
     return sum_metric_arrays(arrays, ["metric_name", "month_start"], slots)
 
 
@@ -126,7 +128,7 @@ def hit_array_days(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Expand the stored arrays back into a row per user and day, zeros included."""
-    return metric_array_to_days(_stored_arrays(spark, source_dir, warehouse_dir))
+    return metric_array_to_days(stored_hit_arrays(spark, source_dir, warehouse_dir))
 
 
 def metric_rolling_week(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -178,7 +180,7 @@ def hit_arrays(events: DataFrame, start: date | None = None, end: date | None =
     return metric_array_backfill(hits, USER, [SITE_HITS], start, end)
 
 
-def _stored_arrays(spark: SparkSession, source_dir: str, warehouse_dir: str | None) -> DataFrame:
+def stored_hit_arrays(spark: SparkSession, source_dir: str, warehouse_dir: str | None) -> DataFrame:
     """The stored hit arrays. A missing table is first loaded through the latest day with a hit."""
     table = Warehouse(spark, warehouse_dir).table(ARRAY_METRICS)
     if not table.exists():

@@ -98,7 +98,7 @@ def page_daily_hits(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def page_array_step(spark: SparkSession, source_dir: str, day: date = REPORT_DAY) -> DataFrame:
-    """Every page's monthly hit arrays through `day`, made by adding that day to the earlier ones."""
+    """Every page's monthly hit arrays through `day`, made by adding that day to earlier ones."""
     daily = page_daily_hits(spark, source_dir)
     earlier = metric_array_backfill(daily, PAGE, [PAGE_HITS], end=day - ONE_DAY)
     return metric_array_step(cut_lineage(earlier), daily, PAGE, PAGE_HITS, day)

@@ -1,0 +1,66 @@
+"""Bucketed snapshot tables, so that a nightly step does not shuffle the state it builds on."""
+
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from urllib.parse import unquote
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tallyfold.sources.spec import TableSpec
+from tallyfold.sources.warehouse import Table, Warehouse
+
+
+class BucketedTable(Table):
+    """A table whose partitions are each split into `buckets` files by a hash of `bucket_by`.
+
+    Joining one partition, or checking its key, then moves none of its rows. Spark learns about
+    buckets only from the catalog, so each write and read registers its folder there for a moment.
+    The number of buckets is part of the table's folder name, since files cannot be read with
+    another.
+    """
+
+    def __init__(
+        self, warehouse: Warehouse, spec: TableSpec, bucket_by: Sequence[str], buckets: int
+    ):
+        super().__init__(warehouse.spark, f"{warehouse.path}/{spec.name}_{buckets}_buckets", spec)
+        self.bucket_by = list(bucket_by)
+        self.buckets = buckets
+
+    def align(self, rows: DataFrame) -> DataFrame:
+        """Shuffle other rows into the table's buckets, before they are joined to it or written."""
+        return rows.repartition(self.buckets, *self.bucket_by)
+
+    def _save(self, writer: DataFrameWriter, path: str) -> None:
+        with self._external_table() as name:
+            bucketed = writer.bucketBy(self.buckets, self.bucket_by).sortBy(self.bucket_by)
+            bucketed.saveAsTable(name, format="parquet", path=path)
+
+    def _scan(self, folders: Iterable[str | None]) -> DataFrame:
+        folders = [name for name in folders if name]
+        if len(folders) != 1:
+            return super()._scan(folders)
+        values = dict(unquote(level).split("=", 1) for level in folders[0].split("/")[2:])
+        in_files = StructType([column for column in self.spec.struct if column.name not in values])
+        location = f"{self.folder.path}/{folders[0]}".replace("'", r"\'")
+        with self._external_table() as name:
+            self.spark.sql(
+                f"""CREATE TABLE {name} ({in_files.toDDL()}) USING parquet
+                CLUSTERED BY ({", ".join(self.bucket_by)}) INTO {self.buckets} BUCKETS
+                LOCATION '{location}'"""
+            )
+            rows = self.spark.table(name)
+        for column, value in values.items():
+            rows = rows.withColumn(column, F.lit(value).cast(self.spec.struct[column].dataType))
+        return rows.select(*self.spec.struct.names)
+
+    @contextmanager
+    def _external_table(self) -> Iterator[str]:
+        """A new catalog name. Dropping an external table leaves its files alone."""
+        name = f"{self.spec.name}_{uuid4().hex}"
+        try:
+            yield name
+        finally:
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")

@@ -2,6 +2,7 @@
 
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -9,8 +10,7 @@ class Folder:
     """A folder that need not exist yet. All names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark._jvm
-        root = self._jvm.org.apache.hadoop.fs.Path(str(path))
+        root = spark._jvm.org.apache.hadoop.fs.Path(str(path))
         self._system = root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self._root = self._system.makeQualified(root)
         self.path: str = self._root.toString()
@@ -21,8 +21,23 @@ class Folder:
 
     def glob(self, pattern: str) -> list[str]:
         """The sorted names that match a pattern such as `logs/*.json`."""
-        matches = self._system.globStatus(self._child(pattern)) or []
-        return sorted(match.getPath().toString()[len(self.path) + 1 :] for match in matches)
+        return [self._name(match) for match in self._system.globStatus(self._child(pattern)) or []]
+
+    def last(self, pattern: str) -> str | None:
+        """The last name that `glob` would give, without fetching the others from the JVM."""
+        matches = self._system.globStatus(self._child(pattern))
+        return self._name(matches[-1]) if matches else None
+
+    def make(self, name: str) -> None:
+        """Create a folder unless it exists."""
+        self._system.mkdirs(self._child(name))
+
+    def move(self, name: str, new_name: str) -> None:
+        """Rename a file or folder. An existing one is never replaced."""
+        if self.exists(new_name):
+            raise FileExistsError(f"{self.path}/{new_name}")
+        if not self._system.rename(self._child(name), self._child(new_name)):
+            raise OSError(f"cannot move {name} to {new_name} in {self.path}")
 
     def size(self, name: str) -> int:
         """The number of bytes in a file, or in all files below a folder."""
@@ -38,14 +53,16 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Create a file that appears whole or not at all. An existing one is never replaced."""
-        draft = self._child(f"{name}.{uuid4().hex}.draft")
-        stream = self._system.create(draft, False)
+        draft = f"{name}.{uuid4().hex}.draft"
+        stream = self._system.create(self._child(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists(name) or not self._system.rename(draft, self._child(name)):
-            raise FileExistsError(f"{self.path}/{name}")
+        self.move(draft, name)
 
-    def _child(self, name: str):
+    def _child(self, name: str) -> JavaObject:
         return self._root.suffix(f"/{name}")
+
+    def _name(self, status: JavaObject) -> str:
+        return status.getPath().toString()[len(self.path) + 1 :]

@@ -35,7 +35,7 @@ class Source:
 
     def stream(self, spark: SparkSession, inbox: str) -> DataFrame:
         """Follow a folder in which Parquet files of this table keep arriving."""
-        return spark.readStream.schema(self.schema).parquet(inbox)
+        return spark.readStream.schema(self.schema).parquet(inbox, recursiveFileLookup=True)
 
     def check(self, spark: SparkSession, source_dir: str) -> None:
         """Raise `SchemaMismatch` unless the files have every declared column and type.

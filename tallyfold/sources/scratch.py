@@ -11,12 +11,13 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_root(spark).rstrip('/')}/{purpose}-{uuid4().hex}"
 
 
-def cut_lineage(rows: DataFrame) -> DataFrame:
+def cut_lineage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute `rows` once, into shared Parquet files, and continue from those.
 
     Compared with `checkpoint()`, later steps can skip columns and are planned with true sizes.
+    Pass `spark` to continue in another session, as when leaving that of a stream's batch.
     """
-    spark = rows.sparkSession
+    spark = spark or rows.sparkSession
     path = scratch_dir(spark, "step")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

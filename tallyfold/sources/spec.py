@@ -50,7 +50,10 @@ class TableSpec:
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Bind `rows` to the schema by name, nested fields included."""
-        return rows.select(*self.struct.names).to(self.struct)
+        rows = rows.select(*self.struct.names)
+        # `to` rebuilds every array element by element, even where the types already agree.
+        fits = rows.schema.simpleString() == self.struct.simpleString()
+        return rows if fits else rows.to(self.struct)
 
     def check(self, rows: DataFrame) -> None:
         """Raise `ConstraintViolation` if `rows` break the key, a label list or a rule."""

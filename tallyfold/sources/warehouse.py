@@ -1,9 +1,9 @@
 """Modelled tables in plain Parquet, changed by write, audit, publish.
 
 Overwriting Parquet in place loses rows when a job stops midway, cannot read the partition that
-it replaces, and cannot tell a half-written day from a complete one. So each write goes to a
-folder of its own and is checked there. It becomes part of the table only when a small version
-file names it::
+it replaces, and cannot tell a half-written day from a complete one. So rows are first staged in a
+folder of their own and checked there. They enter the table only when a small version file names
+that folder::
 
     users_cumulated/data/write=5f0c.../snapshot_date=2023-01-30/part-....parquet
     users_cumulated/versions/0000000007.json
@@ -14,12 +14,12 @@ one writer at a time and any number of readers.
 
 import json
 import logging
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Hashable, Iterable
+from dataclasses import asdict, dataclass, field
 from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyfold.operators.merge import replace_rows
@@ -31,7 +31,7 @@ from tallyfold.sources.spec import TableSpec
 log = logging.getLogger(__name__)
 
 # A partition column's value, or a tuple of values where there are several such columns.
-Partition = object
+Partition = Hashable
 # Partition name -> its folder, or None for a partition that is complete but has no rows.
 Layout = dict[str, str | None]
 
@@ -48,6 +48,15 @@ class Staged:
     layout: Layout
 
 
+@dataclass(frozen=True)
+class _Version:
+    """The content of a version file. Without `columns`, there is no table."""
+
+    number: int = 0
+    columns: str | None = None
+    layout: Layout = field(default_factory=dict)
+
+
 class Table:
     """One stored table. The object holds no state, so any process can pick up after another."""
 
@@ -58,15 +67,15 @@ class Table:
 
     def exists(self) -> bool:
         """Whether the table has been created and not dropped since."""
-        return self._head()["columns"] is not None
+        return self._latest().columns is not None
 
     def partitions(self) -> list[str]:
         """The names of the complete partitions, such as `season=2021`."""
-        return sorted(self._layout())
+        return sorted(self._current().layout)
 
     def missing(self, partitions: Iterable[Partition]) -> list[Partition]:
         """Those of `partitions` that no completed write has covered."""
-        layout = self._layout()
+        layout = self._current().layout
         return [partition for partition in partitions if self._name(partition) not in layout]
 
     def holds(self, partition: Partition) -> bool:
@@ -75,10 +84,8 @@ class Table:
 
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """The rows as they are now, of all or some partitions. Later writes do not affect them."""
-        if not self.exists():
-            raise MissingTable(f"there is no table at {self.folder.path}")
-        layout = self._layout()
-        names = layout if partitions is None else map(self._name, partitions)
+        layout = self._existing(self._current()).layout
+        names = layout if partitions is None else dict.fromkeys(map(self._name, partitions))
         return self._scan(layout.get(name) for name in names)
 
     def snapshot(self, partition: Partition) -> DataFrame:
@@ -87,114 +94,115 @@ class Table:
             raise MissingTable(f"{self.spec.name} lacks {self._name(partition)}")
         return self.read([partition])
 
-    def size(self) -> int:
-        """The bytes that the current rows take."""
-        return sum(self.folder.size(name) for name in self._layout().values() if name)
-
     def unreferenced(self) -> list[str]:
         """Folders of replaced, refused or unfinished writes, which are not part of the table."""
-        current = set(self._head()["layout"].values())
+        current = set(self._latest().layout.values())
         return [f"{self.folder.path}/{name}" for name in self._folders("*") if name not in current]
 
-    def stage(self, rows: DataFrame) -> Staged:
-        """Write rows to a new folder without changing the table.
-
-        Files are sorted by key, which costs no shuffle, compresses well and lets a lookup skip
-        most of each file.
-        """
-        rows = self.spec.conform(rows)
-        if self.spec.sort_order:
-            rows = rows.sortWithinPartitions(*self.spec.sort_order)
-        write = uuid4().hex
-        writer = rows.write.partitionBy(*self.spec.partition_by)
-        writer.parquet(f"{self.folder.path}/data/write={write}")
-        folders = self._folders(write)
-        layout = {unquote("/".join(name.split("/")[2:])): name for name in folders}
-        return Staged(self._scan(folders), layout)
+    def replace(self, rows: DataFrame) -> None:
+        """Make `rows` the whole content of the table."""
+        self.publish(self.stage(rows))
 
-    def publish(self, staged: Staged, partitions: Iterable[Partition] | None = None) -> None:
-        """Check staged rows, then let them replace `partitions`, or else the whole table.
+    def write_snapshot(
+        self, rows: DataFrame, partitions: Iterable[Partition] | None = None
+    ) -> None:
+        """Replace `partitions`, by default those that `rows` fall in, and keep all others.
 
-        A named partition for which nothing is staged becomes empty.
+        A named partition that gets no rows becomes empty.
         """
-        if partitions is None:
-            self._publish(staged, kept={})
-            return
-        cleared = dict.fromkeys(map(self._name, partitions))
+        base = self._current()
+        staged = self.stage(rows)
+        names = staged.layout if partitions is None else map(self._name, partitions)
+        cleared = dict.fromkeys(names)
         strays = sorted(staged.layout.keys() - cleared.keys())
         if strays:
             raise ValueError(f"{self.spec.name}: rows outside the replaced partitions: {strays}")
-        self._publish(staged, kept=self._layout() | cleared)
-
-    def replace(self, rows: DataFrame) -> None:
-        """Make `rows` the whole content of the table."""
-        self.publish(self.stage(rows))
-
-    def write_snapshot(self, rows: DataFrame, partitions: Iterable[Partition] | None = None) -> None:
-        """Replace `partitions`, by default those that `rows` fall in, and keep all others."""
-        staged = self.stage(rows)
-        if partitions is None:
-            self._publish(staged, kept=self._layout())
-        else:
-            self.publish(staged, partitions)
+        self._publish(staged, base, kept=base.layout | cleared)
 
     def merge(self, rows: DataFrame) -> None:
         """Insert rows, replacing those with the same key. Rewrites only their partitions.
 
         A key must always fall in the same partition.
         """
+        base = self._current()
         staged = self.stage(rows)
-        layout = self._layout()
-        touched = [layout.get(name) for name in staged.layout]
+        touched = [base.layout.get(name) for name in staged.layout]
         if any(touched):
             staged = self.stage(replace_rows(self._scan(touched), staged.rows, self.spec.key))
-        self._publish(staged, kept=layout)
+        self._publish(staged, base, kept=base.layout)
+
+    def stage(self, rows: DataFrame) -> Staged:
+        """Write rows to a new folder without changing the table.
+
+        Files are sorted by key, which costs no shuffle, compresses well and lets a lookup skip
+        most of each file.
+        """
+        rows = self.spec.conform(rows)
+        if self.spec.sort_order:
+            rows = rows.sortWithinPartitions(*self.spec.sort_order)
+        write = uuid4().hex
+        writer = rows.write.partitionBy(*self.spec.partition_by)
+        self._save(writer, f"{self.folder.path}/data/write={write}")
+        folders = self._folders(write)
+        layout = {unquote("/".join(name.split("/")[2:])): name for name in folders}
+        return Staged(self._scan(folders), layout)
+
+    def publish(self, staged: Staged) -> None:
+        """Check staged rows, then make them the whole content of the table."""
+        self._publish(staged, self._latest(), kept={})
 
     def create(self) -> None:
         """Start the table afresh, with its declared columns and no rows."""
-        self._commit(self.spec.struct.simpleString(), {})
+        self._commit(self._latest(), self.spec.struct.simpleString(), {})
 
     def truncate(self) -> None:
         """Empty an existing table and keep its stored definition."""
-        if not self.exists():
-            raise MissingTable(f"there is no table at {self.folder.path}")
-        self._commit(self._head()["columns"], {})
+        base = self._existing(self._latest())
+        self._commit(base, base.columns, {})
 
     def drop(self) -> None:
         """Give up the table's rows and definition."""
-        self._commit(None, {})
+        self._commit(self._latest(), None, {})
 
-    def _publish(self, staged: Staged, kept: Layout) -> None:
+    def _publish(self, staged: Staged, base: _Version, kept: Layout) -> None:
         self.spec.check(staged.rows)
-        self._commit(self.spec.struct.simpleString(), kept | staged.layout)
-
-    def _commit(self, columns: str | None, layout: Layout) -> None:
-        version = self._head()["version"] + 1
-        content = json.dumps({"version": version, "columns": columns, "layout": layout}, indent=1)
-        self.folder.create_text(f"versions/{version:010d}.json", content)
-        log.info("published %s version %d", self.spec.name, version)
-
-    def _head(self) -> dict:
-        versions = self.folder.glob("versions/*.json")
-        if not versions:
-            return {"version": 0, "columns": None, "layout": {}}
-        return json.loads(self.folder.read_text(versions[-1]))
-
-    def _layout(self) -> Layout:
-        head = self._head()
-        if head["columns"] not in (None, self.spec.struct.simpleString()):
-            raise SchemaMismatch(f"{self.spec.name} is stored as {head['columns']}")
-        return head["layout"]
+        self._commit(base, self.spec.struct.simpleString(), kept | staged.layout)
+
+    def _commit(self, base: _Version, columns: str | None, layout: Layout) -> None:
+        """Write the version after `base`; fails if another writer got there first."""
+        version = _Version(base.number + 1, columns, layout)
+        content = json.dumps(asdict(version), indent=1)
+        self.folder.create_text(f"versions/{version.number:010d}.json", content)
+        log.info("published %s version %d", self.spec.name, version.number)
+
+    def _latest(self) -> _Version:
+        name = self.folder.last("versions/*.json")
+        return _Version() if name is None else _Version(**json.loads(self.folder.read_text(name)))
+
+    def _current(self) -> _Version:
+        """The latest version, provided that its rows have the declared columns."""
+        version = self._latest()
+        if version.columns not in (None, self.spec.struct.simpleString()):
+            raise SchemaMismatch(f"{self.spec.name} is stored as {version.columns}")
+        return version
+
+    def _existing(self, version: _Version) -> _Version:
+        if version.columns is None:
+            raise MissingTable(f"there is no table at {self.folder.path}")
+        return version
 
     def _name(self, partition: Partition) -> str:
         values = partition if isinstance(partition, tuple) else (partition,)
         pairs = zip(self.spec.partition_by, values, strict=True)
         return "/".join(f"{column}={value}" for column, value in pairs)
 
-    def _folders(self, write: str) -> Sequence[str]:
+    def _folders(self, write: str) -> list[str]:
         levels = [f"write={write}", *(f"{column}=*" for column in self.spec.partition_by)]
         return self.folder.glob("/".join(["data", *levels]))
 
+    def _save(self, writer: DataFrameWriter, path: str) -> None:
+        writer.parquet(path)
+
     def _scan(self, folders: Iterable[str | None]) -> DataFrame:
         paths = [f"{self.folder.path}/{name}" for name in folders if name]
         if not paths:

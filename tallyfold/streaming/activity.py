@@ -16,7 +16,7 @@ from tallyfold.sources.raw import SITE_EVENTS
 from tallyfold.sources.spec import TableSpec
 from tallyfold.sources.warehouse import Warehouse
 from tallyfold.streaming.live import LiveEntityTable, LiveTable
-from tallyfold.streaming.replay import DELIVERIES, replay
+from tallyfold.streaming.replay import replay
 
 
 class LiveDatelists(LiveEntityTable):
@@ -131,8 +131,8 @@ class LiveHostCounts(LiveTable):
         )
         counted = {
             "hit_count": hits,
-            "unique_hits": hits.dropDuplicates(),
-            "active_users": hits.dropna(subset="user_id").select(*group, "user_id").dropDuplicates(),
+            "unique_hits": hits.distinct(),
+            "active_users": hits.dropna(subset="user_id").select(*group, "user_id").distinct(),
         }
         tallies = [rows.select(*group, F.lit(name).alias("kind")) for name, rows in counted.items()]
         return (
@@ -148,35 +148,35 @@ class LiveHostCounts(LiveTable):
 
 
 def stream_user_datelist(
-    spark: SparkSession, source_dir: str, deliveries: int = DELIVERIES
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Replay the hit log as a stream that keeps every user's date list current."""
-    return replay(LiveDatelists(Warehouse(spark)), source_dir, deliveries)
+    """Take in the hit log as a stream, and keep every user's date list current."""
+    return replay(LiveDatelists(Warehouse(spark, warehouse_dir)), source_dir)
 
 
 def stream_activity_bitmap(
-    spark: SparkSession, source_dir: str, deliveries: int = DELIVERIES
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Replay the hit log as a stream that keeps a fixed-size bitmap per user."""
-    return replay(LiveBitmaps(Warehouse(spark)), source_dir, deliveries)
+    """Take in the hit log as a stream, and keep a fixed-size bitmap per user."""
+    return replay(LiveBitmaps(Warehouse(spark, warehouse_dir)), source_dir)
 
 
 def stream_user_lapses(
-    spark: SparkSession, source_dir: str, deliveries: int = DELIVERIES
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Replay the hit log as a stream that flags when users lapse and when they return."""
-    return replay(LiveLapses(Warehouse(spark)), source_dir, deliveries)
+    """Take in the hit log as a stream, and flag when users lapse and when they return."""
+    return replay(LiveLapses(Warehouse(spark, warehouse_dir)), source_dir)
 
 
 def stream_metric_arrays(
-    spark: SparkSession, source_dir: str, deliveries: int = DELIVERIES
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Replay the hit log as a stream that keeps the monthly hit arrays current."""
-    return replay(LiveHitArrays(Warehouse(spark)), source_dir, deliveries)
+    """Take in the hit log as a stream, and keep the monthly hit arrays current."""
+    return replay(LiveHitArrays(Warehouse(spark, warehouse_dir)), source_dir)
 
 
 def stream_daily_host_counts(
-    spark: SparkSession, source_dir: str, deliveries: int = DELIVERIES
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Replay the hit log as a stream that keeps daily counts per host."""
-    return replay(LiveHostCounts(Warehouse(spark)), source_dir, deliveries)
+    """Take in the hit log as a stream, and keep daily counts per host."""
+    return replay(LiveHostCounts(Warehouse(spark, warehouse_dir)), source_dir)

@@ -1,12 +1,13 @@
 """The fact table fed by a stream of box-score lines."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyfold.operators.facts import dedup_first, enrich_details
-from tallyfold.operators.joins import lookup_join, null_safe_join
+from tallyfold.operators.joins import null_safe_join
 from tallyfold.operators.merge import replace_rows
 from tallyfold.operators.quality import split_on_key
-from tallyfold.plans.games.facts import fact_candidates
+from tallyfold.plans.games.facts import as_facts, first_headers
 from tallyfold.plans.games.model import (
     FACT_KEY,
     FCT_GAME_DETAILS,
@@ -17,28 +18,25 @@ from tallyfold.plans.games.model import (
 from tallyfold.sources.raw import GAME_DETAILS, GAMES
 from tallyfold.sources.scratch import cut_lineage
 from tallyfold.sources.spec import TableSpec
-from tallyfold.sources.warehouse import Table, Warehouse
+from tallyfold.sources.warehouse import Warehouse
 from tallyfold.streaming.live import LiveTable
-from tallyfold.streaming.replay import DELIVERIES, replay
+from tallyfold.streaming.replay import replay
 
 SURVIVING_LINES = TableSpec(
     "surviving_game_details",
-    f"{GAME_DETAILS.schema}, game_date_est DATE, season INT",
+    f"{GAME_DETAILS.schema}, game_date_est DATE, season INT, home_team_id BIGINT",
     key=LINE,
     nullable_key=True,
     partition_by=("season",),
 )
 
-# The fact table's key, under the names that a line has for it.
-_LINE_FACT_KEY = ("game_date_est", "team_id", "player_id")
-
 
 class LiveGameFacts(LiveTable):
     """`fct_game_details` and its rejects, equal after every batch to a load of all lines so far.
 
     A new line can beat a stored version or collide with another game on its day. So the best
-    version of every line is kept in a table, and each batch settles again just the fact keys that
-    its lines have. `games` is a fixed table of headers.
+    version of every line is kept in a table of its own, and the facts of the seasons that a batch
+    touches are derived from it again. `games` is a fixed table of headers.
     """
 
     source = GAME_DETAILS
@@ -46,7 +44,8 @@ class LiveGameFacts(LiveTable):
 
     def __init__(self, warehouse: Warehouse, games: DataFrame):
         super().__init__(warehouse)
-        self.headers = cut_lineage(dedup_first(games, GAME, ["game_date_est"]))
+        self.headers = cut_lineage(first_headers(games))
+        self.overlapping_seasons = _overlapping_seasons(self.headers)
         self.lines = warehouse.table(SURVIVING_LINES)
         self.rejects = warehouse.table(REJECTED_GAME_DETAILS)
 
@@ -55,37 +54,40 @@ class LiveGameFacts(LiveTable):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         """Merge one batch into the three tables. Repeating it after a stop between them is safe."""
-        arrived = cut_lineage(
-            enrich_details(dedup_first(batch, LINE), self.headers, GAME, ["game_date_est", "season"])
+        header_cols = ["game_date_est", "season", "home_team_id"]
+        arrived = enrich_details(
+            cut_lineage(batch, self.warehouse.spark), self.headers, GAME, header_cols
         )
-        keys = arrived.select(*_LINE_FACT_KEY).distinct()
-        seasons = self._seasons_on(keys)
-        rivals = null_safe_join(_stored(self.lines, seasons), keys, _LINE_FACT_KEY, "left_semi")
-        lines = cut_lineage(dedup_first(rivals.unionByName(arrived), LINE))
-        candidates = fact_candidates(lines.select(*batch.columns), self.headers)
-        accepted, rejected = split_on_key(candidates, FACT_KEY)
-        for table, rows, key in (
-            (self.lines, lines, _LINE_FACT_KEY),
-            (self.rejects, rejected, FACT_KEY),
-            (self.table, accepted, FACT_KEY),
-        ):
-            merged = replace_rows(_stored(table, seasons), rows, key, scope=keys.toDF(*key))
-            table.write_snapshot(merged, seasons)
-
-    def _seasons_on(self, keys: DataFrame) -> list[int]:
-        """The seasons with a game on any of the keys' dates, which is where rivals can be."""
-        dates = keys.select("game_date_est").distinct()
-        seasons = lookup_join(self.headers, dates, ["game_date_est"]).select("season").distinct()
-        return [row.season for row in seasons.collect()]
+        seasons = _seasons_of(arrived)
+        if seasons & self.overlapping_seasons:
+            seasons |= self.overlapping_seasons
+
+        if not self.lines.exists():
+            self.lines.create()
+        stored = self.lines.read(seasons)
+        rivals = null_safe_join(stored, arrived.select(*LINE).distinct(), LINE, "left_semi")
+        winners = dedup_first(rivals.unionByName(arrived), LINE)
+        self.lines.write_snapshot(replace_rows(stored, winners, LINE), seasons)
+
+        accepted, rejected = split_on_key(as_facts(self.lines.read(seasons)), FACT_KEY)
+        self.rejects.write_snapshot(rejected, seasons)
+        self.table.write_snapshot(accepted, seasons)
 
 
 def stream_game_fact(
-    spark: SparkSession, source_dir: str, deliveries: int = DELIVERIES
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Replay the box-score lines as a stream that keeps the fact table current."""
-    live = LiveGameFacts(Warehouse(spark), GAMES.read(spark, source_dir))
-    return replay(live, source_dir, deliveries)
+    """Take in the box-score lines as a stream, and keep the fact table current."""
+    live = LiveGameFacts(Warehouse(spark, warehouse_dir), GAMES.read(spark, source_dir))
+    return replay(live, source_dir)
+
+
+def _seasons_of(rows: DataFrame) -> set[int]:
+    return {row.season for row in rows.select("season").distinct().collect()}
 
 
-def _stored(table: Table, seasons: list[int]) -> DataFrame:
-    return table.read(seasons) if table.exists() else table.spec.empty(table.spark)
+def _overlapping_seasons(headers: DataFrame) -> set[int]:
+    """The seasons that share a game date with another, so that their facts can collide."""
+    dates = headers.groupBy("game_date_est").agg(F.collect_set("season").alias("seasons"))
+    shared = dates.where(F.size("seasons") > 1)
+    return _seasons_of(shared.select(F.explode("seasons").alias("season")))

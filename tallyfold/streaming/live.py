@@ -54,6 +54,8 @@ class LiveTable(ABC):
         With an `interval` such as '5 minutes' the query keeps running. Without one it takes in
         what has arrived and ends.
         """
+        if not self.table.exists():
+            self.table.create()
         trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
         with _default_settings(arrivals.sparkSession, STATE_SETTINGS):
             return (

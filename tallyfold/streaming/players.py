@@ -8,7 +8,7 @@ from tallyfold.plans.players.model import LAST_SEASON, PLAYER, PLAYERS_SCD
 from tallyfold.sources.raw import PLAYER_SEASONS
 from tallyfold.sources.warehouse import Warehouse
 from tallyfold.streaming.live import LiveEntityTable
-from tallyfold.streaming.replay import DELIVERIES, replay
+from tallyfold.streaming.replay import replay
 
 
 class LivePlayerHistory(LiveEntityTable):
@@ -35,7 +35,7 @@ class LivePlayerHistory(LiveEntityTable):
 
 
 def stream_player_scd(
-    spark: SparkSession, source_dir: str, as_of: int = LAST_SEASON, deliveries: int = DELIVERIES
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, as_of: int = LAST_SEASON
 ) -> DataFrame:
-    """Replay the season reports as a stream that keeps the type 2 history current."""
-    return replay(LivePlayerHistory(Warehouse(spark), as_of), source_dir, deliveries)
+    """Take in the season reports as a stream, and keep the type 2 history current."""
+    return replay(LivePlayerHistory(Warehouse(spark, warehouse_dir), as_of), source_dir)

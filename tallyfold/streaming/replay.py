@@ -1,4 +1,6 @@
-"""Feeding a live table from a stored source, in the order in which the rows were delivered."""
+"""Running a live table as a scheduled job: its source's history first, then whatever arrives."""
+
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,20 +11,34 @@ DELIVERIES = 3
 
 
 def replay(live: LiveTable, source_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
-    """Seed a new live table with its source's whole history, and return the table.
+    """Bring a live table up to date with its `inbox` folder, and return the table.
 
-    The history is cut into `deliveries` equal spans of arrival time. Each lands in the table's
-    inbox and is taken in by a run of its own, which restarts from the checkpoint of the last.
+    The first call cuts the source's history into `deliveries` equal spans of arrival time. They
+    enter the inbox one by one, and each is taken in by a run of its own that restarts from the
+    checkpoint of the last. A later call finishes any that are left and takes in the Parquet files
+    that have been put in the inbox since.
     """
-    if live.table.exists():
-        raise ValueError(f"{live.spec.name} already exists; a replay would deliver its rows twice")
-    spark = live.warehouse.spark
-    history = live.source.read(spark, source_dir)
-    inbox = f"{live.table.folder.path}/inbox"
-    day = F.unix_date(F.to_date(live.source.arrival))
-    first, last = history.agg(F.min(day), F.max(day)).fillna(0).first()
-    span = F.coalesce(F.width_bucket(day, F.lit(first), F.lit(last + 1), deliveries), F.lit(1))
-    for number in range(1, deliveries + 1):
-        history.where(span == number).write.mode("append").parquet(inbox)
-        live.start(live.source.stream(spark, inbox)).awaitTermination()
+    spark, source, folder = live.warehouse.spark, live.source, live.table.folder
+    if not folder.exists("backlog"):
+        history = _with_delivery(source.read(spark, source_dir), source.arrival, deliveries)
+        draft = f"backlog-{uuid4().hex}"
+        history.write.partitionBy("delivery").parquet(f"{folder.path}/{draft}")
+        folder.make("inbox")
+        folder.move(draft, "backlog")
+
+    arrivals = source.stream(spark, f"{folder.path}/inbox")
+    backlog = folder.glob("backlog/delivery=*")
+    for delivery in backlog:
+        folder.move(delivery, delivery.replace("backlog/", "inbox/"))
+        live.start(arrivals).awaitTermination()
+    if not backlog:
+        live.start(arrivals).awaitTermination()
     return live.read()
+
+
+def _with_delivery(history: DataFrame, arrival: str, deliveries: int) -> DataFrame:
+    """Add `delivery`, which numbers the spans so that their names sort in order of time."""
+    second = F.unix_seconds(F.col(arrival).cast("timestamp"))
+    first, last = history.agg(F.min(second), F.max(second)).fillna(0).first()
+    span = F.coalesce(F.width_bucket(second, F.lit(first), F.lit(last + 1), deliveries), F.lit(1))
+    return history.withColumn("delivery", F.lpad(span.cast("string"), len(str(deliveries)), "0"))
