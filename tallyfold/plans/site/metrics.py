@@ -148,11 +148,13 @@ def heaviest_users_by_month(spark: SparkSession, source_dir: str, top: int = 100
     follows = F.lag("month_start").over(months) == F.add_months("month_start", -1)
     ranking = Window.partitionBy("month_start").orderBy(F.desc("total_hits"), "user_id")
 
-    user_months = hit_arrays(SITE_EVENTS.read(spark, source_dir)).select(
-        "user_id",
-        "month_start",
-        total(hits).alias("total_hits"),
-        F.date_add("month_start", peak_offset).alias("peak_date"),
+    user_months = cut_lineage(
+        hit_arrays(SITE_EVENTS.read(spark, source_dir)).select(
+            "user_id",
+            "month_start",
+            total(hits).alias("total_hits"),
+            F.date_add("month_start", peak_offset).alias("peak_date"),
+        )
     )
     traffic = user_months.groupBy("month_start").agg(F.sum("total_hits").alias("month_hits"))
     return (

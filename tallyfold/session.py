@@ -11,6 +11,9 @@ SETTINGS = {
     # Split a hot join partition even when that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
+    # Let daily steps, iterations and restarted streams reuse the code generated for the last one.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -1,11 +1,12 @@
 """Short ways to write source rows. All names, ids and hosts in the tests are made up."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date, datetime
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -17,6 +18,13 @@ def jan(day: int) -> date:
     return date(2023, 1, day)
 
 
+def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    """A small DataFrame from tuples, passed through Arrow so that no Python worker starts."""
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
 def hit(user_id: int | None, at: str | date | None, received: str | None = None, **more) -> dict:
     """A row of site_events, by default received as it happened."""
     return {

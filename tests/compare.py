@@ -47,9 +47,16 @@ def rows_of(df: DataFrame, *columns: str) -> list[tuple]:
 
 
 def executed_plan(df: DataFrame) -> str:
-    """The physical plan as it was finally run."""
+    """The physical plan as it was finally run, without the initial plans printed beside it."""
     df.collect()
-    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    kept, skipped_from = [], None
+    for line in df._jdf.queryExecution().executedPlan().toString().splitlines():
+        depth = len(line) - len(line.lstrip(" :"))
+        if skipped_from is not None and depth > skipped_from:
+            continue
+        skipped_from = depth if "== Initial Plan ==" in line else None
+        kept.append(line)
+    return "\n".join(kept)
 
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:

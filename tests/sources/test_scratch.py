@@ -1,0 +1,19 @@
+from types import SimpleNamespace
+
+import pytest
+
+from tallyfold.sources.scratch import cut_lineage, scratch_dir
+
+
+def test_lineage_is_cut_in_the_folder_that_the_session_names(spark, configure, tmp_path):
+    configure("spark.sql.legacy.setCommandRejectsSparkCoreConfs", False)
+    configure("spark.checkpoint.dir", tmp_path)
+    rows = cut_lineage(spark.range(3))
+    assert rows.count() == 3
+    assert all(str(tmp_path) in path for path in rows.inputFiles())
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_dir(SimpleNamespace(conf={}, sparkContext=context), "step")
