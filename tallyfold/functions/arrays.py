@@ -33,22 +33,27 @@ def total(values: Column) -> Column:
 
 def running_totals(values: Column) -> Column:
     """For each slot, the sum of the slots up to and including it."""
-    return F.transform(values, lambda _, index: total(F.slice(values, 1, index + 1)))
+    return F.aggregate(
+        values,
+        F.array().cast("array<bigint>"),
+        lambda totals, value: F.array_append(totals, _from_end(totals, F.lit(-1)) + value),
+    )
 
 
-def trailing_totals(values: Column, earlier: Column, span: int) -> Column:
-    """For each slot, the sum of the `span` slots ending there.
+def trailing_totals(running: Column, running_before: Column, span: int) -> Column:
+    """For each slot, the sum of the `span` slots ending there, from `running_totals`.
 
-    The first slots reach back into the end of `earlier`; where that is null they add nothing.
+    The first slots reach back into the month before; where that is null it adds nothing.
     """
 
-    def ending_at(_: Column, index: Column) -> Column:
-        summed = F.lit(0).cast("bigint")
-        for back in range(span):
-            reached = F.when(index >= back, F.get(values, index - back)).otherwise(
-                F.try_element_at(earlier, index - back)
-            )
-            summed += F.coalesce(reached, F.lit(0))
-        return summed
+    def ending_at(so_far: Column, index: Column) -> Column:
+        edge = index - span
+        carried = _from_end(running_before, F.lit(-1)) - _from_end(running_before, edge)
+        return F.when(edge >= 0, so_far - F.get(running, edge)).otherwise(so_far + carried)
 
-    return F.transform(values, ending_at)
+    return F.transform(running, ending_at)
+
+
+def _from_end(values: Column, place: Column) -> Column:
+    """The element at a negative `place`, or 0 where there is none."""
+    return F.coalesce(F.try_element_at(values, place), F.lit(0))

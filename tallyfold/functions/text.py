@@ -27,7 +27,9 @@ def has_token(text: Column, token: str) -> Column:
 
 def ascii_lower(text: Column) -> Column:
     """Lower the letters A to Z and nothing else, as host names are compared."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    # Translating is slow, and most text has nothing to translate.
+    return F.when(text.rlike("[A-Z]"), lowered).otherwise(text)
 
 
 def clock_minutes(text: Column) -> Column:

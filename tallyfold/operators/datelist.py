@@ -22,9 +22,14 @@ def dated_events(
     start: date | None = None,
     end: date | None = None,
 ) -> DataFrame:
-    """The events with filled keys from day `start` through `end`, with their `activity_date`."""
-    day = F.to_date(ts)
-    return events.where(all_filled(keys) & within(day, start, end)).withColumn("activity_date", day)
+    """The events with filled keys from day `start` through `end`, with their `activity_date`.
+
+    Events that already have that column are filtered by it. A log that is partitioned by it is
+    therefore read only for the wanted days; Parquet cannot skip by a timestamp without a zone.
+    """
+    if "activity_date" not in events.columns:
+        events = events.withColumn("activity_date", F.to_date(ts))
+    return events.where(all_filled(keys) & within(F.col("activity_date"), start, end))
 
 
 def daily_active(

@@ -55,15 +55,9 @@ def metric_array_backfill(
     length = days_in_month(F.col("month_start"))
     if end is not None:
         length = F.least(length, F.datediff(F.lit(end), "month_start") + 1)
-    named = [
-        F.struct(
-            F.lit(name).alias("metric_name"), fill_slots(length, F.col(name)).alias("metrics_array")
-        )
-        for name in metrics
-    ]
     loaded = daily.where(within(F.col("activity_date"), start, end))
-    return _monthly_slots(loaded, keys, metrics).select(
-        *keys, "month_start", F.inline(F.array(*named))
+    return _monthly_slots(loaded, keys, metrics).withColumn(
+        "metrics_array", fill_slots(length, F.col("metrics_array"))
     )
 
 
@@ -116,7 +110,7 @@ def metric_array_repair(
     lengths = stored.groupBy("month_start").agg(F.max(F.array_size("_stored")).alias("_length"))
     length = F.coalesce("_length", days_in_month(F.col("month_start")))
     before = fill_slots(length, F.col("_stored"))
-    after = fill_slots(length, F.col(metric), F.col("_stored"))
+    after = fill_slots(length, F.col("metrics_array"), F.col("_stored"))
     return (
         lookup_join(_monthly_slots(daily, keys, [metric]), lengths, ["month_start"], "left")
         .join(stored, month_keys, "left")
@@ -167,19 +161,21 @@ def rolling_metric_arrays(df: DataFrame, keys: Sequence[str], span: int) -> Data
         raise ValueError(f"a trailing span covers 1 to 29 days, not {span}")
     months = Window.partitionBy(*keys, "metric_name").orderBy("month_start")
     follows = F.lag("month_start").over(months) == F.add_months("month_start", -1)
-    values = F.col("metrics_array")
+    running = F.col("month_to_date")
     return (
-        df.withColumn("_earlier", F.when(follows, F.lag(values).over(months)))
-        .withColumn(f"rolling_{span}", trailing_totals(values, F.col("_earlier"), span))
-        .withColumn("month_to_date", running_totals(values))
-        .drop("_earlier")
+        df.withColumn("month_to_date", running_totals(F.col("metrics_array")))
+        .withColumn("_earlier", F.when(follows, F.lag(running).over(months)))
+        .withColumn(f"rolling_{span}", trailing_totals(running, F.col("_earlier"), span))
+        .select(*df.columns, f"rolling_{span}", "month_to_date")
     )
 
 
 def _monthly_slots(daily: DataFrame, keys: Sequence[str], metrics: Sequence[str]) -> DataFrame:
-    """Per entity and month, each metric as 31 slots that are null on days without a value."""
+    """Arrays of 31 slots that are still null on the days without a value."""
+    day = F.col("activity_date")
     return (
-        daily.withColumn("_slot", F.dayofmonth("activity_date"))
-        .groupBy(*keys, F.trunc("activity_date", "month").alias("month_start"))
-        .agg(*(sum_by_slot(F.col("_slot"), F.col(name)).alias(name) for name in metrics))
+        daily.withColumns({"month_start": F.trunc(day, "month"), "_slot": F.dayofmonth(day)})
+        .unpivot([*keys, "month_start", "_slot"], list(metrics), "metric_name", "_value")
+        .groupBy(*keys, "month_start", "metric_name")
+        .agg(sum_by_slot(F.col("_slot"), F.col("_value")).alias("metrics_array"))
     )

@@ -14,7 +14,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyfold.operators.joins import lookup_join
 from tallyfold.sources.scratch import cut_lineage
 
 # A rating this close to 0 is held to an absolute error, since no relative one can be reached.
@@ -82,7 +81,7 @@ def _with_correction(
     state = state.withColumn("correction", F.col("residual") / weight)
     opponents = state.select(*scope, F.col("team_id").alias("opponent_id"), "correction")
     pull = (
-        lookup_join(pairings, opponents, [*scope, "opponent_id"])
+        pairings.join(opponents, [*scope, "opponent_id"])
         .groupBy(*team)
         .agg(F.sum(F.col("games") * F.col("correction")).alias("pull"))
     )

@@ -7,7 +7,7 @@ a worse fit than the rule's.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyfold.sources.literals import literal_rows
@@ -15,14 +15,6 @@ from tallyfold.sources.scratch import cut_lineage
 
 SEGMENTS_SCHEMA = "segment INT, centre ARRAY<DOUBLE>, mean ARRAY<DOUBLE>, row_count BIGINT"
 
-Means = Mapping[int, Sequence[float]]
-
-
-def squared_distance(vector: Column, centre: Column) -> Column:
-    """The squared Euclidean distance between two arrays of one length."""
-    squares = F.zip_with(vector, centre, lambda one, other: (one - other) * (one - other))
-    return F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square)
-
 
 def refine_segments(
     df: DataFrame, vector: str, size: int, first_segment: Column, tolerance: float = 0.01
@@ -34,27 +26,12 @@ def refine_segments(
     segment's mean. Equal vectors are merged first, and a pass collects one row per segment.
     """
     points = cut_lineage(df.groupBy(vector).agg(F.count("*").alias("weight")))
-    weight = F.col("weight")
-    sums = [F.sum(weight * F.get(vector, index)) for index in range(size)]
-
-    def summarise(segment: Column, earlier: Column) -> list:
-        return (
-            points.select("*", segment.alias("segment"), earlier.alias("earlier"))
-            .groupBy("segment")
-            .agg(
-                F.array(*(summed / F.sum(weight) for summed in sums)).alias("mean"),
-                F.sum(weight).alias("row_count"),
-                F.sum(weight * (F.col("segment") != F.col("earlier")).cast("int")).alias("moved"),
-            )
-            .collect()
-        )
-
     centres, segment = None, first_segment
-    groups = summarise(segment, segment)
+    groups = _summarise(points, vector, size, segment, earlier=segment)
     while groups:
         means = {group.segment: group.mean for group in groups}
-        next_segment = _nearest(F.col(vector), means)
-        next_groups = summarise(next_segment, segment)
+        next_segment = _nearest(vector, means)
+        next_groups = _summarise(points, vector, size, next_segment, earlier=segment)
         moved = sum(group.moved for group in next_groups)
         if centres and moved <= tolerance * sum(group.row_count for group in groups):
             break
@@ -66,23 +43,42 @@ def refine_segments(
 def assign_segments(df: DataFrame, vector: str, model: DataFrame) -> DataFrame:
     """Add each row's `segment` under a learned model, and its `squared_distance` to that mean."""
     segments = model.collect()
-    centres = {row.segment: row.centre for row in segments}
-    means = _by_segment({row.segment: row.mean for row in segments})
-    return df.withColumn("segment", _nearest(F.col(vector), centres)).withColumn(
-        "squared_distance", squared_distance(F.col(vector), means[F.col("segment")])
+    distances = (
+        F.when(F.col("segment") == row.segment, _squared_distance(vector, row.mean))
+        for row in segments
     )
+    assigned = df.withColumn("segment", _nearest(vector, {s.segment: s.centre for s in segments}))
+    return assigned.withColumn("squared_distance", F.coalesce(*distances, F.lit(0.0)))
 
 
-def _by_segment(vectors: Means) -> Column:
-    entries = [F.lit(part) for segment, values in vectors.items() for part in (segment, values)]
-    return F.create_map(*entries).cast("map<int, array<double>>")
+def _summarise(
+    points: DataFrame, vector: str, size: int, segment: Column, earlier: Column
+) -> list[Row]:
+    """Each segment's mean and rows, and how many of them have moved in since `earlier`."""
+    weight = F.col("weight")
+    mean = F.array(*(F.sum(weight * F.col(vector)[n]) / F.sum(weight) for n in range(size)))
+    has_moved = (F.col("segment") != F.col("earlier")).cast("int")
+    return (
+        points.withColumns({"segment": segment, "earlier": earlier})
+        .groupBy("segment")
+        .agg(
+            mean.alias("mean"),
+            F.sum(weight).alias("row_count"),
+            F.sum(weight * has_moved).alias("moved"),
+        )
+        .collect()
+    )
 
 
-def _nearest(vector: Column, centres: Means) -> Column:
-    """The segment with the nearest centre; the lowest one on a tie."""
+def _squared_distance(vector: str, centre: Sequence[float]) -> Column:
+    values = F.col(vector)
+    gaps = [values[n] - coordinate for n, coordinate in enumerate(centre)]
+    return sum(gap * gap for gap in gaps)
 
-    def candidate(entry: Column) -> Column:
-        distance = squared_distance(vector, entry["value"])
-        return F.struct(distance.alias("distance"), entry["key"].alias("segment"))
 
-    return F.array_min(F.transform(F.map_entries(_by_segment(centres)), candidate))["segment"]
+def _nearest(vector: str, centres: Mapping[int, Sequence[float]]) -> Column:
+    """The segment with the nearest centre; the lowest one on a tie."""
+    candidates = F.array(
+        *(F.struct(_squared_distance(vector, centre), F.lit(n)) for n, centre in centres.items())
+    )
+    return F.array_min(candidates.cast("array<struct<distance: double, segment: int>>")).segment

@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from tallyfold.functions.keys import all_filled
 from tallyfold.operators.facts import dedup_first
-from tallyfold.operators.merge import pair_rows, replace_rows, upsert
+from tallyfold.operators.merge import pair_rows, upsert
 from tallyfold.plans.games.facts import first_headers
 from tallyfold.plans.games.model import GAME, LINE
 from tallyfold.sources.raw import GAME_DETAILS, GAMES
-from tallyfold.sources.scratch import cut_lineage
 from tallyfold.sources.spec import TableSpec
 from tallyfold.sources.warehouse import Warehouse
 
@@ -37,25 +36,18 @@ def game_detail_correction_merge(
     if not table.exists():
         table.replace(_latest_versions(lines.where(~is_recent)))
 
-    recent = lines.where(is_recent)
-    challenged = table.read().join(recent.select(*LINE).distinct(), list(LINE), "left_semi")
-    winners = _latest_versions(challenged.unionByName(recent))
+    before = table.read()
+    table.replace(_latest_versions(before.unionByName(lines.where(is_recent))))
+
     old, new = F.col("old"), F.col("new")
     action = (
         F.when(old.isNull(), "inserted")
         .when(old.dropFields("loaded_at") != new.dropFields("loaded_at"), "corrected")
         .otherwise("unchanged")
     )
-    changes = cut_lineage(
-        pair_rows(challenged, winners, LINE, "right").select(*LINE, "new.*", action.alias("action"))
-    )
-    table.replace(replace_rows(table.read(), changes, LINE))
-    return (
-        table.read()
-        .select(*LINE, "min_played", "reb", "ast", "pts", "loaded_at")
-        .join(changes.select(*LINE, "action"), list(LINE), "left")
-        .fillna({"action": "unchanged"})
-    )
+    shown = (f"new.{name}" for name in ("min_played", "reb", "ast", "pts", "loaded_at"))
+    merged = pair_rows(before, table.read(), LINE, "right")
+    return merged.select(*LINE, *shown, action.alias("action"))
 
 
 def game_schedule_upsert(

@@ -7,7 +7,7 @@ from tallyfold.functions.keys import all_filled
 from tallyfold.operators.facts import dedup_first
 from tallyfold.operators.ratings import strength_ratings
 from tallyfold.plans.games.facts import first_headers
-from tallyfold.plans.games.model import GAME, LINE
+from tallyfold.plans.games.model import LINE
 from tallyfold.sources.raw import GAME_DETAILS, GAMES
 
 

@@ -25,7 +25,7 @@ from tallyfold.plans.site.model import (
     USER,
     USERS_CUMULATED,
 )
-from tallyfold.plans.site.text_events import LOADED, parse_text_events
+from tallyfold.plans.site.text_events import parse_text_events
 from tallyfold.sources.catalog import BucketedTable
 from tallyfold.sources.raw import SITE_EVENTS, TEXT_EVENTS
 from tallyfold.sources.spec import TableSpec
@@ -150,9 +150,8 @@ def user_datelist_two_sources(spark: SparkSession, source_dir: str) -> DataFrame
     site = SITE_EVENTS.read(spark, source_dir)
     events = {
         "site": site.withColumn("user_id", F.col("user_id").cast("decimal(38,0)")),
-        "text": parse_text_events(TEXT_EVENTS.read(spark, source_dir)).where(
-            F.col("status") == LOADED
-        ),
+        # An unreadable id or time is null, so its line is ignored like any other without one.
+        "text": parse_text_events(TEXT_EVENTS.read(spark, source_dir)),
     }
     lists = {name: datelist_snapshot(rows, USER, EVENT_TIME) for name, rows in events.items()}
     return merge_datelists(lists, USER)

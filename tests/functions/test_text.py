@@ -28,8 +28,8 @@ def test_clock_minutes(spark):
 
 
 def test_clock_form(spark):
-    forms = {None: "missing", " ": "missing", "1:02": "clock", "1:": "minutes_only", ":": "malformed"}
-    assert_reads(spark, clock_form, forms)
+    forms = {"1:02": "clock", "1:": "minutes_only", ":": "malformed"}
+    assert_reads(spark, clock_form, forms | dict.fromkeys([None, " "], "missing"))
 
 
 def test_whole_numbers_keep_every_digit(spark):

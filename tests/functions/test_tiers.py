@@ -6,6 +6,7 @@ from tests.builders import frame
 
 def test_a_value_must_exceed_its_threshold_however_the_tiers_are_listed(spark):
     tiers = Tiers({"average": 10, "star": 20, "good": 15}, default="bad")
-    expected = {None: "bad", 10.0: "bad", 10.5: "average", 15.0: "average", 20.0: "good", 21.0: "star"}
+    expected = {None: "bad", 10.0: "bad", 10.5: "average", 15.0: "average"}
+    expected |= {20.0: "good", 21.0: "star"}
     values = frame(spark, "pts DOUBLE", [(value,) for value in expected])
     assert dict(values.select("pts", tiers.label(F.col("pts"))).collect()) == expected

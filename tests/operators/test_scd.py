@@ -99,5 +99,5 @@ def test_a_lookup_keeps_facts_without_a_range(spark):
 
 def test_overlaps_include_nested_backward_and_unbounded_ranges(spark):
     bounds = [(1, 1, 9), (1, 2, 3), (1, 5, 6), (1, 10, 10), (2, 5, 4), (3, 1, None)]
-    ranges = frame(spark, "id INT, start INT, end INT", bounds)
-    assert rows_of(range_overlaps(ranges, HISTORY), "id", "start") == [(1, 2), (1, 5), (2, 5), (3, 1)]
+    overlaps = range_overlaps(frame(spark, "id INT, start INT, end INT", bounds), HISTORY)
+    assert rows_of(overlaps, "id", "start") == [(1, 2), (1, 5), (2, 5), (3, 1)]

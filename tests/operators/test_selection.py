@@ -11,7 +11,8 @@ from tests.compare import rows_of
 
 
 def test_slices_lookups_and_order(spark):
-    rows = frame(spark, "name STRING, year INT", [("b", None), ("a", 3), ("b", 2), ("a", 2), ("a", 1)])
+    values = [("b", None), ("a", 3), ("b", 2), ("a", 2), ("a", 1)]
+    rows = frame(spark, "name STRING, year INT", values)
     assert rows_of(snapshot_slice(rows, "year", 2)) == [("a", 2), ("b", 2)]
     assert rows_of(snapshot_slice(rows, "year", 2, up_to=True)) == [("a", 1), ("a", 2), ("b", 2)]
     assert rows_of(entity_lookup(rows, {"name": "b"}, "year", 2)) == [("b", 2)]

@@ -23,7 +23,8 @@ def user_days(awkward_dir):
 
 
 def test_active_user_estimates(spark, awkward_dir):
-    exact = {row["activity_date"]: row for row in run_sql(ACTIVE_USER_COUNTS, awkward_dir).to_pylist()}
+    counts = run_sql(ACTIVE_USER_COUNTS, awkward_dir).to_pylist()
+    exact = {row["activity_date"]: row for row in counts}
     rows = estimates.approx_active_user_counts(spark, awkward_dir).collect()
     assert sorted(row.activity_date for row in rows) == sorted(exact)
     for row in rows:
@@ -99,5 +100,9 @@ def test_ratings_match_a_direct_solution(spark, awkward_dir):
 def test_ratings_settle_on_a_chain_of_teams_with_one_hot_pairing(spark, sources):
     pairings = [(team, team + 1) for team in range(30)] * 2 + [(0, 1)] * 300
     games = [game(n, "2022-01-01", *teams) for n, teams in enumerate(pairings)]
-    lines = [line(n, team, 1, pts=(n + 3) * team % 97) for n, p in enumerate(pairings) for team in p]
+    lines = [
+        line(n, team, 1, pts=(n + 3) * team % 97)
+        for n, teams in enumerate(pairings)
+        for team in teams
+    ]
     assert_ratings_solve_their_equations(spark, sources(games=games, game_details=lines))

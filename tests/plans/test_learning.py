@@ -19,8 +19,7 @@ ORDER BY user_id
 """
 
 WEEKDAY_DAYS = """
-SELECT user_id, list_transform(range(1, 8), lambda n: len(list_filter(days, lambda d: isodow(d) = n)))
-    AS weekday_days
+SELECT user_id, [len([day FOR day IN days IF isodow(day) = n]) FOR n IN range(1, 8)] AS weekday_days
 FROM (
     SELECT user_id, list(DISTINCT event_time::DATE) AS days
     FROM site_events WHERE user_id IS NOT NULL AND event_time IS NOT NULL
@@ -84,7 +83,7 @@ def test_segments_are_settled_better_than_the_rule_and_repeatable(spark, source_
 
 
 def test_fewer_kinds_of_users_than_segments(spark, sources):
-    folder = sources(site_events=[hit(1, jan(2)), hit(2, jan(9)), hit(2, jan(9)), hit(None, jan(3))])
+    folder = sources(site_events=[hit(1, jan(2)), *[hit(2, jan(9))] * 2, hit(None, jan(3))])
     monday = [1, 0, 0, 0, 0, 0, 0]
     assert rows_of(user_activity_segments(spark, folder)) == [(1, monday, 0, 0), (2, monday, 0, 0)]
 

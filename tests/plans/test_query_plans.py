@@ -11,13 +11,13 @@ from tallyfold.operators.quality import key_violations
 from tallyfold.plans.games.lines import surviving_lines
 from tallyfold.plans.players import availability
 from tallyfold.plans.players.careers import player_lookup
-from tallyfold.plans.site import bitmaps, datelists, engagement, metrics
+from tallyfold.plans.site import bitmaps, datelists, engagement, layout, metrics
 from tallyfold.plans.site.model import EVENT_TIME, USER, USERS_CUMULATED
 from tallyfold.sources.catalog import BucketedTable
 from tallyfold.sources.raw import SITE_EVENTS
 from tallyfold.sources.warehouse import Warehouse
 from tests.builders import jan
-from tests.compare import executed_plan
+from tests.compare import executed_plan, rows_of
 
 
 @pytest.fixture(autouse=True)
@@ -60,6 +60,16 @@ def test_a_backfill_reads_two_columns_of_its_days_and_shuffles_once(spark, awkwa
     assert shuffles(plan) == 1
 
 
+def test_a_log_laid_out_by_day_is_read_only_for_the_loaded_day(spark, awkward_dir, tmp_path):
+    layout.event_log_by_day(spark, awkward_dir, str(tmp_path))
+    plain, by_day = (
+        daily_active(SITE_EVENTS.read(spark, folder), USER, EVENT_TIME, jan(20), jan(20))
+        for folder in (awkward_dir, str(tmp_path))
+    )
+    assert re.search(r"PartitionFilters: \[[^]]*>= 2023-01-20", executed_plan(by_day))
+    assert rows_of(by_day) == rows_of(plain)
+
+
 def test_a_lookup_reads_one_partition_with_the_name_pushed_down(spark, awkward_dir):
     plan = executed_plan(player_lookup(spark, awkward_dir, name="Bo"))
     assert re.search(r"PartitionFilters: \[[^]]*= 2001", plan)
