@@ -8,7 +8,7 @@ the number of periods however often its rows repeat.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tallyfold.functions.dates import within
@@ -158,7 +158,7 @@ def first_vs_latest(snapshot: DataFrame, dim: Dimension, measure: str) -> DataFr
     )
 
 
-def _entities(observed: DataFrame, dim: Dimension):
+def _entities(observed: DataFrame, dim: Dimension) -> GroupedData:
     return observed.where(all_filled([*dim.keys, dim.period])).groupBy(*dim.keys)
 
 

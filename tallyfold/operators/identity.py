@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfold.operators.joins import lookup_join
-from tallyfold.sources.scratch import cut_lineage
+from tallyfold.sources.scratch import Interim, cut_lineage
 
 
 def identity_groups(df: DataFrame, key: str, label: str) -> DataFrame:
@@ -42,9 +42,10 @@ def identity_groups(df: DataFrame, key: str, label: str) -> DataFrame:
 
 def component_roots(links: DataFrame) -> DataFrame:
     """Rewire links from `high` to `low` nodes until each points at its component's smallest."""
-    links = cut_lineage(links.where(F.col("high") > F.col("low")).distinct())
+    interim = Interim(links.sparkSession)
+    links = interim.hold(links.where(F.col("high") > F.col("low")).distinct())
     while not _only_stars(links):
-        links = cut_lineage(_small_star(_large_star(links)))
+        links = interim.hold(_small_star(_large_star(links)))
     return links
 
 

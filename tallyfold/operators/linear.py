@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfold.sources.literals import literal_rows
-from tallyfold.sources.scratch import cut_lineage
+from tallyfold.sources.scratch import Interim
 
 WEIGHTS_SCHEMA = "feature STRING, weight DOUBLE"
 INTERCEPT = "intercept"
@@ -56,11 +56,13 @@ def _fit(
     estimator: LinearRegression | LogisticRegression, examples: DataFrame, features: Sequence[str]
 ) -> DataFrame:
     """Without any example to learn from, all weights are 0."""
-    examples = cut_lineage(examples)
-    weights = dict.fromkeys([INTERCEPT, *features], 0.0)
-    if not examples.isEmpty():
-        assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-        model = estimator.fit(assembler.transform(examples))
-        fitted = [model.intercept, *model.coefficients.toArray().tolist()]
-        weights = {name: round(w, _DECIMALS) for name, w in zip(weights, fitted, strict=True)}
-    return literal_rows(examples.sparkSession, list(weights.items()), WEIGHTS_SCHEMA)
+    names = [INTERCEPT, *features]
+    fitted = [0.0] * len(names)
+    with Interim(examples.sparkSession) as interim:
+        stored = interim.hold(examples)
+        if not stored.isEmpty():
+            assembler = VectorAssembler(inputCols=list(features), outputCol="features")
+            model = estimator.fit(assembler.transform(stored))
+            fitted = [model.intercept, *model.coefficients.toArray().tolist()]
+    weights = [(name, round(weight, _DECIMALS)) for name, weight in zip(names, fitted, strict=True)]
+    return literal_rows(examples.sparkSession, weights, WEIGHTS_SCHEMA)

@@ -4,7 +4,8 @@ Every check counts with a grouped aggregate, so a key with millions of copies is
 row per task before the shuffle.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyfold.functions.keys import all_filled
 from tallyfold.operators.joins import null_safe_join
-from tallyfold.sources.scratch import cut_lineage
+from tallyfold.sources.scratch import Interim
 
 _EXAMPLES_SHOWN = 5
 
@@ -51,16 +52,18 @@ def key_conflicts(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def split_on_key(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+@contextmanager
+def split_on_key(df: DataFrame, keys: Sequence[str]) -> Iterator[tuple[DataFrame, DataFrame]]:
     """Split stored rows into those with a filled key of their own, and the rest with a `problem`.
 
     All rows of a shared key are rejected, because nothing says which of them is right. The key is
-    checked at once, on its own columns; the rows move only if its violations are too many to
-    broadcast.
+    checked once, on its own columns, and the rows move only if its violations are too many to
+    broadcast. Both parts can be used until the `with` block ends.
     """
-    violations = cut_lineage(key_violations(df, keys).select(*keys, "problem"))
-    accepted = null_safe_join(df, violations, keys, "left_anti")
-    return accepted, null_safe_join(df, violations, keys, "inner")
+    with Interim(df.sparkSession) as interim:
+        violations = interim.hold(key_violations(df, keys).select(*keys, "problem"))
+        accepted = null_safe_join(df, violations, keys, "left_anti")
+        yield accepted, null_safe_join(df, violations, keys, "inner")
 
 
 def sole_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:

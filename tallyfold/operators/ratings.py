@@ -14,10 +14,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyfold.sources.scratch import cut_lineage
+from tallyfold.sources.scratch import Interim
 
 # A rating this close to 0 is held to an absolute error, since no relative one can be reached.
 _SMALLEST_SCALE = 1e-4
+_MAX_PASSES = 1000
 
 
 class NotSettled(RuntimeError):
@@ -30,19 +31,24 @@ def strength_ratings(
     average: float = 100.0,
     prior_games: float = 5.0,
     tolerance: float = 5e-5,
-    max_passes: int = 1000,
 ) -> DataFrame:
     """`game_count` and `rating` per `scope` and `team_id`, within a relative `tolerance`.
 
     `results` lists every game from both sides, as `team_id`, `opponent_id` and `margin`. Each team
     is pulled towards `average` as if it had drawn `prior_games` games against an average team.
     """
-    team = [*scope, "team_id"]
-    pairings = cut_lineage(
-        results.groupBy(*team, "opponent_id").agg(
-            F.count("*").alias("games"), F.sum("margin").alias("margin")
-        )
+    totals = results.groupBy(*scope, "team_id", "opponent_id").agg(
+        F.count("*").alias("games"), F.sum("margin").alias("margin")
     )
+    with Interim(results.sparkSession) as interim:
+        return _solve(interim.hold(totals), scope, average, prior_games, tolerance)
+
+
+def _solve(
+    pairings: DataFrame, scope: Sequence[str], average: float, prior_games: float, tolerance: float
+) -> DataFrame:
+    team = [*scope, "team_id"]
+    interim = Interim(pairings.sparkSession)
     state = pairings.groupBy(*team).agg(
         F.sum("games").alias("game_count"),
         F.lit(float(average)).alias("rating"),
@@ -51,8 +57,8 @@ def strength_ratings(
         F.lit(0.0).alias("direction_effect"),
     )
     fit = step = None
-    for _ in range(max_passes):
-        state = cut_lineage(_with_correction(state, pairings, scope, prior_games))
+    for _ in range(_MAX_PASSES):
+        state = interim.hold(_with_correction(state, pairings, scope, prior_games))
         totals = state.agg(
             F.sum(F.col("residual") * F.col("correction")).alias("fit"),
             F.sum(F.col("effect") * F.col("correction")).alias("curvature"),
@@ -69,7 +75,7 @@ def strength_ratings(
             step = totals.fit / (totals.curvature - carry * totals.fit / step)
         fit = totals.fit
         state = _advance(state, carry, step)
-    raise NotSettled(f"ratings have not settled after {max_passes} passes")
+    raise NotSettled(f"ratings have not settled after {_MAX_PASSES} passes")
 
 
 def _with_correction(

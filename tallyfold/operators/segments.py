@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyfold.sources.literals import literal_rows
-from tallyfold.sources.scratch import cut_lineage
+from tallyfold.sources.scratch import Interim
 
 SEGMENTS_SCHEMA = "segment INT, centre ARRAY<DOUBLE>, mean ARRAY<DOUBLE>, row_count BIGINT"
 
@@ -25,17 +25,18 @@ def refine_segments(
     `row_count`. It stops once at most the share `tolerance` of the rows lies nearer to another
     segment's mean. Equal vectors are merged first, and a pass collects one row per segment.
     """
-    points = cut_lineage(df.groupBy(vector).agg(F.count("*").alias("weight")))
-    centres, segment = None, first_segment
-    groups = _summarise(points, vector, size, segment, earlier=segment)
-    while groups:
-        means = {group.segment: group.mean for group in groups}
-        next_segment = _nearest(vector, means)
-        next_groups = _summarise(points, vector, size, next_segment, earlier=segment)
-        moved = sum(group.moved for group in next_groups)
-        if centres and moved <= tolerance * sum(group.row_count for group in groups):
-            break
-        centres, segment, groups = means, next_segment, next_groups
+    with Interim(df.sparkSession) as interim:
+        points = interim.hold(df.groupBy(vector).agg(F.count("*").alias("weight")))
+        centres, segment = None, first_segment
+        groups = _summarise(points, vector, size, segment, earlier=segment)
+        while groups:
+            means = {group.segment: group.mean for group in groups}
+            next_segment = _nearest(vector, means)
+            next_groups = _summarise(points, vector, size, next_segment, earlier=segment)
+            moved = sum(group.moved for group in next_groups)
+            if centres and moved <= tolerance * sum(group.row_count for group in groups):
+                break
+            centres, segment, groups = means, next_segment, next_groups
     model = [(g.segment, centres[g.segment], g.mean, g.row_count) for g in groups]
     return literal_rows(df.sparkSession, model, SEGMENTS_SCHEMA)
 

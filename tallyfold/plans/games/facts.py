@@ -21,7 +21,7 @@ from tallyfold.plans.games.model import (
     REJECTED_GAME_DETAILS,
 )
 from tallyfold.sources.raw import GAME_DETAILS, GAMES
-from tallyfold.sources.scratch import cut_lineage
+from tallyfold.sources.scratch import Interim
 from tallyfold.sources.warehouse import Warehouse
 
 _HEADER_ORDER = ("game_date_est",)
@@ -44,11 +44,12 @@ def game_fact_load(
     with another game goes to `rejected_game_details` with its `problem`.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    candidates = cut_lineage(game_fact_candidates(spark, source_dir))
-    accepted, rejected = split_on_key(candidates, FACT_KEY)
-    warehouse.table(REJECTED_GAME_DETAILS).replace(rejected)
     table = warehouse.table(FCT_GAME_DETAILS)
-    table.replace(accepted)
+    with Interim(spark) as interim:
+        candidates = interim.hold(game_fact_candidates(spark, source_dir))
+        with split_on_key(candidates, FACT_KEY) as (accepted, rejected):
+            warehouse.table(REJECTED_GAME_DETAILS).replace(rejected)
+            table.replace(accepted)
     return table.read()
 
 

@@ -14,7 +14,7 @@ from tallyfold.operators.runs import number_runs
 from tallyfold.operators.scd import scd2_lookup
 from tallyfold.plans.games.facts import current_facts
 from tallyfold.plans.games.model import ABSENCE_CODES, FACT_KEY
-from tallyfold.plans.players.history import scoring_ranges
+from tallyfold.plans.players.history import current_ranges
 from tallyfold.plans.players.model import LAST_SEASON, SCORING_HISTORY
 from tallyfold.sources.raw import PLAYER_SEASONS
 from tallyfold.sources.scratch import cut_lineage
@@ -109,7 +109,7 @@ def fact_class_point_in_time(
     facts = current_facts(spark, source_dir, warehouse_dir).select(
         *FACT_KEY, "dim_season", "dim_player_name", "m_pts"
     )
-    ranges = scoring_ranges(PLAYER_SEASONS.read(spark, source_dir), as_of)
+    ranges = current_ranges(spark, source_dir, warehouse_dir, as_of)
     return scd2_lookup(facts, ranges, SCORING_HISTORY, ["dim_player_name"], "dim_season")
 
 

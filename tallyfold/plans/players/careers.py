@@ -8,7 +8,7 @@ from tallyfold.operators.dimensions import first_vs_latest, unnest_history
 from tallyfold.operators.scd import change_indicator, scd2_expand, streak_ids
 from tallyfold.operators.selection import entity_lookup, snapshot_slice
 from tallyfold.plans.players.dimension import loaded_snapshot, player_dimension_backfill
-from tallyfold.plans.players.history import scoring_states, stored_ranges
+from tallyfold.plans.players.history import current_ranges, scoring_states
 from tallyfold.plans.players.model import (
     FIRST_SEASON,
     LAST_SEASON,
@@ -145,8 +145,7 @@ def player_scd_season_census(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, as_of: int = LAST_SEASON
 ) -> DataFrame:
     """From the stored ranges: how many players held each state in each season, and for how long."""
-    reports = PLAYER_SEASONS.read(spark, source_dir)
-    ranges = stored_ranges(Warehouse(spark, warehouse_dir), reports, as_of)
+    ranges = current_ranges(spark, source_dir, Warehouse(spark, warehouse_dir).path, as_of)
     tenure = F.col("current_season") - F.col("start_season") + 1
     return (
         scd2_expand(ranges, SCORING_HISTORY)

@@ -75,7 +75,7 @@ def player_scd_increment(
     table = warehouse.table(PLAYERS_SCD)
     if not table.exists():
         table.replace(scoring_ranges(reports, season - 1))
-    stored = read_stamped(table, season - 1, season)
+    stored = _read_stamped(table, season - 1, season)
     snapshot = rebuilt_snapshot(warehouse, reports, season)
     table.replace(scd2_increment(stored, snapshot, SCORING_HISTORY, season))
     return table.read()
@@ -89,7 +89,7 @@ def player_scd_change_feed(
 ) -> DataFrame:
     """Sort the players of `season` into new, changed and unchanged against their open ranges."""
     reports = PLAYER_SEASONS.read(spark, source_dir)
-    before = stored_ranges(Warehouse(spark, warehouse_dir), reports, season - 1)
+    before = current_ranges(spark, source_dir, Warehouse(spark, warehouse_dir).path, season - 1)
     open_ranges = scd2_split(before, SCORING_HISTORY, season - 1).where("is_open")
     snapshot = scoring_states(reports, season, final_only=True)
     return (
@@ -125,7 +125,7 @@ def player_scd_late_restatement(
     if not table.exists():
         table.replace(scoring_ranges(reports.where(~is_late), as_of))
 
-    stored = read_stamped(table, as_of, as_of)
+    stored = _read_stamped(table, as_of, as_of)
     affected = reports.where(is_late & (F.col("season") <= as_of)).select(*PLAYER).distinct()
     restated = scoring_ranges(lookup_join(reports, affected, PLAYER), as_of)
     outdated = lookup_join(stored, affected, PLAYER)
@@ -153,13 +153,14 @@ def player_attribute_scd(
     table = Warehouse(spark, warehouse_dir).table(PLAYER_ATTRIBUTES_SCD)
     if not table.exists():
         table.replace(scd2_backfill(states, history, season - 1))
-    table.replace(scd2_increment(read_stamped(table, season - 1, season), states, history, season))
+    table.replace(scd2_increment(_read_stamped(table, season - 1, season), states, history, season))
     return scd2_split(table.read(), history, season)
 
 
 def player_scd_ordered_export(
     spark: SparkSession,
     source_dir: str,
+    warehouse_dir: str | None = None,
     export_dir: str | None = None,
     as_of: int = LAST_SEASON - 1,
 ) -> DataFrame:
@@ -168,7 +169,7 @@ def player_scd_ordered_export(
     `export_dir` must not exist yet; by default a scratch folder is used.
     """
     export_dir = export_dir or scratch_dir(spark, "export")
-    ranges = scoring_ranges(PLAYER_SEASONS.read(spark, source_dir), as_of).drop("current_season")
+    ranges = current_ranges(spark, source_dir, warehouse_dir, as_of).drop("current_season")
     numbered = number_rows(ranges, PLAYERS_SCD.key, "row_position")
     export = numbered.select("row_position", *ranges.columns)
     export.write.parquet(export_dir)
@@ -194,15 +195,20 @@ def collapse_snapshots(warehouse: Warehouse, as_of: int) -> DataFrame:
     return table.read()
 
 
-def stored_ranges(warehouse: Warehouse, reports: DataFrame, as_of: int) -> DataFrame:
-    """`players_scd` as it stood in the season `as_of`, first built if it is missing."""
-    table = warehouse.table(PLAYERS_SCD)
+def current_ranges(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None, as_of: int
+) -> DataFrame:
+    """The history as of a season: a warehouse's, built if missing, or else computed afresh."""
+    fresh = scoring_ranges(PLAYER_SEASONS.read(spark, source_dir), as_of)
+    if warehouse_dir is None:
+        return fresh
+    table = Warehouse(spark, warehouse_dir).table(PLAYERS_SCD)
     if not table.exists():
-        table.replace(scoring_ranges(reports, as_of))
-    return scd2_rewind(read_stamped(table, as_of), SCORING_HISTORY, as_of)
+        table.replace(fresh)
+    return scd2_rewind(_read_stamped(table, as_of), SCORING_HISTORY, as_of)
 
 
-def read_stamped(table: Table, earliest: int, latest: int | None = None) -> DataFrame:
+def _read_stamped(table: Table, earliest: int, latest: int | None = None) -> DataFrame:
     """Read a history, refusing one whose stamp would make a job skip or lose seasons."""
     ranges = table.read()
     for (stamp,) in ranges.select("current_season").take(1):

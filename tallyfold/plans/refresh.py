@@ -2,7 +2,6 @@
 
 import hashlib
 import logging
-from dataclasses import replace
 from datetime import date
 from functools import partial, reduce
 
@@ -14,20 +13,19 @@ from tallyfold.plans.games.model import FCT_GAME_DETAILS
 from tallyfold.plans.players.dimension import player_snapshots_rebuild
 from tallyfold.plans.players.history import collapse_snapshots
 from tallyfold.plans.players.model import FIRST_SEASON, LAST_SEASON, PLAYERS_SCD, REBUILT_PLAYERS
-from tallyfold.plans.site.datelists import (
-    LATEST_DATELISTS,
-    all_time_datelists,
-    user_datelist_backfill,
-)
+from tallyfold.plans.site.datelists import current_datelists, user_datelist_backfill
 from tallyfold.plans.site.metrics import hit_array_backfill
 from tallyfold.plans.site.model import ARRAY_METRICS, FIRST_DAY, LAST_DAY, USERS_CUMULATED
 from tallyfold.sources.files import Folder
 from tallyfold.sources.maintenance import reset_table
 from tallyfold.sources.raw import GAME_DETAILS, GAMES, PLAYER_SEASONS, SITE_EVENTS
+from tallyfold.sources.spec import TableSpec
 from tallyfold.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+USERS_RELOAD = TableSpec("users_reload", USERS_CUMULATED.schema, key=("user_id",))
+
 
 def warehouse_refresh(
     spark: SparkSession,
@@ -92,8 +90,8 @@ def table_reset_reload(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Rehearse a full reload on `users_reload`, and describe the stored table after each step."""
-    table = Warehouse(spark, warehouse_dir).table(replace(LATEST_DATELISTS, name="users_reload"))
-    load = partial(table.replace, all_time_datelists(spark, source_dir))
+    table = Warehouse(spark, warehouse_dir).table(USERS_RELOAD)
+    load = partial(table.replace, current_datelists(spark, source_dir, warehouse_dir=None))
     steps = {
         "created": table.create,
         "loaded": load,

@@ -19,7 +19,7 @@ from tallyfold.operators.bitmap import (
     recent_activity,
 )
 from tallyfold.operators.datelist import dated_events, datelist_snapshot
-from tallyfold.plans.site.datelists import all_time_datelists, stored_snapshot
+from tallyfold.plans.site.datelists import current_datelists, stored_snapshot
 from tallyfold.plans.site.model import EVENT_TIME, FIRST_DAY, REPORT_DAY, USER, USERS_CUMULATED
 from tallyfold.sources.raw import SITE_EVENTS
 from tallyfold.sources.spec import TableSpec
@@ -83,9 +83,12 @@ def recent_activity_patterns(
     return recent_activity(activity_calendar(histories, _month_of(day)), max_age)
 
 
-def activity_bitmap_with_today(spark: SparkSession, source_dir: str) -> DataFrame:
+def activity_bitmap_with_today(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Each user's bitmap, day counts and flags for the 32 days that end on the latest day."""
-    bitmaps = activity_bitmap(all_time_datelists(spark, source_dir), offset=0).drop("dates_active")
+    lists = current_datelists(spark, source_dir, warehouse_dir)
+    bitmaps = activity_bitmap(lists, offset=0).drop("dates_active")
     return activity_flags(active_day_counts(bitmaps, "total_active_bit"))
 
 
@@ -94,7 +97,7 @@ def long_history_bitmaps(
 ) -> DataFrame:
     """Store every user's whole history as 32-day bitmaps, counted back from the latest day."""
     table = Warehouse(spark, warehouse_dir).table(USER_BITMAP_BLOCKS)
-    table.replace(bitmap_blocks(all_time_datelists(spark, source_dir), USER))
+    table.replace(bitmap_blocks(current_datelists(spark, source_dir, warehouse_dir), USER))
     return table.read()
 
 

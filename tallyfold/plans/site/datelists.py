@@ -28,13 +28,10 @@ from tallyfold.plans.site.model import (
 from tallyfold.plans.site.text_events import parse_text_events
 from tallyfold.sources.catalog import BucketedTable
 from tallyfold.sources.raw import SITE_EVENTS, TEXT_EVENTS
-from tallyfold.sources.spec import TableSpec
 from tallyfold.sources.warehouse import Table, Warehouse
 
 log = logging.getLogger(__name__)
 
-LATEST_DATELISTS = TableSpec("users_latest", USERS_CUMULATED.schema, key=USER)
-
 
 def user_datelist_backfill(
     spark: SparkSession,
@@ -133,10 +130,8 @@ def user_datelist_rewind(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, day: date = REPORT_DAY
 ) -> DataFrame:
     """Recover the snapshot of `day` from the latest one, so that old snapshots need not be kept."""
-    table = Warehouse(spark, warehouse_dir).table(LATEST_DATELISTS)
-    if not table.exists():
-        table.replace(all_time_datelists(spark, source_dir))
-    return datelist_rewind(table.read(), day)
+    latest = current_datelists(spark, source_dir, Warehouse(spark, warehouse_dir).path)
+    return datelist_rewind(latest, day)
 
 
 def user_host_datelist(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -157,9 +152,19 @@ def user_datelist_two_sources(spark: SparkSession, source_dir: str) -> DataFrame
     return merge_datelists(lists, USER)
 
 
-def all_time_datelists(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every user's whole date list, as of the latest day on which anybody was active."""
-    return datelist_snapshot(SITE_EVENTS.read(spark, source_dir), USER, EVENT_TIME)
+def current_datelists(spark: SparkSession, source_dir: str, warehouse_dir: str | None) -> DataFrame:
+    """The date lists to report on: a warehouse's newest snapshot, or else computed afresh.
+
+    Fresh lists, which are also what an empty warehouse gets, cover the whole log and are dated
+    the latest day on which anybody was active.
+    """
+    fresh = datelist_snapshot(SITE_EVENTS.read(spark, source_dir), USER, EVENT_TIME)
+    if warehouse_dir is None:
+        return fresh
+    table = Warehouse(spark, warehouse_dir).table(USERS_CUMULATED)
+    if not table.exists():
+        table.replace(fresh)
+    return table.newest()
 
 
 def stored_snapshot(table: Table, events: DataFrame, first_day: date, day: date) -> DataFrame:

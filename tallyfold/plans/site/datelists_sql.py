@@ -31,14 +31,6 @@ FROM user_days WHERE day <= DATE '2023-01-20'
 GROUP BY user_id
 """
 
-ALL_TIME_DATELISTS = f"""
-WITH {ACTIVITY}
-SELECT user_id, list(day ORDER BY day DESC) AS dates_active,
-    (SELECT last_day FROM span) AS snapshot_date
-FROM user_days
-GROUP BY user_id
-"""
-
 USER_HOST_DATELIST = f"""
 WITH visits AS (
     SELECT DISTINCT user_id, {LOWER_HOST} AS host, event_time::DATE AS day

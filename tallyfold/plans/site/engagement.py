@@ -1,4 +1,4 @@
-"""How many users come, stay and leave. Every report ends on the latest day with a known user."""
+"""How many users come, stay and leave. With a warehouse, only its newest date lists are read."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,36 +11,48 @@ from tallyfold.operators.engagement import (
     growth_accounting,
     weekly_retention,
 )
-from tallyfold.plans.site.datelists import all_time_datelists
+from tallyfold.plans.site.datelists import current_datelists
 from tallyfold.plans.site.model import USER
 
 
-def active_user_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+def active_user_counts(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Exact daily, weekly, monthly and known users for every day, with daily over monthly."""
-    counts = active_counts(all_time_datelists(spark, source_dir))
+    counts = active_counts(current_datelists(spark, source_dir, warehouse_dir))
     return counts.withColumn("stickiness", F.try_divide("daily_users", "monthly_users"))
 
 
-def user_growth_accounting(spark: SparkSession, source_dir: str) -> DataFrame:
+def user_growth_accounting(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Each day's known users as new, retained, resurrected, churned or stale."""
-    return growth_accounting(all_time_datelists(spark, source_dir))
+    return growth_accounting(current_datelists(spark, source_dir, warehouse_dir))
 
 
-def monthly_churn(spark: SparkSession, source_dir: str) -> DataFrame:
+def monthly_churn(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """The share of a month's users who stay away the next month, by their active days."""
-    return churn_by_activity(all_time_datelists(spark, source_dir))
+    return churn_by_activity(current_datelists(spark, source_dir, warehouse_dir))
 
 
-def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+def cohort_retention(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Weekly cohorts of first-time users and the share that is active in each later week."""
-    return weekly_retention(all_time_datelists(spark, source_dir))
+    return weekly_retention(current_datelists(spark, source_dir, warehouse_dir))
 
 
-def user_activity_streaks(spark: SparkSession, source_dir: str) -> DataFrame:
+def user_activity_streaks(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Each user's longest and current run of active days, and their longest pause."""
-    return activity_streaks(all_time_datelists(spark, source_dir), USER)
+    return activity_streaks(current_datelists(spark, source_dir, warehouse_dir), USER)
 
 
-def user_activity_scd(spark: SparkSession, source_dir: str) -> DataFrame:
+def user_activity_scd(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Users' weekly and monthly active status as date ranges instead of daily snapshots."""
-    return activity_ranges(all_time_datelists(spark, source_dir), USER)
+    return activity_ranges(current_datelists(spark, source_dir, warehouse_dir), USER)

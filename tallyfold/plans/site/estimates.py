@@ -1,6 +1,7 @@
 """Approximate user counts from small stored summaries, for when exact lists cost too much."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,22 +31,35 @@ MONTHLY_USER_SKETCHES = TableSpec(
 
 
 def approx_active_user_counts(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    since: date | None = None,
 ) -> DataFrame:
-    """Store a summary of each day's users; estimate daily, weekly and monthly users from them."""
+    """Store a summary of each day's users; estimate daily, weekly and monthly users from them.
+
+    With `since`, earlier days keep the summaries that they have.
+    """
     table = Warehouse(spark, warehouse_dir).table(DAILY_USER_SKETCHES)
-    visits = dated_events(SITE_EVENTS.read(spark, source_dir), USER, EVENT_TIME)
-    table.replace(daily_sketches(visits, "user_id"))
+    visits = dated_events(SITE_EVENTS.read(spark, source_dir), USER, EVENT_TIME, since)
+    table.merge(daily_sketches(visits, "user_id"))
     return estimate_active_counts(table.read())
 
 
 def approx_month_overlap(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    since: date | None = None,
 ) -> DataFrame:
-    """Store a summary of each month's users; estimate what any two months share from them."""
+    """Store a summary of each month's users; estimate what any two months share from them.
+
+    With `since`, earlier months keep the summaries that they have.
+    """
     table = Warehouse(spark, warehouse_dir).table(MONTHLY_USER_SKETCHES)
-    visits = dated_events(SITE_EVENTS.read(spark, source_dir), USER, EVENT_TIME)
-    table.replace(monthly_sketches(visits, "user_id"))
+    first_day = None if since is None else since.replace(day=1)
+    visits = dated_events(SITE_EVENTS.read(spark, source_dir), USER, EVENT_TIME, first_day)
+    table.merge(monthly_sketches(visits, "user_id"))
     return estimate_month_overlap(table.read())
 
 

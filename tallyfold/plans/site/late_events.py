@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyfold.functions.dates import dates_through, day_range
+from tallyfold.functions.dates import ONE_DAY, dates_through, day_range
 from tallyfold.operators.datelist import (
     dated_events,
     datelist_backfill,
@@ -59,6 +59,8 @@ def late_event_datelist_repair(
     """
     table = Warehouse(spark, warehouse_dir).table(USERS_CUMULATED)
     events = SITE_EVENTS.read(spark, source_dir)
+    if table.holds(last_day + ONE_DAY):
+        raise ValueError(f"the snapshots after {last_day} would stay unrepaired")
     if not table.holds(last_day):
         on_time = events.where(_days_late() == 0)
         snapshots = datelist_backfill(on_time, USER, EVENT_TIME, first_day, last_day)

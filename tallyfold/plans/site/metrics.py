@@ -132,13 +132,17 @@ def hit_array_days(
     return metric_array_to_days(stored_hit_arrays(spark, source_dir, warehouse_dir))
 
 
-def metric_rolling_week(spark: SparkSession, source_dir: str) -> DataFrame:
+def metric_rolling_week(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Each user's trailing seven-day and month-to-date hits, derived from the monthly arrays."""
-    arrays = hit_arrays(SITE_EVENTS.read(spark, source_dir))
+    arrays = _current_hit_arrays(spark, source_dir, warehouse_dir)
     return rolling_metric_arrays(arrays, USER, span=7).drop("metric_name", "metrics_array")
 
 
-def heaviest_users_by_month(spark: SparkSession, source_dir: str, top: int = 100) -> DataFrame:
+def heaviest_users_by_month(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, top: int = 100
+) -> DataFrame:
     """Each month's `top` users by hits, with their share, peak day and hits in the month before.
 
     Up to a `top` of 1000, Spark keeps only each task's best rows before it shuffles by month.
@@ -150,7 +154,7 @@ def heaviest_users_by_month(spark: SparkSession, source_dir: str, top: int = 100
     ranking = Window.partitionBy("month_start").orderBy(F.desc("total_hits"), "user_id")
 
     user_months = cut_lineage(
-        hit_arrays(SITE_EVENTS.read(spark, source_dir)).select(
+        _current_hit_arrays(spark, source_dir, warehouse_dir).select(
             "user_id",
             "month_start",
             total(hits).alias("total_hits"),
@@ -191,3 +195,12 @@ def stored_hit_arrays(spark: SparkSession, source_dir: str, warehouse_dir: str |
         latest = dated_events(events, USER, EVENT_TIME).agg(F.max("activity_date")).first()[0]
         table.replace(hit_arrays(events, end=latest))
     return table.read().where(F.col("metric_name") == SITE_HITS)
+
+
+def _current_hit_arrays(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None
+) -> DataFrame:
+    """A warehouse's hit arrays, or else whole-month arrays computed afresh."""
+    if warehouse_dir is None:
+        return hit_arrays(SITE_EVENTS.read(spark, source_dir))
+    return stored_hit_arrays(spark, source_dir, warehouse_dir)

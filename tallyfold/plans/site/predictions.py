@@ -11,7 +11,7 @@ from tallyfold.functions.dates import ONE_DAY, within
 from tallyfold.operators.datelist import datelist_rewind
 from tallyfold.operators.linear import WEIGHTS_SCHEMA, fit_logistic, logistic_score
 from tallyfold.operators.segments import SEGMENTS_SCHEMA, assign_segments, refine_segments
-from tallyfold.plans.site.datelists import all_time_datelists
+from tallyfold.plans.site.datelists import current_datelists
 from tallyfold.plans.site.model import LAST_DAY
 from tallyfold.sources.scratch import cut_lineage
 from tallyfold.sources.spec import TableSpec
@@ -34,7 +34,7 @@ def churn_prediction(
     by `day`, so later activity cannot affect a score. `churned` tells what happened, as far as the
     log reaches.
     """
-    lists = cut_lineage(all_time_datelists(spark, source_dir).drop("snapshot_date"))
+    lists = cut_lineage(current_datelists(spark, source_dir, warehouse_dir).drop("snapshot_date"))
     table = Warehouse(spark, warehouse_dir).table(CHURN_MODEL)
     examples = _churn_cases(lists, day - horizon * ONE_DAY, horizon)
     features = examples.drop("user_id", "churned").columns
@@ -57,7 +57,8 @@ def user_activity_segments(
         return F.size(F.filter("dates_active", lambda day: F.weekday(day) == weekday))
 
     weekday_days = F.array(*map(days_on, range(7))).alias("weekday_days")
-    users = cut_lineage(all_time_datelists(spark, source_dir).select("user_id", weekday_days))
+    lists = current_datelists(spark, source_dir, warehouse_dir)
+    users = cut_lineage(lists.select("user_id", weekday_days))
     active_days = total(F.col("weekday_days"))
     habit = sum((active_days >= least).cast("int") for least in (2, 5, 15))
     table = Warehouse(spark, warehouse_dir).table(SEGMENT_MEANS)

@@ -29,3 +29,8 @@ def build_session(
     if master is not None:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+def runs_locally(spark: SparkSession) -> bool:
+    """Whether all of the session's tasks run inside one process on this machine."""
+    return spark.sparkContext.master.partition("[")[0] == "local"

@@ -6,13 +6,18 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system of a path, and the path in its full form."""
+    given = spark._jvm.org.apache.hadoop.fs.Path(path)
+    system = given.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return system, system.makeQualified(given)
+
+
 class Folder:
     """A folder that need not exist yet. All names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        root = spark._jvm.org.apache.hadoop.fs.Path(str(path))
-        self._system = root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-        self._root = self._system.makeQualified(root)
+        self._system, self._root = locate(spark, path)
         self.path: str = self._root.toString()
 
     def exists(self, name: str) -> bool:

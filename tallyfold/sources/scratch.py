@@ -5,22 +5,50 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyfold.session import runs_locally
+from tallyfold.sources.files import locate
+
 
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused path inside the shared folder named by `spark.checkpoint.dir`."""
     return f"{_shared_root(spark).rstrip('/')}/{purpose}-{uuid4().hex}"
 
 
-def cut_lineage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Compute `rows` once, into shared Parquet files, and continue from those.
+class Interim:
+    """Holds one intermediate result at a time, in shared Parquet files that it wrote itself.
 
     Compared with `checkpoint()`, later steps can skip columns and are planned with true sizes.
-    Pass `spark` to continue in another session, as when leaving that of a stream's batch.
+    Holding a new result removes the files of the last, and so does leaving a `with` block.
     """
-    spark = spark or rows.sparkSession
-    path = scratch_dir(spark, "step")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._written: str | None = None
+
+    def __enter__(self) -> "Interim":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._release()
+
+    def hold(self, rows: DataFrame) -> DataFrame:
+        """Compute `rows` once and continue from their files, in this object's session."""
+        path = scratch_dir(self._spark, "step")
+        rows.write.parquet(path)
+        self._release()
+        self._written = path
+        return self._spark.read.schema(rows.schema).parquet(path)
+
+    def _release(self) -> None:
+        if self._written is not None:
+            system, own_folder = locate(self._spark, self._written)
+            system.delete(own_folder, True)
+            self._written = None
+
+
+def cut_lineage(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once, into files that stay so that a returned result can depend on them."""
+    return Interim(rows.sparkSession).hold(rows)
 
 
 def pin_partitions(rows: DataFrame) -> DataFrame:
@@ -37,7 +65,7 @@ def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
-    if context.master.partition("[")[0] != "local":
+    if not runs_locally(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyfold-"))
     return context.getCheckpointDir()

@@ -94,6 +94,11 @@ class Table:
             raise MissingTable(f"{self.spec.name} lacks {self._name(partition)}")
         return self.read([partition])
 
+    def newest(self) -> DataFrame:
+        """The rows of the last complete partition of a table that is partitioned by date."""
+        layout = self._existing(self._current()).layout
+        return self._scan(layout[name] for name in sorted(layout)[-1:])
+
     def unreferenced(self) -> list[str]:
         """Folders of replaced, refused or unfinished writes, which are not part of the table."""
         current = set(self._latest().layout.values())

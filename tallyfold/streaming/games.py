@@ -16,12 +16,14 @@ from tallyfold.plans.games.model import (
     REJECTED_GAME_DETAILS,
 )
 from tallyfold.sources.raw import GAME_DETAILS, GAMES
-from tallyfold.sources.scratch import cut_lineage
+from tallyfold.sources.scratch import Interim, cut_lineage
 from tallyfold.sources.spec import TableSpec
 from tallyfold.sources.warehouse import Warehouse
 from tallyfold.streaming.live import LiveTable
 from tallyfold.streaming.replay import replay
 
+_HEADER_COLUMNS = ("game_date_est", "season", "home_team_id")
+
 SURVIVING_LINES = TableSpec(
     "surviving_game_details",
     f"{GAME_DETAILS.schema}, game_date_est DATE, season INT, home_team_id BIGINT",
@@ -54,24 +56,24 @@ class LiveGameFacts(LiveTable):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         """Merge one batch into the three tables. Repeating it after a stop between them is safe."""
-        header_cols = ["game_date_est", "season", "home_team_id"]
-        arrived = enrich_details(
-            cut_lineage(batch, self.warehouse.spark), self.headers, GAME, header_cols
-        )
-        seasons = _seasons_of(arrived)
-        if seasons & self.overlapping_seasons:
-            seasons |= self.overlapping_seasons
-
+        with Interim(self.warehouse.spark) as interim:
+            arrived = enrich_details(interim.hold(batch), self.headers, GAME, _HEADER_COLUMNS)
+            seasons = _seasons_of(arrived)
+            if seasons & self.overlapping_seasons:
+                seasons |= self.overlapping_seasons
+            self._keep_best_lines(arrived, seasons)
+        with split_on_key(as_facts(self.lines.read(seasons)), FACT_KEY) as (accepted, rejected):
+            self.rejects.write_snapshot(rejected, seasons)
+            self.table.write_snapshot(accepted, seasons)
+
+    def _keep_best_lines(self, arrived: DataFrame, seasons: set[int]) -> None:
         if not self.lines.exists():
             self.lines.create()
         stored = self.lines.read(seasons)
-        rivals = null_safe_join(stored, arrived.select(*LINE).distinct(), LINE, "left_semi")
+        keys = arrived.select(*LINE).distinct()
+        rivals = null_safe_join(stored, keys, LINE, "left_semi")
         winners = dedup_first(rivals.unionByName(arrived), LINE)
-        self.lines.write_snapshot(replace_rows(stored, winners, LINE), seasons)
-
-        accepted, rejected = split_on_key(as_facts(self.lines.read(seasons)), FACT_KEY)
-        self.rejects.write_snapshot(rejected, seasons)
-        self.table.write_snapshot(accepted, seasons)
+        self.lines.write_snapshot(replace_rows(stored, winners, LINE, scope=keys), seasons)
 
 
 def stream_game_fact(

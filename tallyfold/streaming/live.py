@@ -1,7 +1,7 @@
 """What all streamed tables share: starting the query, and storing changes exactly once."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import replace
 
@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyfold.session import runs_locally
 from tallyfold.sources.raw import Source
 from tallyfold.sources.spec import TableSpec
 from tallyfold.sources.warehouse import Warehouse
@@ -20,6 +21,7 @@ STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 class LiveTable(ABC):
@@ -57,7 +59,7 @@ class LiveTable(ABC):
         if not self.table.exists():
             self.table.create()
         trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
-        with _default_settings(arrivals.sparkSession, STATE_SETTINGS):
+        with _state_settings(arrivals.sparkSession):
             return (
                 self.changes(arrivals)
                 .writeStream.outputMode("update")
@@ -106,8 +108,15 @@ class LiveEntityTable(LiveTable):
 
 
 @contextmanager
-def _default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open, for as long as it takes to start a query."""
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """Fill in the state settings that the session leaves open, while a query starts.
+
+    Every shuffle partition is a state store, and Spark never merges them. There is one per core,
+    but no fewer than Spark's default on a cluster, which may still grow.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    partitions = cores if runs_locally(spark) else max(cores, int(spark.conf.get(_PARTITIONS)))
+    settings = {**STATE_SETTINGS, _PARTITIONS: str(partitions)}
     unset = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unset:
         spark.conf.set(name, settings[name])

@@ -36,9 +36,9 @@ def test_copies_are_told_from_conflicts(rows):
 
 
 def test_every_row_is_either_accepted_or_rejected(rows):
-    accepted, rejected = split_on_key(rows, KEY)
-    assert rows_of(accepted) == rows_of(sole_rows(rows, KEY)) == [(1, 1, None)]
-    assert rows_of(accepted.union(rejected.drop("problem"))) == rows_of(rows)
+    with split_on_key(rows, KEY) as (accepted, rejected):
+        assert rows_of(accepted) == rows_of(sole_rows(rows, KEY)) == [(1, 1, None)]
+        assert rows_of(accepted.union(rejected.drop("problem"))) == rows_of(rows)
 
 
 def test_null_is_no_stray_label(rows):

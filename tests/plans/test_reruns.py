@@ -29,6 +29,7 @@ from tallyfold.plans.site.datelists import (
 )
 from tallyfold.plans.site.datelists_sql import USER_DATELIST_BACKFILL
 from tallyfold.plans.site.drift import activity_drift_audit
+from tallyfold.plans.site.engagement import active_user_counts
 from tallyfold.plans.site.late_events import late_event_datelist_repair, late_event_metric_repair
 from tallyfold.plans.site.metrics import hit_array_daily_upsert, multi_metric_arrays
 from tallyfold.plans.site.model import ARRAY_METRICS, USERS_CUMULATED
@@ -61,6 +62,19 @@ def test_the_nightly_load_needs_only_yesterday_and_today(spark, sources, warehou
     assert set(table.read([jan(2), jan(3)]).inputFiles()) == files
 
 
+def test_reports_read_the_newest_stored_snapshot_and_not_the_log(spark, sources, warehouse_dir):
+    folder = sources(site_events=[hit(1, jan(2)), hit(2, jan(3))])
+    user_datelist_backfill(spark, folder, warehouse_dir, jan(2), jan(4))
+    counts = active_user_counts(spark, sources(), warehouse_dir)
+    assert rows_of(counts, "activity_date", "daily_users", "weekly_users") == [
+        (jan(2), 1, 1),
+        (jan(3), 1, 2),
+        (jan(4), 0, 2),
+    ]
+    with pytest.raises(ValueError, match="unrepaired"):
+        late_event_datelist_repair(spark, folder, warehouse_dir, jan(2), jan(3))
+
+
 def test_catching_up_ignores_a_half_written_day(spark, awkward_dir, warehouse):
     user_datelist_backfill(spark, awkward_dir, warehouse.path, last_day=jan(27))
     table = warehouse.table(USERS_CUMULATED)
@@ -210,7 +224,7 @@ def test_a_refresh_writes_nothing_if_a_source_lacks_a_column(spark, sources, war
 
 def test_export_files_are_in_order_by_name(spark, awkward_dir, configure, tmp_path):
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
-    player_scd_ordered_export(spark, awkward_dir, str(tmp_path / "export"))
+    player_scd_ordered_export(spark, awkward_dir, export_dir=str(tmp_path / "export"))
     files = sorted((tmp_path / "export").glob("*.parquet"))
     positions = [n for file in files for n in pq.read_table(file)["row_position"].to_pylist()]
     assert len(files) > 1

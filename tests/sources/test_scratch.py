@@ -2,15 +2,29 @@ from types import SimpleNamespace
 
 import pytest
 
-from tallyfold.sources.scratch import cut_lineage, scratch_dir
+from tallyfold.sources.scratch import Interim, cut_lineage, scratch_dir
 
 
-def test_lineage_is_cut_in_the_folder_that_the_session_names(spark, configure, tmp_path):
+@pytest.fixture
+def shared(configure, tmp_path):
     configure("spark.sql.legacy.setCommandRejectsSparkCoreConfs", False)
     configure("spark.checkpoint.dir", tmp_path)
+    return tmp_path
+
+
+def test_lineage_is_cut_in_the_folder_that_the_session_names(spark, shared):
     rows = cut_lineage(spark.range(3))
     assert rows.count() == 3
-    assert all(str(tmp_path) in path for path in rows.inputFiles())
+    assert all(str(shared) in path for path in rows.inputFiles())
+
+
+def test_interim_results_are_removed_and_nothing_else_is(spark, shared):
+    (shared / "other").mkdir()
+    with Interim(spark) as interim:
+        rows = interim.hold(interim.hold(spark.range(3)).where("id > 0"))
+        assert rows.count() == 2
+        assert len(list(shared.iterdir())) == 2
+    assert list(shared.iterdir()) == [shared / "other"]
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():

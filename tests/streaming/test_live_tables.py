@@ -1,6 +1,7 @@
 """Live tables batch by batch: late rows, failures between store and checkpoint, and folding."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -15,6 +16,7 @@ from tallyfold.streaming.activity import (
     stream_user_datelist,
 )
 from tallyfold.streaming.games import LiveGameFacts
+from tallyfold.streaming.live import STATE_SETTINGS
 from tallyfold.streaming.players import LivePlayerHistory
 from tests.builders import frame, game, hit, jan, line, report
 from tests.compare import rows_of
@@ -53,6 +55,12 @@ def test_a_batch_that_is_stored_and_then_replayed_counts_once(warehouse, deliver
     assert rows_of(arrays, "metrics_array") == [([1, 2, 1] + [0] * 28,)]
 
 
+def test_state_is_kept_off_the_heap_without_changing_the_session(spark, warehouse, deliver):
+    deliver(LiveDatelists(warehouse), hit(1, jan(2)))
+    assert list(Path(warehouse.path).glob("live_datelists/stream/state/0/*/1.changelog"))
+    assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
+
+
 def test_a_silent_user_lapses_until_a_late_hit_disproves_it(warehouse, deliver):
     live = LiveLapses(warehouse)
     assert rows_of(deliver(live, hit(1, jan(1)), hit(2, jan(7)))) == []
