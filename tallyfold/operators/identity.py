@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfold.operators.joins import lookup_join
-from tallyfold.sources.scratch import Interim, cut_lineage
+from tallyfold.runtime.scratch import Interim, cut_lineage
 
 
 def identity_groups(df: DataFrame, key: str, label: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tallyfold.functions.keys import all_same
 
@@ -19,6 +20,17 @@ def lookup_join(
     return rows.join(lookup.hint("rebalance"), list(on), how)
 
 
+def per_period(df: DataFrame, period: str, value: Column) -> Column:
+    """Look up, by a row's own `period`, the aggregate `value` that `df` has for that period.
+
+    A join or window on the period would send all its rows to one task. This hands every task one
+    map instead, whose size is bounded by the calendar.
+    """
+    entries = df.groupBy(period).agg(value.alias("value"))
+    values = entries.select(F.map_from_entries(F.collect_list(F.struct(period, "value"))))
+    return values.scalar()[F.col(period)]
+
+
 def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """An inner, left, semi or anti join in which null keys match each other."""
     renamed = {name: f"_right_{name}" for name in on}

@@ -12,8 +12,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyfold.sources.literals import literal_rows
-from tallyfold.sources.scratch import Interim
+from tallyfold.runtime.literals import literal_rows
+from tallyfold.runtime.scratch import Interim
 
 WEIGHTS_SCHEMA = "feature STRING, weight DOUBLE"
 INTERCEPT = "intercept"

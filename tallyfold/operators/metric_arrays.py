@@ -20,7 +20,7 @@ from tallyfold.functions.arrays import (
 )
 from tallyfold.functions.dates import days_in_month, within
 from tallyfold.operators.datelist import dated_events
-from tallyfold.operators.joins import lookup_join
+from tallyfold.operators.joins import per_period
 
 
 def daily_metric(
@@ -107,13 +107,14 @@ def metric_array_repair(
     stored = current.where(F.col("metric_name") == metric).select(
         *month_keys, F.col("metrics_array").alias("_stored")
     )
-    lengths = stored.groupBy("month_start").agg(F.max(F.array_size("_stored")).alias("_length"))
+    stored_length = per_period(stored, "month_start", F.max(F.array_size("_stored")))
     length = F.coalesce("_length", days_in_month(F.col("month_start")))
     before = fill_slots(length, F.col("_stored"))
     after = fill_slots(length, F.col("metrics_array"), F.col("_stored"))
     return (
-        lookup_join(_monthly_slots(daily, keys, [metric]), lengths, ["month_start"], "left")
+        _monthly_slots(daily, keys, [metric])
         .join(stored, month_keys, "left")
+        .withColumn("_length", stored_length)
         .where(after != before)
         .select(
             *month_keys,
@@ -173,9 +174,10 @@ def rolling_metric_arrays(df: DataFrame, keys: Sequence[str], span: int) -> Data
 def _monthly_slots(daily: DataFrame, keys: Sequence[str], metrics: Sequence[str]) -> DataFrame:
     """Arrays of 31 slots that are still null on the days without a value."""
     day = F.col("activity_date")
+    named = [F.struct(F.lit(m).alias("metric_name"), F.col(m).alias("_value")) for m in metrics]
     return (
         daily.withColumns({"month_start": F.trunc(day, "month"), "_slot": F.dayofmonth(day)})
-        .unpivot([*keys, "month_start", "_slot"], list(metrics), "metric_name", "_value")
+        .select(*keys, "month_start", "_slot", F.inline(F.array(*named)))
         .groupBy(*keys, "month_start", "metric_name")
         .agg(sum_by_slot(F.col("_slot"), F.col("_value")).alias("metrics_array"))
     )

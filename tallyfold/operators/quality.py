@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyfold.functions.keys import all_filled
 from tallyfold.operators.joins import null_safe_join
-from tallyfold.sources.scratch import Interim
+from tallyfold.runtime.scratch import Interim
 
 _EXAMPLES_SHOWN = 5
 

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyfold.sources.scratch import Interim
+from tallyfold.runtime.scratch import Interim
 
 # A rating this close to 0 is held to an absolute error, since no relative one can be reached.
 _SMALLEST_SCALE = 1e-4

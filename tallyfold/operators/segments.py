@@ -1,4 +1,4 @@
-"""k-means on vectors of counts, refining a given first grouping.
+"""k-means on vectors of counts, refining a first grouping by their totals.
 
 Spark ML's KMeans starts from random centres that depend on how the input is partitioned. Starting
 from a rule instead, and adding only whole numbers, gives the same segments on every run and never
@@ -7,36 +7,44 @@ a worse fit than the rule's.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyfold.sources.literals import literal_rows
-from tallyfold.sources.scratch import Interim
+from tallyfold.functions.arrays import total
+from tallyfold.runtime.literals import literal_rows
+from tallyfold.runtime.scratch import Interim
 
 SEGMENTS_SCHEMA = "segment INT, centre ARRAY<DOUBLE>, mean ARRAY<DOUBLE>, row_count BIGINT"
 
 
-def refine_segments(
-    df: DataFrame, vector: str, size: int, first_segment: Column, tolerance: float = 0.01
+def learn_segments(
+    df: DataFrame, vector: str, size: int, cuts: Sequence[int], tolerance: float = 0.01
 ) -> DataFrame:
-    """Learn segments of `vector`, an array of `size` counts, starting from `first_segment`.
+    """Learn segments of `vector`, an array of `size` counts, starting from `cuts` in its total.
 
     Gives a row per `segment` with the `centre` that attracts its rows, their `mean` and their
     `row_count`. It stops once at most the share `tolerance` of the rows lies nearer to another
     segment's mean. Equal vectors are merged first, and a pass collects one row per segment.
     """
+    values, weight = F.col(vector), F.col("weight")
+    summary = [
+        F.array(*(F.sum(weight * values[n]) / F.sum(weight) for n in range(size))).alias("mean"),
+        F.sum(weight).alias("row_count"),
+    ]
+    moved = F.sum(weight * (F.col("segment") != F.col("earlier")).cast("int")).alias("moved")
+    centres, segment = {}, sum((total(values) >= cut).cast("int") for cut in cuts)
     with Interim(df.sparkSession) as interim:
         points = interim.hold(df.groupBy(vector).agg(F.count("*").alias("weight")))
-        centres, segment = None, first_segment
-        groups = _summarise(points, vector, size, segment, earlier=segment)
+        groups = points.groupBy(segment.alias("segment")).agg(*summary).collect()
+        allowed_moves = tolerance * sum(group.row_count for group in groups)
         while groups:
             means = {group.segment: group.mean for group in groups}
-            next_segment = _nearest(vector, means)
-            next_groups = _summarise(points, vector, size, next_segment, earlier=segment)
-            moved = sum(group.moved for group in next_groups)
-            if centres and moved <= tolerance * sum(group.row_count for group in groups):
+            nearest = _nearest(values, means)
+            placed = points.withColumns({"segment": nearest, "earlier": segment})
+            regrouped = placed.groupBy("segment").agg(*summary, moved).collect()
+            if centres and sum(group.moved for group in regrouped) <= allowed_moves:
                 break
-            centres, segment, groups = means, next_segment, next_groups
+            centres, segment, groups = means, nearest, regrouped
     model = [(g.segment, centres[g.segment], g.mean, g.row_count) for g in groups]
     return literal_rows(df.sparkSession, model, SEGMENTS_SCHEMA)
 
@@ -44,42 +52,25 @@ def refine_segments(
 def assign_segments(df: DataFrame, vector: str, model: DataFrame) -> DataFrame:
     """Add each row's `segment` under a learned model, and its `squared_distance` to that mean."""
     segments = model.collect()
-    distances = (
-        F.when(F.col("segment") == row.segment, _squared_distance(vector, row.mean))
-        for row in segments
-    )
-    assigned = df.withColumn("segment", _nearest(vector, {s.segment: s.centre for s in segments}))
-    return assigned.withColumn("squared_distance", F.coalesce(*distances, F.lit(0.0)))
-
-
-def _summarise(
-    points: DataFrame, vector: str, size: int, segment: Column, earlier: Column
-) -> list[Row]:
-    """Each segment's mean and rows, and how many of them have moved in since `earlier`."""
-    weight = F.col("weight")
-    mean = F.array(*(F.sum(weight * F.col(vector)[n]) / F.sum(weight) for n in range(size)))
-    has_moved = (F.col("segment") != F.col("earlier")).cast("int")
-    return (
-        points.withColumns({"segment": segment, "earlier": earlier})
-        .groupBy("segment")
-        .agg(
-            mean.alias("mean"),
-            F.sum(weight).alias("row_count"),
-            F.sum(weight * has_moved).alias("moved"),
-        )
-        .collect()
+    centres = {row.segment: row.centre for row in segments}
+    means = _by_segment({row.segment: row.mean for row in segments})
+    return df.withColumn("segment", _nearest(F.col(vector), centres)).withColumn(
+        "squared_distance", _squared_distance(F.col(vector), means[F.col("segment")])
     )
 
 
-def _squared_distance(vector: str, centre: Sequence[float]) -> Column:
-    values = F.col(vector)
-    gaps = [values[n] - coordinate for n, coordinate in enumerate(centre)]
-    return sum(gap * gap for gap in gaps)
+def _by_segment(vectors: Mapping[int, list[float]]) -> Column:
+    """An array with each segment's vector at its number, and null for a segment without one."""
+    places = range(max(vectors, default=0) + 1)
+    return F.lit([vectors.get(place) for place in places]).cast("array<array<double>>")
 
 
-def _nearest(vector: str, centres: Mapping[int, Sequence[float]]) -> Column:
+def _nearest(vector: Column, centres: Mapping[int, list[float]]) -> Column:
     """The segment with the nearest centre; the lowest one on a tie."""
-    candidates = F.array(
-        *(F.struct(_squared_distance(vector, centre), F.lit(n)) for n, centre in centres.items())
-    )
-    return F.array_min(candidates.cast("array<struct<distance: double, segment: int>>")).segment
+    distances = F.transform(_by_segment(centres), lambda centre: _squared_distance(vector, centre))
+    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+
+
+def _squared_distance(one: Column, other: Column) -> Column:
+    gaps = F.zip_with(one, other, lambda left, right: left - right)
+    return F.aggregate(gaps, F.lit(0.0), lambda so_far, gap: so_far + gap * gap)

@@ -6,7 +6,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyfold.sources.scratch import pin_partitions
+from tallyfold.runtime.scratch import pin_partitions
 
 # monotonically_increasing_id() counts a partition's rows in its low 33 bits.
 _ROW_BITS = 33
@@ -17,6 +17,11 @@ def snapshot_slice(df: DataFrame, period: str, value: object, up_to: bool = Fals
     return df.where(F.col(period) <= F.lit(value) if up_to else F.col(period) == F.lit(value))
 
 
+def periods_in(df: DataFrame, period: str) -> set:
+    """The periods that occur in a table. They are few, and as literals they prune other scans."""
+    return {value for (value,) in df.select(period).distinct().collect()}
+
+
 def entity_lookup(
     df: DataFrame, key_values: Mapping[str, object], period: str, value: object
 ) -> DataFrame:

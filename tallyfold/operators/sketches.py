@@ -1,8 +1,8 @@
-"""Estimates from mergeable summaries whose size does not depend on the number of users."""
+"""Answers from mergeable summaries that stay small however many users there are."""
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tallyfold.functions.bits import SPANS
@@ -11,14 +11,14 @@ from tallyfold.functions.bits import SPANS
 HLL_PRECISION = 15
 # 2**15 retained hashes: at most 512 KiB per sketch, with a standard error of about 0.6%.
 THETA_PRECISION = 15
-# Frequent-item summaries are merged in this many groups before the final merge.
+# Every task makes a summary, so they are merged in this many groups before the final merge.
 _MERGE_GROUPS = 256
 
 
 def daily_sketches(days: DataFrame, key: str) -> DataFrame:
     """One HyperLogLog `sketch` of the `key` values per `activity_date`."""
-    sketch = F.hll_sketch_agg(key, HLL_PRECISION)
-    return days.groupBy("activity_date").agg(sketch.alias("sketch"))
+    sketch = F.hll_sketch_agg(key, HLL_PRECISION).alias("sketch")
+    return _summaries(days, "activity_date", sketch).agg(F.hll_union_agg("sketch").alias("sketch"))
 
 
 def estimate_active_counts(sketches: DataFrame, spans: Mapping[str, int] = SPANS) -> DataFrame:
@@ -43,8 +43,10 @@ def estimate_active_counts(sketches: DataFrame, spans: Mapping[str, int] = SPANS
 
 def monthly_sketches(days: DataFrame, key: str) -> DataFrame:
     """One theta `sketch` per `month_start`. Unlike HyperLogLog, these can be intersected."""
-    month = F.trunc("activity_date", "month").alias("month_start")
-    return days.groupBy(month).agg(F.theta_sketch_agg(key, THETA_PRECISION).alias("sketch"))
+    months = days.withColumn("month_start", F.trunc("activity_date", "month"))
+    sketch = F.theta_sketch_agg(key, THETA_PRECISION).alias("sketch")
+    merged = F.theta_union_agg("sketch", THETA_PRECISION).alias("sketch")
+    return _summaries(months, "month_start", sketch).agg(merged)
 
 
 def estimate_month_overlap(sketches: DataFrame) -> DataFrame:
@@ -77,22 +79,6 @@ def estimate_month_overlap(sketches: DataFrame) -> DataFrame:
     )
 
 
-def estimate_quantiles(
-    df: DataFrame, group_by: Sequence[str], column: str, percents: Sequence[int]
-) -> DataFrame:
-    """Per group and `percent_level`, the exact `value_count` and a value of about that rank.
-
-    The rank is off by at most 0.01% of the values.
-    """
-    values = F.percentile_approx(column, [percent / 100 for percent in percents], accuracy=10_000)
-    levels = F.arrays_zip(F.lit(list(percents)).alias("percent_level"), column)
-    return (
-        df.groupBy(*group_by)
-        .agg(F.count(column).alias("value_count"), values.alias(column))
-        .select(*group_by, "value_count", F.inline(levels))
-    )
-
-
 def heavy_hitters(df: DataFrame, key: str, min_share: float) -> DataFrame:
     """The values of `key` that hold at least `min_share` of the rows, in one pass.
 
@@ -104,14 +90,38 @@ def heavy_hitters(df: DataFrame, key: str, min_share: float) -> DataFrame:
     summary = F.call_function("approx_top_k_accumulate", F.col(key), tracked)
     merged = F.call_function("approx_top_k_combine", F.col("summary"), tracked)
     top = F.call_function("approx_top_k_estimate", merged, F.lit(int(2 / min_share)))
+    # Grouping by a constant gives no row for empty input, which has no summary to merge.
+    rows = df.where(F.col(key).isNotNull()).withColumn("whole", F.lit(True))
     return (
-        df.where(F.col(key).isNotNull())
-        .withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
-        .groupBy("merge_group")
-        .agg(summary.alias("summary"), F.count("*").alias("rows"))
-        # Grouping by a constant gives no row for empty input, which has no summary to merge.
-        .groupBy(F.lit("all"))
+        _summaries(rows, "whole", summary.alias("summary"), F.count("*").alias("rows"))
         .agg(top.alias("top"), F.sum("rows").alias("total_rows"))
         .select(F.inline("top").alias(key, "estimated_rows"), "total_rows")
         .where(F.col("estimated_rows") >= F.col("total_rows") * (min_share * 7 / 8))
     )
+
+
+def count_quantiles(
+    df: DataFrame, group_by: Sequence[str], column: str, percents: Sequence[int]
+) -> DataFrame:
+    """Per group and `percent_level`, its `value_count` and the value of that rank in `column`.
+
+    The summary is a histogram. Counts that add up to n have fewer than sqrt(2n) different values,
+    so it is about as small as a quantile sketch, and exact.
+    """
+    group = Window.partitionBy(*group_by)
+    return (
+        df.groupBy(*group_by, column)
+        .agg(F.count("*").alias("_times"))
+        .withColumn("_rank", F.sum("_times").over(group.orderBy(column)))
+        .withColumn("value_count", F.sum("_times").over(group))
+        .withColumn("percent_level", F.explode(F.lit(list(percents))))
+        .where(F.col("_rank") * 100 >= F.col("value_count") * F.col("percent_level"))
+        .groupBy(*group_by, "percent_level", "value_count")
+        .agg(F.min(column).alias(column))
+    )
+
+
+def _summaries(df: DataFrame, group: str, *summaries: Column) -> GroupedData:
+    """Each group's rows reduced to a bounded number of summaries, ready for the final merge."""
+    salted = df.withColumn("_merge_group", F.spark_partition_id() % _MERGE_GROUPS)
+    return salted.groupBy(group, "_merge_group").agg(*summaries).groupBy(group)

@@ -20,8 +20,8 @@ from tallyfold.plans.games.model import (
     LINE,
     REJECTED_GAME_DETAILS,
 )
+from tallyfold.runtime.scratch import Interim
 from tallyfold.sources.raw import GAME_DETAILS, GAMES
-from tallyfold.sources.scratch import Interim
 from tallyfold.sources.warehouse import Warehouse
 
 _HEADER_ORDER = ("game_date_est",)

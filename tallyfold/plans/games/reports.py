@@ -8,16 +8,16 @@ from pyspark.sql import functions as F
 
 from tallyfold.functions.keys import all_filled
 from tallyfold.operators.facts import flag_rate
-from tallyfold.operators.joins import lookup_join
 from tallyfold.operators.metric_arrays import metric_array_backfill
 from tallyfold.operators.runs import number_runs
 from tallyfold.operators.scd import scd2_lookup
+from tallyfold.operators.selection import periods_in
 from tallyfold.plans.games.facts import current_facts
 from tallyfold.plans.games.model import ABSENCE_CODES, FACT_KEY
 from tallyfold.plans.players.history import current_ranges
 from tallyfold.plans.players.model import LAST_SEASON, SCORING_HISTORY
+from tallyfold.runtime.scratch import cut_lineage
 from tallyfold.sources.raw import PLAYER_SEASONS
-from tallyfold.sources.scratch import cut_lineage
 from tallyfold.sources.spec import TableSpec
 from tallyfold.sources.warehouse import Warehouse
 
@@ -127,15 +127,19 @@ def fact_season_reconciliation(
         .groupBy(*(F.col(f"dim_{key}").alias(key) for key in keys))
         .agg(F.count("m_pts").alias("fact_games"), F.avg("m_pts").alias("fact_pts"))
     )
-    reports = PLAYER_SEASONS.read(spark, source_dir).select(*keys, "gp", "pts").distinct()
-    reported = lookup_join(reports, derived.select("season").distinct(), ["season"])
+    reported = (
+        PLAYER_SEASONS.read(spark, source_dir)
+        .where(F.col("season").isin(periods_in(derived, "season")))
+        .select(*keys, "gp", "pts", F.lit(True).alias("is_reported"))
+        .distinct()
+    )
     found_in = (
         F.when(F.col("fact_games").isNull(), "report_only")
         .when(F.col("is_reported"), "both")
         .otherwise("facts_only")
     )
     fact_games = F.coalesce("fact_games", F.lit(0))
-    return derived.join(reported.withColumn("is_reported", F.lit(True)), keys, "full").select(
+    return derived.join(reported, keys, "full").select(
         *keys,
         found_in.alias("found_in"),
         fact_games.alias("fact_games"),

@@ -29,8 +29,8 @@ from tallyfold.plans.players.model import (
     REBUILT_PLAYERS,
     SCORING_HISTORY,
 )
+from tallyfold.runtime.scratch import cut_lineage, scratch_dir
 from tallyfold.sources.raw import PLAYER_SEASONS
-from tallyfold.sources.scratch import cut_lineage, scratch_dir
 from tallyfold.sources.spec import TableSpec
 from tallyfold.sources.warehouse import Table, Warehouse
 

@@ -16,7 +16,7 @@ from tallyfold.plans.players.model import FIRST_SEASON, LAST_SEASON, PLAYERS_SCD
 from tallyfold.plans.site.datelists import current_datelists, user_datelist_backfill
 from tallyfold.plans.site.metrics import hit_array_backfill
 from tallyfold.plans.site.model import ARRAY_METRICS, FIRST_DAY, LAST_DAY, USERS_CUMULATED
-from tallyfold.sources.files import Folder
+from tallyfold.runtime.files import Folder
 from tallyfold.sources.maintenance import reset_table
 from tallyfold.sources.raw import GAME_DETAILS, GAMES, PLAYER_SEASONS, SITE_EVENTS
 from tallyfold.sources.spec import TableSpec

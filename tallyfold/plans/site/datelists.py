@@ -26,7 +26,7 @@ from tallyfold.plans.site.model import (
     USERS_CUMULATED,
 )
 from tallyfold.plans.site.text_events import parse_text_events
-from tallyfold.sources.catalog import BucketedTable
+from tallyfold.sources.buckets import BucketedTable
 from tallyfold.sources.raw import SITE_EVENTS, TEXT_EVENTS
 from tallyfold.sources.warehouse import Table, Warehouse
 

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from tallyfold.operators.datelist import dated_events
 from tallyfold.operators.sketches import (
+    count_quantiles,
     daily_sketches,
     estimate_active_counts,
     estimate_month_overlap,
-    estimate_quantiles,
     heavy_hitters,
     monthly_sketches,
 )
@@ -66,12 +66,11 @@ def approx_month_overlap(
 def approx_daily_hit_quantiles(
     spark: SparkSession, source_dir: str, percents: Sequence[int] = (50, 90, 99)
 ) -> DataFrame:
-    """Estimate each month's quantiles of the hits that a user makes on an active day."""
+    """Each month's quantiles of the hits that a user makes on an active day."""
     month = F.trunc("activity_date", "month")
     user_days = user_daily_hits(spark, source_dir).withColumn("month_start", month)
-    return estimate_quantiles(user_days, ["month_start"], "hit_count", percents).select(
-        "month_start", "percent_level", F.col("value_count").alias("user_days"), "hit_count"
-    )
+    quantiles = count_quantiles(user_days, ["month_start"], "hit_count", percents)
+    return quantiles.withColumnRenamed("value_count", "user_days")
 
 
 def approx_heavy_users(spark: SparkSession, source_dir: str, min_share: float = 0.01) -> DataFrame:

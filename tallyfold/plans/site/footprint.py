@@ -7,10 +7,10 @@ from tallyfold.operators.bitmap import bitmap_blocks
 from tallyfold.operators.datelist import dated_events, datelist_snapshot
 from tallyfold.operators.metric_arrays import daily_metric, metric_array_backfill
 from tallyfold.plans.site.model import EVENT_TIME, USER
-from tallyfold.sources.files import Folder
-from tallyfold.sources.literals import literal_rows
+from tallyfold.runtime.files import Folder
+from tallyfold.runtime.literals import literal_rows
+from tallyfold.runtime.scratch import scratch_dir
 from tallyfold.sources.raw import SITE_EVENTS
-from tallyfold.sources.scratch import scratch_dir
 
 
 def storage_footprint_report(spark: SparkSession, source_dir: str) -> DataFrame:

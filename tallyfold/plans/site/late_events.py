@@ -23,8 +23,8 @@ from tallyfold.plans.site.model import (
     USER,
     USERS_CUMULATED,
 )
+from tallyfold.runtime.scratch import cut_lineage
 from tallyfold.sources.raw import SITE_EVENTS
-from tallyfold.sources.scratch import cut_lineage
 from tallyfold.sources.warehouse import Warehouse
 
 

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfold.plans.site.model import EVENT_TIME
+from tallyfold.runtime.scratch import scratch_dir
 from tallyfold.sources.raw import SITE_EVENTS
-from tallyfold.sources.scratch import scratch_dir
 
 
 def event_log_by_day(

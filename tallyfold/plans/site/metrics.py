@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallyfold.functions.arrays import total
 from tallyfold.functions.dates import ONE_DAY, month_range
 from tallyfold.operators.datelist import dated_events
+from tallyfold.operators.joins import per_period
 from tallyfold.operators.metric_arrays import (
     daily_metric,
     metric_array_backfill,
@@ -27,7 +28,6 @@ from tallyfold.plans.site.model import (
     USER,
 )
 from tallyfold.sources.raw import SITE_EVENTS
-from tallyfold.sources.scratch import cut_lineage
 from tallyfold.sources.warehouse import Warehouse
 
 
@@ -153,28 +153,25 @@ def heaviest_users_by_month(
     follows = F.lag("month_start").over(months) == F.add_months("month_start", -1)
     ranking = Window.partitionBy("month_start").orderBy(F.desc("total_hits"), "user_id")
 
-    user_months = cut_lineage(
-        _current_hit_arrays(spark, source_dir, warehouse_dir).select(
-            "user_id",
-            "month_start",
-            total(hits).alias("total_hits"),
-            F.date_add("month_start", peak_offset).alias("peak_date"),
-        )
+    user_months = _current_hit_arrays(spark, source_dir, warehouse_dir).select(
+        "user_id",
+        "month_start",
+        total(hits).alias("total_hits"),
+        F.date_add("month_start", peak_offset).alias("peak_date"),
     )
-    traffic = user_months.groupBy("month_start").agg(F.sum("total_hits").alias("month_hits"))
+    month_hits = per_period(user_months, "month_start", F.sum("total_hits"))
     return (
         user_months.withColumn(
             "previous_hits", F.when(follows, F.lag("total_hits").over(months)).otherwise(0)
         )
         .withColumn("user_rank", F.row_number().over(ranking))
         .where(F.col("user_rank") <= top)
-        .join(traffic, "month_start")
         .select(
             "month_start",
             "user_rank",
             "user_id",
             "total_hits",
-            (F.col("total_hits") / F.col("month_hits")).alias("hit_share"),
+            (F.col("total_hits") / month_hits).alias("hit_share"),
             "peak_date",
             "previous_hits",
         )

@@ -31,8 +31,8 @@ from tallyfold.operators.metric_arrays import (
 )
 from tallyfold.operators.profiling import array_length_histogram, first_last_seen
 from tallyfold.plans.site.model import EVENT_TIME, FIRST_DAY, LAST_DAY, REPORT_DAY
+from tallyfold.runtime.scratch import cut_lineage
 from tallyfold.sources.raw import SITE_EVENTS
-from tallyfold.sources.scratch import cut_lineage
 
 PAGE = ("host", "url")
 PAGE_HITS = "page_hits"

@@ -5,15 +5,14 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfold.functions.arrays import total
 from tallyfold.functions.bits import WIDTH, pack_dates, recent_days
 from tallyfold.functions.dates import ONE_DAY, within
 from tallyfold.operators.datelist import datelist_rewind
 from tallyfold.operators.linear import WEIGHTS_SCHEMA, fit_logistic, logistic_score
-from tallyfold.operators.segments import SEGMENTS_SCHEMA, assign_segments, refine_segments
+from tallyfold.operators.segments import SEGMENTS_SCHEMA, assign_segments, learn_segments
 from tallyfold.plans.site.datelists import current_datelists
 from tallyfold.plans.site.model import LAST_DAY
-from tallyfold.sources.scratch import cut_lineage
+from tallyfold.runtime.scratch import cut_lineage
 from tallyfold.sources.spec import TableSpec
 from tallyfold.sources.warehouse import Warehouse
 
@@ -36,7 +35,7 @@ def churn_prediction(
     """
     lists = cut_lineage(current_datelists(spark, source_dir, warehouse_dir).drop("snapshot_date"))
     table = Warehouse(spark, warehouse_dir).table(CHURN_MODEL)
-    examples = _churn_cases(lists, day - horizon * ONE_DAY, horizon)
+    examples = _churn_cases(datelist_rewind(lists, day), day - horizon * ONE_DAY, horizon)
     features = examples.drop("user_id", "churned").columns
     table.replace(fit_logistic(examples, features, "churned", penalty=0.01))
     probability = logistic_score(table.read())
@@ -59,10 +58,8 @@ def user_activity_segments(
     weekday_days = F.array(*map(days_on, range(7))).alias("weekday_days")
     lists = current_datelists(spark, source_dir, warehouse_dir)
     users = cut_lineage(lists.select("user_id", weekday_days))
-    active_days = total(F.col("weekday_days"))
-    habit = sum((active_days >= least).cast("int") for least in (2, 5, 15))
     table = Warehouse(spark, warehouse_dir).table(SEGMENT_MEANS)
-    table.replace(refine_segments(users, "weekday_days", size=7, first_segment=habit))
+    table.replace(learn_segments(users, "weekday_days", size=7, cuts=(2, 5, 15)))
     return assign_segments(users, "weekday_days", table.read())
 
 

@@ -5,8 +5,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyfold.runtime.files import locate
 from tallyfold.session import runs_locally
-from tallyfold.sources.files import locate
 
 
 def scratch_dir(spark: SparkSession, purpose: str) -> str:

@@ -1 +1 @@
-"""Reading raw tables and storing modelled ones. Everything that touches files is here."""
+"""Reading raw tables and storing modelled ones."""

@@ -33,9 +33,10 @@ class Source:
         """Read the table with its declared schema."""
         return scan_table(spark, source_dir, self.name, self.schema)
 
-    def stream(self, spark: SparkSession, inbox: str) -> DataFrame:
-        """Follow a folder in which Parquet files of this table keep arriving."""
-        return spark.readStream.schema(self.schema).parquet(inbox, recursiveFileLookup=True)
+    def stream(self, spark: SparkSession, inbox: str, batch_bytes: int = 2**40) -> DataFrame:
+        """Follow a folder of arriving Parquet files, taking about `batch_bytes` at a time."""
+        reader = spark.readStream.schema(self.schema).option("maxBytesPerTrigger", batch_bytes)
+        return reader.parquet(inbox, recursiveFileLookup=True)
 
     def check(self, spark: SparkSession, source_dir: str) -> None:
         """Raise `SchemaMismatch` unless the files have every declared column and type.

@@ -23,9 +23,9 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyfold.operators.merge import replace_rows
-from tallyfold.sources.files import Folder
+from tallyfold.runtime.files import Folder
+from tallyfold.runtime.scratch import scratch_dir
 from tallyfold.sources.raw import SchemaMismatch
-from tallyfold.sources.scratch import scratch_dir
 from tallyfold.sources.spec import TableSpec
 
 log = logging.getLogger(__name__)

@@ -7,6 +7,7 @@ from tallyfold.operators.facts import dedup_first, enrich_details
 from tallyfold.operators.joins import null_safe_join
 from tallyfold.operators.merge import replace_rows
 from tallyfold.operators.quality import split_on_key
+from tallyfold.operators.selection import periods_in
 from tallyfold.plans.games.facts import as_facts, first_headers
 from tallyfold.plans.games.model import (
     FACT_KEY,
@@ -15,8 +16,8 @@ from tallyfold.plans.games.model import (
     LINE,
     REJECTED_GAME_DETAILS,
 )
+from tallyfold.runtime.scratch import Interim, cut_lineage
 from tallyfold.sources.raw import GAME_DETAILS, GAMES
-from tallyfold.sources.scratch import Interim, cut_lineage
 from tallyfold.sources.spec import TableSpec
 from tallyfold.sources.warehouse import Warehouse
 from tallyfold.streaming.live import LiveTable
@@ -58,7 +59,7 @@ class LiveGameFacts(LiveTable):
         """Merge one batch into the three tables. Repeating it after a stop between them is safe."""
         with Interim(self.warehouse.spark) as interim:
             arrived = enrich_details(interim.hold(batch), self.headers, GAME, _HEADER_COLUMNS)
-            seasons = _seasons_of(arrived)
+            seasons = periods_in(arrived, "season")
             if seasons & self.overlapping_seasons:
                 seasons |= self.overlapping_seasons
             self._keep_best_lines(arrived, seasons)
@@ -84,12 +85,8 @@ def stream_game_fact(
     return replay(live, source_dir)
 
 
-def _seasons_of(rows: DataFrame) -> set[int]:
-    return {row.season for row in rows.select("season").distinct().collect()}
-
-
 def _overlapping_seasons(headers: DataFrame) -> set[int]:
     """The seasons that share a game date with another, so that their facts can collide."""
     dates = headers.groupBy("game_date_est").agg(F.collect_set("season").alias("seasons"))
     shared = dates.where(F.size("seasons") > 1)
-    return _seasons_of(shared.select(F.explode("seasons").alias("season")))
+    return periods_in(shared.select(F.explode("seasons").alias("season")), "season")

@@ -8,7 +8,7 @@ from tallyfold.operators.datelist import (
     datelist_snapshot,
     datelist_step,
 )
-from tallyfold.sources.scratch import cut_lineage
+from tallyfold.runtime.scratch import cut_lineage
 from tests.builders import frame, jan
 from tests.compare import rows_of
 

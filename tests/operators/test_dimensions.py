@@ -16,7 +16,7 @@ from tallyfold.operators.dimensions import (
     static_attributes,
     unnest_history,
 )
-from tallyfold.sources.scratch import cut_lineage
+from tallyfold.runtime.scratch import cut_lineage
 from tests.builders import frame
 from tests.compare import rows_of
 

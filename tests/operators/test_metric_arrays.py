@@ -11,7 +11,7 @@ from tallyfold.operators.metric_arrays import (
     rolling_metric_arrays,
     sum_metric_arrays,
 )
-from tallyfold.sources.scratch import cut_lineage
+from tallyfold.runtime.scratch import cut_lineage
 from tests.builders import frame, jan
 from tests.compare import rows_of
 

@@ -13,7 +13,7 @@ from tallyfold.plans.players import availability
 from tallyfold.plans.players.careers import player_lookup
 from tallyfold.plans.site import bitmaps, datelists, engagement, layout, metrics
 from tallyfold.plans.site.model import EVENT_TIME, USER, USERS_CUMULATED
-from tallyfold.sources.catalog import BucketedTable
+from tallyfold.sources.buckets import BucketedTable
 from tallyfold.sources.raw import SITE_EVENTS
 from tallyfold.sources.warehouse import Warehouse
 from tests.builders import jan

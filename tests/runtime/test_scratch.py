@@ -2,7 +2,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from tallyfold.sources.scratch import Interim, cut_lineage, scratch_dir
+from tallyfold.runtime.scratch import Interim, cut_lineage, scratch_dir
 
 
 @pytest.fixture
