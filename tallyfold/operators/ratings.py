@@ -49,14 +49,14 @@ def _solve(
 ) -> DataFrame:
     team = [*scope, "team_id"]
     interim = Interim(pairings.sparkSession)
-    state = pairings.groupBy(*team).agg(
+    start = pairings.groupBy(*team).agg(
         F.sum("games").alias("game_count"),
         F.lit(float(average)).alias("rating"),
         F.sum("margin").cast("double").alias("residual"),
         F.lit(0.0).alias("direction"),
         F.lit(0.0).alias("direction_effect"),
     )
-    fit = step = None
+    state, fit, step = interim.hold(start), None, None
     for _ in range(_MAX_PASSES):
         state = interim.hold(_with_correction(state, pairings, scope, prior_games))
         totals = state.agg(

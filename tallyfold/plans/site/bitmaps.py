@@ -137,10 +137,11 @@ def bitmap_daily_roll(
     """Advance the stored bitmaps day by day, each time with one day's events only.
 
     Every day is stored on its own and made from the one before, so a repeat ages nothing twice.
+    A new table is first seeded as of `from_day` from the whole log.
     """
     table = Warehouse(spark, warehouse_dir).table(USER_BITMAPS)
     events = SITE_EVENTS.read(spark, source_dir)
-    if not table.holds(from_day):
+    if not table.exists():
         known = datelist_snapshot(events, USER, EVENT_TIME, end=from_day - ONE_DAY)
         bitmaps = activity_bitmap(known.withColumn("snapshot_date", F.lit(from_day)))
         table.write_snapshot(bitmaps, [from_day])

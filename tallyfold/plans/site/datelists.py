@@ -82,7 +82,7 @@ def user_datelist_bucketed_load(
     table = BucketedTable(Warehouse(spark, warehouse_dir), USERS_CUMULATED, USER, buckets)
     events = SITE_EVENTS.read(spark, source_dir)
     yesterday = day - ONE_DAY
-    if not table.holds(yesterday):
+    if not table.exists():
         known = datelist_snapshot(events, USER, EVENT_TIME, first_day, yesterday)
         table.write_snapshot(table.align(known), [yesterday])
     visits = table.align(daily_active(events, USER, EVENT_TIME, day, day))
@@ -109,7 +109,7 @@ def user_datelist_catch_up(
     missing = table.missing(days)
     if missing:
         since = missing[0]
-        log.info("resuming at %s, discarding %d folders", since, len(table.unreferenced()))
+        log.info("resuming at %s, leaving out %d folders", since, len(table.unreferenced()))
         known = table.spec.empty(spark) if since == first_day else table.snapshot(since - ONE_DAY)
         events = SITE_EVENTS.read(spark, source_dir)
         latest = datelist_step(known, events, USER, EVENT_TIME, missing[-1], since)
@@ -168,7 +168,11 @@ def current_datelists(spark: SparkSession, source_dir: str, warehouse_dir: str |
 
 
 def stored_snapshot(table: Table, events: DataFrame, first_day: date, day: date) -> DataFrame:
-    """The stored snapshot of `day`, first built from the events since `first_day` if missing."""
-    if not table.holds(day):
+    """The stored snapshot of `day`. A new table is first seeded with the events since `first_day`.
+
+    A day that an existing table lacks is an error, which `user_datelist_catch_up` resolves.
+    Seeding again would silently drop whatever history the log no longer has.
+    """
+    if not table.exists():
         table.write_snapshot(datelist_snapshot(events, USER, EVENT_TIME, first_day, day), [day])
     return table.snapshot(day)

@@ -35,8 +35,13 @@ class Source:
 
     def stream(self, spark: SparkSession, inbox: str, batch_bytes: int = 2**40) -> DataFrame:
         """Follow a folder of arriving Parquet files, taking about `batch_bytes` at a time."""
-        reader = spark.readStream.schema(self.schema).option("maxBytesPerTrigger", batch_bytes)
-        return reader.parquet(inbox, recursiveFileLookup=True)
+        return (
+            spark.readStream.schema(self.schema)
+            .option("maxBytesPerTrigger", batch_bytes)
+            # By default Spark would skip a file that was written a week before the newest one.
+            .option("maxFileAge", "36500d")
+            .parquet(inbox, recursiveFileLookup=True)
+        )
 
     def check(self, spark: SparkSession, source_dir: str) -> None:
         """Raise `SchemaMismatch` unless the files have every declared column and type.

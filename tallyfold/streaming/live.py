@@ -27,8 +27,8 @@ _PARTITIONS = "spark.sql.shuffle.partitions"
 class LiveTable(ABC):
     """A stored table that a stream of `source` rows keeps current.
 
-    `changes` emits the full new value of every key that a batch affects, never a difference, so
-    a batch that Spark replays after a failure stores the same rows again.
+    Spark replays a batch after a failure, so storing one twice must change nothing. That is why
+    `changes` emits the full new value of every key that a batch affects, never a difference.
     """
 
     source: Source

@@ -35,7 +35,7 @@ from tallyfold.plans.site.metrics import hit_array_daily_upsert, multi_metric_ar
 from tallyfold.plans.site.model import ARRAY_METRICS, USERS_CUMULATED
 from tallyfold.plans.site.text_events import QUARANTINED_EVENTS, text_event_load
 from tallyfold.sources.raw import SchemaMismatch
-from tallyfold.sources.warehouse import Warehouse
+from tallyfold.sources.warehouse import MissingTable, Warehouse
 from tallyfold.streaming.activity_sql import STREAM_METRIC_ARRAYS
 from tests.builders import frame, game, hit, jan, line, report
 from tests.compare import assert_matches_sql, rows_of
@@ -60,6 +60,8 @@ def test_the_nightly_load_needs_only_yesterday_and_today(spark, sources, warehou
             (3, [jan(4)], jan(4)),
         ]
     assert set(table.read([jan(2), jan(3)]).inputFiles()) == files
+    with pytest.raises(MissingTable, match="2023-01-05"):
+        user_datelist_daily_load(spark, today, warehouse.path, jan(6))
 
 
 def test_reports_read_the_newest_stored_snapshot_and_not_the_log(spark, sources, warehouse_dir):

@@ -1,5 +1,8 @@
 """Live tables batch by batch: late rows, failures between store and checkpoint, and folding."""
 
+import os
+import shutil
+import time
 from datetime import date
 from pathlib import Path
 
@@ -104,10 +107,11 @@ def test_folding_batches_keeps_every_user_even_if_a_batch_is_repeated(spark, war
     assert len(live.table.partitions()) == 2
 
 
-def test_a_second_run_takes_in_only_what_is_new_in_the_inbox(spark, sources, warehouse):
+def test_a_second_run_takes_in_only_new_files_however_old_they_look(spark, sources, warehouse):
     history = sources(site_events=[hit(1, jan(5))])
     stream_user_datelist(spark, history, warehouse.path)
-    new = LiveDatelists.source.read(spark, sources(site_events=[hit(1, jan(2))]))
-    new.write.mode("append").parquet(f"{warehouse.path}/live_datelists/inbox")
+    new = Path(sources(site_events=[hit(1, jan(2))]), "site_events.parquet")
+    a_year_ago = time.time() - 365 * 86_400
+    os.utime(shutil.copy(new, f"{warehouse.path}/live_datelists/inbox"), (a_year_ago, a_year_ago))
     lists = stream_user_datelist(spark, sources(site_events=[hit(9, jan(9))]), warehouse.path)
     assert rows_of(lists) == [(1, [jan(5), jan(2)], jan(5))]
