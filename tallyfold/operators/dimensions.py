@@ -101,13 +101,23 @@ def dimension_snapshots(
     Unlike in `dimension_backfill`, an entity that was seen before `start` is present from `start`
     on, with an empty history until it is observed again.
     """
-    entities = _entities(observed, dim).agg(
-        _first_period(dim), _whole_history(dim, start), *_greatest_attributes(dim)
-    )
-    snapshots = _spread(entities, dim, end if final_only else start, end)
+    snapshots = _spread(_whole_lives(observed, dim, start), dim, end if final_only else start, end)
     return _describe(_cut_history(snapshots, dim), dim)
 
 
+def turning_points(observed: DataFrame, dim: Dimension, start: int, end: int) -> DataFrame:
+    """Only those rows of `dimension_snapshots` in which class or activity can have changed.
+
+    They are an entity's first period, each observed one, and the one after it. Their number
+    follows the observations, not the length of the range.
+    """
+    seen = F.col(dim.history)[dim.period]
+    first = F.greatest("_first", F.lit(start))
+    periods = F.array_union(F.array_append(seen, first), F.transform(seen, lambda p: p + 1))
+    points = _whole_lives(observed, dim, start).withColumn(dim.snapshot, F.explode(periods))
+    return _describe(_cut_history(points.where(F.col(dim.snapshot) <= end), dim), dim)
+
+
 def period_spine(observed: DataFrame, dim: Dimension, start: int, end: int) -> DataFrame:
     """A row per entity and period from its first observation, but not before `start`, to `end`."""
     return _spread(_entities(observed, dim).agg(_first_period(dim)), dim, start, end)
@@ -162,6 +172,12 @@ def _entities(observed: DataFrame, dim: Dimension) -> GroupedData:
     return observed.where(all_filled([*dim.keys, dim.period])).groupBy(*dim.keys)
 
 
+def _whole_lives(observed: DataFrame, dim: Dimension, start: int) -> DataFrame:
+    return _entities(observed, dim).agg(
+        _first_period(dim), _whole_history(dim, start), *_greatest_attributes(dim)
+    )
+
+
 def _observations(observed: DataFrame, dim: Dimension, start: int, end: int) -> DataFrame:
     """The distinct observations of a range, left partitioned by entity for what follows."""
     rows = F.collect_set(F.struct(dim.period, *dim.attributes, *dim.measures))

@@ -61,6 +61,15 @@ def metric_array_backfill(
     )
 
 
+def metric_array_trim(df: DataFrame) -> DataFrame:
+    """End all arrays on the latest day for which any of them has a value other than 0."""
+    month = F.col("month_start")
+    days = F.transform("metrics_array", lambda value, n: F.when(value != 0, F.date_add(month, n)))
+    last_day = df.select(F.max(F.array_max(days))).scalar()
+    length = F.greatest(F.datediff(last_day, month) + 1, F.lit(0))
+    return df.withColumn("metrics_array", F.slice("metrics_array", 1, length))
+
+
 def metric_array_step(
     current: DataFrame, daily: DataFrame, keys: Sequence[str], metric: str, day: date
 ) -> DataFrame:

@@ -76,6 +76,24 @@ def scd2_backfill(snapshots: DataFrame, history: History, as_of: int) -> DataFra
     )
 
 
+def scd2_from_changes(states: DataFrame, history: History, as_of: int) -> DataFrame:
+    """Ranges from sparse rows whose state holds until the entity's next, as in a change log."""
+    in_order = Window.partitionBy(*history.keys).orderBy(history.period)
+    state = F.struct(*history.tracked)
+    return (
+        snapshot_slice(states, history.period, as_of, up_to=True)
+        .withColumn("_changed", ~state.eqNullSafe(F.lag(state).over(in_order)))
+        .where("_changed")
+        .select(
+            *history.keys,
+            *history.tracked,
+            F.col(history.period).alias(history.start),
+            (F.lead(history.period, default=as_of + 1).over(in_order) - 1).alias(history.end),
+        )
+        .withColumn(history.period, F.lit(as_of))
+    )
+
+
 def scd2_split(scd: DataFrame, history: History, as_of: int) -> DataFrame:
     """The ranges stamped `as_of`, with `is_open` telling those that reach it from closed ones."""
     stamped = snapshot_slice(scd, history.period, as_of)

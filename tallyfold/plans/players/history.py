@@ -7,13 +7,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfold.operators.dimensions import dimension_snapshots
+from tallyfold.operators.dimensions import dimension_snapshots, turning_points
 from tallyfold.operators.joins import lookup_join
 from tallyfold.operators.merge import apply_changes, diff_rows
 from tallyfold.operators.scd import (
     range_overlaps,
     scd2_backfill,
     scd2_compare,
+    scd2_from_changes,
     scd2_increment,
     scd2_rewind,
     scd2_split,
@@ -34,6 +35,8 @@ from tallyfold.sources.raw import PLAYER_SEASONS
 from tallyfold.sources.spec import TableSpec
 from tallyfold.sources.warehouse import Table, Warehouse
 
+_SCORING_ONLY = replace(REBUILT_DIMENSION, attributes=(), measures=("pts",))
+
 ATTRIBUTE_HISTORY = replace(SCORING_HISTORY, tracked=("height", "college", "country"))
 
 PLAYER_ATTRIBUTES_SCD = TableSpec(
@@ -178,14 +181,14 @@ def player_scd_ordered_export(
 
 def scoring_states(reports: DataFrame, as_of: int, final_only: bool = False) -> DataFrame:
     """Each player's class and activity in every season from their first through `as_of`."""
-    dim = replace(REBUILT_DIMENSION, attributes=(), measures=("pts",))
-    snapshots = dimension_snapshots(reports, dim, FIRST_SEASON, as_of, final_only)
+    snapshots = dimension_snapshots(reports, _SCORING_ONLY, FIRST_SEASON, as_of, final_only)
     return snapshots.select(*PLAYER, "current_season", *SCORING_HISTORY.tracked)
 
 
 def scoring_ranges(reports: DataFrame, as_of: int) -> DataFrame:
     """The rows of `players_scd` straight from season reports, in one shuffle."""
-    return scd2_backfill(scoring_states(reports, as_of), SCORING_HISTORY, as_of)
+    states = turning_points(reports, _SCORING_ONLY, FIRST_SEASON, as_of)
+    return scd2_from_changes(states, SCORING_HISTORY, as_of)
 
 
 def collapse_snapshots(warehouse: Warehouse, as_of: int) -> DataFrame:

@@ -15,6 +15,7 @@ from tallyfold.operators.metric_arrays import (
     metric_array_backfill,
     metric_array_step,
     metric_array_to_days,
+    metric_array_trim,
     rolling_metric_arrays,
     sum_metric_arrays,
 )
@@ -188,9 +189,7 @@ def stored_hit_arrays(spark: SparkSession, source_dir: str, warehouse_dir: str |
     """The stored hit arrays. A missing table is first loaded through the latest day with a hit."""
     table = Warehouse(spark, warehouse_dir).table(ARRAY_METRICS)
     if not table.exists():
-        events = SITE_EVENTS.read(spark, source_dir)
-        latest = dated_events(events, USER, EVENT_TIME).agg(F.max("activity_date")).first()[0]
-        table.replace(hit_arrays(events, end=latest))
+        table.replace(metric_array_trim(hit_arrays(SITE_EVENTS.read(spark, source_dir))))
     return table.read().where(F.col("metric_name") == SITE_HITS)
 
 

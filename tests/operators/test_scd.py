@@ -8,6 +8,7 @@ from tallyfold.operators.scd import (
     scd2_backfill,
     scd2_changed,
     scd2_expand,
+    scd2_from_changes,
     scd2_increment,
     scd2_lookup,
     scd2_new,
@@ -67,6 +68,11 @@ def test_an_increment_can_be_repeated(snapshots):
     assert_ranges(scd2_increment(scd2_backfill(snapshots, HISTORY, 4), snapshots, HISTORY, 4), 4)
 
 
+def test_in_a_change_log_a_state_holds_until_the_next_row(spark):
+    log = frame(spark, SNAPSHOTS, [(1, None, 1), (1, None, 3), (1, "A", 5), (1, "B", 12)])
+    assert rows_of(scd2_from_changes(log, HISTORY, 9)) == [(1, "A", 5, 9, 9), (1, None, 1, 4, 9)]
+
+
 def test_rewinding_gives_the_earlier_table(snapshots):
     assert_ranges(scd2_rewind(scd2_backfill(snapshots, HISTORY, 4), HISTORY, 2), as_of=2)
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyfold.operators.datelist import daily_active, datelist_backfill, datelist_step
 from tallyfold.operators.facts import dedup_first, enrich_details
+from tallyfold.operators.metric_arrays import metric_array_trim
 from tallyfold.operators.quality import key_violations
 from tallyfold.plans.games.lines import surviving_lines
 from tallyfold.plans.players import availability
@@ -89,6 +90,11 @@ def test_reports_with_several_branches_read_the_log_once(spark, awkward_dir, job
     assert scans(executed_plan(job(spark, awkward_dir))) == 1
 
 
+def test_arrays_are_trimmed_to_the_latest_day_without_a_second_scan(spark, awkward_dir):
+    arrays = metrics.hit_arrays(SITE_EVENTS.read(spark, awkward_dir))
+    assert scans(executed_plan(metric_array_trim(arrays))) == 1
+
+
 @pytest.mark.parametrize("job", [surviving_lines, metrics.heaviest_users_by_month])
 def test_ranked_rows_are_thinned_out_before_the_shuffle(spark, awkward_dir, job):
     assert re.search(r"WindowGroupLimit .*, Partial", executed_plan(job(spark, awkward_dir)))
