@@ -1,5 +1,6 @@
 """Calendar helpers and expressions on date lists. A date list is distinct and newest first."""
 
+from collections.abc import Iterable
 from datetime import date, timedelta
 
 from pyspark.sql import Column
@@ -13,6 +14,14 @@ def day_range(first: date, last: date) -> list[date]:
     return [first + offset * ONE_DAY for offset in range((last - first).days + 1)]
 
 
+def stretches(days: Iterable[date]) -> list[tuple[date, date]]:
+    """The first and last day of every unbroken stretch of `days`, in order."""
+    days = set(days)
+    firsts = sorted(day for day in days if day - ONE_DAY not in days)
+    lasts = sorted(day for day in days if day + ONE_DAY not in days)
+    return list(zip(firsts, lasts, strict=True))
+
+
 def month_range(first: date, last: date) -> list[date]:
     """The first day of every month that has a day from `first` through `last`."""
     return sorted({day.replace(day=1) for day in day_range(first, last)})

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfold.operators.dimensions import dimension_snapshots, turning_points
-from tallyfold.operators.joins import lookup_join
 from tallyfold.operators.merge import apply_changes, diff_rows
 from tallyfold.operators.scd import (
     range_overlaps,
@@ -130,8 +129,9 @@ def player_scd_late_restatement(
 
     stored = _read_stamped(table, as_of, as_of)
     affected = reports.where(is_late & (F.col("season") <= as_of)).select(*PLAYER).distinct()
-    restated = scoring_ranges(lookup_join(reports, affected, PLAYER), as_of)
-    outdated = lookup_join(stored, affected, PLAYER)
+    scoring = reports.select(*PLAYER, "season", "pts").distinct()
+    restated = scoring_ranges(scoring.join(affected, list(PLAYER)), as_of)
+    outdated = stored.join(affected, list(PLAYER))
     changes = cut_lineage(diff_rows(outdated, restated, PLAYERS_SCD.key))
     table.replace(apply_changes(stored, changes, PLAYERS_SCD.key))
     return changes.select(*PLAYERS_SCD.key, "end_season", *SCORING_HISTORY.tracked, "action")

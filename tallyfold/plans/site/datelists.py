@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfold.functions.dates import ONE_DAY, day_range
+from tallyfold.functions.dates import ONE_DAY, day_range, stretches
 from tallyfold.functions.text import ascii_lower
 from tallyfold.operators.datelist import (
     daily_active,
@@ -100,21 +100,19 @@ def user_datelist_catch_up(
 ) -> DataFrame:
     """Store the snapshots that a stopped or skipped run left out, and summarise every day.
 
-    The table itself records which days are complete. Work resumes from the snapshot before the
-    first incomplete day and covers all missing days in one pass. Complete days are not rewritten,
-    and what an unfinished write left behind is never read.
+    The table itself records which days are complete. Each stretch of missing days is made in one
+    pass, from the snapshot before it. Complete days are not rewritten, and what an unfinished
+    write left behind is discarded by never being published.
     """
     table = Warehouse(spark, warehouse_dir).table(USERS_CUMULATED)
+    events = SITE_EVENTS.read(spark, source_dir)
     days = day_range(first_day, last_day)
-    missing = table.missing(days)
-    if missing:
-        since = missing[0]
-        log.info("resuming at %s, leaving out %d folders", since, len(table.unreferenced()))
-        known = table.spec.empty(spark) if since == first_day else table.snapshot(since - ONE_DAY)
-        events = SITE_EVENTS.read(spark, source_dir)
-        latest = datelist_step(known, events, USER, EVENT_TIME, missing[-1], since)
-        snapshots = datelist_history(latest, since).where(F.col("snapshot_date").isin(missing))
-        table.write_snapshot(snapshots, missing)
+    for since, through in stretches(table.missing(days)):
+        log.info("catching up from %s through %s", since, through)
+        before = since - ONE_DAY
+        known = table.snapshot(before) if table.holds(before) else table.spec.empty(spark)
+        latest = datelist_step(known, events, USER, EVENT_TIME, through, since)
+        table.write_snapshot(datelist_history(latest, since), day_range(since, through))
     return (
         table.read(days)
         .groupBy("snapshot_date")

@@ -58,7 +58,8 @@ class LiveGameFacts(LiveTable):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         """Merge one batch into the three tables. Repeating it after a stop between them is safe."""
         with Interim(self.warehouse.spark) as interim:
-            arrived = enrich_details(interim.hold(batch), self.headers, GAME, _HEADER_COLUMNS)
+            best = interim.hold(dedup_first(batch, LINE))
+            arrived = enrich_details(best, self.headers, GAME, _HEADER_COLUMNS)
             seasons = periods_in(arrived, "season")
             if seasons & self.overlapping_seasons:
                 seasons |= self.overlapping_seasons

@@ -6,6 +6,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from tallyfold.operators.quality import ConstraintViolation
 from tallyfold.plans import refresh
 from tallyfold.plans.games.corrections import game_detail_correction_merge
 from tallyfold.plans.games.facts import game_fact_load
@@ -20,6 +21,7 @@ from tallyfold.plans.players.history import (
 )
 from tallyfold.plans.players.history_sql import PLAYER_SCD_BACKFILL
 from tallyfold.plans.players.model import PLAYERS_SCD, REBUILT_PLAYERS
+from tallyfold.plans.players.upkeep import PLAYER_PROFILES, player_profile_upsert
 from tallyfold.plans.refresh_sql import WAREHOUSE_REFRESH
 from tallyfold.plans.site.bitmaps import bitmap_daily_roll
 from tallyfold.plans.site.datelists import (
@@ -30,6 +32,7 @@ from tallyfold.plans.site.datelists import (
 from tallyfold.plans.site.datelists_sql import USER_DATELIST_BACKFILL
 from tallyfold.plans.site.drift import activity_drift_audit
 from tallyfold.plans.site.engagement import active_user_counts
+from tallyfold.plans.site.estimates import approx_active_user_counts
 from tallyfold.plans.site.late_events import late_event_datelist_repair, late_event_metric_repair
 from tallyfold.plans.site.metrics import hit_array_daily_upsert, multi_metric_arrays
 from tallyfold.plans.site.model import ARRAY_METRICS, USERS_CUMULATED
@@ -89,6 +92,21 @@ def test_catching_up_ignores_a_half_written_day(spark, awkward_dir, warehouse):
     assert [Path(folder).name for folder in table.unreferenced()] == ["snapshot_date=2023-01-28"]
 
 
+def test_each_gap_builds_on_the_stored_day_before_it(spark, sources, warehouse):
+    early_log = sources(site_events=[hit(1, jan(4))])
+    user_datelist_backfill(spark, early_log, warehouse.path, jan(4), jan(4))
+    later_log = sources(site_events=[hit(2, jan(6))])
+    days = user_datelist_catch_up(spark, later_log, warehouse.path, jan(2), jan(6))
+    assert rows_of(days, "snapshot_date", "user_count") == [(jan(4), 1), (jan(5), 1), (jan(6), 2)]
+
+
+def test_sketches_of_earlier_days_are_kept(spark, sources, warehouse_dir):
+    approx_active_user_counts(spark, sources(site_events=[hit(1, jan(2))]), warehouse_dir)
+    today = sources(site_events=[hit(9, jan(1)), hit(2, jan(3))])
+    counts = approx_active_user_counts(spark, today, warehouse_dir, since=jan(3))
+    assert rows_of(counts) == [(jan(2), 1, 1, 1), (jan(3), 1, 2, 2)]
+
+
 def test_rolling_bitmaps_again_does_not_age_them_twice(spark, sources, warehouse_dir):
     folder = sources(site_events=[hit(1, jan(19)), hit(2, jan(20))])
     for _ in range(2):
@@ -167,6 +185,16 @@ def test_replaying_an_old_delivery_does_not_undo_a_correction(spark, sources, wa
     assert rows_of(replayed, "pts", "action") == [(2, "unchanged")]
 
 
+def test_a_profile_batch_applies_once_and_a_conflicting_one_not_at_all(spark, sources, warehouse):
+    reports = [report("Ana", 2021, 1.0, college="North"), report("Ana", 2022, 2.0, college="South")]
+    for _ in range(2):
+        player_profile_upsert(spark, sources(player_seasons=reports), warehouse.path)
+    conflicting = sources(player_seasons=[report("Ana", 2022, 3.0), report("Ana", 2022, 4.0)])
+    with pytest.raises(ConstraintViolation, match="duplicate_key"):
+        player_profile_upsert(spark, conflicting, warehouse.path)
+    assert rows_of(warehouse.table(PLAYER_PROFILES).read(), "college", "pts") == [("North", 2.0)]
+
+
 def test_the_fact_load_keeps_its_rejects_and_feeds_the_report(spark, sources, warehouse):
     folder = sources(
         games=[game(1, "2022-01-01"), game(2, "2022-01-01")],

@@ -15,6 +15,7 @@ from tallyfold.streaming.activity import (
     LiveBitmaps,
     LiveDatelists,
     LiveHitArrays,
+    LiveHostCounts,
     LiveLapses,
     stream_user_datelist,
 )
@@ -64,6 +65,21 @@ def test_state_is_kept_off_the_heap_without_changing_the_session(spark, warehous
     assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
 
 
+def test_a_running_stream_counts_a_redelivered_hit_once(spark, sources, warehouse, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    live = LiveHostCounts(warehouse)
+    query = live.start(live.source.stream(spark, str(inbox)), interval="1 second")
+    try:
+        for number, host in enumerate(["shop.example", "SHOP.example"]):
+            folder = sources(site_events=[hit(1, jan(2), host=host)])
+            Path(folder, "site_events.parquet").rename(inbox / f"{number}.parquet")
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows_of(live.read()) == [(jan(2), "shop.example", 2, 1, 1)]
+
+
 def test_a_silent_user_lapses_until_a_late_hit_disproves_it(warehouse, deliver):
     live = LiveLapses(warehouse)
     assert rows_of(deliver(live, hit(1, jan(1)), hit(2, jan(7)))) == []
