@@ -18,12 +18,16 @@ def sum_by_slot(slot: Column, value: Column) -> Column:
 def fill_slots(length: Column, *layers: Column) -> Column:
     """An int array of `length` slots, each from the first layer that has a value there, else 0.
 
-    A layer may be null, have null slots or be of any length.
+    A layer may be null, have null slots or be of any length. A value too large for an int is an
+    error, also in a session that would let a cast wrap around.
     """
-    return F.transform(
-        F.array_repeat(F.lit(0), length),
-        lambda zero, index: F.coalesce(*(F.get(layer, index) for layer in layers), zero),
-    ).cast("array<int>")
+    overflow = F.raise_error(F.lit("a daily value does not fit an int slot"))
+
+    def slot(zero: Column, index: Column) -> Column:
+        value = F.coalesce(*(F.get(layer, index) for layer in layers), zero)
+        return F.coalesce(value.try_cast("int"), overflow)
+
+    return F.transform(F.array_repeat(F.lit(0), length), slot)
 
 
 def total(values: Column) -> Column:

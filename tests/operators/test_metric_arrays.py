@@ -1,6 +1,7 @@
 from datetime import date
 
 import pytest
+from pyspark.errors import PySparkException
 
 from tallyfold.functions.dates import day_range
 from tallyfold.operators.metric_arrays import (
@@ -44,6 +45,12 @@ def test_expanding_gives_back_the_daily_rows(daily, arrays):
     assert rows_of(days, "user", "adjusted_date", "metric_value") == rows_of(daily)[1:]
 
 
+def test_a_slot_never_wraps_around(spark, configure):
+    configure("spark.sql.ansi.enabled", False)
+    with pytest.raises(PySparkException, match="does not fit"):
+        metric_array_backfill(frame(spark, DAILY, [(1, jan(1), 2**31)]), USER, ["hits"]).collect()
+
+
 def test_slot_sums(arrays):
     assert rows_of(sum_metric_arrays(arrays, [])) == [([0, 2, 1, 2],)]
     assert rows_of(sum_metric_arrays(arrays, [], [4, 1, 5])) == [([2, 0, None],)]
