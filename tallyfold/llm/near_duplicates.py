@@ -13,7 +13,7 @@ So no link within a region is lost, however full it is, and every link is confir
 sets. With the defaults, a pair at the threshold shares no region once in 200,000 times.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from tallyfold.llm.frames import annotate, filter_by_key, private_name
 from tallyfold.llm.shingles import ShingleSets, similar_nodes, spanning_links
-from tallyfold.llm.words import chunks, mix
+from tallyfold.llm.words import LOWER_CASE, Words, chunks, mix
 from tallyfold.llm.workers import Columns, map_batches, map_partitions, per_row
 from tallyfold.operators.identity import component_roots
 from tallyfold.operators.joins import lookup_join
@@ -61,6 +61,10 @@ class Forest:
     neighbours: int = 3
     tile_shingles: int = 100_000
 
+    def sets_of(self, texts: Sequence[bytes]) -> ShingleSets:
+        """The sets by which these texts are compared."""
+        return ShingleSets(Words(texts, LOWER_CASE), self.shingle)
+
 
 def near_duplicate_groups(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
     """One row per document: `doc_id`, `n_shingles`, `component_id` and `kept`.
@@ -137,7 +141,7 @@ def _suspects(texts: DataFrame, places: DataFrame, forest: Forest) -> DataFrame:
     """The texts that share a region, so that no later step reads the whole corpus again."""
 
     def set_sizes(column: pa.Array) -> Iterator[Columns]:
-        return ([ShingleSets(part, forest.shingle).sizes] for _, part in chunks(column))
+        return ([forest.sets_of(part).sizes] for _, part in chunks(column))
 
     suspects = filter_by_key(texts, places, {"doc_id": F.col("doc_id")}).distinct()
     sized = annotate(suspects, per_row(set_sizes, "size BIGINT", F.col("text"))).where("size > 0")
@@ -262,7 +266,7 @@ def _roots(links: DataFrame) -> DataFrame:
 
 def _sketch(forest: Forest, doc_ids: pa.Array, column: pa.Array) -> Iterator[Columns]:
     for rows, texts in chunks(column):
-        sets = ShingleSets(texts, forest.shingle)
+        sets = forest.sets_of(texts)
         digests, signatures = sets.digests(), sets.signatures(forest.trees * forest.root_depth)
         yield doc_ids[rows], sets.sizes, list(map(bytes, digests)), list(map(bytes, signatures))
 
@@ -295,7 +299,7 @@ def _adjacent_leaves(forest: Forest, *columns: pa.Array) -> Iterator[Columns]:
 
 def _shingle_owners(forest: Forest, text_ids: pa.Array, column: pa.Array) -> Iterator[Columns]:
     for rows, texts in chunks(column):
-        sets = ShingleSets(texts, forest.shingle)
+        sets = forest.sets_of(texts)
         values, firsts, counts = np.unique(sets.values, return_index=True, return_counts=True)
         yield values, np.repeat(text_ids[rows].to_numpy(), sets.sizes)[firsts], counts
 
@@ -304,7 +308,7 @@ def _tile_links(forest: Forest, batches: Iterator[pa.RecordBatch]) -> Iterator[C
     def members() -> Iterator[tuple[int, int, np.ndarray]]:
         for tiles, nodes, column in (batch.columns for batch in batches):
             for rows, texts in chunks(column):
-                sets = ShingleSets(texts, forest.shingle).each()
+                sets = forest.sets_of(texts).each()
                 yield from zip(tiles[rows].to_pylist(), nodes[rows].to_pylist(), sets, strict=True)
 
     highs, lows = [], []

@@ -7,12 +7,24 @@ from tallyfold.llm.decontamination import find_contamination
 from tallyfold.llm.language import identify_language, learn_profiles
 from tallyfold.llm.mixing import Recipe, mix_sources, repeating_weights
 from tallyfold.llm.near_duplicates import near_duplicate_groups
+from tallyfold.llm.pivot_search import build_index, quantize, top_k
+from tallyfold.llm.quality import fit_quality_classifier, score_quality
 from tallyfold.llm.substrings import remove_repeated_passages
-from tallyfold.llm.tables import BENCHMARK, DOCUMENTS
+from tallyfold.llm.tables import BENCHMARK, DOCUMENTS, EMBEDDINGS, LABELS, PAGES
+from tallyfold.llm.templates import extract_main_text, learn_templates
 from tallyfold.llm.token_counts import count_tokens, read_model
+from tallyfold.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
 
 SOURCE_WEIGHTS = (5, 2, 1)
 
+URL_RULES = (
+    Rule(ALLOW, "org/"),
+    Rule(BLOCK, "example.org/es/"),
+    Rule(BLOCK, "example.org/en/1"),
+    Rule(ALLOW, "com/fr/"),
+    Rule(BLOCK, "com/de/"),
+)
+
 
 def contamination_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count the words of each document that belong to benchmark passages, and digest the items."""
@@ -54,6 +66,15 @@ def source_mix_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return mix_sources(DOCUMENTS.read(spark, source_dir), recipe).usage()
 
 
+def nearest_vectors(
+    spark: SparkSession, source_dir: str, k: int = 5, query_every: int = 50, scale: int = 256
+) -> DataFrame:
+    """Find the `k` best matches among all vectors for each id that `query_every` divides."""
+    vector = quantize(F.col("embedding"), scale)
+    vectors = EMBEDDINGS.read(spark, source_dir).select("vec_id", vector.alias("vector"))
+    return top_k(build_index(vectors), vectors.where(F.col("vec_id") % query_every == 0), k)
+
+
 def language_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Predict each document's language, with a third of them held out of the learning."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
@@ -62,6 +83,30 @@ def language_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return predicted.select("doc_id", "held_out", "lang_pred", "score")
 
 
+def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Allow or block each page's URL, by the rules or else by the models that they teach."""
+    judged = judge_urls(PAGES.read(spark, source_dir), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "risk")
+
+
+def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Extract each page's main text, without its site's template."""
+    pages = PAGES.read(spark, source_dir)
+    return extract_main_text(pages, learn_templates(pages)).select(
+        "page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars")
+    )
+
+
+def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Score each document's quality and toxicity, and tell whether to keep it.
+
+    Documents have no URL, so their source stands for the host and their language for the path.
+    """
+    docs = DOCUMENTS.read(spark, source_dir)
+    classifier = fit_quality_classifier(docs, LABELS.read(spark, source_dir))
+    return score_quality(docs, classifier, host=F.col("source"), path=F.col("lang"))
+
+
 def repeated_passage_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count the words that each document loses to repeated passages, and digest the rest."""
     return remove_repeated_passages(_texts(spark, source_dir)).select(

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 import numpy as np
 
-from tallyfold.llm.words import LOWER_CASE, RunHasher, Words, mix, run_starts
+from tallyfold.llm.words import RunHasher, Words, mix, run_starts
 
 _MATRIX_CELLS = 2**22
 
@@ -17,8 +17,7 @@ class ShingleSets:
         sizes, firsts: The size of each set, and where it begins in `values`.
     """
 
-    def __init__(self, texts: Sequence[bytes], width: int):
-        words = Words(texts, LOWER_CASE)
+    def __init__(self, words: Words, width: int):
         owners, starts, ends = words.windows(width)
         hashes = RunHasher(words.hashes())(starts, ends)
         beginnings = run_starts(owners)
@@ -28,7 +27,7 @@ class ShingleSets:
         is_new[1:] = hashes[1:] != hashes[:-1]
         is_new[beginnings] = True
         self.values = hashes[is_new]
-        self.sizes = np.bincount(owners[is_new], minlength=len(texts))
+        self.sizes = np.bincount(owners[is_new], minlength=len(words.counts))
         self.firsts = np.cumsum(self.sizes) - self.sizes
 
     def each(self) -> list[np.ndarray]:

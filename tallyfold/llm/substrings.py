@@ -123,6 +123,7 @@ def _extend(docs: DataFrame, anchors: DataFrame, anchoring: Anchoring) -> DataFr
     # Taking all columns along lets this join and the final one read the same shuffle of the texts.
     contested = anchors.where(F.size("contested") > 0).drop("copied")
     tasks = annotate_from(docs, contested, row_key("text"), task, "inner")
+    tasks = tasks.toDF(*(private_name() for _ in tasks.columns))
     occurrences = map_batches(
         tasks, lambda *columns: _windows(anchoring, *columns[-1].flatten()), _OCCURRENCE
     )

@@ -19,8 +19,10 @@ ALPHANUMERIC_WORD = r"[a-zA-Z0-9\x{80}-\x{10FFFF}]+"
 # Spans are read eight bytes at a time, so a buffer needs this much after its last one.
 PADDING = b" " * 8
 
+# The number of a text within its chunk fits this many bits.
+TEXT_BITS = 12
+
 _CHUNK_BYTES = 2**19
-_CHUNK_TEXTS = 2**12
 _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 
 # The constants of the SplitMix64 generator.
@@ -34,7 +36,7 @@ def chunks(column: pa.Array) -> Iterator[tuple[slice, list[bytes]]]:
     for scalar in column:
         texts.append(scalar.as_buffer().to_pybytes() if scalar.is_valid else b"")
         size += len(texts[-1])
-        if size >= _CHUNK_BYTES or len(texts) == _CHUNK_TEXTS:
+        if size >= _CHUNK_BYTES or len(texts) == 2**TEXT_BITS:
             yield slice(first, first + len(texts)), texts
             first, texts, size = first + len(texts), [], 0
     if texts:
@@ -109,9 +111,10 @@ class Words:
     def __len__(self) -> int:
         return len(self.starts)
 
-    def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word."""
-        return hash_spans(self._data, self.starts, self.ends)
+    def hashes(self, stem: int | None = None) -> np.ndarray:
+        """A 64-bit hash of each word, or of its first `stem` bytes."""
+        ends = self.ends if stem is None else np.minimum(self.ends, self.starts + stem)
+        return hash_spans(self._data, self.starts, ends)
 
     def owners(self, numbers: np.ndarray) -> np.ndarray:
         """The text that each of these words belongs to."""

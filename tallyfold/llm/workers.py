@@ -45,6 +45,24 @@ def map_batches(
     )
 
 
+def map_cogroups(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    function: Callable[[pa.Table, pa.Table], Iterable[Columns]],
+    schema: str,
+) -> DataFrame:
+    """The rows that `function` yields for each key's rows on both sides, which must fit memory."""
+    _supply_package(left.sparkSession)
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+
+    def run(left_rows: pa.Table, right_rows: pa.Table) -> pa.Table:
+        parts = [_as_batch(columns, fields) for columns in function(left_rows, right_rows)]
+        return pa.Table.from_batches(parts, fields)
+
+    return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(run, schema)
+
+
 def per_row(function: Callable[..., Iterable[Columns]], schema: str, *inputs: Column) -> Column:
     """A struct column from a `function` that yields one row for each input row, in order."""
     _supply_package(SparkSession.active())
