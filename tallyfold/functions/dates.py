@@ -1,5 +1,6 @@
 """Calendar helpers and expressions on date lists. A date list is distinct and newest first."""
 
+import calendar
 from collections.abc import Iterable
 from datetime import date, timedelta
 
@@ -27,6 +28,11 @@ def month_range(first: date, last: date) -> list[date]:
     return sorted({day.replace(day=1) for day in day_range(first, last)})
 
 
+def month_end(day: date) -> date:
+    """The last day of the month in which `day` lies."""
+    return day.replace(day=calendar.monthrange(day.year, day.month)[1])
+
+
 def within(value: Column, start: date | int | None, end: date | int | None) -> Column:
     """Whether `value` is filled and inside the inclusive bounds. A bound of None is open."""
     inside = value.isNotNull()

@@ -125,17 +125,6 @@ def bitmap_blocks(snapshot: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def unpack_blocks(blocks: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The inverse of `bitmap_blocks`: one row per entity and `activity_date`."""
-    position = F.col("_position")
-    age = F.col("block_number") * WIDTH + position + 1
-    return (
-        blocks.withColumn("_position", F.explode(F.sequence(F.lit(0), F.lit(WIDTH - 1))))
-        .where(F.col("block_bits").bitwiseAND(day_bit(position)) != 0)
-        .select(*keys, F.date_sub("snapshot_date", age).alias("activity_date"))
-    )
-
-
 def _seen_dates(window: DateWindow | None) -> Column:
     dates = F.col("dates_active")
     return dates if window is None else F.filter(dates, lambda day: within(day, *window))

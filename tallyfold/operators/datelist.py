@@ -24,12 +24,11 @@ def dated_events(
 ) -> DataFrame:
     """The events with filled keys from day `start` through `end`, with their `activity_date`.
 
-    Events that already have that column are filtered by it. A log that is partitioned by it is
-    therefore read only for the wanted days; Parquet cannot skip by a timestamp without a zone.
+    `ts` is a timestamp or a date. For a log that is partitioned by day, name its partition column
+    and only the wanted days are read; Parquet cannot skip by a timestamp without a zone.
     """
-    if "activity_date" not in events.columns:
-        events = events.withColumn("activity_date", F.to_date(ts))
-    return events.where(all_filled(keys) & within(F.col("activity_date"), start, end))
+    dated = events.withColumn("activity_date", F.to_date(ts))
+    return dated.where(all_filled(keys) & within(F.col("activity_date"), start, end))
 
 
 def daily_active(
@@ -123,8 +122,28 @@ def datelist_rewind(snapshot: DataFrame, day: date) -> DataFrame:
     )
 
 
+def datelist_expire(snapshot: DataFrame, max_day_age: int, max_idle_days: int) -> DataFrame:
+    """Drop the days older than `max_day_age` and the entities idle for over `max_idle_days`.
+
+    A list can become empty, so its newest day is kept in `last_active_date`. No shuffle.
+    """
+
+    def age(day: Column) -> Column:
+        return F.datediff("snapshot_date", day)
+
+    recent = F.filter("dates_active", lambda day: age(day) <= max_day_age)
+    return snapshot.withColumns(
+        {"dates_active": recent, "last_active_date": F.get("dates_active", 0)}
+    ).where(age(F.col("last_active_date")) <= max_idle_days)
+
+
 def datelist_repair(
-    snapshot: DataFrame, late: DataFrame, keys: Sequence[str], ts: str, start: date, end: date
+    snapshot: DataFrame,
+    late: DataFrame,
+    keys: Sequence[str],
+    ts: str,
+    start: date | None,
+    end: date,
 ) -> DataFrame:
     """Add late events of the days `start` to `end` to the snapshot of `end`.
 

@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyfold.functions.arrays import (
-    MAX_SLOTS,
     fill_slots,
     running_totals,
     sum_by_slot,
@@ -61,12 +60,16 @@ def metric_array_backfill(
     )
 
 
-def metric_array_trim(df: DataFrame) -> DataFrame:
-    """End all arrays on the latest day for which any of them has a value other than 0."""
+def latest_filled_day(df: DataFrame) -> DataFrame:
+    """One value: the latest day for which any array has a value other than 0, or null."""
     month = F.col("month_start")
     days = F.transform("metrics_array", lambda value, n: F.when(value != 0, F.date_add(month, n)))
-    last_day = df.select(F.max(F.array_max(days))).scalar()
-    length = F.greatest(F.datediff(last_day, month) + 1, F.lit(0))
+    return df.select(F.max(F.array_max(days)))
+
+
+def metric_array_trim(df: DataFrame) -> DataFrame:
+    """End all arrays on their `latest_filled_day`."""
+    length = F.greatest(F.datediff(latest_filled_day(df).scalar(), "month_start") + 1, F.lit(0))
     return df.withColumn("metrics_array", F.slice("metrics_array", 1, length))
 
 
@@ -104,13 +107,21 @@ def metric_array_step(
 
 
 def metric_array_repair(
-    current: DataFrame, daily: DataFrame, keys: Sequence[str], metric: str
+    current: DataFrame,
+    daily: DataFrame,
+    keys: Sequence[str],
+    metric: str,
+    start: date | None = None,
+    end: date | None = None,
 ) -> DataFrame:
-    """Set the slots named by `daily` to its values, and return only the arrays that change.
+    """Set the slots named by `daily` to its values, and return only the arrays that this concerns.
 
     `daily` holds the true totals of the affected days, not differences, so a repeated repair finds
-    nothing to do. Adds `added`, the gain over all slots, and `action` (inserted or updated).
-    Arrays keep the length that their month is stored with; a new month is stored in full.
+    nothing to do. Arrays keep the length that their month is stored with; a new month is stored in
+    full. Totals beyond that length, or outside the loaded days `start` to `end`, are not written.
+
+    Adds `added`, the gain over all slots, `deferred`, the sum of the totals not written, and
+    `action`: inserted, updated, or deferred for an array that did not change.
     """
     month_keys = [*keys, "month_start"]
     stored = current.where(F.col("metric_name") == metric).select(
@@ -118,19 +129,27 @@ def metric_array_repair(
     )
     stored_length = per_period(stored, "month_start", F.max(F.array_size("_stored")))
     length = F.coalesce("_length", days_in_month(F.col("month_start")))
+
+    def is_loaded(offset: Column) -> Column:
+        return (offset < length) & within(F.date_add("month_start", offset), start, end)
+
+    loaded = F.transform("metrics_array", lambda value, offset: F.when(is_loaded(offset), value))
+    waiting = F.array_compact(F.filter("metrics_array", lambda _, offset: ~is_loaded(offset)))
     before = fill_slots(length, F.col("_stored"))
-    after = fill_slots(length, F.col("metrics_array"), F.col("_stored"))
+    after = fill_slots(length, loaded, F.col("_stored"))
+    action = F.when(after == before, "deferred").when(F.col("_stored").isNull(), "inserted")
     return (
         _monthly_slots(daily, keys, [metric])
         .join(stored, month_keys, "left")
         .withColumn("_length", stored_length)
-        .where(after != before)
+        .where((after != before) | (F.size(waiting) > 0))
         .select(
             *month_keys,
             F.lit(metric).alias("metric_name"),
             after.alias("metrics_array"),
             (total(after) - total(before)).alias("added"),
-            F.when(F.col("_stored").isNull(), "inserted").otherwise("updated").alias("action"),
+            total(waiting).alias("deferred"),
+            action.otherwise("updated").alias("action"),
         )
     )
 
@@ -142,13 +161,20 @@ def sum_metric_arrays(
 
     `slots` picks slots, counted from 1; by default the sum is as long as the longest array.
     """
-    if slots is not None and any(slot < 1 for slot in slots):
-        raise ValueError(f"slots are counted from 1: {slots}")
-    chosen = range(1, MAX_SLOTS + 1) if slots is None else slots
-    sums = F.array(*(F.sum(F.get("metrics_array", slot - 1)) for slot in chosen))
-    if slots is None:
-        sums = F.slice(sums, 1, F.max(F.array_size("metrics_array")))
-    return df.groupBy(*group_by).agg(sums.alias("summed_array"))
+    if slots is not None:
+        if any(slot < 1 for slot in slots):
+            raise ValueError(f"slots are counted from 1: {slots}")
+        sums = F.array(*(F.sum(F.get("metrics_array", slot - 1)) for slot in slots))
+        return df.groupBy(*group_by).agg(sums.alias("summed_array"))
+
+    entry = F.when(F.col("_offset").isNotNull(), F.struct("_offset", "_sum"))
+    return (
+        df.select(*group_by, F.posexplode_outer("metrics_array").alias("_offset", "_value"))
+        .groupBy(*group_by, "_offset")
+        .agg(F.sum("_value").alias("_sum"))
+        .groupBy(*group_by)
+        .agg(F.sort_array(F.collect_list(entry))["_sum"].alias("summed_array"))
+    )
 
 
 def metric_array_to_days(df: DataFrame, column: str = "metrics_array") -> DataFrame:

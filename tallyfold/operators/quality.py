@@ -1,19 +1,16 @@
 """Primary keys and label lists as data-quality jobs, since Parquet enforces neither.
 
-Every check counts with a grouped aggregate, so a key with millions of copies is reduced to one
+Every audit counts with a grouped aggregate, so a key with millions of copies is reduced to one
 row per task before the shuffle.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyfold.functions.keys import all_filled
-from tallyfold.operators.joins import null_safe_join
-from tallyfold.runtime.scratch import Interim
 
 _EXAMPLES_SHOWN = 5
 
@@ -52,22 +49,21 @@ def key_conflicts(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-@contextmanager
-def split_on_key(df: DataFrame, keys: Sequence[str]) -> Iterator[tuple[DataFrame, DataFrame]]:
-    """Split stored rows into those with a filled key of their own, and the rest with a `problem`.
+def tag_key_problems(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add `problem`, which is null for a row with a filled key of its own. One shuffle.
 
-    All rows of a shared key are rejected, because nothing says which of them is right. The key is
-    checked once, on its own columns, and the rows move only if its violations are too many to
-    broadcast. Both parts can be used until the `with` block ends.
+    All rows of a shared key are tagged, because nothing says which of them is right. They meet in
+    one task, so thin out plain copies first. Rows with a null in the key need no count and are
+    spread over all tasks.
     """
-    with Interim(df.sparkSession) as interim:
-        violations = interim.hold(key_violations(df, keys).select(*keys, "problem"))
-        accepted = null_safe_join(df, violations, keys, "left_anti")
-        yield accepted, null_safe_join(df, violations, keys, "inner")
+    spread = F.when(all_filled(keys), 0).otherwise(F.hash(*df.columns))
+    is_shared = F.count("*").over(Window.partitionBy(*keys, spread)) > 1
+    problem = F.when(~all_filled(keys), "null_key").when(is_shared, "duplicate_key")
+    return df.withColumn("problem", problem)
 
 
 def sole_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows that `split_on_key` accepts, in one pass over input that is costly to repeat."""
+    """The rows with a filled key of their own."""
     values = (F.first(name).alias(name) for name in df.columns if name not in keys)
     return (
         df.where(all_filled(keys))

@@ -9,10 +9,10 @@ entity and period, so every window is bounded by the number of periods.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyfold.functions.keys import all_same
+from tallyfold.functions.keys import all_filled, all_same
 from tallyfold.operators.joins import lookup_join
 from tallyfold.operators.merge import pair_rows
 from tallyfold.operators.selection import snapshot_slice
@@ -27,6 +27,7 @@ class History:
         tracked: Columns whose change starts a new range.
         period: The period of a snapshot row, and the name of the stamp on ranges.
         start, end: Names of a range's first and last period.
+        gapless: Whether an entity must have a range for every period between its first and last.
     """
 
     keys: Sequence[str]
@@ -34,6 +35,7 @@ class History:
     period: str = "current_period"
     start: str = "start_period"
     end: str = "end_period"
+    gapless: bool = False
 
 
 def change_indicator(snapshots: DataFrame, history: History) -> DataFrame:
@@ -141,9 +143,14 @@ def scd2_increment(scd: DataFrame, snapshot: DataFrame, history: History, as_of:
     """Merge the snapshot of `as_of` into ranges that cover the periods before it.
 
     Equals `scd2_backfill` without reading older snapshots, and only open ranges are shuffled.
-    Whatever `scd` already says about `as_of` is set aside first, so the merge can be repeated.
+    Of several stamps in `scd`, the earliest that covers those periods is used, and it is an error
+    if none does. What it already says about `as_of` is set aside, so the merge can be repeated.
     """
-    before = scd2_split(scd2_rewind(scd, history, as_of - 1), history, as_of - 1)
+    stamp = F.col(history.period)
+    basis = scd.select(F.min(F.when(stamp >= as_of - 1, stamp))).scalar()
+    outdated = F.raise_error(f"no ranges are current for {as_of - 1}")
+    rewound = scd2_rewind(scd.where(F.coalesce(stamp == basis, outdated)), history, as_of - 1)
+    before = scd2_split(rewound, history, as_of - 1)
     arriving = snapshot_slice(snapshot, history.period, as_of)
     advanced = _next_ranges(scd2_compare(before.where("is_open"), arriving, history), history)
     closed = before.where(~F.col("is_open")).select(*advanced.columns)
@@ -168,7 +175,8 @@ def scd2_lookup(
     """Add to each fact the range that held for its `keys` in its `period`, or nulls.
 
     Ranges are expanded so that this is an equi-join with one partner per fact, in place of a
-    range join that would test every fact against all ranges of its entity.
+    range join that would test every fact against all ranges of its entity. Facts with a null key
+    bypass the join, where they would all meet in one task.
     """
     renamed = zip([*history.keys, history.period], [*keys, period], strict=True)
     valid = scd2_expand(scd, history).select(
@@ -177,25 +185,36 @@ def scd2_lookup(
         history.start,
         history.end,
     )
-    return lookup_join(facts, valid, [*keys, period], "left").select(
-        *facts.columns, *history.tracked, history.start, history.end
+    known = all_filled([*keys, period])
+    return (
+        lookup_join(facts.where(known), valid, [*keys, period], "left")
+        .unionByName(facts.where(~known), allowMissingColumns=True)
+        .select(*facts.columns, *history.tracked, history.start, history.end)
     )
 
 
-def range_overlaps(scd: DataFrame, history: History) -> DataFrame:
-    """The ranges that run backwards, lack a bound, or begin before an earlier one has ended."""
+def range_problem(history: History) -> Column:
+    """What is wrong with a range, or null. Two ranges with the same key overlap."""
     earlier = (
         Window.partitionBy(*history.keys)
         .orderBy(history.start, history.end)
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    start, end = F.col(history.start), F.col(history.end)
+    start, covered_through = F.col(history.start), F.max(history.end).over(earlier)
     return (
-        scd.select(*history.keys, start, end, F.max(end).over(earlier).alias("covered_through"))
-        .where((start <= F.col("covered_through")) | F.coalesce(start > end, F.lit(True)))
+        F.when(~all_filled([*history.keys, history.start, history.end]), "null key or bound")
+        .when(start > F.col(history.end), "backward range")
+        .when(start <= covered_through, "overlapping ranges")
+        .when((start > covered_through + 1) & history.gapless, "gap between ranges")
     )
 
 
+def range_overlaps(scd: DataFrame, history: History) -> DataFrame:
+    """The ranges that overlap an earlier one or have any other `range_problem`."""
+    problem = range_problem(history).alias("problem")
+    return scd.select(*history.keys, history.start, history.end, problem).dropna(subset="problem")
+
+
 def _outcome(
     change_type: str, open_rows: DataFrame, snapshot: DataFrame, history: History
 ) -> DataFrame:

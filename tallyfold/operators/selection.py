@@ -3,13 +3,14 @@
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyfold.runtime.scratch import pin_partitions
 
 # monotonically_increasing_id() counts a partition's rows in its low 33 bits.
 _ROW_BITS = 33
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def snapshot_slice(df: DataFrame, period: str, value: object, up_to: bool = False) -> DataFrame:
@@ -37,14 +38,34 @@ def ordered_snapshots(df: DataFrame, order_by: Sequence[str]) -> DataFrame:
     return df.orderBy(*map(F.asc_nulls_last, order_by))
 
 
-def number_rows(df: DataFrame, order_by: Sequence[str], name: str) -> DataFrame:
-    """Sort all rows and number them from 1, without sending them through one task.
+def top_rows(
+    df: DataFrame, groups: Sequence[str], order_by: Sequence[Column | str], count: int, name: str
+) -> DataFrame:
+    """The first `count` rows of each group, with their place from 1 as `name`.
+
+    Each group is first ranked in as many hashed parts as there are shuffle partitions, so one task
+    sees only the leaders of its parts, however large `count` is.
+    """
+    parts = int(df.sparkSession.conf.get(_PARTITIONS))
+    for scope in ([*groups, F.pmod(F.xxhash64(*df.columns), parts)], groups):
+        place = F.row_number().over(Window.partitionBy(*scope).orderBy(*order_by))
+        df = df.withColumn(name, place).where(F.col(name) <= count)
+    return df
+
+
+def number_rows(
+    df: DataFrame, order_by: Sequence[str], name: str, max_ranges: int | None = None
+) -> DataFrame:
+    """Sort all rows into at most `max_ranges` partitions and number them from 1.
 
     Each sorted range numbers its own rows, and only the size of each range is collected. The
     ranges are stored first, so a lost executor cannot redraw their bounds between the two passes.
     """
+    order = [F.asc_nulls_last(column) for column in order_by]
+    too_many = max_ranges is not None and int(df.sparkSession.conf.get(_PARTITIONS)) > max_ranges
+    cut = df.repartitionByRange(max_ranges, *order) if too_many else df.repartitionByRange(*order)
     ranges = pin_partitions(
-        ordered_snapshots(df, order_by).withColumn(name, F.monotonically_increasing_id())
+        cut.sortWithinPartitions(*order).withColumn(name, F.monotonically_increasing_id())
     )
     range_id = F.shiftright(name, _ROW_BITS).cast("int")
     sizes = dict(ranges.groupBy(range_id).count().collect())

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfold.functions.keys import all_filled
@@ -10,6 +10,7 @@ from tallyfold.operators.facts import dedup_first
 from tallyfold.operators.merge import pair_rows, upsert
 from tallyfold.plans.games.facts import first_headers
 from tallyfold.plans.games.model import GAME, LINE
+from tallyfold.runtime.scratch import cut_lineage
 from tallyfold.sources.raw import GAME_DETAILS, GAMES
 from tallyfold.sources.spec import TableSpec
 from tallyfold.sources.warehouse import Warehouse
@@ -34,20 +35,34 @@ def game_detail_correction_merge(
     lines = GAME_DETAILS.read(spark, source_dir).where(all_filled(LINE))
     is_recent = F.to_date("loaded_at") >= F.lit(since)
     if not table.exists():
-        table.replace(_latest_versions(lines.where(~is_recent)))
+        table.replace(_latest_versions(lines.where(~is_recent)), clustered=True)
+    merged = cut_lineage(merge_deliveries(table.read(), lines.where(is_recent)))
+    table.replace(merged)
+    return merged.select(*LINE, "min_played", "reb", "ast", "pts", "loaded_at", "action")
 
-    before = table.read()
-    table.replace(_latest_versions(before.unionByName(lines.where(is_recent))))
 
+def merge_deliveries(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The winning version of every line and its `action`, from one join with the reduced batch."""
     old, new = F.col("old"), F.col("new")
+    content = stored.drop(*LINE, "loaded_at").columns
+
+    def precedence(version: Column, rival: Column) -> Column:
+        """Smaller for the later delivery, then for the smaller content with nulls last."""
+        values = [rival["loaded_at"]]
+        values += [part for name in content for part in (version[name].isNull(), version[name])]
+        return F.struct(*(value.alias(f"_{place}") for place, value in enumerate(values)))
+
+    wins = old.isNull() | (new.isNotNull() & (precedence(new, old) < precedence(old, new)))
     action = (
         F.when(old.isNull(), "inserted")
-        .when(old.dropFields("loaded_at") != new.dropFields("loaded_at"), "corrected")
+        .when(old.dropFields("loaded_at") != F.col("winner").dropFields("loaded_at"), "corrected")
         .otherwise("unchanged")
     )
-    shown = (f"new.{name}" for name in ("min_played", "reb", "ast", "pts", "loaded_at"))
-    merged = pair_rows(before, table.read(), LINE, "right")
-    return merged.select(*LINE, *shown, action.alias("action"))
+    return (
+        pair_rows(stored, _latest_versions(delivered), LINE)
+        .withColumn("winner", F.when(wins, new).otherwise(old))
+        .select(*LINE, "winner.*", action.alias("action"))
+    )
 
 
 def game_schedule_upsert(

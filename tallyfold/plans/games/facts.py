@@ -11,7 +11,7 @@ from tallyfold.operators.facts import (
     project_fact,
     token_flags,
 )
-from tallyfold.operators.quality import sole_rows, split_on_key
+from tallyfold.operators.quality import sole_rows
 from tallyfold.plans.games.model import (
     ABSENCE_CODES,
     FACT_KEY,
@@ -20,7 +20,6 @@ from tallyfold.plans.games.model import (
     LINE,
     REJECTED_GAME_DETAILS,
 )
-from tallyfold.runtime.scratch import Interim
 from tallyfold.sources.raw import GAME_DETAILS, GAMES
 from tallyfold.sources.warehouse import Warehouse
 
@@ -44,13 +43,9 @@ def game_fact_load(
     with another game goes to `rejected_game_details` with its `problem`.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    table = warehouse.table(FCT_GAME_DETAILS)
-    with Interim(spark) as interim:
-        candidates = interim.hold(game_fact_candidates(spark, source_dir))
-        with split_on_key(candidates, FACT_KEY) as (accepted, rejected):
-            warehouse.table(REJECTED_GAME_DETAILS).replace(rejected)
-            table.replace(accepted)
-    return table.read()
+    candidates = game_fact_candidates(spark, source_dir)
+    warehouse.replace_with_rejects(candidates, FCT_GAME_DETAILS, REJECTED_GAME_DETAILS)
+    return warehouse.table(FCT_GAME_DETAILS).read()
 
 
 def game_fact_candidates(spark: SparkSession, source_dir: str) -> DataFrame:

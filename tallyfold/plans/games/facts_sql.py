@@ -2,21 +2,21 @@
 
 from tallyfold.plans.games.lines_sql import ABSENCE_FLAGS, MINUTES
 
-GAME_FACT_CANDIDATES = rf"""
+GAME_FACT_CANDIDATES = f"""
 WITH survivors AS (
     SELECT DISTINCT ON (game_id, team_id, player_id) *
     FROM games JOIN game_details USING (game_id)
     ORDER BY ALL NULLS LAST
 ),
-described AS (
-    SELECT game_date_est AS game_date, season, team_id, player_id, player_name, start_position,
-        home_team_id = team_id AS is_playing_at_home, {ABSENCE_FLAGS}, game_id,
-        ({MINUTES})::FLOAT AS minutes, fgm, fga, fg3m, fg3a, ftm, fta, oreb, dreb, reb, ast, stl,
-        blk, turnovers, pf, pts, plus_minus
-    FROM survivors
-)
-SELECT COLUMNS('^(game_|season|team_|player_|start_|is_|did_|not_).*') AS "dim_\0",
-    COLUMNS('^(minutes|f[gt].*|.?reb|ast|stl|blk|turnovers|pf|pts|plus_minus)$') AS "m_\0"
+described AS (SELECT *, {ABSENCE_FLAGS} FROM survivors)
+SELECT game_date_est AS dim_game_date, season AS dim_season, team_id AS dim_team_id,
+    player_id AS dim_player_id, player_name AS dim_player_name,
+    start_position AS dim_start_position, home_team_id = team_id AS dim_is_playing_at_home,
+    did_not_play AS dim_did_not_play, did_not_dress AS dim_did_not_dress,
+    not_with_team AS dim_not_with_team, game_id AS dim_game_id, ({MINUTES})::FLOAT AS m_minutes,
+    fgm AS m_fgm, fga AS m_fga, fg3m AS m_fg3m, fg3a AS m_fg3a, ftm AS m_ftm, fta AS m_fta,
+    oreb AS m_oreb, dreb AS m_dreb, reb AS m_reb, ast AS m_ast, stl AS m_stl, blk AS m_blk,
+    turnovers AS m_turnovers, pf AS m_pf, pts AS m_pts, plus_minus AS m_plus_minus
 FROM described
 """
 

@@ -8,6 +8,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyfold.functions.tiers import Tiers
 from tallyfold.operators import dimensions, scd
 from tallyfold.operators.selection import entity_lookup, ordered_snapshots, snapshot_slice
 from tallyfold.plans.players.careers import top_player
@@ -15,14 +16,37 @@ from tallyfold.plans.players.model import (
     FIRST_SEASON,
     LAST_SEASON,
     PLAYER,
+    PROFILE_SCHEMA,
     REBUILT_DIMENSION,
     SCORING_HISTORY,
 )
 from tallyfold.sources.raw import PLAYER_SEASONS
+from tallyfold.sources.spec import TableSpec
+from tallyfold.sources.warehouse import Warehouse
 
-DIMENSION = replace(REBUILT_DIMENSION, measures=("gp",), tier_on="gp", tier="availability")
+# The games in a season that a player must exceed for each class.
+AVAILABILITY_CLASSES = Tiers(
+    {"ever_present": 70, "regular": 50, "occasional": 25}, default="fringe"
+)
+
+DIMENSION = replace(
+    REBUILT_DIMENSION,
+    measures=("gp",),
+    tiers=AVAILABILITY_CLASSES,
+    tier_on="gp",
+    tier="availability",
+)
 HISTORY = replace(SCORING_HISTORY, tracked=("availability", "is_active"))
 
+PLAYER_AVAILABILITY = TableSpec(
+    "player_availability",
+    f"""{PROFILE_SCHEMA}, seasons ARRAY<STRUCT<season: INT, gp: INT>>, availability STRING,
+    years_since_last_active INT, is_active BOOLEAN, current_season INT""",
+    key=("player_name", "current_season"),
+    partition_by=("current_season",),
+    labels={"availability": AVAILABILITY_CLASSES.labels},
+)
+
 
 def career_spine(spark: SparkSession, source_dir: str, season: int = LAST_SEASON) -> DataFrame:
     """A row for every player and every season since their first."""
@@ -80,31 +104,38 @@ def availability_step(spark: SparkSession, source_dir: str, season: int = LAST_S
 
 
 def availability_in_season(
-    spark: SparkSession, source_dir: str, season: int = LAST_SEASON
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    season: int = LAST_SEASON,
 ) -> DataFrame:
-    """The single snapshot of `season`, with all-time attributes."""
-    snapshots = availability_snapshots(spark, source_dir, season)
+    """The single snapshot of `season`, read from one partition of the stored table."""
+    snapshots = _stored_snapshots(spark, source_dir, warehouse_dir, season)
     return snapshot_slice(snapshots, DIMENSION.snapshot, season)
 
 
 def availability_lookup(
-    spark: SparkSession, source_dir: str, name: str | None = None, season: int = LAST_SEASON
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    name: str | None = None,
+    season: int = LAST_SEASON,
 ) -> DataFrame:
-    """One player's row in the snapshot of `season`; by default whoever played most games in it."""
+    """One player's stored row of `season`; by default that of whoever played most games in it."""
     if name is None:
         name = top_player(PLAYER_SEASONS.read(spark, source_dir), season, "gp")
-    snapshots = availability_snapshots(spark, source_dir, season)
+    snapshots = _stored_snapshots(spark, source_dir, warehouse_dir, season)
     return entity_lookup(snapshots, {"player_name": name}, DIMENSION.snapshot, season)
 
 
 def games_by_season(spark: SparkSession, source_dir: str, season: int = LAST_SEASON) -> DataFrame:
     """The games of every season in each career, numbered from the player's first."""
-    return dimensions.unnest_history(availability_in_season(spark, source_dir, season), DIMENSION)
+    return dimensions.unnest_history(_one_snapshot(spark, source_dir, season), DIMENSION)
 
 
 def games_trend(spark: SparkSession, source_dir: str, season: int = LAST_SEASON) -> DataFrame:
     """Each player's latest number of games against that of their first season."""
-    snapshot = availability_in_season(spark, source_dir, season)
+    snapshot = _one_snapshot(spark, source_dir, season)
     return dimensions.first_vs_latest(snapshot, DIMENSION, "gp")
 
 
@@ -167,12 +198,27 @@ def ranges_after_season(
 ) -> DataFrame:
     """The type 2 history as of `season`, made by merging one snapshot into the earlier ranges."""
     before = availability_ranges(spark, source_dir, season - 1)
-    snapshot = availability_in_season(spark, source_dir, season)
+    snapshot = _one_snapshot(spark, source_dir, season)
     return scd.scd2_increment(before, snapshot, HISTORY, season)
 
 
+def _one_snapshot(spark: SparkSession, source_dir: str, season: int) -> DataFrame:
+    reports = PLAYER_SEASONS.read(spark, source_dir)
+    return dimensions.dimension_snapshots(reports, DIMENSION, FIRST_SEASON, season, final_only=True)
+
+
+def _stored_snapshots(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None, season: int
+) -> DataFrame:
+    """The stored table, to which the snapshot of `season` is first added if it is missing."""
+    table = Warehouse(spark, warehouse_dir).table(PLAYER_AVAILABILITY)
+    if not table.holds(season):
+        table.write_snapshot(_one_snapshot(spark, source_dir, season), [season], clustered=True)
+    return table.read()
+
+
 def _open_and_arriving(
     spark: SparkSession, source_dir: str, season: int
 ) -> tuple[DataFrame, DataFrame]:
     open_ranges = ranges_before_season(spark, source_dir, season).where("is_open")
-    return open_ranges, availability_in_season(spark, source_dir, season)
+    return open_ranges, _one_snapshot(spark, source_dir, season)

@@ -8,11 +8,17 @@ from tallyfold.plans.players.model_sql import (
     rebuilt_snapshots,
 )
 
-_ENTRY = "struct_pack(season, gp)"
+
+def _availability(games: str) -> str:
+    return f"""CASE WHEN {games} > 70 THEN 'ever_present' WHEN {games} > 50 THEN 'regular'
+        WHEN {games} > 25 THEN 'occasional' ELSE 'fringe' END"""
+
+
+_BY_GAMES = ("struct_pack(season, gp)", "gp", _availability)
 _TRACKED = "availability, is_active"
 
 AVAILABILITY_SNAPSHOTS = f"""
-SELECT * RENAME (scoring_class AS availability) FROM ({rebuilt_snapshots(2022, _ENTRY, "gp")})
+SELECT * RENAME (scoring_class AS availability) FROM ({rebuilt_snapshots(2022, *_BY_GAMES)})
 """
 
 CAREER_SPINE = f"SELECT player_name, current_season FROM ({AVAILABILITY_SNAPSHOTS})"
@@ -34,7 +40,7 @@ SELECT * EXCLUDE (current_season) RENAME (
         years_since_last_season AS years_since_last_active
     ),
     years_since_last_season = 0 AS is_active, current_season
-FROM ({loaded_snapshots(2022, _ENTRY, "gp")})
+FROM ({loaded_snapshots(2022, *_BY_GAMES)})
 """
 
 AVAILABILITY_STEP = f"SELECT * FROM ({AVAILABILITY_AS_KNOWN}) WHERE current_season = 2022"

@@ -62,6 +62,23 @@ def player_history_unnest(
     return unnest_history(_snapshot(spark, source_dir, warehouse_dir, season), LOADED_DIMENSION)
 
 
+def player_history_lookup(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    name: str | None = None,
+    season: int = REPORT_SEASON,
+) -> DataFrame:
+    """One player's history in one stored snapshot, a row per season; by default the longest."""
+    snapshot = _snapshot(spark, source_dir, warehouse_dir, season)
+    if name is None:
+        entries = F.size(F.col(LOADED_DIMENSION.history)["season"])
+        lengths = snapshot.withColumns({"season": F.col("current_season"), "entries": entries})
+        name = top_player(lengths, season, "entries")
+    player = entity_lookup(snapshot, {"player_name": name}, "current_season", season)
+    return unnest_history(player, LOADED_DIMENSION)
+
+
 def draft_class_careers(
     spark: SparkSession,
     source_dir: str,

@@ -25,6 +25,11 @@ SELECT player_name, season,
 FROM {REPORTS} WHERE season BETWEEN 1996 AND 2001
 """
 
+PLAYER_HISTORY_LOOKUP = f"""
+SELECT * FROM ({PLAYER_HISTORY_UNNEST})
+QUALIFY player_name = first(player_name) OVER (ORDER BY entry_number DESC, player_name)
+"""
+
 DRAFT_CLASS_CAREERS = f"""
 WITH careers AS (
     SELECT arg_max(draft_year, season) AS draft_year, arg_max(draft_round, season) AS draft_round,

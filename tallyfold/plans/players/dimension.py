@@ -1,6 +1,7 @@
-"""Building `players`, the season-by-season snapshots that carry each player's whole history."""
+"""Building the season-by-season snapshots that carry each player's whole history."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyfold.operators.dimensions import dimension_backfill, dimension_snapshots, dimension_step
 from tallyfold.plans.players.model import (
@@ -12,6 +13,7 @@ from tallyfold.plans.players.model import (
     REBUILT_DIMENSION,
     REBUILT_PLAYERS,
 )
+from tallyfold.sources.coverage import Coverage
 from tallyfold.sources.raw import PLAYER_SEASONS
 from tallyfold.sources.warehouse import Warehouse
 
@@ -31,7 +33,7 @@ def player_dimension_backfill(
     reports = PLAYER_SEASONS.read(spark, source_dir)
     seasons = range(first_season, last_season + 1)
     snapshots = dimension_backfill(reports, LOADED_DIMENSION, first_season, last_season)
-    table.write_snapshot(snapshots, seasons)
+    table.write_snapshot(snapshots, seasons, clustered=True)
     return table.read(seasons)
 
 
@@ -60,7 +62,8 @@ def player_snapshots_rebuild(
     """Replace `players` with all snapshots at once, with all-time attributes and `is_active`."""
     table = Warehouse(spark, warehouse_dir).table(REBUILT_PLAYERS)
     reports = PLAYER_SEASONS.read(spark, source_dir)
-    table.replace(dimension_snapshots(reports, REBUILT_DIMENSION, first_season, last_season))
+    snapshots = dimension_snapshots(reports, REBUILT_DIMENSION, first_season, last_season)
+    table.replace(snapshots, Coverage(first_season, last_season), clustered=True)
     return table.read()
 
 
@@ -69,16 +72,29 @@ def loaded_snapshot(warehouse: Warehouse, reports: DataFrame, season: int) -> Da
     table = warehouse.table(LOADED_PLAYERS)
     if not table.holds(season):
         rows = dimension_backfill(reports, LOADED_DIMENSION, FIRST_SEASON, season, final_only=True)
-        table.write_snapshot(rows, [season])
+        table.write_snapshot(rows, [season], clustered=True)
     return table.snapshot(season)
 
 
-def rebuilt_snapshot(warehouse: Warehouse, reports: DataFrame, season: int) -> DataFrame:
-    """The stored rebuilt snapshot of `season`, first built if it is missing."""
+def rebuilt_snapshots(warehouse: Warehouse, reports: DataFrame, seasons: range) -> DataFrame:
+    """The snapshots of `seasons` in `players`. Those that are missing are first built."""
     table = warehouse.table(REBUILT_PLAYERS)
-    if not table.holds(season):
-        rows = dimension_snapshots(
-            reports, REBUILT_DIMENSION, FIRST_SEASON, season, final_only=True
-        )
-        table.write_snapshot(rows, [season])
-    return table.snapshot(season)
+    if missing := missing_seasons(warehouse, seasons):
+        span = first_season_of(warehouse), missing[-1]
+        rows = dimension_snapshots(reports, REBUILT_DIMENSION, *span, final_only=len(missing) == 1)
+        wanted = rows.where(F.col("current_season").isin(missing))
+        table.write_snapshot(wanted, missing, clustered=True)
+    return table.read(seasons)
+
+
+def first_season_of(warehouse: Warehouse) -> int:
+    """The season in which the histories of a warehouse's `players` start."""
+    return warehouse.table(REBUILT_PLAYERS).coverage().first or FIRST_SEASON
+
+
+def missing_seasons(warehouse: Warehouse, seasons: range) -> list[int]:
+    """Those of `seasons` that `players` has neither stored nor found to have no players."""
+    table = warehouse.table(REBUILT_PLAYERS)
+    covers = table.coverage()
+    covered = range(0) if covers.last is None else range(covers.first, covers.last + 1)
+    return [season for season in table.missing(seasons) if season not in covered]

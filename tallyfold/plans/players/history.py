@@ -2,7 +2,6 @@
 
 from dataclasses import replace
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +9,6 @@ from pyspark.sql import functions as F
 from tallyfold.operators.dimensions import dimension_snapshots, turning_points
 from tallyfold.operators.merge import apply_changes, diff_rows
 from tallyfold.operators.scd import (
-    range_overlaps,
     scd2_backfill,
     scd2_compare,
     scd2_from_changes,
@@ -19,7 +17,7 @@ from tallyfold.operators.scd import (
     scd2_split,
 )
 from tallyfold.operators.selection import number_rows
-from tallyfold.plans.players.dimension import player_snapshots_rebuild, rebuilt_snapshot
+from tallyfold.plans.players.dimension import first_season_of, missing_seasons, rebuilt_snapshots
 from tallyfold.plans.players.model import (
     FIRST_SEASON,
     LAST_SEASON,
@@ -30,20 +28,26 @@ from tallyfold.plans.players.model import (
     SCORING_HISTORY,
 )
 from tallyfold.runtime.scratch import cut_lineage, scratch_dir
+from tallyfold.sources.coverage import Coverage, CoverageGap
 from tallyfold.sources.raw import PLAYER_SEASONS
 from tallyfold.sources.spec import TableSpec
 from tallyfold.sources.warehouse import Table, Warehouse
 
 _SCORING_ONLY = replace(REBUILT_DIMENSION, attributes=(), measures=("pts",))
 
-ATTRIBUTE_HISTORY = replace(SCORING_HISTORY, tracked=("height", "college", "country"))
+# Spark numbers a write's files with five digits, so more than this would not sort by name.
+MAX_EXPORT_FILES = 100_000
+
+ATTRIBUTE_HISTORY = replace(
+    SCORING_HISTORY, tracked=("height", "college", "country"), gapless=False
+)
 
 PLAYER_ATTRIBUTES_SCD = TableSpec(
     "player_attributes_scd",
     """player_name STRING, height STRING, college STRING, country STRING, start_season INT,
     end_season INT, current_season INT""",
     key=("player_name", "start_season"),
-    rules={"overlapping ranges": partial(range_overlaps, history=ATTRIBUTE_HISTORY)},
+    ranges=ATTRIBUTE_HISTORY,
 )
 
 
@@ -57,11 +61,13 @@ def player_scd_backfill(
     warehouse_dir: str | None = None,
     as_of: int = LAST_SEASON - 1,
 ) -> DataFrame:
-    """Replace `players_scd` with the runs of class and activity in the stored snapshots."""
+    """Replace `players_scd` with the runs of class and activity in the stored snapshots.
+
+    Any season through `as_of` that `players` lacks is first built from the reports.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
-    players = warehouse.table(REBUILT_PLAYERS)
-    if not players.holds(as_of):
-        player_snapshots_rebuild(spark, source_dir, warehouse.path, last_season=as_of)
+    seasons = range(first_season_of(warehouse), as_of + 1)
+    rebuilt_snapshots(warehouse, PLAYER_SEASONS.read(spark, source_dir), seasons)
     return collapse_snapshots(warehouse, as_of)
 
 
@@ -76,10 +82,10 @@ def player_scd_increment(
     reports = PLAYER_SEASONS.read(spark, source_dir)
     table = warehouse.table(PLAYERS_SCD)
     if not table.exists():
-        table.replace(scoring_ranges(reports, season - 1))
+        table.replace(scoring_ranges(reports, season - 1), Coverage(last=season - 1))
     stored = _read_stamped(table, season - 1, season)
-    snapshot = rebuilt_snapshot(warehouse, reports, season)
-    table.replace(scd2_increment(stored, snapshot, SCORING_HISTORY, season))
+    snapshot = rebuilt_snapshots(warehouse, reports, range(season, season + 1))
+    table.replace(scd2_increment(stored, snapshot, SCORING_HISTORY, season), Coverage(last=season))
     return table.read()
 
 
@@ -125,7 +131,7 @@ def player_scd_late_restatement(
     reports = PLAYER_SEASONS.read(spark, source_dir)
     is_late = F.col("reported_on") >= F.lit(since)
     if not table.exists():
-        table.replace(scoring_ranges(reports.where(~is_late), as_of))
+        table.replace(scoring_ranges(reports.where(~is_late), as_of), Coverage(last=as_of))
 
     stored = _read_stamped(table, as_of, as_of)
     affected = reports.where(is_late & (F.col("season") <= as_of)).select(*PLAYER).distinct()
@@ -173,9 +179,9 @@ def player_scd_ordered_export(
     """
     export_dir = export_dir or scratch_dir(spark, "export")
     ranges = current_ranges(spark, source_dir, warehouse_dir, as_of).drop("current_season")
-    numbered = number_rows(ranges, PLAYERS_SCD.key, "row_position")
+    numbered = number_rows(ranges, PLAYERS_SCD.key, "row_position", MAX_EXPORT_FILES)
     export = numbered.select("row_position", *ranges.columns)
-    export.write.parquet(export_dir)
+    export.write.option("maxRecordsPerFile", 0).parquet(export_dir)
     return spark.read.schema(export.schema).parquet(export_dir)
 
 
@@ -192,9 +198,12 @@ def scoring_ranges(reports: DataFrame, as_of: int) -> DataFrame:
 
 
 def collapse_snapshots(warehouse: Warehouse, as_of: int) -> DataFrame:
-    """Replace `players_scd` from the stored `players` alone."""
-    table = warehouse.table(PLAYERS_SCD)
-    table.replace(scd2_backfill(warehouse.table(REBUILT_PLAYERS).read(), SCORING_HISTORY, as_of))
+    """Replace `players_scd` from the stored `players` alone, which must have every season."""
+    seasons = range(first_season_of(warehouse), as_of + 1)
+    if missing := missing_seasons(warehouse, seasons):
+        raise CoverageGap(f"{REBUILT_PLAYERS.name} lacks the seasons {missing}")
+    snapshots, table = warehouse.table(REBUILT_PLAYERS).read(seasons), warehouse.table(PLAYERS_SCD)
+    table.replace(scd2_backfill(snapshots, SCORING_HISTORY, as_of), Coverage(last=as_of))
     return table.read()
 
 
@@ -207,14 +216,14 @@ def current_ranges(
         return fresh
     table = Warehouse(spark, warehouse_dir).table(PLAYERS_SCD)
     if not table.exists():
-        table.replace(fresh)
+        table.replace(fresh, Coverage(last=as_of))
     return scd2_rewind(_read_stamped(table, as_of), SCORING_HISTORY, as_of)
 
 
 def _read_stamped(table: Table, earliest: int, latest: int | None = None) -> DataFrame:
     """Read a history, refusing one whose stamp would make a job skip or lose seasons."""
-    ranges = table.read()
-    for (stamp,) in ranges.select("current_season").take(1):
+    ranges, recorded = table.read(), table.coverage().last
+    for (stamp,) in ranges.select("current_season").take(1) if recorded is None else [(recorded,)]:
         if stamp < earliest or (latest is not None and stamp > latest):
             raise WrongSeason(f"{table.spec.name} is current for {stamp}, not for {earliest}")
     return ranges

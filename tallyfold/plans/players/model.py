@@ -1,16 +1,15 @@
 """The tables modelled from season reports, and the seasons that the jobs load by default.
 
-A warehouse keeps `players` in one of two forms. Loaded season by season, it shows each attribute
-as it was known at the time. Rebuilt at once, it shows all-time attributes and adds `is_active`,
-and is the form that the type 2 history is made from.
+A warehouse can keep the player snapshots in two forms. `players_as_loaded` grows season by season
+and shows each attribute as it was known at the time. `players` is rebuilt at once, shows all-time
+attributes, adds `is_active`, and is what the type 2 history is made from.
 """
 
 from dataclasses import replace
-from functools import partial
 
 from tallyfold.functions.tiers import Tiers
 from tallyfold.operators.dimensions import Dimension
-from tallyfold.operators.scd import History, range_overlaps
+from tallyfold.operators.scd import History
 from tallyfold.sources.spec import TableSpec
 
 PLAYER = ("player_name",)
@@ -44,15 +43,16 @@ SCORING_HISTORY = History(
     period="current_season",
     start="start_season",
     end="end_season",
+    gapless=True,
 )
 
-_PROFILE = """player_name STRING, height STRING, college STRING, country STRING,
+PROFILE_SCHEMA = """player_name STRING, height STRING, college STRING, country STRING,
     draft_year STRING, draft_round STRING, draft_number STRING"""
 _SEASONS = "ARRAY<STRUCT<season: INT, gp: INT, pts: FLOAT, reb: FLOAT, ast: FLOAT>>"
 
 LOADED_PLAYERS = TableSpec(
-    "players",
-    f"""{_PROFILE}, seasons_stats {_SEASONS}, scoring_class STRING,
+    "players_as_loaded",
+    f"""{PROFILE_SCHEMA}, seasons_stats {_SEASONS}, scoring_class STRING,
     years_since_last_season INT, current_season INT""",
     key=("player_name", "current_season"),
     partition_by=("current_season",),
@@ -61,7 +61,8 @@ LOADED_PLAYERS = TableSpec(
 
 REBUILT_PLAYERS = replace(
     LOADED_PLAYERS,
-    schema=f"""{_PROFILE}, seasons {_SEASONS}, scoring_class STRING,
+    name="players",
+    schema=f"""{PROFILE_SCHEMA}, seasons {_SEASONS}, scoring_class STRING,
     years_since_last_active INT, is_active BOOLEAN, current_season INT""",
 )
 
@@ -70,5 +71,5 @@ PLAYERS_SCD = TableSpec(
     """player_name STRING, scoring_class STRING, is_active BOOLEAN, start_season INT,
     end_season INT, current_season INT""",
     key=("player_name", "start_season"),
-    rules={"overlapping ranges": partial(range_overlaps, history=SCORING_HISTORY)},
+    ranges=SCORING_HISTORY,
 )

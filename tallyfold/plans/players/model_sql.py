@@ -1,5 +1,7 @@
 """DuckDB building blocks shared by the SQL statements of the player jobs."""
 
+from collections.abc import Callable
+
 ATTRIBUTES = ("height", "college", "country", "draft_year", "draft_round", "draft_number")
 
 REPORTS = "(SELECT DISTINCT * FROM player_seasons)"
@@ -8,17 +10,19 @@ GREATEST_ATTRIBUTES = ", ".join(f"max({name}) AS {name}" for name in ATTRIBUTES)
 
 
 def tier(value: str) -> str:
-    """The class that an expression earns."""
-    steps = " + ".join(f"({value} > {least} IS TRUE)::INT" for least in (10, 15, 20))
-    return f"['bad', 'average', 'good', 'star'][1 + {steps}]"
+    """The scoring class that an expression earns."""
+    return f"""CASE WHEN {value} > 20 THEN 'star' WHEN {value} > 15 THEN 'good'
+        WHEN {value} > 10 THEN 'average' ELSE 'bad' END"""
 
 
-def loaded_snapshots(last: int, entry: str = FULL_ENTRY, tier_on: str = "pts") -> str:
+def loaded_snapshots(
+    last: int, entry: str = FULL_ENTRY, tier_on: str = "pts", classify: Callable[[str], str] = tier
+) -> str:
     """The season-by-season snapshots from 1996 through `last`."""
     latest = ", ".join(f"arg_max({name}, season) AS {name}" for name in ATTRIBUTES)
     return f"""
     SELECT player_name, {latest}, list({entry} ORDER BY season) AS seasons_stats,
-        {tier(f"arg_max_null({tier_on}, season)")} AS scoring_class,
+        {classify(f"arg_max_null({tier_on}, season)")} AS scoring_class,
         (year - max(season))::INT AS years_since_last_season, year::INT AS current_season
     FROM {REPORTS} JOIN range(1996, {last + 1}) r(year) ON season BETWEEN 1996 AND year
     GROUP BY player_name, year
@@ -26,14 +30,18 @@ def loaded_snapshots(last: int, entry: str = FULL_ENTRY, tier_on: str = "pts") -
 
 
 def rebuilt_snapshots(
-    last: int, entry: str = FULL_ENTRY, tier_on: str = "pts", reports: str = REPORTS
+    last: int,
+    entry: str = FULL_ENTRY,
+    tier_on: str = "pts",
+    classify: Callable[[str], str] = tier,
+    reports: str = REPORTS,
 ) -> str:
     """The snapshots with all-time attributes from 1996 through `last`."""
     so_far = "FILTER (season BETWEEN 1996 AND year)"
     return f"""
     SELECT player_name, {GREATEST_ATTRIBUTES},
         coalesce(list({entry} ORDER BY season) {so_far}, []) AS seasons,
-        {tier(f"arg_max_null({tier_on}, season) {so_far}")} AS scoring_class,
+        {classify(f"arg_max_null({tier_on}, season) {so_far}")} AS scoring_class,
         (year - max(season) {so_far})::INT AS years_since_last_active,
         years_since_last_active = 0 AS is_active, year::INT AS current_season
     FROM {reports}, range(1996, {last + 1}) r(year)

@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyfold.functions.dates import within
 from tallyfold.operators.facts import dedup_first
 from tallyfold.operators.merge import upsert
 from tallyfold.operators.selection import snapshot_slice
@@ -31,11 +32,15 @@ PLAYER_PROFILES = TableSpec(
 
 
 def season_scoring_load(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    first_season: int | None = None,
 ) -> DataFrame:
-    """Store the scoring of every season that the source has, and keep any other stored season."""
+    """Store the scoring of the source's seasons from `first_season` on, and keep any others."""
     table = Warehouse(spark, warehouse_dir).table(SEASON_SCORING)
-    table.write_snapshot(_scoring(spark, source_dir))
+    is_wanted = within(F.col("season"), first_season, None)
+    table.write_snapshot(_scoring(spark, source_dir).where(is_wanted))
     return table.read()
 
 
@@ -95,7 +100,7 @@ def player_profile_upsert(
 def compact_player_snapshots(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Rewrite the season-by-season `players` in name order, and summarise each season."""
+    """Rewrite `players_as_loaded` in name order, and summarise each season."""
     warehouse = Warehouse(spark, warehouse_dir)
     table = warehouse.table(LOADED_PLAYERS)
     if not table.exists():

@@ -1,14 +1,14 @@
 """Users' activity as 32-day bitmaps, with daily, weekly and monthly active flags."""
 
-import calendar
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyfold.functions.bits import WIDTH, bit_text
-from tallyfold.functions.dates import ONE_DAY, day_range
+from tallyfold.functions.dates import ONE_DAY, day_range, month_end
 from tallyfold.operators.bitmap import (
+    DateWindow,
     active_day_counts,
     active_day_totals,
     activity_bitmap,
@@ -20,8 +20,15 @@ from tallyfold.operators.bitmap import (
 )
 from tallyfold.operators.datelist import dated_events, datelist_snapshot
 from tallyfold.plans.site.datelists import current_datelists, stored_snapshot
-from tallyfold.plans.site.model import EVENT_TIME, FIRST_DAY, REPORT_DAY, USER, USERS_CUMULATED
-from tallyfold.sources.raw import SITE_EVENTS
+from tallyfold.plans.site.model import (
+    EVENT_DAY,
+    FIRST_DAY,
+    REPORT_DAY,
+    USER,
+    USERS_CUMULATED,
+    read_hits,
+)
+from tallyfold.sources.coverage import CoverageGap
 from tallyfold.sources.spec import TableSpec
 from tallyfold.sources.warehouse import Warehouse
 
@@ -51,23 +58,38 @@ def user_activity_report(
     The bitmap covers finished days: daily active means active on the day before `day`.
     """
     table = Warehouse(spark, warehouse_dir).table(USERS_CUMULATED)
-    snapshot = stored_snapshot(table, SITE_EVENTS.read(spark, source_dir), first_day, day)
-    return (
-        snapshot.transform(active_day_totals)
-        .transform(activity_bitmap)
-        .withColumn("bit_text", bit_text(F.col("total_active_bit")))
-        .transform(activity_flags)
-        .drop("dates_active", "snapshot_date")
-    )
+    return _activity_report(stored_snapshot(table, read_hits(spark, source_dir), first_day, day))
+
+
+def user_activity_window_report(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    day: date = REPORT_DAY,
+    window_start: date = date(2023, 1, 1),
+    window_end: date = date(2023, 1, 31),
+) -> DataFrame:
+    """The activity report of `day`, counting only the active days within a calendar window.
+
+    Users without such a day get zeros. A new table is seeded with the whole log, and one whose
+    lists start after the window does raises `CoverageGap`.
+    """
+    table = Warehouse(spark, warehouse_dir).table(USERS_CUMULATED)
+    snapshot = stored_snapshot(table, read_hits(spark, source_dir), None, day)
+    covers = table.coverage()
+    if not covers.reaches_back_to(window_start):
+        raise CoverageGap(f"the date lists start on {covers.first}, after {window_start}")
+    return _activity_report(snapshot, (window_start, window_end))
 
 
 def user_activity_calendar(
     spark: SparkSession, source_dir: str, day: date = REPORT_DAY, first_day: date = FIRST_DAY
 ) -> DataFrame:
     """Each user's date list spread over the month of `day`, with every day's age and weight."""
-    events = SITE_EVENTS.read(spark, source_dir)
-    snapshot = datelist_snapshot(events, USER, EVENT_TIME, first_day, day)
-    return activity_calendar(snapshot, _month_of(day)).drop("dates_active", "snapshot_date")
+    events = read_hits(spark, source_dir)
+    snapshot = datelist_snapshot(events, USER, EVENT_DAY, first_day, day)
+    month = day.replace(day=1), month_end(day)
+    return activity_calendar(snapshot, month).drop("dates_active", "snapshot_date")
 
 
 def recent_activity_patterns(
@@ -78,9 +100,10 @@ def recent_activity_patterns(
     max_age: int = 10,
 ) -> DataFrame:
     """The distinct activity histories with the bit that each recent day sets, oldest day first."""
-    events = SITE_EVENTS.read(spark, source_dir)
-    histories = datelist_snapshot(events, USER, EVENT_TIME, first_day, day).drop(*USER).distinct()
-    return recent_activity(activity_calendar(histories, _month_of(day)), max_age)
+    events = read_hits(spark, source_dir)
+    histories = datelist_snapshot(events, USER, EVENT_DAY, first_day, day).drop(*USER).distinct()
+    recent_days = day - (max_age - 1) * ONE_DAY, day
+    return recent_activity(activity_calendar(histories, recent_days), max_age)
 
 
 def activity_bitmap_with_today(
@@ -140,18 +163,24 @@ def bitmap_daily_roll(
     A new table is first seeded as of `from_day` from the whole log.
     """
     table = Warehouse(spark, warehouse_dir).table(USER_BITMAPS)
-    events = SITE_EVENTS.read(spark, source_dir)
+    events = read_hits(spark, source_dir)
     if not table.exists():
-        known = datelist_snapshot(events, USER, EVENT_TIME, end=from_day - ONE_DAY)
+        known = datelist_snapshot(events, USER, EVENT_DAY, end=from_day - ONE_DAY)
         bitmaps = activity_bitmap(known.withColumn("snapshot_date", F.lit(from_day)))
         table.write_snapshot(bitmaps, [from_day])
     for day in day_range(from_day + ONE_DAY, to_day):
         finished = day - ONE_DAY
-        active = dated_events(events, USER, EVENT_TIME, finished, finished)
+        active = dated_events(events, USER, EVENT_DAY, finished, finished)
         bitmaps = bitmap_step(table.snapshot(finished), active, USER)
         table.write_snapshot(bitmaps.withColumn("snapshot_date", F.lit(day)), [day])
     return activity_flags(table.snapshot(to_day))
 
 
-def _month_of(day: date) -> tuple[date, date]:
-    return day.replace(day=1), day.replace(day=calendar.monthrange(day.year, day.month)[1])
+def _activity_report(snapshot: DataFrame, window: DateWindow | None = None) -> DataFrame:
+    return (
+        snapshot.transform(active_day_totals, window)
+        .transform(activity_bitmap, window)
+        .withColumn("bit_text", bit_text(F.col("total_active_bit")))
+        .transform(activity_flags)
+        .drop("dates_active", "snapshot_date")
+    )

@@ -34,6 +34,20 @@ FROM ages
 GROUP BY user_id
 """
 
+# A day outside the window gets the age 0, which sets no bit and no flag.
+USER_ACTIVITY_WINDOW_REPORT = f"""
+WITH {ACTIVITY},
+ages AS (
+    SELECT user_id, day >= DATE '2023-01-01' AS counts,
+        if(counts, DATE '2023-01-20' - day, 0) AS age
+    FROM user_days WHERE day <= DATE '2023-01-20'
+)
+SELECT user_id, count(*) FILTER (counts)::INT AS active_days, sum(age)::BIGINT AS age_sum,
+    {BITS} AS total_active_bit, lpad(bin({BITS}), 32, '0') AS bit_text, {FLAGS}
+FROM ages
+GROUP BY user_id
+"""
+
 USER_ACTIVITY_CALENDAR = f"""
 WITH {_REPORT_AGES},
 grid AS (

@@ -10,7 +10,6 @@ from tallyfold.functions.dates import ONE_DAY, day_range, stretches
 from tallyfold.functions.text import ascii_lower
 from tallyfold.operators.datelist import (
     daily_active,
-    datelist_backfill,
     datelist_history,
     datelist_rewind,
     datelist_snapshot,
@@ -18,17 +17,20 @@ from tallyfold.operators.datelist import (
     merge_datelists,
 )
 from tallyfold.plans.site.model import (
+    EVENT_DAY,
     EVENT_TIME,
     FIRST_DAY,
     LAST_DAY,
     REPORT_DAY,
     USER,
     USERS_CUMULATED,
+    read_hits,
 )
 from tallyfold.plans.site.text_events import parse_text_events
-from tallyfold.sources.buckets import BucketedTable
-from tallyfold.sources.raw import SITE_EVENTS, TEXT_EVENTS
-from tallyfold.sources.warehouse import Table, Warehouse
+from tallyfold.sources.buckets import BucketedTable, buckets_for
+from tallyfold.sources.coverage import Coverage
+from tallyfold.sources.raw import TEXT_EVENTS
+from tallyfold.sources.warehouse import MissingTable, Table, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -40,15 +42,14 @@ def user_datelist_backfill(
     first_day: date = FIRST_DAY,
     last_day: date = LAST_DAY,
 ) -> DataFrame:
-    """Store a snapshot for each day of a range, listing every user's active days in it so far.
+    """Store a snapshot for each day of a range, listing every user's active days so far.
 
-    A user has a row from their first active day on. A rerun replaces the same days.
+    A user has a row from their first active day on. A rerun replaces the same days. A table that
+    starts before `first_day` keeps that history.
     """
     table = Warehouse(spark, warehouse_dir).table(USERS_CUMULATED)
-    events = SITE_EVENTS.read(spark, source_dir)
-    days = day_range(first_day, last_day)
-    table.write_snapshot(datelist_backfill(events, USER, EVENT_TIME, first_day, last_day), days)
-    return table.read(days)
+    load_snapshots(table, read_hits(spark, source_dir), first_day, last_day)
+    return table.read(day_range(first_day, last_day))
 
 
 def user_datelist_daily_load(
@@ -60,10 +61,7 @@ def user_datelist_daily_load(
 ) -> DataFrame:
     """Nightly job: store the snapshot of `day`, made from the day before and that day's events."""
     table = Warehouse(spark, warehouse_dir).table(USERS_CUMULATED)
-    events = SITE_EVENTS.read(spark, source_dir)
-    yesterday = stored_snapshot(table, events, first_day, day - ONE_DAY)
-    table.write_snapshot(datelist_step(yesterday, events, USER, EVENT_TIME, day), [day])
-    return table.snapshot(day)
+    return load_night(table, read_hits(spark, source_dir), first_day, day)
 
 
 def user_datelist_bucketed_load(
@@ -72,20 +70,30 @@ def user_datelist_bucketed_load(
     warehouse_dir: str | None = None,
     day: date = LAST_DAY,
     first_day: date = FIRST_DAY,
-    buckets: int = 16,
+    buckets: int | None = None,
 ) -> DataFrame:
     """The nightly load on a table bucketed by user, which shuffles only the day's visitors.
 
-    Use it when most known users are dormant. Choose `buckets` so that each takes a few hundred
-    megabytes of a snapshot.
+    Use it when most known users are dormant. By default the number of `buckets` follows the size of
+    the last snapshot. When it changes, that snapshot is dealt into the new buckets, whether it was
+    stored with others or with none.
     """
-    table = BucketedTable(Warehouse(spark, warehouse_dir), USERS_CUMULATED, USER, buckets)
-    events = SITE_EVENTS.read(spark, source_dir)
+    warehouse, events = Warehouse(spark, warehouse_dir), read_hits(spark, source_dir)
     yesterday = day - ONE_DAY
-    if not table.exists():
-        known = datelist_snapshot(events, USER, EVENT_TIME, first_day, yesterday)
-        table.write_snapshot(table.align(known), [yesterday])
-    visits = table.align(daily_active(events, USER, EVENT_TIME, day, day))
+    plain = warehouse.table(USERS_CUMULATED)
+    bucketed = BucketedTable.stored(warehouse, USERS_CUMULATED, USER)
+    if not bucketed:
+        stored_snapshot(plain, events, first_day, yesterday)
+    holders = [table for table in (*bucketed, plain) if table.holds(yesterday)]
+    if not holders:
+        raise MissingTable(f"{USERS_CUMULATED.name} lacks snapshot_date={yesterday}")
+    known = max(holders, key=lambda holder: holder.footprint(yesterday).modified)
+
+    fitting = buckets_for(known.footprint(yesterday).size, spark.sparkContext.defaultParallelism)
+    table = BucketedTable(warehouse, USERS_CUMULATED, USER, buckets or fitting)
+    if table.folder.path != known.folder.path:
+        table.write_snapshot(table.align(known.snapshot(yesterday)), [yesterday], known.coverage())
+    visits = table.align(daily_active(events, USER, EVENT_DAY, day, day))
     today = datelist_step(table.snapshot(yesterday), visits, USER, "activity_date", day)
     table.write_snapshot(today, [day])
     return table.snapshot(day)
@@ -101,18 +109,15 @@ def user_datelist_catch_up(
     """Store the snapshots that a stopped or skipped run left out, and summarise every day.
 
     The table itself records which days are complete. Each stretch of missing days is made in one
-    pass, from the snapshot before it. Complete days are not rewritten, and what an unfinished
-    write left behind is discarded by never being published.
+    pass, from the newest snapshot before it. Complete days are not rewritten, and what an
+    unfinished write left behind is discarded by never being published.
     """
     table = Warehouse(spark, warehouse_dir).table(USERS_CUMULATED)
-    events = SITE_EVENTS.read(spark, source_dir)
+    events = read_hits(spark, source_dir)
     days = day_range(first_day, last_day)
     for since, through in stretches(table.missing(days)):
         log.info("catching up from %s through %s", since, through)
-        before = since - ONE_DAY
-        known = table.snapshot(before) if table.holds(before) else table.spec.empty(spark)
-        latest = datelist_step(known, events, USER, EVENT_TIME, through, since)
-        table.write_snapshot(datelist_history(latest, since), day_range(since, through))
+        load_snapshots(table, events, since, through)
     return (
         table.read(days)
         .groupBy("snapshot_date")
@@ -134,13 +139,13 @@ def user_datelist_rewind(
 
 def user_host_datelist(spark: SparkSession, source_dir: str) -> DataFrame:
     """The latest date list of every user on every host, with host names in lower case."""
-    events = SITE_EVENTS.read(spark, source_dir).withColumn("host", ascii_lower(F.col("host")))
-    return datelist_snapshot(events, ["user_id", "host"], EVENT_TIME)
+    events = read_hits(spark, source_dir).withColumn("host", ascii_lower(F.col("host")))
+    return datelist_snapshot(events, ["user_id", "host"], EVENT_DAY)
 
 
 def user_datelist_two_sources(spark: SparkSession, source_dir: str) -> DataFrame:
     """One date list per user over both collectors, matching ids as exact whole numbers."""
-    site = SITE_EVENTS.read(spark, source_dir)
+    site = read_hits(spark, source_dir)
     events = {
         "site": site.withColumn("user_id", F.col("user_id").cast("decimal(38,0)")),
         # An unreadable id or time is null, so its line is ignored like any other without one.
@@ -156,21 +161,64 @@ def current_datelists(spark: SparkSession, source_dir: str, warehouse_dir: str |
     Fresh lists, which are also what an empty warehouse gets, cover the whole log and are dated
     the latest day on which anybody was active.
     """
-    fresh = datelist_snapshot(SITE_EVENTS.read(spark, source_dir), USER, EVENT_TIME)
+    fresh = datelist_snapshot(read_hits(spark, source_dir), USER, EVENT_DAY)
     if warehouse_dir is None:
         return fresh
     table = Warehouse(spark, warehouse_dir).table(USERS_CUMULATED)
     if not table.exists():
-        table.replace(fresh)
+        table.replace(fresh, clustered=True)
     return table.newest()
 
 
-def stored_snapshot(table: Table, events: DataFrame, first_day: date, day: date) -> DataFrame:
+def covering_datelists(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None, first: date, last: date
+) -> DataFrame:
+    """Date lists that cover the days `first` to `last`: stored ones if they do, else fresh ones."""
+    if warehouse_dir is not None:
+        table = Warehouse(spark, warehouse_dir).table(USERS_CUMULATED)
+        is_recent = any(day >= last for day in table.partitions())
+        if is_recent and table.coverage().reaches_back_to(first):
+            return table.newest()
+        log.info("the stored date lists do not cover %s to %s; reading the log", first, last)
+    return current_datelists(spark, source_dir, warehouse_dir=None)
+
+
+def stored_snapshot(
+    table: Table, events: DataFrame, first_day: date | None, day: date
+) -> DataFrame:
     """The stored snapshot of `day`. A new table is first seeded with the events since `first_day`.
 
     A day that an existing table lacks is an error, which `user_datelist_catch_up` resolves.
     Seeding again would silently drop whatever history the log no longer has.
     """
     if not table.exists():
-        table.write_snapshot(datelist_snapshot(events, USER, EVENT_TIME, first_day, day), [day])
+        known = datelist_snapshot(events, USER, EVENT_DAY, first_day, day)
+        table.write_snapshot(known, [day], Coverage(first_day), clustered=True)
+    return table.snapshot(day)
+
+
+def load_night(table: Table, events: DataFrame, first_day: date, day: date) -> DataFrame:
+    """Store and return the snapshot of `day`, made from the `stored_snapshot` of the day before."""
+    yesterday = stored_snapshot(table, events, first_day, day - ONE_DAY)
+    table.write_snapshot(datelist_step(yesterday, events, USER, EVENT_DAY, day), [day])
     return table.snapshot(day)
+
+
+def load_snapshots(table: Table, events: DataFrame, since: date, through: date) -> None:
+    """Store the snapshots of `since` through `through` in one pass, without restarting history.
+
+    They continue the newest earlier snapshot, and any days missing after that one are stored too.
+    Without one they are made from the log, back to where the table's other lists start.
+    """
+    stored, covers = table.partitions(), table.coverage()
+    if earlier := [day for day in stored if day < since]:
+        since = earlier[-1] + ONE_DAY
+        latest = datelist_step(table.snapshot(earlier[-1]), events, USER, EVENT_DAY, through, since)
+        latest = latest.repartition(*USER)
+    else:
+        start = covers.first if stored and covers.reaches_back_to(since) else since
+        latest = datelist_snapshot(events, USER, EVENT_DAY, start, through)
+        if all(day <= through for day in stored):
+            covers = Coverage(start)
+    snapshots = datelist_history(latest, since)
+    table.write_snapshot(snapshots, day_range(since, through), covers, clustered=True)

@@ -11,8 +11,14 @@ from tallyfold.operators.datelist import dated_events
 from tallyfold.operators.metric_arrays import metric_array_to_days
 from tallyfold.plans.site.datelists import stored_snapshot
 from tallyfold.plans.site.metrics import stored_hit_arrays
-from tallyfold.plans.site.model import EVENT_TIME, FIRST_DAY, LAST_DAY, USER, USERS_CUMULATED
-from tallyfold.sources.raw import SITE_EVENTS
+from tallyfold.plans.site.model import (
+    EVENT_DAY,
+    FIRST_DAY,
+    LAST_DAY,
+    USER,
+    USERS_CUMULATED,
+    read_hits,
+)
 from tallyfold.sources.warehouse import Warehouse
 
 
@@ -29,11 +35,11 @@ def activity_drift_audit(
     that a repair or reload would have to correct.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    events = SITE_EVENTS.read(spark, source_dir)
+    events = read_hits(spark, source_dir)
     lists = stored_snapshot(warehouse.table(USERS_CUMULATED), events, first_day, last_day)
     slots = metric_array_to_days(stored_hit_arrays(spark, source_dir, warehouse.path))
     claims = {
-        "logged": dated_events(events, USER, EVENT_TIME).select(*USER, "activity_date", F.lit(1)),
+        "logged": dated_events(events, USER, EVENT_DAY).select(*USER, "activity_date", F.lit(1)),
         "listed": lists.select(*USER, F.explode("dates_active"), F.lit(1)),
         "slotted": slots.select(*USER, "adjusted_date", "metric_value"),
     }

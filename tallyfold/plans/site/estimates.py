@@ -16,8 +16,7 @@ from tallyfold.operators.sketches import (
     monthly_sketches,
 )
 from tallyfold.plans.site.metrics import user_daily_hits
-from tallyfold.plans.site.model import EVENT_TIME, USER
-from tallyfold.sources.raw import SITE_EVENTS
+from tallyfold.plans.site.model import EVENT_DAY, USER, read_hits
 from tallyfold.sources.spec import TableSpec
 from tallyfold.sources.warehouse import Warehouse
 
@@ -41,7 +40,7 @@ def approx_active_user_counts(
     With `since`, earlier days keep the summaries that they have.
     """
     table = Warehouse(spark, warehouse_dir).table(DAILY_USER_SKETCHES)
-    visits = dated_events(SITE_EVENTS.read(spark, source_dir), USER, EVENT_TIME, since)
+    visits = dated_events(read_hits(spark, source_dir), USER, EVENT_DAY, since)
     table.merge(daily_sketches(visits, "user_id"))
     return estimate_active_counts(table.read())
 
@@ -58,7 +57,7 @@ def approx_month_overlap(
     """
     table = Warehouse(spark, warehouse_dir).table(MONTHLY_USER_SKETCHES)
     first_day = None if since is None else since.replace(day=1)
-    visits = dated_events(SITE_EVENTS.read(spark, source_dir), USER, EVENT_TIME, first_day)
+    visits = dated_events(read_hits(spark, source_dir), USER, EVENT_DAY, first_day)
     table.merge(monthly_sketches(visits, "user_id"))
     return estimate_month_overlap(table.read())
 
@@ -75,4 +74,4 @@ def approx_daily_hit_quantiles(
 
 def approx_heavy_users(spark: SparkSession, source_dir: str, min_share: float = 0.01) -> DataFrame:
     """Find the accounts, such as monitors and crawlers, that hold `min_share` of the log."""
-    return heavy_hitters(SITE_EVENTS.read(spark, source_dir), "user_id", min_share)
+    return heavy_hitters(read_hits(spark, source_dir), "user_id", min_share)

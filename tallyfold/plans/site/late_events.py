@@ -1,32 +1,39 @@
 """Hits that arrive after their day was loaded: how many there are, and repairing for them."""
 
+import logging
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyfold.functions.dates import ONE_DAY, dates_through, day_range
+from tallyfold.functions.dates import dates_through, day_range
 from tallyfold.operators.datelist import (
+    daily_active,
     dated_events,
-    datelist_backfill,
     datelist_history,
     datelist_repair,
 )
+from tallyfold.operators.joins import lookup_join
 from tallyfold.operators.metric_arrays import daily_metric, metric_array_repair
-from tallyfold.plans.site.metrics import hit_arrays
+from tallyfold.operators.selection import periods_in
+from tallyfold.plans.site.datelists import load_snapshots
+from tallyfold.plans.site.metrics import hit_arrays, loaded_days
 from tallyfold.plans.site.model import (
     ARRAY_METRICS,
-    EVENT_TIME,
+    EVENT_DAY,
     FIRST_DAY,
     LAST_DAY,
     SITE_HITS,
     USER,
     USERS_CUMULATED,
+    read_hits,
 )
 from tallyfold.runtime.scratch import cut_lineage
-from tallyfold.sources.raw import SITE_EVENTS
+from tallyfold.sources.coverage import Coverage
 from tallyfold.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 
 def late_arrival_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per day and delay, the hits and the active users that first show up with that delay.
@@ -35,8 +42,8 @@ def late_arrival_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     user_day = Window.partitionBy("user_id", "activity_date")
     return (
-        dated_events(SITE_EVENTS.read(spark, source_dir), USER, EVENT_TIME)
-        .groupBy("user_id", "activity_date", _days_late().alias("days_late"))
+        dated_events(read_hits(spark, source_dir), USER, EVENT_DAY)
+        .groupBy("user_id", "activity_date", days_late().alias("days_late"))
         .count()
         .withColumn("is_first", F.col("days_late") == F.min("days_late").over(user_day))
         .groupBy("activity_date", "days_late")
@@ -58,17 +65,15 @@ def late_event_datelist_repair(
     that came on time, as nightly loads would have left it.
     """
     table = Warehouse(spark, warehouse_dir).table(USERS_CUMULATED)
-    events = SITE_EVENTS.read(spark, source_dir)
-    if table.holds(last_day + ONE_DAY):
+    events = read_hits(spark, source_dir)
+    if any(day > last_day for day in table.partitions()):
         raise ValueError(f"the snapshots after {last_day} would stay unrepaired")
     if not table.exists():
-        on_time = events.where(_days_late() == 0)
-        snapshots = datelist_backfill(on_time, USER, EVENT_TIME, first_day, last_day)
-        table.write_snapshot(snapshots, day_range(first_day, last_day))
+        load_snapshots(table, events.where(days_late() == 0), first_day, last_day)
 
-    late = events.where(_days_late() > 0)
+    late = events.where(days_late() > 0)
     repaired = cut_lineage(
-        datelist_repair(table.snapshot(last_day), late, USER, EVENT_TIME, first_day, last_day)
+        datelist_repair(table.snapshot(last_day), late, USER, EVENT_DAY, first_day, last_day)
     )
     first_gain = F.array_min("added_dates")
     since = repaired.agg(F.min(first_gain)).first()[0]
@@ -93,23 +98,37 @@ def late_event_metric_repair(
     """Correct the stored hit arrays for late hits, and return the arrays inserted or updated.
 
     Each user-day with a late hit, from `first_day` on, is recounted and its slot is set. Nothing
-    is added to a slot, so no hit counts twice however often the repair runs or stops. A missing
-    table is first built from the hits that came on time.
+    is added to a slot, so no hit counts twice however often the repair runs or stops. Days that
+    the table has not loaded are left to their load; an array with only such days is returned as
+    deferred. A missing table is first built from the hits that came on time.
     """
     table = Warehouse(spark, warehouse_dir).table(ARRAY_METRICS)
-    events = SITE_EVENTS.read(spark, source_dir)
-    if not table.exists():
-        table.replace(hit_arrays(events.where(_days_late() == 0)))
-
-    counts = {SITE_HITS: F.count("*"), "has_late_hit": F.bool_or(_days_late() > 0)}
-    recounted = daily_metric(events, USER, EVENT_TIME, first_day, metrics=counts)
-    repairs = cut_lineage(
-        metric_array_repair(table.read(), recounted.where("has_late_hit"), USER, SITE_HITS)
-    )
-    table.merge(repairs)
-    return repairs.withColumnRenamed("added", "added_hits").drop("metric_name")
-
-
-def _days_late() -> Column:
+    events = read_hits(spark, source_dir)
+    loaded = loaded_days(table)
+    if loaded is None:
+        last_day = dated_events(events, USER, EVENT_DAY).agg(F.max(EVENT_DAY)).first()[0]
+        loaded = Coverage(last=last_day)
+        on_time = hit_arrays(events.where(days_late() == 0))
+        table.write_snapshot(on_time, covers=loaded, clustered=True)
+
+    recounted = cut_lineage(recount_late_days(events, first_day))
+    months = {(SITE_HITS, day.replace(day=1)) for day in periods_in(recounted, EVENT_DAY)}
+    stored, span = table.read(months), (loaded.first, loaded.last)
+    repairs = cut_lineage(metric_array_repair(stored, recounted, USER, SITE_HITS, *span))
+    table.merge(repairs.where(F.col("action") != "deferred"), Coverage(*span))
+    if waiting := repairs.agg(F.sum("deferred")).first()[0]:
+        log.warning("%d hits belong to days that %s has not loaded", waiting, table.spec.name)
+    return repairs.withColumnRenamed("added", "added_hits").drop("metric_name", "deferred")
+
+
+def recount_late_days(events: DataFrame, first_day: date | None = None) -> DataFrame:
+    """All hits of each user-day that has a late one. No other user-day is aggregated."""
+    late = cut_lineage(daily_active(events.where(days_late() > 0), USER, EVENT_DAY, first_day))
+    same_days = events.where(F.col(EVENT_DAY).isin(periods_in(late, EVENT_DAY)))
+    affected = lookup_join(same_days, late, [*USER, EVENT_DAY], "left_semi")
+    return daily_metric(affected, USER, EVENT_DAY, metrics={SITE_HITS: F.count("*")})
+
+
+def days_late() -> Column:
     """Calendar days from a hit to its arrival; 0 for one that arrived early."""
-    return F.greatest(F.datediff(F.to_date("received_at"), F.to_date(EVENT_TIME)), F.lit(0))
+    return F.greatest(F.datediff(F.to_date("received_at"), EVENT_DAY), F.lit(0))

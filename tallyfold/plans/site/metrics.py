@@ -1,17 +1,19 @@
 """Building `array_metrics`, the monthly arrays of users' daily hits, and reporting from it."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyfold.functions.arrays import total
-from tallyfold.functions.dates import ONE_DAY, month_range
+from tallyfold.functions.dates import ONE_DAY, day_range, month_end, month_range
 from tallyfold.operators.datelist import dated_events
 from tallyfold.operators.joins import per_period
 from tallyfold.operators.metric_arrays import (
     daily_metric,
+    latest_filled_day,
     metric_array_backfill,
     metric_array_step,
     metric_array_to_days,
@@ -20,21 +22,23 @@ from tallyfold.operators.metric_arrays import (
     sum_metric_arrays,
 )
 from tallyfold.operators.profiling import array_length_histogram
+from tallyfold.operators.selection import top_rows
 from tallyfold.plans.site.model import (
     ARRAY_METRICS,
-    EVENT_TIME,
+    EVENT_DAY,
     FIRST_DAY,
     LAST_DAY,
     SITE_HITS,
     USER,
+    read_hits,
 )
-from tallyfold.sources.raw import SITE_EVENTS
-from tallyfold.sources.warehouse import Warehouse
+from tallyfold.sources.coverage import Coverage, CoverageGap
+from tallyfold.sources.warehouse import Table, Warehouse
 
 
 def user_daily_hits(spark: SparkSession, source_dir: str) -> DataFrame:
     """The number of hits of every user on every day on which they were active."""
-    return daily_metric(SITE_EVENTS.read(spark, source_dir), USER, EVENT_TIME)
+    return daily_metric(read_hits(spark, source_dir), USER, EVENT_DAY)
 
 
 def hit_array_backfill(
@@ -46,12 +50,14 @@ def hit_array_backfill(
 ) -> DataFrame:
     """Store one array of daily hits per user and month, from the events of a range of days.
 
-    The months of the range are replaced whole, so their days before `first_day` read 0.
+    The months of the range are replaced whole, so their days before `first_day` read 0. A range
+    that would thereby erase loaded days, or leave a gap next to them, raises `CoverageGap`.
     """
     table = Warehouse(spark, warehouse_dir).table(ARRAY_METRICS)
+    covers = _with_months_replaced(loaded_days(table), first_day, last_day)
     months = [(SITE_HITS, month) for month in month_range(first_day, last_day)]
-    arrays = hit_arrays(SITE_EVENTS.read(spark, source_dir), first_day, last_day)
-    table.write_snapshot(arrays, months)
+    arrays = hit_arrays(read_hits(spark, source_dir), first_day, last_day)
+    table.write_snapshot(arrays, months, covers, clustered=True)
     return table.read(months)
 
 
@@ -64,17 +70,14 @@ def hit_array_daily_upsert(
     """Nightly job: upsert the hits of each of `days` into the stored arrays; return the table.
 
     A day reads only its own events and month. It can be listed again, as after a retry, without
-    shifting or doubling a slot. A new table is first filled with all earlier days.
+    shifting or doubling a slot. Nights that were skipped are loaded first, and a new table is first
+    filled with all earlier days.
     """
     table = Warehouse(spark, warehouse_dir).table(ARRAY_METRICS)
-    events = SITE_EVENTS.read(spark, source_dir)
-    if not table.exists():
-        table.replace(hit_arrays(events, end=min(days) - ONE_DAY))
+    events = read_hits(spark, source_dir)
+    seed_hit_arrays(table, events, None, min(days) - ONE_DAY)
     for day in days:
-        month = [(SITE_HITS, day.replace(day=1))]
-        hits = daily_metric(events, USER, EVENT_TIME, day, day, {SITE_HITS: F.count("*")})
-        arrays = metric_array_step(table.read(month), hits, USER, SITE_HITS, day)
-        table.write_snapshot(arrays, month)
+        upsert_hits(table, events, day)
     return table.read()
 
 
@@ -91,9 +94,10 @@ def multi_metric_arrays(
         "referred_hits": F.count_if(F.col("referrer") != ""),
     }
     chosen = {name: definitions[name] for name in metrics}
-    daily = daily_metric(SITE_EVENTS.read(spark, source_dir), USER, EVENT_TIME, metrics=chosen)
+    daily = daily_metric(read_hits(spark, source_dir), USER, EVENT_DAY, metrics=chosen)
     table = Warehouse(spark, warehouse_dir).table(ARRAY_METRICS)
-    table.write_snapshot(metric_array_backfill(daily, USER, list(chosen)))
+    arrays = metric_array_backfill(daily, USER, list(chosen))
+    table.write_snapshot(arrays, covers=Coverage() if SITE_HITS in chosen else None, clustered=True)
     return table.read()
 
 
@@ -144,15 +148,11 @@ def metric_rolling_week(
 def heaviest_users_by_month(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, top: int = 100
 ) -> DataFrame:
-    """Each month's `top` users by hits, with their share, peak day and hits in the month before.
-
-    Up to a `top` of 1000, Spark keeps only each task's best rows before it shuffles by month.
-    """
+    """Each month's `top` users by hits, with their share, peak day and hits a month earlier."""
     hits = F.col("metrics_array")
     peak_offset = (F.array_position(hits, F.array_max(hits)) - 1).cast("int")
     months = Window.partitionBy("user_id").orderBy("month_start")
     follows = F.lag("month_start").over(months) == F.add_months("month_start", -1)
-    ranking = Window.partitionBy("month_start").orderBy(F.desc("total_hits"), "user_id")
 
     user_months = _current_hit_arrays(spark, source_dir, warehouse_dir).select(
         "user_id",
@@ -161,35 +161,63 @@ def heaviest_users_by_month(
         F.date_add("month_start", peak_offset).alias("peak_date"),
     )
     month_hits = per_period(user_months, "month_start", F.sum("total_hits"))
-    return (
-        user_months.withColumn(
-            "previous_hits", F.when(follows, F.lag("total_hits").over(months)).otherwise(0)
-        )
-        .withColumn("user_rank", F.row_number().over(ranking))
-        .where(F.col("user_rank") <= top)
-        .select(
-            "month_start",
-            "user_rank",
-            "user_id",
-            "total_hits",
-            (F.col("total_hits") / month_hits).alias("hit_share"),
-            "peak_date",
-            "previous_hits",
-        )
+    previous_hits = F.when(follows, F.lag("total_hits").over(months)).otherwise(0)
+    compared = user_months.withColumn("previous_hits", previous_hits)
+    heaviest_first = [F.desc("total_hits"), "user_id"]
+    return top_rows(compared, ["month_start"], heaviest_first, top, "user_rank").select(
+        "month_start",
+        "user_rank",
+        "user_id",
+        "total_hits",
+        (F.col("total_hits") / month_hits).alias("hit_share"),
+        "peak_date",
+        "previous_hits",
     )
 
 
 def hit_arrays(events: DataFrame, start: date | None = None, end: date | None = None) -> DataFrame:
-    """The monthly hit arrays of a batch or stream of events, counting repeated rows."""
-    hits = dated_events(events, USER, EVENT_TIME).withColumn(SITE_HITS, F.lit(1))
+    """The monthly hit arrays of a batch or stream of dated events, counting repeated rows."""
+    hits = dated_events(events, USER, EVENT_DAY).withColumn(SITE_HITS, F.lit(1))
     return metric_array_backfill(hits, USER, [SITE_HITS], start, end)
 
 
+def loaded_days(table: Table) -> Coverage | None:
+    """The days whose hits a table of arrays holds, or None if it holds none.
+
+    A table that was made from the whole log ends on its latest day with a hit.
+    """
+    covers = table.coverage()
+    if covers.last is None and table.exists():
+        arrays = table.read().where(F.col("metric_name") == SITE_HITS)
+        covers = replace(covers, last=latest_filled_day(arrays).first()[0])
+    return None if covers.last is None else covers
+
+
+def seed_hit_arrays(table: Table, events: DataFrame, first: date | None, last: date) -> None:
+    """Fill a table that has no hit arrays yet with the days `first` to `last`."""
+    if loaded_days(table) is None:
+        arrays = hit_arrays(events, first, last)
+        table.write_snapshot(arrays, covers=Coverage(first, last), clustered=True)
+
+
+def upsert_hits(table: Table, events: DataFrame, day: date) -> None:
+    """Set the slots of `day` in a seeded table, after those of any days between it and the rest."""
+    loaded = loaded_days(table)
+    onward = day_range(loaded.last + ONE_DAY, day)
+    backward = [] if loaded.first is None else day_range(day, loaded.first - ONE_DAY)[::-1]
+    for due in onward or backward or [day]:
+        month = [(SITE_HITS, due.replace(day=1))]
+        hits = daily_metric(events, USER, EVENT_DAY, due, due, {SITE_HITS: F.count("*")})
+        arrays = metric_array_step(table.read(month), hits, USER, SITE_HITS, due)
+        covers = Coverage(loaded.first and min(loaded.first, due), max(loaded.last, due))
+        table.write_snapshot(arrays, month, covers)
+
+
 def stored_hit_arrays(spark: SparkSession, source_dir: str, warehouse_dir: str | None) -> DataFrame:
     """The stored hit arrays. A missing table is first loaded through the latest day with a hit."""
     table = Warehouse(spark, warehouse_dir).table(ARRAY_METRICS)
     if not table.exists():
-        table.replace(metric_array_trim(hit_arrays(SITE_EVENTS.read(spark, source_dir))))
+        table.replace(metric_array_trim(hit_arrays(read_hits(spark, source_dir))), clustered=True)
     return table.read().where(F.col("metric_name") == SITE_HITS)
 
 
@@ -198,5 +226,20 @@ def _current_hit_arrays(
 ) -> DataFrame:
     """A warehouse's hit arrays, or else whole-month arrays computed afresh."""
     if warehouse_dir is None:
-        return hit_arrays(SITE_EVENTS.read(spark, source_dir))
+        return hit_arrays(read_hits(spark, source_dir))
     return stored_hit_arrays(spark, source_dir, warehouse_dir)
+
+
+def _with_months_replaced(loaded: Coverage | None, first: date, last: date) -> Coverage:
+    """The coverage after the months of `first` to `last` are rebuilt from only those days."""
+    if loaded is None:
+        return Coverage(first, last)
+    start = loaded.first or date.min
+    in_those_months = day_range(max(start, first.replace(day=1)), min(loaded.last, month_end(last)))
+    erases = any(not first <= day <= last for day in in_those_months)
+    if erases or first > loaded.last + ONE_DAY or last + ONE_DAY < start:
+        raise CoverageGap(
+            f"rebuilding {first} to {last} would erase or skip days; "
+            f"the arrays cover {loaded.first or 'everything'} to {loaded.last}"
+        )
+    return Coverage(loaded.first and min(loaded.first, first), max(loaded.last, last))

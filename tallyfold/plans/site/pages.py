@@ -30,9 +30,15 @@ from tallyfold.operators.metric_arrays import (
     sum_metric_arrays,
 )
 from tallyfold.operators.profiling import array_length_histogram, first_last_seen
-from tallyfold.plans.site.model import EVENT_TIME, FIRST_DAY, LAST_DAY, REPORT_DAY
+from tallyfold.plans.site.model import (
+    EVENT_DAY,
+    EVENT_TIME,
+    FIRST_DAY,
+    LAST_DAY,
+    REPORT_DAY,
+    read_hits,
+)
 from tallyfold.runtime.scratch import cut_lineage
-from tallyfold.sources.raw import SITE_EVENTS
 
 PAGE = ("host", "url")
 PAGE_HITS = "page_hits"
@@ -45,21 +51,21 @@ def page_first_last_seen(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def page_active_days(spark: SparkSession, source_dir: str) -> DataFrame:
     """A row for every day on which a page was requested."""
-    return daily_active(_page_events(spark, source_dir), PAGE, EVENT_TIME)
+    return daily_active(_page_events(spark, source_dir), PAGE, EVENT_DAY)
 
 
 def page_datelist_backfill(
     spark: SparkSession, source_dir: str, first_day: date = FIRST_DAY, last_day: date = LAST_DAY
 ) -> DataFrame:
     """Every page's date list on every day of a range."""
-    return datelist_backfill(_page_events(spark, source_dir), PAGE, EVENT_TIME, first_day, last_day)
+    return datelist_backfill(_page_events(spark, source_dir), PAGE, EVENT_DAY, first_day, last_day)
 
 
 def page_datelist_step(spark: SparkSession, source_dir: str, day: date = REPORT_DAY) -> DataFrame:
     """Every page's date list on `day`, made by adding that day to the lists of the day before."""
     events = _page_events(spark, source_dir)
-    previous = datelist_snapshot(events, PAGE, EVENT_TIME, end=day - ONE_DAY)
-    return datelist_step(previous, events, PAGE, EVENT_TIME, day)
+    previous = datelist_snapshot(events, PAGE, EVENT_DAY, end=day - ONE_DAY)
+    return datelist_step(previous, events, PAGE, EVENT_DAY, day)
 
 
 def page_bitmaps(spark: SparkSession, source_dir: str, day: date = REPORT_DAY) -> DataFrame:
@@ -82,7 +88,7 @@ def page_month_totals(spark: SparkSession, source_dir: str, day: date = REPORT_D
 def page_recent_patterns(spark: SparkSession, source_dir: str, day: date = REPORT_DAY) -> DataFrame:
     """The distinct ways in which pages were requested over the last two weeks, oldest bit first."""
     window = (day - 13 * ONE_DAY, day)
-    snapshot = datelist_snapshot(_page_events(spark, source_dir), PAGE, EVENT_TIME, *window)
+    snapshot = datelist_snapshot(_page_events(spark, source_dir), PAGE, EVENT_DAY, *window)
     return recent_activity(activity_calendar(snapshot.drop(*PAGE).distinct(), window))
 
 
@@ -94,7 +100,7 @@ def page_activity_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
 def page_daily_hits(spark: SparkSession, source_dir: str) -> DataFrame:
     """The hits on every page and day."""
     events = _page_events(spark, source_dir)
-    return daily_metric(events, PAGE, EVENT_TIME, metrics={PAGE_HITS: F.count("*")})
+    return daily_metric(events, PAGE, EVENT_DAY, metrics={PAGE_HITS: F.count("*")})
 
 
 def page_array_step(spark: SparkSession, source_dir: str, day: date = REPORT_DAY) -> DataFrame:
@@ -111,8 +117,8 @@ def host_hit_arrays(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _page_events(spark: SparkSession, source_dir: str) -> DataFrame:
-    return SITE_EVENTS.read(spark, source_dir).withColumn("host", ascii_lower(F.col("host")))
+    return read_hits(spark, source_dir).withColumn("host", ascii_lower(F.col("host")))
 
 
 def _page_snapshot(spark: SparkSession, source_dir: str, day: date | None) -> DataFrame:
-    return datelist_snapshot(_page_events(spark, source_dir), PAGE, EVENT_TIME, end=day)
+    return datelist_snapshot(_page_events(spark, source_dir), PAGE, EVENT_DAY, end=day)

@@ -10,7 +10,7 @@ from tallyfold.functions.dates import ONE_DAY, within
 from tallyfold.operators.datelist import datelist_rewind
 from tallyfold.operators.linear import WEIGHTS_SCHEMA, fit_logistic, logistic_score
 from tallyfold.operators.segments import SEGMENTS_SCHEMA, assign_segments, learn_segments
-from tallyfold.plans.site.datelists import current_datelists
+from tallyfold.plans.site.datelists import covering_datelists, current_datelists
 from tallyfold.plans.site.model import LAST_DAY
 from tallyfold.runtime.scratch import cut_lineage
 from tallyfold.sources.spec import TableSpec
@@ -31,9 +31,11 @@ def churn_prediction(
 
     The model learns from the same question asked `horizon` days earlier, whose answers are known
     by `day`, so later activity cannot affect a score. `churned` tells what happened, as far as the
-    log reaches.
+    log reaches. Stored date lists are used only if they cover all those days.
     """
-    lists = cut_lineage(current_datelists(spark, source_dir, warehouse_dir).drop("snapshot_date"))
+    span = day - (horizon + WIDTH - 1) * ONE_DAY, day + horizon * ONE_DAY
+    lists = covering_datelists(spark, source_dir, warehouse_dir, *span).drop("snapshot_date")
+    lists = cut_lineage(lists)
     table = Warehouse(spark, warehouse_dir).table(CHURN_MODEL)
     examples = _churn_cases(datelist_rewind(lists, day), day - horizon * ONE_DAY, horizon)
     features = examples.drop("user_id", "churned").columns

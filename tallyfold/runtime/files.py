@@ -1,5 +1,6 @@
 """Small bookkeeping files, on whichever file system the session's Hadoop settings reach."""
 
+from typing import NamedTuple
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -13,6 +14,14 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return system, system.makeQualified(given)
 
 
+class Footprint(NamedTuple):
+    """A folder's `size` in bytes, its number of `files`, and when it was last `modified`."""
+
+    size: int = 0
+    files: int = 0
+    modified: float = 0.0
+
+
 class Folder:
     """A folder that need not exist yet. All names are relative to it."""
 
@@ -28,10 +37,9 @@ class Folder:
         """The sorted names that match a pattern such as `logs/*.json`."""
         return [self._name(match) for match in self._system.globStatus(self._child(pattern)) or []]
 
-    def last(self, pattern: str) -> str | None:
-        """The last name that `glob` would give, without fetching the others from the JVM."""
-        matches = self._system.globStatus(self._child(pattern))
-        return self._name(matches[-1]) if matches else None
+    def is_folder(self, name: str) -> bool:
+        """Whether there is a folder of that name."""
+        return self.exists(name) and self._system.getFileStatus(self._child(name)).isDirectory()
 
     def make(self, name: str) -> None:
         """Create a folder unless it exists."""
@@ -48,6 +56,17 @@ class Folder:
         """The number of bytes in a file, or in all files below a folder."""
         return self._system.getContentSummary(self._child(name)).getLength()
 
+    def modified(self, name: str) -> float:
+        """When a file or folder last changed, in seconds since the epoch."""
+        return self._system.getFileStatus(self._child(name)).getModificationTime() / 1000
+
+    def footprint(self, name: str) -> Footprint:
+        """What the Parquet files of a folder amount to."""
+        files = self._system.globStatus(self._child(f"{name}/*.parquet"))
+        # Object stores keep times for files only.
+        modified = files[-1].getModificationTime() / 1000 if files else self.modified(name)
+        return Footprint(self.size(name), len(files), modified)
+
     def read_text(self, name: str) -> str:
         """The whole content of a small text file."""
         stream = self._system.open(self._child(name))

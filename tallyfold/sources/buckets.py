@@ -9,10 +9,16 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyfold.runtime.files import Folder
 from tallyfold.sources.spec import TableSpec
 from tallyfold.sources.warehouse import Table, Warehouse
 
 
+def buckets_for(size: int, cores: int, bucket_bytes: int = 2**27) -> int:
+    """Enough buckets for all cores and for `size` bytes; a power of two, so it rarely changes."""
+    return 2 ** max(size // bucket_bytes, cores - 1).bit_length()
+
+
 class BucketedTable(Table):
     """A table whose partitions are each split into `buckets` files by a hash of `bucket_by`.
 
@@ -29,6 +35,15 @@ class BucketedTable(Table):
         self.bucket_by = list(bucket_by)
         self.buckets = buckets
 
+    @classmethod
+    def stored(
+        cls, warehouse: Warehouse, spec: TableSpec, bucket_by: Sequence[str]
+    ) -> list["BucketedTable"]:
+        """The table once for each number of buckets that it has been stored with."""
+        names = Folder(warehouse.spark, warehouse.path).glob(f"{spec.name}_[0-9]*_buckets")
+        tables = (cls(warehouse, spec, bucket_by, int(name.split("_")[-2])) for name in names)
+        return [table for table in tables if table.exists()]
+
     def align(self, rows: DataFrame) -> DataFrame:
         """Shuffle other rows into the table's buckets, before they are joined to it or written."""
         return rows.repartition(self.buckets, *self.bucket_by)

@@ -1,5 +1,8 @@
 """Housekeeping on stored tables."""
 
+from functools import reduce
+from math import ceil
+
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -20,14 +23,25 @@ def reset_table(table: Table, recreate: bool = False) -> None:
         table.create()
 
 
-def compact(table: Table) -> None:
+def compact(table: Table, file_bytes: int = 2**27) -> None:
     """Rewrite a table into few files that each cover one stretch of the key order.
 
-    Shuffles scatter similar rows, which costs compression and makes lookups read every file. The
-    old files stay current until the new ones are confirmed to hold the same rows.
+    Shuffles scatter similar rows, which costs compression and makes lookups read every file. Each
+    partition gets a file for every `file_bytes` that it takes now, and always fewer files than it
+    has, down to one. The old files stay current until the new ones are confirmed to hold the same
+    rows.
     """
-    before = table.read()
-    staged = table.stage(before.repartitionByRange(*table.spec.sort_order))
+    spec, before = table.spec, table.read()
+    order, small, parts = spec.key or before.columns, [], []
+    for partition in table.partitions():
+        size, files, _ = table.footprint(partition)
+        wanted = min(ceil(size / file_bytes), files - 1)
+        if wanted > 1:
+            parts.append(table.read([partition]).repartitionByRange(wanted, *order))
+        else:
+            small.append(partition)
+    parts.append(table.read(small).repartition(max(len(small), 1), *spec.partition_by))
+    staged = table.stage(reduce(DataFrame.union, parts))
     if _fingerprint(staged.rows) != _fingerprint(before):
         raise ConstraintViolation(f"compacting {table.spec.name} would change its rows")
     table.publish(staged)

@@ -97,3 +97,8 @@ PLAYER_SEASONS = Source(
     ast FLOAT, reported_on DATE""",
     arrival="reported_on",
 )
+
+# Visitors' requests to be removed. request_id is filled and unique, and requested_on is filled.
+ERASURE_REQUESTS = Source(
+    "erasure_requests", "request_id BIGINT, user_id BIGINT, requested_on DATE"
+)

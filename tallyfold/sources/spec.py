@@ -1,14 +1,25 @@
 """The definition of a modelled table: its columns, layout and rules."""
 
-from collections.abc import Callable, Mapping, Sequence
+import re
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyfold.operators.quality import domain_violations, key_violations, require_none
+from tallyfold.functions.keys import all_filled
+from tallyfold.operators.quality import (
+    ConstraintViolation,
+    domain_violations,
+    key_violations,
+    require_none,
+)
+from tallyfold.operators.scd import History, range_overlaps, range_problem
 
 
 @dataclass(frozen=True)
@@ -22,6 +33,7 @@ class TableSpec:
         nullable_key: Whether null is allowed in the key, as a value like any other.
         partition_by: Columns whose values can be replaced one at a time.
         labels: The allowed values of label columns.
+        ranges: For a type 2 table, its history. The key is then the entity and a range's start.
         rules: Further checks by name. Each maps the rows to those that break it.
     """
 
@@ -31,6 +43,7 @@ class TableSpec:
     nullable_key: bool = False
     partition_by: Sequence[str] = ()
     labels: Mapping[str, Sequence[str]] = field(default_factory=dict)
+    ranges: History | None = None
     rules: Mapping[str, Callable[[DataFrame], DataFrame]] = field(default_factory=dict)
 
     @cached_property
@@ -55,15 +68,54 @@ class TableSpec:
         fits = rows.schema.simpleString() == self.struct.simpleString()
         return rows if fits else rows.to(self.struct)
 
-    def check(self, rows: DataFrame) -> None:
-        """Raise `ConstraintViolation` if `rows` break the key, a label list or a rule."""
+    def check(self, rows: DataFrame, guarded: bool = False) -> None:
+        """Raise `ConstraintViolation` if `rows` break the key, a label list, a range or a rule.
+
+        Rows that were `guarded` on their way to disk have only the further rules left to meet.
+        """
+        findings = {} if guarded else self._findings(rows)
+        findings |= {name: rule(rows) for name, rule in self.rules.items()}
+        if findings:
+            require_none(self.name, findings)
+
+    @contextmanager
+    def guard(self, rows: DataFrame) -> Iterator[DataFrame]:
+        """The same rows, whose key, labels and ranges are checked as the `with` block uses them.
+
+        That costs no shuffle if they are already partitioned by a part of the key.
+        """
+        prefix = f"{self.name} refused; "
+        shown = F.to_json(F.struct(*self.key, *self.labels))
+        refusal = F.raise_error(F.concat(F.lit(prefix), "_problem", F.lit(": "), shown))
+        passes = F.when(F.col("_problem").isNotNull(), refusal).otherwise(True)
+        try:
+            yield rows.withColumn("_problem", self._problem()).where(passes).drop("_problem")
+        except (PySparkException, Py4JJavaError) as error:
+            if found := re.search(rf"{re.escape(prefix)}.*}}", str(error)):
+                raise ConstraintViolation(found[0]) from None
+            raise
+
+    def _findings(self, rows: DataFrame) -> dict[str, DataFrame]:
         findings = {}
-        if self.key:
+        if self.ranges:
+            findings["ranges"] = range_overlaps(rows, self.ranges)
+        elif self.key:
             broken = key_violations(rows, self.key)
             findings["key"] = broken.where("row_count > 1") if self.nullable_key else broken
         for column, labels in self.labels.items():
             findings[f"labels of {column}"] = domain_violations(rows, column, labels)
-        for name, rule in self.rules.items():
-            findings[name] = rule(rows)
-        if findings:
-            require_none(self.name, findings)
+        return findings
+
+    def _problem(self) -> Column:
+        problems = [F.lit(None).cast("string")]
+        if self.ranges:
+            problems.append(range_problem(self.ranges))
+        elif self.key:
+            # In the order of the files, so that the check and the write share one sort.
+            copies = Window.partitionBy(*(name for name in self.sort_order if name in self.key))
+            problems.append(F.when(F.count("*").over(copies) > 1, "duplicate_key"))
+            if not self.nullable_key:
+                problems.append(F.when(~all_filled(self.key), "null_key"))
+        for column, labels in self.labels.items():
+            problems.append(F.when(~F.col(column).isin(list(labels)), f"labels of {column}"))
+        return F.coalesce(*problems)

@@ -8,23 +8,31 @@ that folder::
     users_cumulated/data/write=5f0c.../snapshot_date=2023-01-30/part-....parquet
     users_cumulated/versions/0000000007.json
 
-Nothing here deletes files; `Table.unreferenced` tells a retention job what can go. A table has
-one writer at a time and any number of readers.
+Files of earlier runs are never deleted; `Table.unreferenced` tells a retention job what can go.
+A table has one writer at a time and any number of readers.
 """
 
 import json
 import logging
+import re
+import time
+from bisect import bisect_left
 from collections.abc import Hashable, Iterable
+from contextlib import nullcontext
 from dataclasses import asdict, dataclass, field
+from datetime import date, timedelta
 from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyfold.operators.merge import replace_rows
-from tallyfold.runtime.files import Folder
+from tallyfold.operators.quality import tag_key_problems
+from tallyfold.runtime.files import Folder, Footprint, locate
 from tallyfold.runtime.scratch import scratch_dir
+from tallyfold.sources.coverage import Coverage
 from tallyfold.sources.raw import SchemaMismatch
 from tallyfold.sources.spec import TableSpec
 
@@ -35,6 +43,8 @@ Partition = Hashable
 # Partition name -> its folder, or None for a partition that is complete but has no rows.
 Layout = dict[str, str | None]
 
+_PARSERS = {"date": date.fromisoformat, "int": int, "bigint": int}
+
 
 class MissingTable(LookupError):
     """A table, or a partition that a job builds on, has not been stored."""
@@ -42,10 +52,11 @@ class MissingTable(LookupError):
 
 @dataclass(frozen=True)
 class Staged:
-    """Rows that are on disk but not yet part of their table."""
+    """Rows that are on disk but not yet part of their table, and whether they were `guarded`."""
 
     rows: DataFrame
     layout: Layout
+    guarded: bool
 
 
 @dataclass(frozen=True)
@@ -55,23 +66,39 @@ class _Version:
     number: int = 0
     columns: str | None = None
     layout: Layout = field(default_factory=dict)
+    covers: dict = field(default_factory=dict)
 
 
 class Table:
-    """One stored table. The object holds no state, so any process can pick up after another."""
+    """One stored table. All of its state is in files, so any process can pick up after another.
+
+    A write keeps the table's coverage unless it is given a new one as `covers`. Rows that are
+    `clustered`, meaning already partitioned by entity, are checked while they are written, as are
+    all type 2 ranges. Others are checked afterwards, which shuffles only their keys.
+    """
 
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec):
         self.spark = spark
         self.spec = spec
         self.folder = Folder(spark, path)
+        self._own_writes: list[str] = []
 
     def exists(self) -> bool:
         """Whether the table has been created and not dropped since."""
         return self._latest().columns is not None
 
-    def partitions(self) -> list[str]:
-        """The names of the complete partitions, such as `season=2021`."""
-        return sorted(self._current().layout)
+    def coverage(self) -> Coverage:
+        """The part of its source that the table was made from."""
+        return Coverage.decode(self._latest().covers)
+
+    def partitions(self) -> list[Partition]:
+        """The complete partitions, in ascending order."""
+        return sorted(map(self._partition, self._current().layout))
+
+    def footprint(self, partition: Partition) -> Footprint:
+        """The size, number and age of a partition's files."""
+        folder = self._current().layout.get(self._name(partition))
+        return self.folder.footprint(folder) if folder else Footprint()
 
     def missing(self, partitions: Iterable[Partition]) -> list[Partition]:
         """Those of `partitions` that no completed write has covered."""
@@ -99,32 +126,56 @@ class Table:
         layout = self._existing(self._current()).layout
         return self._scan(layout[name] for name in sorted(layout)[-1:])
 
-    def unreferenced(self) -> list[str]:
-        """Folders of replaced, refused or unfinished writes, which are not part of the table."""
+    def unreferenced(self, min_age: timedelta = timedelta(days=7)) -> list[str]:
+        """Folders of replaced, refused or unfinished writes that a retention job can delete.
+
+        A folder is spared if it was written, or part of the table, within `min_age`. Choose that
+        longer than any job runs.
+        """
+        cutoff, version = time.time() - min_age.total_seconds(), self._latest()
+        in_use = set(version.layout.values())
+        while version.number and self.folder.modified(_version_file(version.number)) > cutoff:
+            version = self._version(version.number - 1)
+            in_use |= set(version.layout.values())
+        unused = (name for name in self._folders("*") if name not in in_use)
+        old = (name for name in unused if self.folder.footprint(name).modified <= cutoff)
+        return [f"{self.folder.path}/{name}" for name in old]
+
+    def discard_own_leftovers(self) -> None:
+        """Delete the folders that this very object wrote and that are not part of the table."""
         current = set(self._latest().layout.values())
-        return [f"{self.folder.path}/{name}" for name in self._folders("*") if name not in current]
+        for write in self._own_writes:
+            for name in set(self._folders(write)) - current:
+                system, own_folder = locate(self.spark, f"{self.folder.path}/{name}")
+                system.delete(own_folder, True)
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(
+        self, rows: DataFrame, covers: Coverage | None = None, clustered: bool = False
+    ) -> None:
         """Make `rows` the whole content of the table."""
-        self.publish(self.stage(rows))
+        self.publish(self.stage(rows, clustered), covers)
 
     def write_snapshot(
-        self, rows: DataFrame, partitions: Iterable[Partition] | None = None
+        self,
+        rows: DataFrame,
+        partitions: Iterable[Partition] | None = None,
+        covers: Coverage | None = None,
+        clustered: bool = False,
     ) -> None:
         """Replace `partitions`, by default those that `rows` fall in, and keep all others.
 
         A named partition that gets no rows becomes empty.
         """
         base = self._current()
-        staged = self.stage(rows)
+        staged = self.stage(rows, clustered)
         names = staged.layout if partitions is None else map(self._name, partitions)
         cleared = dict.fromkeys(names)
         strays = sorted(staged.layout.keys() - cleared.keys())
         if strays:
             raise ValueError(f"{self.spec.name}: rows outside the replaced partitions: {strays}")
-        self._publish(staged, base, kept=base.layout | cleared)
+        self._publish(staged, base, base.layout | cleared, covers)
 
-    def merge(self, rows: DataFrame) -> None:
+    def merge(self, rows: DataFrame, covers: Coverage | None = None) -> None:
         """Insert rows, replacing those with the same key. Rewrites only their partitions.
 
         A key must always fall in the same partition.
@@ -134,55 +185,76 @@ class Table:
         touched = [base.layout.get(name) for name in staged.layout]
         if any(touched):
             staged = self.stage(replace_rows(self._scan(touched), staged.rows, self.spec.key))
-        self._publish(staged, base, kept=base.layout)
+        self._publish(staged, base, base.layout, covers)
 
-    def stage(self, rows: DataFrame) -> Staged:
+    def stage(self, rows: DataFrame, clustered: bool = False) -> Staged:
         """Write rows to a new folder without changing the table.
 
         Files are sorted by key, which costs no shuffle, compresses well and lets a lookup skip
         most of each file.
         """
-        rows = self.spec.conform(rows)
-        if self.spec.sort_order:
-            rows = rows.sortWithinPartitions(*self.spec.sort_order)
-        write = uuid4().hex
-        writer = rows.write.partitionBy(*self.spec.partition_by)
-        self._save(writer, f"{self.folder.path}/data/write={write}")
+        rows, write = self.spec.conform(rows), uuid4().hex
+        self._own_writes.append(write)
+        guarded = clustered or self.spec.ranges is not None
+        with self.spec.guard(rows) if guarded else nullcontext(rows) as rows:
+            if self.spec.sort_order:
+                rows = rows.sortWithinPartitions(*self.spec.sort_order)
+            writer = rows.write.partitionBy(*self.spec.partition_by)
+            self._save(writer, f"{self.folder.path}/data/write={write}")
+        return self.staged(write, guarded)
+
+    def staged(self, write: str, guarded: bool) -> Staged:
+        """The rows that are in the folder of one write."""
         folders = self._folders(write)
         layout = {unquote("/".join(name.split("/")[2:])): name for name in folders}
-        return Staged(self._scan(folders), layout)
+        return Staged(self._scan(folders), layout, guarded)
 
-    def publish(self, staged: Staged) -> None:
+    def publish(self, staged: Staged, covers: Coverage | None = None) -> None:
         """Check staged rows, then make them the whole content of the table."""
-        self._publish(staged, self._latest(), kept={})
+        self._publish(staged, self._latest(), {}, covers)
 
     def create(self) -> None:
         """Start the table afresh, with its declared columns and no rows."""
-        self._commit(self._latest(), self.spec.struct.simpleString(), {})
+        self._commit(_Version(self._latest().number + 1, self.spec.struct.simpleString()))
 
     def truncate(self) -> None:
         """Empty an existing table and keep its stored definition."""
         base = self._existing(self._latest())
-        self._commit(base, base.columns, {})
+        self._commit(_Version(base.number + 1, base.columns))
 
     def drop(self) -> None:
         """Give up the table's rows and definition."""
-        self._commit(self._latest(), None, {})
+        self._commit(_Version(self._latest().number + 1))
 
-    def _publish(self, staged: Staged, base: _Version, kept: Layout) -> None:
-        self.spec.check(staged.rows)
-        self._commit(base, self.spec.struct.simpleString(), kept | staged.layout)
+    def _publish(
+        self, staged: Staged, base: _Version, kept: Layout, covers: Coverage | None
+    ) -> None:
+        self.spec.check(staged.rows, staged.guarded)
+        coverage = base.covers if covers is None else covers.encode()
+        columns = self.spec.struct.simpleString()
+        self._commit(_Version(base.number + 1, columns, kept | staged.layout, coverage))
 
-    def _commit(self, base: _Version, columns: str | None, layout: Layout) -> None:
-        """Write the version after `base`; fails if another writer got there first."""
-        version = _Version(base.number + 1, columns, layout)
+    def _commit(self, version: _Version) -> None:
+        """Write a version; fails if another writer got to its number first."""
         content = json.dumps(asdict(version), indent=1)
-        self.folder.create_text(f"versions/{version.number:010d}.json", content)
+        self.folder.create_text(_version_file(version.number), content)
         log.info("published %s version %d", self.spec.name, version.number)
 
     def _latest(self) -> _Version:
-        name = self.folder.last("versions/*.json")
-        return _Version() if name is None else _Version(**json.loads(self.folder.read_text(name)))
+        """Versions are numbered without gaps, so bisection finds the last without listing them."""
+
+        def is_unused(number: int) -> bool:
+            return not self.folder.exists(_version_file(number))
+
+        beyond = 1
+        while not is_unused(beyond):
+            beyond *= 2
+        return self._version(bisect_left(range(beyond), True, beyond // 2 + 1, key=is_unused) - 1)
+
+    def _version(self, number: int) -> _Version:
+        if number == 0:
+            return _Version()
+        return _Version(**json.loads(self.folder.read_text(_version_file(number))))
 
     def _current(self) -> _Version:
         """The latest version, provided that its rows have the declared columns."""
@@ -201,6 +273,13 @@ class Table:
         pairs = zip(self.spec.partition_by, values, strict=True)
         return "/".join(f"{column}={value}" for column, value in pairs)
 
+    def _partition(self, name: str) -> Partition:
+        columns = self.spec.partition_by
+        texts = re.fullmatch("/".join(f"{column}=(.*)" for column in columns), name).groups()
+        kinds = (self.spec.struct[column].dataType.simpleString() for column in columns)
+        values = [_PARSERS.get(kind, str)(text) for kind, text in zip(kinds, texts, strict=True)]
+        return values[0] if len(values) == 1 else tuple(values)
+
     def _folders(self, write: str) -> list[str]:
         levels = [f"write={write}", *(f"{column}=*" for column in self.spec.partition_by)]
         return self.folder.glob("/".join(["data", *levels]))
@@ -227,3 +306,32 @@ class Warehouse:
     def table(self, spec: TableSpec) -> Table:
         """The table of that definition, stored or not."""
         return Table(self.spark, f"{self.path}/{spec.name}", spec)
+
+    def replace_with_rejects(
+        self, rows: DataFrame, accepted: TableSpec, rejected: TableSpec
+    ) -> None:
+        """Replace two tables that are partitioned alike, in one pass over `rows` and one write.
+
+        Rows that break the key of `accepted` go to `rejected`, which has all its columns and their
+        `problem`. Sorting them out is the key's check.
+        """
+        write, folder = uuid4().hex, Folder(self.spark, self.path)
+        draft = f"{accepted.name}/drafts/{write}"
+        target = F.when(F.col("problem").isNull(), accepted.name).otherwise(rejected.name)
+        (
+            rejected.conform(tag_key_problems(rows, accepted.key))
+            .withColumn("target", target)
+            .sortWithinPartitions("target", *accepted.sort_order)
+            .write.partitionBy("target", *accepted.partition_by)
+            .parquet(f"{folder.path}/{draft}")
+        )
+        for spec in (rejected, accepted):
+            if folder.exists(f"{draft}/target={spec.name}"):
+                folder.make(f"{spec.name}/data")
+                folder.move(f"{draft}/target={spec.name}", f"{spec.name}/data/write={write}")
+            table = self.table(spec)
+            table.publish(table.staged(write, guarded=not (spec.labels or spec.ranges)))
+
+
+def _version_file(number: int) -> str:
+    return f"versions/{number:010d}.json"

@@ -1,8 +1,6 @@
 """Live tables fed by web hits."""
 
-from functools import reduce
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfold.functions.bits import SPANS, WIDTH, pack_dates
@@ -10,14 +8,27 @@ from tallyfold.functions.text import ascii_lower
 from tallyfold.operators.bitmap import active_day_counts
 from tallyfold.operators.datelist import active_dates, dated_events
 from tallyfold.operators.engagement import activity_lapses
+from tallyfold.operators.selection import periods_in
 from tallyfold.plans.site.metrics import hit_arrays
-from tallyfold.plans.site.model import ARRAY_METRICS, EVENT_TIME, USER
+from tallyfold.plans.site.model import ARRAY_METRICS, EVENT_DAY, EVENT_TIME, USER, with_event_day
+from tallyfold.runtime.scratch import Interim
 from tallyfold.sources.raw import SITE_EVENTS
 from tallyfold.sources.spec import TableSpec
 from tallyfold.sources.warehouse import Warehouse
 from tallyfold.streaming.live import LiveEntityTable, LiveTable
 from tallyfold.streaming.replay import replay
 
+# What each batch added to the daily host counts. A distinct hit or user is known by its `digest`.
+HOST_TALLIES = TableSpec(
+    "daily_host_tallies",
+    """host STRING, kind STRING, digest BINARY, amount BIGINT, batch BIGINT, activity_date DATE,
+    slot INT""",
+    key=(),
+    partition_by=("activity_date", "slot"),
+)
+# Batches take turns in a day's slots, which bounds both its folders and what one batch rewrites.
+_TALLY_SLOTS = 32
+
 
 class LiveDatelists(LiveEntityTable):
     """Every user's cumulative date list. A late day takes its place by date."""
@@ -92,21 +103,22 @@ class LiveLapses(LiveEntityTable):
         return super().read().where(F.col("lapsed_on") <= latest_day)
 
 
-class LiveHitArrays(LiveTable):
+class LiveHitArrays(LiveEntityTable):
     """The monthly hit arrays. A late hit raises its own day's slot, also in an earlier month."""
 
     source = SITE_EVENTS
     spec = ARRAY_METRICS
+    entity = ARRAY_METRICS.key
 
     def changes(self, arrivals: DataFrame) -> DataFrame:
-        return hit_arrays(arrivals)
+        return hit_arrays(with_event_day(arrivals))
 
 
 class LiveHostCounts(LiveTable):
     """Hits, hits without redeliveries, and active users per day and host.
 
-    A stream cannot count distinct values, so hits and users are each deduplicated first and the
-    survivors are counted. That spreads the state over hits and users, not over the few hosts.
+    No hit is too late, so what has been counted can never be forgotten. It is therefore not kept in
+    stream state but as digests in `HOST_TALLIES`, of which a batch reads only its own days.
     """
 
     source = SITE_EVENTS
@@ -119,28 +131,35 @@ class LiveHostCounts(LiveTable):
         partition_by=("month_start",),
     )
 
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse)
+        self.tallies = warehouse.table(HOST_TALLIES)
+
     def changes(self, arrivals: DataFrame) -> DataFrame:
-        group = ["activity_date", "host"]
-        hits = arrivals.where(F.col(EVENT_TIME).isNotNull()).select(
-            F.to_date(EVENT_TIME).alias("activity_date"),
-            ascii_lower(F.col("host")).alias("host"),
-            "user_id",
-            EVENT_TIME,
-            "url",
-            "referrer",
-        )
-        counted = {
-            "hit_count": hits,
-            "unique_hits": hits.distinct(),
-            "active_users": hits.dropna(subset="user_id").select(*group, "user_id").distinct(),
-        }
-        tallies = [rows.select(*group, F.lit(name).alias("kind")) for name, rows in counted.items()]
-        return (
-            reduce(DataFrame.unionByName, tallies)
-            .groupBy(*group)
-            .agg(*(F.count_if(F.col("kind") == name).alias(name) for name in counted))
-            .withColumn("month_start", F.trunc("activity_date", "month"))
+        hits = with_event_day(arrivals).dropna(subset=EVENT_DAY)
+        return hits.withColumn("host", ascii_lower(F.col("host")))
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        """Tally what is new in one batch, then total its days again. Repeating that is safe."""
+        if not self.tallies.exists():
+            self.tallies.create()
+        with Interim(self.warehouse.spark) as interim:
+            arrived = interim.hold(_tally(batch))
+            days, slot = periods_in(arrived, EVENT_DAY), batch_id % _TALLY_SLOTS
+            touched = [(day, own) for day in days for own in range(_TALLY_SLOTS)]
+            earlier = self.tallies.read(touched).where(F.col("batch") < batch_id)
+            new = arrived.join(earlier, "digest", "left_anti").withColumns(
+                {"batch": F.lit(batch_id), "slot": F.lit(slot)}
+            )
+            rows = earlier.where(F.col("slot") == slot).unionByName(new)
+            self.tallies.write_snapshot(rows, [(day, slot) for day in days])
+        totals = (
+            self.tallies.read(touched)
+            .groupBy(EVENT_DAY, "host")
+            .pivot("kind", ["hit_count", "unique_hits", "active_users"])
+            .sum("amount")
         )
+        self.table.merge(totals.fillna(0).withColumn("month_start", F.trunc(EVENT_DAY, "month")))
 
     def read(self) -> DataFrame:
         """The counts of every day and host."""
@@ -180,3 +199,24 @@ def stream_daily_host_counts(
 ) -> DataFrame:
     """Take in the hit log as a stream, and keep daily counts per host."""
     return replay(LiveHostCounts(Warehouse(spark, warehouse_dir)), source_dir)
+
+
+def _tally(hits: DataFrame) -> DataFrame:
+    """Per day and host: the number of hits, and a row for each distinct hit and each user."""
+
+    def distinct(kind: str, *identity: Column | str) -> Column:
+        fields = F.struct(F.lit(kind).alias("kind"), EVENT_DAY, "host", *identity)
+        digest = F.unhex(F.sha2(F.to_json(fields), 256))
+        return F.struct(F.lit(kind).alias("kind"), digest.alias("digest"))
+
+    moment = F.col(EVENT_TIME).cast("string").alias("moment")
+    entries = F.array(
+        F.struct(F.lit("hit_count").alias("kind"), F.lit(None).cast("binary").alias("digest")),
+        distinct("unique_hits", "user_id", moment, "url", "referrer"),
+        F.when(F.col("user_id").isNotNull(), distinct("active_users", "user_id")),
+    )
+    return (
+        hits.select(EVENT_DAY, "host", F.inline(F.array_compact(entries)))
+        .groupBy(EVENT_DAY, "host", "kind", "digest")
+        .agg(F.when(F.col("digest").isNull(), F.count("*")).otherwise(1).alias("amount"))
+    )

@@ -1,12 +1,13 @@
 """The fact table fed by a stream of box-score lines."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfold.operators.facts import dedup_first, enrich_details
 from tallyfold.operators.joins import null_safe_join
-from tallyfold.operators.merge import replace_rows
-from tallyfold.operators.quality import split_on_key
+from tallyfold.operators.quality import tag_key_problems
 from tallyfold.operators.selection import periods_in
 from tallyfold.plans.games.facts import as_facts, first_headers
 from tallyfold.plans.games.model import (
@@ -20,37 +21,39 @@ from tallyfold.runtime.scratch import Interim, cut_lineage
 from tallyfold.sources.raw import GAME_DETAILS, GAMES
 from tallyfold.sources.spec import TableSpec
 from tallyfold.sources.warehouse import Warehouse
-from tallyfold.streaming.live import LiveTable
+from tallyfold.streaming.live import BatchLog, LiveEntityTable
 from tallyfold.streaming.replay import replay
 
 _HEADER_COLUMNS = ("game_date_est", "season", "home_team_id")
+_FACT_KEY_OF_LINE = ("game_date_est", "team_id", "player_id")
 
 SURVIVING_LINES = TableSpec(
     "surviving_game_details",
     f"{GAME_DETAILS.schema}, game_date_est DATE, season INT, home_team_id BIGINT",
-    key=LINE,
+    key=("game_date_est", *LINE),
     nullable_key=True,
-    partition_by=("season",),
 )
 
 
-class LiveGameFacts(LiveTable):
+class LiveGameFacts(LiveEntityTable):
     """`fct_game_details` and its rejects, equal after every batch to a load of all lines so far.
 
     A new line can beat a stored version or collide with another game on its day. So the best
-    version of every line is kept in a table of its own, and the facts of the seasons that a batch
-    touches are derived from it again. `games` is a fixed table of headers.
+    version of every line is kept in a table of its own, and only the fact keys that a batch touches
+    are derived from it again. A fact that a collision removes is stored once more as `withdrawn`.
+    `games` is a fixed table of headers.
     """
 
     source = GAME_DETAILS
-    spec = FCT_GAME_DETAILS
+    spec = replace(FCT_GAME_DETAILS, schema=f"{FCT_GAME_DETAILS.schema}, withdrawn BOOLEAN")
+    entity = FACT_KEY
 
-    def __init__(self, warehouse: Warehouse, games: DataFrame):
-        super().__init__(warehouse)
+    def __init__(self, warehouse: Warehouse, games: DataFrame, fold_after: int = 16):
+        super().__init__(warehouse, fold_after)
         self.headers = cut_lineage(first_headers(games))
-        self.overlapping_seasons = _overlapping_seasons(self.headers)
-        self.lines = warehouse.table(SURVIVING_LINES)
-        self.rejects = warehouse.table(REJECTED_GAME_DETAILS)
+        self.lines = BatchLog(warehouse, SURVIVING_LINES, LINE, fold_after)
+        rejected_line = (*FACT_KEY, "dim_game_id")
+        self.rejects = BatchLog(warehouse, REJECTED_GAME_DETAILS, rejected_line, fold_after)
 
     def changes(self, arrivals: DataFrame) -> DataFrame:
         return arrivals
@@ -60,22 +63,25 @@ class LiveGameFacts(LiveTable):
         with Interim(self.warehouse.spark) as interim:
             best = interim.hold(dedup_first(batch, LINE))
             arrived = enrich_details(best, self.headers, GAME, _HEADER_COLUMNS)
-            seasons = periods_in(arrived, "season")
-            if seasons & self.overlapping_seasons:
-                seasons |= self.overlapping_seasons
-            self._keep_best_lines(arrived, seasons)
-        with split_on_key(as_facts(self.lines.read(seasons)), FACT_KEY) as (accepted, rejected):
-            self.rejects.write_snapshot(rejected, seasons)
-            self.table.write_snapshot(accepted, seasons)
-
-    def _keep_best_lines(self, arrived: DataFrame, seasons: set[int]) -> None:
-        if not self.lines.exists():
-            self.lines.create()
-        stored = self.lines.read(seasons)
-        keys = arrived.select(*LINE).distinct()
-        rivals = null_safe_join(stored, keys, LINE, "left_semi")
-        winners = dedup_first(rivals.unionByName(arrived), LINE)
-        self.lines.write_snapshot(replace_rows(stored, winners, LINE, scope=keys), seasons)
+            self.lines.put(dedup_first(self._rivals(arrived).unionByName(arrived), LINE), batch_id)
+        facts = tag_key_problems(as_facts(self.lines.table.snapshot(batch_id)), FACT_KEY)
+        problem = F.col("problem")
+        self.rejects.put(facts.where(problem.isNotNull()), batch_id)
+        keyed = facts.where(~problem.eqNullSafe("null_key")).dropDuplicates(list(FACT_KEY))
+        self.log.put(keyed.withColumn("withdrawn", problem.isNotNull()), batch_id)
+
+    def read(self) -> DataFrame:
+        """The facts that stand."""
+        return super().read().where(~F.col("withdrawn")).drop("withdrawn")
+
+    def _rivals(self, arrived: DataFrame) -> DataFrame:
+        """The stored versions of all lines that have the fact key of one that has arrived."""
+        if not self.lines.table.exists():
+            self.lines.table.create()
+        same_days = F.col("game_date_est").isin(periods_in(arrived, "game_date_est"))
+        stored = self.lines.table.read().where(same_days).drop("batch")
+        keys = arrived.select(*_FACT_KEY_OF_LINE).distinct()
+        return null_safe_join(stored, keys, _FACT_KEY_OF_LINE, "left_semi")
 
 
 def stream_game_fact(
@@ -84,10 +90,3 @@ def stream_game_fact(
     """Take in the box-score lines as a stream, and keep the fact table current."""
     live = LiveGameFacts(Warehouse(spark, warehouse_dir), GAMES.read(spark, source_dir))
     return replay(live, source_dir)
-
-
-def _overlapping_seasons(headers: DataFrame) -> set[int]:
-    """The seasons that share a game date with another, so that their facts can collide."""
-    dates = headers.groupBy("game_date_est").agg(F.collect_set("season").alias("seasons"))
-    shared = dates.where(F.size("seasons") > 1)
-    return periods_in(shared.select(F.explode("seasons").alias("season")), "season")

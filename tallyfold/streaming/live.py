@@ -14,7 +14,7 @@ from tallyfold.sources.raw import Source
 from tallyfold.sources.spec import TableSpec
 from tallyfold.sources.warehouse import Warehouse
 
-# State has an entry per user or hit, which is too much for the default store on the JVM heap.
+# State has an entry per user, which is too much for the default store on the JVM heap.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -70,22 +70,45 @@ class LiveTable(ABC):
             )
 
 
-class LiveEntityTable(LiveTable):
-    """A live table whose changes scatter over all its rows, such as one keyed by user.
+class BatchLog:
+    """A table that takes a batch at the cost of that batch, however large the table is.
 
-    Rewriting it would cost the size of the table for every batch. Instead each batch is stored as
-    a partition with all rows of the entities that changed, and a read takes each entity's latest.
-    After `fold_after` batches the partitions are folded into one, which bounds that extra work.
+    Each batch is stored as a partition with all rows of the entities that changed, and a read takes
+    each entity's latest. After `fold_after` batches the partitions are folded into one, which
+    bounds that extra work.
     """
 
+    def __init__(
+        self, warehouse: Warehouse, spec: TableSpec, entity: Sequence[str], fold_after: int
+    ):
+        self.entity = entity
+        self.fold_after = fold_after
+        self.table = warehouse.table(
+            replace(spec, schema=f"{spec.schema}, batch BIGINT", partition_by=("batch",))
+        )
+
+    def put(self, rows: DataFrame, batch_id: int) -> None:
+        """Store the rows of the entities that one batch changed, in place of any earlier try."""
+        if len(self.table.partitions()) >= self.fold_after:
+            self.table.replace(self.read().withColumn("batch", F.lit(batch_id - 1)))
+        self.table.write_snapshot(rows.withColumn("batch", F.lit(batch_id)), [batch_id])
+
+    def read(self) -> DataFrame:
+        """Every entity's rows from the last batch that changed it."""
+        newest = F.max("batch").over(Window.partitionBy(*self.entity))
+        rows = self.table.read().withColumn("newest", newest)
+        return rows.where(F.col("batch") == F.col("newest")).drop("batch", "newest")
+
+
+class LiveEntityTable(LiveTable):
+    """A live table whose changes scatter over all its rows, and which is thus a `BatchLog`."""
+
     entity: Sequence[str]
 
     def __init__(self, warehouse: Warehouse, fold_after: int = 16):
         super().__init__(warehouse)
-        self.fold_after = fold_after
-        self.table = warehouse.table(
-            replace(self.spec, schema=f"{self.spec.schema}, batch BIGINT", partition_by=("batch",))
-        )
+        self.log = BatchLog(warehouse, self.spec, self.entity, fold_after)
+        self.table = self.log.table
 
     def rows(self, batch: DataFrame) -> DataFrame:
         """The table's rows for the entities in one batch of changes."""
@@ -93,18 +116,11 @@ class LiveEntityTable(LiveTable):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         """Upsert one batch of changes, writing only the entities in it."""
-        if len(self.table.partitions()) >= self.fold_after:
-            self.table.replace(self._latest().withColumn("batch", F.lit(batch_id - 1)))
-        self.table.write_snapshot(self.rows(batch).withColumn("batch", F.lit(batch_id)), [batch_id])
+        self.log.put(self.rows(batch), batch_id)
 
     def read(self) -> DataFrame:
         """Every entity's rows from the last batch that changed it."""
-        return self._latest()
-
-    def _latest(self) -> DataFrame:
-        newest = F.max("batch").over(Window.partitionBy(*self.entity))
-        rows = self.table.read().withColumn("newest", newest)
-        return rows.where(F.col("batch") == F.col("newest")).drop("batch", "newest")
+        return self.log.read()
 
 
 @contextmanager

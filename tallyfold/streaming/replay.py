@@ -5,6 +5,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyfold.runtime.files import Folder
 from tallyfold.streaming.live import LiveTable
 
 DELIVERIES = 3
@@ -13,12 +14,21 @@ DELIVERIES = 3
 def replay(live: LiveTable, source_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
     """Bring a live table up to date with its `inbox` folder, and return the table.
 
-    The first call cuts the source's history into `deliveries` equal spans of arrival time. They
-    enter the inbox one by one, and each is taken in by a run of its own that restarts from the
-    checkpoint of the last. A later call finishes any that are left and takes in the Parquet files
-    that have been put in the inbox since.
+    A source that is a folder of files is followed where it lies, in about `deliveries` batches at
+    first. A single file cannot be taken in parts, so the first call cuts it into `deliveries` equal
+    spans of arrival time. They enter the inbox one by one, and each is taken in by a run of its own
+    that restarts from the checkpoint of the last. A later call finishes what is left and takes in
+    the Parquet files that have been put in the inbox, or in the source's folder, since.
     """
     spark, source, folder = live.warehouse.spark, live.source, live.table.folder
+    sources, name = Folder(spark, source_dir), f"{source.name}.parquet"
+    if sources.is_folder(name) and not folder.exists("backlog"):
+        folder.make("inbox")
+        batch_bytes = sources.size(name) // deliveries + 1
+        history = source.stream(spark, f"{sources.path}/{name}", batch_bytes)
+        live.start(history.union(source.stream(spark, f"{folder.path}/inbox"))).awaitTermination()
+        return live.read()
+
     if not folder.exists("backlog"):
         history = _with_delivery(source.read(spark, source_dir), source.arrival, deliveries)
         draft = f"backlog-{uuid4().hex}"

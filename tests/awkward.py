@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from tests.builders import game, hit, line, report
+from tests.builders import erasure_requests, game, hit, line, report
 
 LARGEST_ID = 2**63 - 1
 
@@ -121,4 +121,7 @@ AWKWARD_ROWS = {
     "games": _GAMES,
     "game_details": _LINES,
     "player_seasons": _REPORTS,
+    "erasure_requests": erasure_requests(
+        *[(LARGEST_ID, date(2023, 2, 28))] * 2, (5, date(2023, 3, 1)), (None, date(2023, 1, 1))
+    ),
 }

@@ -10,7 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallyfold.sources.raw import GAME_DETAILS, GAMES, PLAYER_SEASONS, SITE_EVENTS, TEXT_EVENTS
+from tallyfold.sources.raw import (
+    ERASURE_REQUESTS,
+    GAME_DETAILS,
+    GAMES,
+    PLAYER_SEASONS,
+    SITE_EVENTS,
+    TEXT_EVENTS,
+)
 
 
 def jan(day: int) -> date:
@@ -63,11 +70,19 @@ def report(name: str, season: int, pts: float | None, on: str | None = None, **m
     return {"player_name": name, "season": season, "pts": pts, "reported_on": reported_on, **more}
 
 
+def erasure_requests(*requests: tuple[int | None, date]) -> list[dict]:
+    """Rows of erasure_requests, from pairs of user and day."""
+    return [
+        {"request_id": -number, "user_id": user_id, "requested_on": day}
+        for number, (user_id, day) in enumerate(requests, start=1)
+    ]
+
+
 def write_sources(
     folder: Path, rows: Mapping[str, Sequence[dict]], on_top_of: Path | None = None
 ) -> str:
-    """Write all five sources. Columns that a row leaves out are null."""
-    for source in (SITE_EVENTS, TEXT_EVENTS, GAMES, GAME_DETAILS, PLAYER_SEASONS):
+    """Write all sources. Columns that a row leaves out are null."""
+    for source in (SITE_EVENTS, TEXT_EVENTS, GAMES, GAME_DETAILS, PLAYER_SEASONS, ERASURE_REQUESTS):
         file_name = f"{source.name}.parquet"
         schema = to_arrow_schema(StructType.fromDDL(source.schema))
         parts = [pa.Table.from_pylist(list(rows.get(source.name, ())), schema)]

@@ -10,8 +10,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-SOURCE_NAMES = ("site_events", "text_events", "games", "game_details", "player_seasons")
-
 
 def sql_of(job: Callable) -> str | None:
     """The SQL that states a job's result, if it has an exact one."""
@@ -24,8 +22,8 @@ def sql_of(job: Callable) -> str | None:
 def run_sql(sql: str, source_dir: str) -> pa.Table:
     """Run DuckDB SQL over the raw tables of a folder."""
     with duckdb.connect() as database:
-        for name in SOURCE_NAMES:
-            database.read_parquet(str(Path(source_dir, f"{name}.parquet"))).create_view(name)
+        for table in Path(source_dir).glob("*.parquet"):
+            database.read_parquet(str(table)).create_view(table.stem)
         return database.sql(sql).to_arrow_table()
 
 

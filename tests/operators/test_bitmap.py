@@ -11,7 +11,6 @@ from tallyfold.operators.bitmap import (
     bitmap_blocks,
     bitmap_step,
     recent_activity,
-    unpack_blocks,
 )
 from tests.builders import frame
 from tests.compare import rows_of
@@ -73,8 +72,13 @@ def test_a_step_equals_packing_afresh(snapshot):
 
 
 def test_blocks_give_back_every_active_day(snapshot):
-    days = unpack_blocks(bitmap_blocks(snapshot, ["user"]), ["user"])
-    assert rows_of(days) == sorted((user, ago(age)) for user, ages in AGES.items() for age in ages)
+    days = [
+        (block.user, ago(32 * block.block_number + position))
+        for block in bitmap_blocks(snapshot, ["user"]).collect()
+        for position, digit in enumerate(f"{block.block_bits:032b}")
+        if digit == "1" and block.snapshot_date == ago(-1)
+    ]
+    assert sorted(days) == sorted((user, ago(age)) for user, ages in AGES.items() for age in ages)
 
 
 def test_spans_must_fit_the_bitmap(snapshot):

@@ -78,12 +78,19 @@ def test_reloading_an_earlier_day_keeps_later_slots_and_other_metrics(spark):
 def test_a_repair_keeps_the_month_aligned(spark, arrays):
     totals = frame(spark, DAILY, [(1, jan(2), 5), (2, jan(3), 1), (4, jan(1), 2), (5, jan(9), 1)])
     repairs = metric_array_repair(arrays, totals, USER, "hits")
-    assert rows_of(repairs, "user", "metrics_array", "added", "action") == [
-        (1, [0, 5, 0, 1], 3, "updated"),
-        (4, [2, 0, 0, 0], 2, "inserted"),
+    assert rows_of(repairs, "user", "metrics_array", "added", "deferred", "action") == [
+        (1, [0, 5, 0, 1], 3, 0, "updated"),
+        (4, [2, 0, 0, 0], 2, 0, "inserted"),
+        (5, [0, 0, 0, 0], 0, 1, "deferred"),
     ]
 
 
+def test_arrays_longer_than_a_month_are_summed_whole(spark):
+    rows = [(1, jan(1), "a", [1] * 40), (2, jan(1), "a", [2, None]), (3, jan(1), "b", [])]
+    sums = sum_metric_arrays(frame(spark, ARRAYS, rows), ["metric_name"])
+    assert rows_of(sums) == [("a", [3] + [1] * 39), ("b", [])]
+
+
 def test_a_trailing_sum_reaches_only_into_the_month_just_before(spark):
     months = {jan(1): [1] * 31, date(2023, 2, 1): [0] * 27 + [5], date(2023, 4, 1): [2] * 30}
     table = frame(spark, ARRAYS, [(1, month, "hits", values) for month, values in months.items()])

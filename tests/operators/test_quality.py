@@ -5,7 +5,7 @@ from tallyfold.operators.quality import (
     key_conflicts,
     key_violations,
     sole_rows,
-    split_on_key,
+    tag_key_problems,
 )
 from tests.builders import frame
 from tests.compare import rows_of
@@ -36,9 +36,11 @@ def test_copies_are_told_from_conflicts(rows):
 
 
 def test_every_row_is_either_accepted_or_rejected(rows):
-    with split_on_key(rows, KEY) as (accepted, rejected):
-        assert rows_of(accepted) == rows_of(sole_rows(rows, KEY)) == [(1, 1, None)]
-        assert rows_of(accepted.union(rejected.drop("problem"))) == rows_of(rows)
+    tagged = tag_key_problems(rows, KEY)
+    accepted = tagged.where("problem IS NULL").drop("problem")
+    assert rows_of(accepted) == rows_of(sole_rows(rows, KEY)) == [(1, 1, None)]
+    assert rows_of(tagged.drop("problem")) == rows_of(rows)
+    assert [row[-1] for row in rows_of(tagged)] == [None, *["duplicate_key"] * 4, "null_key"]
 
 
 def test_null_is_no_stray_label(rows):

@@ -1,6 +1,7 @@
 from itertools import groupby, product
 
 import pytest
+from pyspark.errors import PySparkException
 
 from tallyfold.operators.scd import (
     History,
@@ -68,6 +69,13 @@ def test_an_increment_can_be_repeated(snapshots):
     assert_ranges(scd2_increment(scd2_backfill(snapshots, HISTORY, 4), snapshots, HISTORY, 4), 4)
 
 
+def test_an_increment_builds_on_one_stamp_only(snapshots):
+    older, current = (scd2_backfill(snapshots, HISTORY, as_of) for as_of in (2, 3))
+    assert_ranges(scd2_increment(older.union(current), snapshots, HISTORY, 4), 4)
+    with pytest.raises(PySparkException, match="no ranges are current for 3"):
+        scd2_increment(older, snapshots, HISTORY, 4).collect()
+
+
 def test_in_a_change_log_a_state_holds_until_the_next_row(spark):
     log = frame(spark, SNAPSHOTS, [(1, None, 1), (1, None, 3), (1, "A", 5), (1, "B", 12)])
     assert rows_of(scd2_from_changes(log, HISTORY, 9)) == [(1, "A", 5, 9, 9), (1, None, 1, 4, 9)]

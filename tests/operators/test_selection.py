@@ -5,6 +5,7 @@ from tallyfold.operators.selection import (
     number_rows,
     ordered_snapshots,
     snapshot_slice,
+    top_rows,
 )
 from tests.builders import frame
 from tests.compare import rows_of
@@ -25,3 +26,17 @@ def test_rows_are_numbered_without_gaps_across_many_tasks(spark, configure):
     numbered = number_rows(shuffled, ["value"], "position")
     assert numbered.select(F.spark_partition_id()).distinct().count() > 1
     assert numbered.collect() == [(value, value + 1) for value in range(1000)]
+
+
+def test_numbering_keeps_to_a_limit_on_ranges(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    numbered = number_rows(spark.range(99, -1, -1), ["id"], "place", max_ranges=3)
+    assert numbered.rdd.getNumPartitions() == 3
+    assert numbered.collect() == [(value, value + 1) for value in range(100)]
+
+
+def test_a_long_ranking_is_exact(spark):
+    rows = spark.range(6000).selectExpr("id % 2 AS side", "id")
+    assert rows_of(top_rows(rows, ["side"], ["id"], 1500, "place")) == [
+        (side, 2 * place + side, place + 1) for side in (0, 1) for place in range(1500)
+    ]

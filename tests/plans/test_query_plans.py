@@ -8,14 +8,20 @@ from pyspark.sql import functions as F
 from tallyfold.operators.datelist import daily_active, datelist_backfill, datelist_step
 from tallyfold.operators.facts import dedup_first, enrich_details
 from tallyfold.operators.metric_arrays import metric_array_trim
-from tallyfold.operators.quality import key_violations
+from tallyfold.operators.quality import key_violations, tag_key_problems
+from tallyfold.plans.games.corrections import merge_deliveries
+from tallyfold.plans.games.facts import game_fact_candidates
 from tallyfold.plans.games.lines import surviving_lines
+from tallyfold.plans.games.model import FACT_KEY
 from tallyfold.plans.players import availability
 from tallyfold.plans.players.careers import player_lookup
+from tallyfold.plans.players.history import scoring_ranges
+from tallyfold.plans.players.model import PLAYERS_SCD
 from tallyfold.plans.site import bitmaps, datelists, engagement, layout, metrics
-from tallyfold.plans.site.model import EVENT_TIME, USER, USERS_CUMULATED
+from tallyfold.plans.site.late_events import recount_late_days
+from tallyfold.plans.site.model import EVENT_DAY, EVENT_TIME, USER, USERS_CUMULATED, read_hits
 from tallyfold.sources.buckets import BucketedTable
-from tallyfold.sources.raw import SITE_EVENTS
+from tallyfold.sources.raw import GAME_DETAILS, PLAYER_SEASONS, SITE_EVENTS
 from tallyfold.sources.warehouse import Warehouse
 from tests.builders import jan
 from tests.compare import executed_plan, rows_of
@@ -64,15 +70,22 @@ def test_a_backfill_reads_two_columns_of_its_days_and_shuffles_once(spark, awkwa
 def test_a_log_laid_out_by_day_is_read_only_for_the_loaded_day(spark, awkward_dir, tmp_path):
     layout.event_log_by_day(spark, awkward_dir, str(tmp_path))
     plain, by_day = (
-        daily_active(SITE_EVENTS.read(spark, folder), USER, EVENT_TIME, jan(20), jan(20))
+        daily_active(read_hits(spark, folder), USER, EVENT_DAY, jan(20), jan(20))
         for folder in (awkward_dir, str(tmp_path))
     )
     assert re.search(r"PartitionFilters: \[[^]]*>= 2023-01-20", executed_plan(by_day))
     assert rows_of(by_day) == rows_of(plain)
 
+    plain, by_day = (
+        daily_active(SITE_EVENTS.read(spark, folder), USER, "received_at")
+        for folder in (awkward_dir, str(tmp_path))
+    )
+    assert rows_of(by_day) == rows_of(plain)
 
-def test_a_lookup_reads_one_partition_with_the_name_pushed_down(spark, awkward_dir):
-    plan = executed_plan(player_lookup(spark, awkward_dir, name="Bo"))
+
+@pytest.mark.parametrize("job", [player_lookup, availability.availability_lookup])
+def test_a_lookup_reads_one_partition_with_the_name_pushed_down(spark, awkward_dir, job):
+    plan = executed_plan(job(spark, awkward_dir, name="Bo", season=2001))
     assert re.search(r"PartitionFilters: \[[^]]*= 2001", plan)
     assert "EqualTo(player_name,Bo)" in plan
 
@@ -91,7 +104,7 @@ def test_reports_with_several_branches_read_the_log_once(spark, awkward_dir, job
 
 
 def test_arrays_are_trimmed_to_the_latest_day_without_a_second_scan(spark, awkward_dir):
-    arrays = metrics.hit_arrays(SITE_EVENTS.read(spark, awkward_dir))
+    arrays = metrics.hit_arrays(read_hits(spark, awkward_dir))
     assert scans(executed_plan(metric_array_trim(arrays))) == 1
 
 
@@ -123,3 +136,31 @@ def test_a_bucketed_snapshot_is_stepped_and_checked_in_place(spark, awkward_dir,
     step = datelist_step(snapshot, table.align(visits), USER, "activity_date", jan(21))
     assert shuffles(executed_plan(step)) == shuffles(executed_plan(table.align(visits)))
     assert spark.catalog.listTables() == []
+
+
+def test_backfills_are_checked_without_another_shuffle(spark, awkward_dir):
+    events, reports = read_hits(spark, awkward_dir), PLAYER_SEASONS.read(spark, awkward_dir)
+    for spec, rows in (
+        (USERS_CUMULATED, datelist_backfill(events, USER, EVENT_DAY, jan(2), jan(9))),
+        (availability.PLAYER_AVAILABILITY, availability.availability_snapshots(spark, awkward_dir)),
+        (PLAYERS_SCD, scoring_ranges(reports, 2022)),
+    ):
+        with spec.guard(spec.conform(rows)) as guarded:
+            assert shuffles(executed_plan(guarded)) == 1
+
+
+def test_facts_are_shuffled_three_times_and_their_headers_twice(spark, awkward_dir, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    tagged = tag_key_problems(game_fact_candidates(spark, awkward_dir), FACT_KEY)
+    assert len(re.findall(r"- Exchange hash", executed_plan(tagged))) == 5
+
+
+def test_a_correction_merge_is_one_join(spark, awkward_dir):
+    lines = GAME_DETAILS.read(spark, awkward_dir)
+    plan = executed_plan(merge_deliveries(lines, lines))
+    assert (len(re.findall(r"Join\b", plan)), shuffles(plan)) == (1, 2)
+
+
+def test_only_user_days_with_a_late_hit_are_recounted(spark, awkward_dir):
+    plan = executed_plan(recount_late_days(read_hits(spark, awkward_dir)))
+    assert plan.index("partial_count") < plan.index("LeftSemi")

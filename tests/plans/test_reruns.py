@@ -1,6 +1,6 @@
 """Jobs on a warehouse that lasts: they build on what is stored, and can be stopped or repeated."""
 
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -89,7 +89,8 @@ def test_catching_up_ignores_a_half_written_day(spark, awkward_dir, warehouse):
     user_datelist_catch_up(spark, awkward_dir, warehouse.path)
     assert_matches_sql(table.read(), USER_DATELIST_BACKFILL, awkward_dir)
     assert complete < set(table.read().inputFiles())
-    assert [Path(folder).name for folder in table.unreferenced()] == ["snapshot_date=2023-01-28"]
+    (leftover,) = table.unreferenced(timedelta(0))
+    assert Path(leftover).name == "snapshot_date=2023-01-28"
 
 
 def test_each_gap_builds_on_the_stored_day_before_it(spark, sources, warehouse):

@@ -1,10 +1,15 @@
+import os
 from dataclasses import replace
+from datetime import date, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tallyfold.operators.quality import ConstraintViolation
+from tallyfold.plans.players.model import PLAYERS_SCD
+from tallyfold.sources.coverage import Coverage
 from tallyfold.sources.maintenance import compact, reset_table
 from tallyfold.sources.raw import SchemaMismatch
 from tallyfold.sources.spec import TableSpec
@@ -57,10 +62,12 @@ def test_rows_outside_the_named_partitions_are_refused(spark, table):
     ],
 )
 def test_rows_that_break_a_rule_never_enter_the_table(spark, table, rows, finding):
+    with pytest.raises(ConstraintViolation, match=finding):
+        table.replace(frame(spark, SPEC.schema, rows), clustered=True)
     with pytest.raises(ConstraintViolation, match=finding):
         table.replace(frame(spark, SPEC.schema, rows))
     assert rows_of(table.read()) == STORED
-    assert len(table.unreferenced()) == 1
+    assert len(table.unreferenced(timedelta(0))) == 1
 
 
 def test_a_write_that_fails_midway_loses_nothing(table):
@@ -131,3 +138,46 @@ def test_a_compaction_that_would_lose_rows_keeps_the_old_files(table, monkeypatc
     with pytest.raises(ConstraintViolation):
         compact(table)
     assert rows_of(table.read()) == STORED
+
+
+def test_compaction_sizes_files_by_their_bytes_and_not_by_the_session(spark, warehouse, configure):
+    rows = [(f"name {n * 37 % 200:03d}", n % 2, "A") for n in range(200)]
+    warehouse.table(replace(SPEC, key=())).replace(frame(spark, SPEC.schema, rows).repartition(4))
+    configure("spark.sql.shuffle.partitions", 200)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    table = warehouse.table(SPEC)
+    compact(table, file_bytes=1)
+    assert [table.footprint(year).files for year in table.partitions()] == [3, 3]
+    assert rows_of(table.read()) == sorted(rows)
+
+
+@pytest.mark.parametrize(
+    ("second", "finding"), [((1, 2), "overlap"), ((4, 4), "gap"), ((3, 2), "backward")]
+)
+def test_faulty_ranges_are_refused(spark, warehouse, second, finding):
+    rows = [("Ana", "bad", True, *bounds, 4) for bounds in ((1, 2), second)]
+    with pytest.raises(ConstraintViolation, match=finding):
+        warehouse.table(PLAYERS_SCD).replace(frame(spark, PLAYERS_SCD.schema, rows))
+
+
+def test_retention_spares_writes_in_progress_and_recently_replaced_files(spark, warehouse, table):
+    def make_everything_old():
+        for path in Path(warehouse.path).rglob("*"):
+            os.utime(path, (0, 0))
+
+    make_everything_old()
+    table.write_snapshot(frame(spark, SPEC.schema, [("Cy", 1, "A")]))
+    table.stage(frame(spark, SPEC.schema, [("Cy", 7, "A")]))
+    assert table.unreferenced() == []
+    make_everything_old()
+    assert sorted(Path(folder).name for folder in table.unreferenced()) == ["year=1", "year=7"]
+
+
+def test_coverage_lasts_until_it_is_restated_or_the_table_emptied(table):
+    covers = Coverage(1, 3, date(2023, 1, 1))
+    table.write_snapshot(table.snapshot(1), covers=covers)
+    compact(table)
+    assert table.coverage() == covers
+    for _ in range(7):
+        table.truncate()
+        assert (table.coverage(), table.partitions()) == (Coverage(), [])

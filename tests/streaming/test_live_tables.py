@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tallyfold.sources.raw import GAMES
+from tallyfold.sources.raw import GAMES, SITE_EVENTS
 from tallyfold.sources.warehouse import Warehouse
 from tallyfold.streaming.activity import (
     LiveBitmaps,
@@ -131,3 +131,34 @@ def test_a_second_run_takes_in_only_new_files_however_old_they_look(spark, sourc
     os.utime(shutil.copy(new, f"{warehouse.path}/live_datelists/inbox"), (a_year_ago, a_year_ago))
     lists = stream_user_datelist(spark, sources(site_events=[hit(9, jan(9))]), warehouse.path)
     assert rows_of(lists) == [(1, [jan(5), jan(2)], jan(5))]
+
+
+def test_a_batch_stores_only_the_arrays_and_facts_that_it_touches(spark, sources, warehouse):
+    arrays = LiveHitArrays(warehouse)
+    facts = LiveGameFacts(warehouse, GAMES.read(spark, sources(games=[game(1, "2022-01-01")])))
+    for batch_id, ids in enumerate([range(5), [3]]):
+        hits, lines = [hit(n, jan(2)) for n in ids], [line(1, 10, n) for n in ids]
+        folder = sources(site_events=hits, game_details=lines)
+        for live in (arrays, facts):
+            live.store(live.changes(live.source.read(spark, folder)), batch_id)
+    for log in (arrays.log, facts.log, facts.lines):
+        assert (log.table.snapshot(1).count(), log.read().count()) == (1, 5)
+
+
+def test_host_counts_keep_no_state_and_survive_repeated_batches(spark, sources, warehouse, deliver):
+    live = LiveHostCounts(warehouse)
+    deliver(live, hit(1, jan(2)), hit(None, jan(3), host=None))
+    assert not list(Path(warehouse.path).glob("*/stream/state"))
+    again = sources(site_events=[hit(1, jan(2)), hit(1, "2023-01-02 00:00:00.000001")])
+    for batch_id in (32, 32, 33):
+        live.store(live.changes(SITE_EVENTS.read(spark, again)), batch_id)
+    assert rows_of(live.read()) == [(jan(2), "shop.example", 5, 2, 1), (jan(3), None, 1, 1, 0)]
+
+
+def test_a_source_folder_is_followed_without_a_copy(spark, sources, warehouse, tmp_path):
+    for day in (5, 2):
+        hits = SITE_EVENTS.read(spark, sources(site_events=[hit(1, jan(day))]))
+        hits.write.mode("append").parquet(str(tmp_path / "raw" / "site_events.parquet"))
+        lists = stream_user_datelist(spark, str(tmp_path / "raw"), warehouse.path)
+    assert rows_of(lists) == [(1, [jan(5), jan(2)], jan(5))]
+    assert not list(Path(warehouse.path).glob("*/inbox/**/*.parquet"))
