@@ -31,7 +31,8 @@ class Shells:
         gap = np.maximum(np.maximum(self.inner - to_pivot, to_pivot - self.outer), 0)
         by_distance = (lengths**2 + self.longest**2 - gap**2) / 2
         by_pivot = queries @ self.pivots.T + lengths * self.outer
-        return np.minimum(by_distance, by_pivot) + _SLACK * (lengths + self.longest + self.outer) ** 2
+        slack = _SLACK * (lengths + self.longest + self.outer) ** 2
+        return np.minimum(by_distance, by_pivot) + slack
 
 
 def distances(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:

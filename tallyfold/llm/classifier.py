@@ -73,12 +73,15 @@ def fit_classifier(
             measures = _measure(texts, cues, dict(zip(names, own, strict=True)))
             yield [list(map(bytes, np.column_stack([*own, measures])))]
 
-    packed = sorted(row.example for row in map_batches(examples, describe, "example BINARY").collect())
+    described = map_batches(examples, describe, "example BINARY")
+    packed = sorted(row.example for row in described.collect())
     width = len(names) * (1 + Cues.MEASURES) + _SHAPE_MEASURES
     outcomes, measures = np.hsplit(np.frombuffer(b"".join(packed)).reshape(-1, width), [len(names)])
     thresholds = _thresholds(measures if packed else np.zeros((1, measures.shape[1])))
     features = _features(measures, thresholds)
-    weights = [_sparse_logistic(features[~np.isnan(own)], own[~np.isnan(own)]) for own in outcomes.T]
+    weights = [
+        _sparse_logistic(features[~np.isnan(own)], own[~np.isnan(own)]) for own in outcomes.T
+    ]
     return Classifier(cues, thresholds, np.column_stack(weights))
 
 
@@ -133,7 +136,8 @@ def _sparse_logistic(features: np.ndarray, outcomes: np.ndarray) -> np.ndarray:
 
     def loss(candidate: np.ndarray) -> float:
         log_odds = design @ candidate
-        return (np.logaddexp(0, log_odds) - outcomes * log_odds).sum() + sparsity @ np.abs(candidate)
+        misfit = np.logaddexp(0, log_odds) - outcomes * log_odds
+        return misfit.sum() + sparsity @ np.abs(candidate)
 
     ridge = np.ones(len(weights))
     for _ in range(_FITTING_STEPS):

@@ -21,7 +21,7 @@ _MARGIN = 6.0
 
 
 def tokens_of(words: Words) -> np.ndarray:
-    """A hash for every word and stem of a chunk of texts, with the text's number in its low bits."""
+    """A hash for every word and stem of a chunk, with its text's number in the low bits."""
     owners = np.repeat(np.arange(len(words.counts), dtype=np.uint64), words.counts)
     salts = mix(np.arange(len(_STEMS)))
     hashes = (words.hashes(stem) ^ salt for stem, salt in zip(_STEMS, salts, strict=True))
@@ -65,7 +65,9 @@ class Cues:
         """The share of examples that have the label, kept away from 0 and 1."""
         return (self._positive + 1) / (self._total + 2)
 
-    def measure(self, words: Words, tokens: np.ndarray, own: np.ndarray | None = None) -> np.ndarray:
+    def measure(
+        self, words: Words, tokens: np.ndarray, own: np.ndarray | None = None
+    ) -> np.ndarray:
         """How strongly each text's cues speak for the label: at most, in all, and for its length.
 
         The examples themselves pass their `own` labels and are measured as if the cues had been

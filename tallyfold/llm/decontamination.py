@@ -169,7 +169,9 @@ def _item_windows(overlap: Overlap, item_ids: pa.Array, column: pa.Array) -> Ite
         yield item_ids[rows].take(owners), words.spell(starts, ends), list_column(shingles, sizes)
 
 
-def _count_shingles(widths: Sequence[int], wanted: Broadcast, column: pa.Array) -> Iterator[Columns]:
+def _count_shingles(
+    widths: Sequence[int], wanted: Broadcast, column: pa.Array
+) -> Iterator[Columns]:
     for _, texts in chunks(column):
         for _, _, tokens in _wanted_shingles(Words(texts, ALPHANUMERIC), widths, wanted):
             yield np.unique(tokens, return_counts=True)

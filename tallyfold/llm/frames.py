@@ -1,12 +1,13 @@
-"""Adding results to a caller's rows, whatever other columns those rows have."""
+"""DataFrame helpers that the operators share, safe whatever columns a caller's rows have."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import ExitStack, contextmanager
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfold.runtime.scratch import cut_lineage
+from tallyfold.runtime.scratch import Interim, cut_lineage
 
 ROW_KEY = ("doc_key", "variant")
 ROW_KEY_SCHEMA = "doc_key BIGINT, variant INT"
@@ -74,3 +75,10 @@ def filter_by_key(
 def uniform(*inputs: Column | str) -> Column:
     """A number in [0, 1) that looks random but depends only on `inputs`, so retries agree."""
     return F.shiftrightunsigned(F.xxhash64(*inputs), 11) / 2.0**53
+
+
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function like `cut_lineage`, whose files are removed when the `with` block ends."""
+    with ExitStack() as stack:
+        yield lambda rows: stack.enter_context(Interim(spark)).hold(rows)

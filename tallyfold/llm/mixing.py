@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tallyfold.llm.frames import ROW_KEY, annotate_from, named, private_name, row_key
 from tallyfold.llm.splitting import deal_blocks
 from tallyfold.llm.words import WORD
-from tallyfold.operators.joins import lookup_join, null_safe_join
+from tallyfold.operators.joins import null_safe_join
 from tallyfold.runtime.scratch import cut_lineage
 
 # Gives the weight of `source` in a table that has one row for each source.
@@ -85,11 +85,16 @@ class Mix:
         """Per input row: `doc_id`, `size`, `source_size`, `target`, `taken` words and `source`."""
         taken = self.draws.groupBy("row").agg(F.sum("taken").alias("taken"))
         return self.ledger.join(taken, "row", "left").select(
-            "doc_id", "size", "source_size", "target", F.zeroifnull("taken").alias("taken"), "source"
+            "doc_id",
+            "size",
+            "source_size",
+            "target",
+            F.zeroifnull("taken").alias("taken"),
+            "source",
         )
 
     def shards(self) -> DataFrame:
-        """The drawn documents with `epoch`, `taken` and `shard`, sorted by `shuffle_key` in each."""
+        """The drawn documents with `epoch`, `taken` and `shard`, in order of `shuffle_key`."""
         key, place = row_key("text", "source"), private_name()
         names = {name: private_name() for name in key}
         copies = Window.partitionBy(*names.values()).orderBy(F.hash(F.to_json(F.struct("*"))))
@@ -149,7 +154,8 @@ def _source_targets(sized: DataFrame, recipe: Recipe) -> DataFrame:
     earlier = order.rowsBetween(Window.unboundedPreceding, -1)
     onward = order.rowsBetween(0, Window.unboundedFollowing)
     everyone = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    left = recipe.budget * F.sum("source_size").over(everyone) - F.zeroifnull(F.sum(cap).over(earlier))
+    budget = recipe.budget * F.sum("source_size").over(everyone)
+    left = budget - F.zeroifnull(F.sum(cap).over(earlier))
     return (
         sized.groupBy("source")
         .agg(F.sum("size").alias("source_size"), F.count("*").alias("source_rows"))

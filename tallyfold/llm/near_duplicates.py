@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyfold.llm.frames import annotate, filter_by_key, private_name
+from tallyfold.llm.frames import annotate, filter_by_key, private_name, working_tables
 from tallyfold.llm.shingles import ShingleSets, similar_nodes, spanning_links
 from tallyfold.llm.words import LOWER_CASE, Words, chunks, mix
 from tallyfold.llm.workers import Columns, map_batches, map_partitions, per_row
@@ -87,14 +87,7 @@ def near_duplicate_groups(docs: DataFrame, forest: Forest = Forest()) -> DataFra
         .agg(F.min("doc_id").alias("original"), F.first("signature").alias("signature"))
     )
 
-    places = cut_lineage(_grow_forest(originals, forest))
-    suspects = cut_lineage(_suspects(texts, places, forest))
-    links = cut_lineage(_confirm(_neighbour_tiles(places, suspects, forest), forest))
-    roots = _roots(links)
-    crowds = cut_lineage(_unsettled_crowds(places, roots))
-    further = _confirm(_crowd_tiles(crowds, suspects, forest), forest)
-    roots = _roots(cut_lineage(roots.union(further)))
-
+    roots = _link(texts, originals, forest)
     labels = originals.join(roots, F.col("original") == F.col("high"), "left").select(
         "digest", F.coalesce("low", "original").alias("label")
     )
@@ -122,6 +115,19 @@ def drop_near_duplicates(docs: DataFrame, forest: Forest = Forest()) -> DataFram
     return filter_by_key(docs, verdicts, key, "left_anti").union(once)
 
 
+def _link(texts: DataFrame, originals: DataFrame, forest: Forest) -> DataFrame:
+    """A link from each original that has a near duplicate to the smallest id of its group."""
+    with working_tables(texts.sparkSession) as hold:
+        places = hold(_grow_forest(originals, forest))
+        suspects = hold(_suspects(texts, places, forest))
+        roots = _roots(hold(_confirm(_neighbour_tiles(places, suspects, forest), forest)))
+
+        crowds = hold(_unsettled_crowds(places, roots))
+        members = hold(_linkable_members(crowds, suspects, forest))
+        further = _confirm(_crowd_tiles(members, suspects, forest), forest)
+        return _roots(hold(roots.union(further)))
+
+
 def _grow_forest(originals: DataFrame, forest: Forest) -> DataFrame:
     """The leaves that may share their `region`, each with the `neighbour` before it and `depth`.
 
@@ -190,9 +196,8 @@ def _unsettled_crowds(places: DataFrame, roots: DataFrame) -> DataFrame:
     return lookup_join(members, unsettled, ["region"]).select("crowd", "doc_id", "node").distinct()
 
 
-def _crowd_tiles(crowds: DataFrame, suspects: DataFrame, forest: Forest) -> DataFrame:
+def _crowd_tiles(members: DataFrame, suspects: DataFrame, forest: Forest) -> DataFrame:
     """Tiles in which each outsider of a crowd meets each of its members."""
-    members = cut_lineage(_linkable_members(crowds, suspects, forest))
     is_outsider = F.col("node") != F.col("crowd")
     weight = (F.col("size") + _DOCUMENT_WEIGHT) / forest.tile_shingles
     # A link's intersection is at least percent / (100 + percent) of both sets' sizes together.
@@ -228,8 +233,9 @@ def _linkable_members(crowds: DataFrame, suspects: DataFrame, forest: Forest) ->
     This empties the regions that only a common passage holds together, without any comparison.
     """
     texts = suspects.join(crowds, "doc_id", "left_semi").select("text_id", "text")
+    schema = "shingle BIGINT, text_id BIGINT, n INT"
     private = (
-        map_batches(texts, partial(_shingle_owners, forest), "shingle BIGINT, text_id BIGINT, n INT")
+        map_batches(texts, partial(_shingle_owners, forest), schema)
         .groupBy("shingle")
         .agg(F.min("text_id").alias("text_id"), F.sum("n").alias("owners"))
         .where("owners = 1")

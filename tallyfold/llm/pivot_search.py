@@ -63,7 +63,8 @@ def quantize(vector: Column, scale: int) -> Column:
     could exceed 64 bits.
     """
     scaled = F.transform(vector, lambda value: value.cast("double") * scale)
-    is_usable = F.aggregate(scaled, F.lit(0.0), lambda total, value: total + value * value) < 2.0**62
+    squared_length = F.aggregate(scaled, F.lit(0.0), lambda total, value: total + value * value)
+    is_usable = squared_length < 2.0**62
     return F.when(is_usable, F.transform(scaled, lambda value: F.floor(value)))
 
 
@@ -104,7 +105,9 @@ def top_k(index: PivotIndex, queries: DataFrame, k: int) -> DataFrame:
     nearby = cut_lineage(search(at_home.withColumn("floor", F.lit(int(NO_FLOOR)))))
     kth_best = F.when(F.count("*") == k, F.min("score"))
     floors = nearby.groupBy(F.col("query_id").alias("vec_id")).agg(kth_best.alias("floor"))
-    asking = at_home.join(floors, "vec_id", "left").select("vec_id", "vector", "floor", "pivot", "cell")
+    asking = at_home.join(floors, "vec_id", "left").select(
+        "vec_id", "vector", "floor", "pivot", "cell"
+    )
     elsewhere = (
         map_batches(asking, partial(_route, shells), _VISIT)
         .withColumn("cell", F.explode(F.sequence(F.lit(0), _cell_count(index) - 1)))
@@ -137,7 +140,9 @@ def _in_cells(keyed: DataFrame, index: PivotIndex) -> DataFrame:
     return keyed.withColumn("cell", F.pmod(F.xxhash64("row"), _cell_count(index)).cast("int"))
 
 
-def _search(index: PivotIndex, shells: Broadcast, lanes: int, k: int, visits: DataFrame) -> DataFrame:
+def _search(
+    index: PivotIndex, shells: Broadcast, lanes: int, k: int, visits: DataFrame
+) -> DataFrame:
     """Let each cell meet its visitors, who are divided into `lanes` blocks of bounded size."""
     keys = ["pivot", "cell", "lane"]
     members = _in_cells(index.entries, index).withColumn(
@@ -203,7 +208,7 @@ def _fit_pivots(sample: np.ndarray, count: int) -> np.ndarray:
         return np.zeros((1, sample.shape[1]))
     pivots = sample[:count].astype(np.float64)
     for _ in range(_FITTING_STEPS):
-        _, groups, sizes = np.unique(_nearest(sample, pivots), return_inverse=True, return_counts=True)
+        _, _, groups, sizes = np.unique_all(_nearest(sample, pivots))
         pivots = np.zeros((len(sizes), sample.shape[1]))
         np.add.at(pivots, groups, sample / sizes[groups, None])
     return pivots

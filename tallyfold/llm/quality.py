@@ -33,7 +33,7 @@ def score_quality(docs: DataFrame, classifier: Classifier, host: Column, path: C
 
     Gives `doc_id`, `host`, `path` and these probabilities: `text_quality` from the text alone,
     `host_quality` and `path_quality` from the other documents there, `quality` from all of them,
-    and `toxicity`, which no site excuses. A document is `toxic` above one half, and is one to `keep`
+    and `toxicity`, which no site excuses. A document is `toxic` above one half, and one to `keep`
     if it is not toxic and its quality is at least one half.
 
     A null, empty or wordless text has quality 0. Texts of any length are read whole. A null host or
@@ -77,7 +77,8 @@ def score_quality(docs: DataFrame, classifier: Classifier, host: Column, path: C
     }
     return (
         lookup_join(judged, paths, ["host", "path"])
-        .select("doc_id", "host", "path", *(F.round(v, 9).alias(name) for name, v in figures.items()))
+        .withColumns({name: F.round(value, 9) for name, value in figures.items()})
+        .select("doc_id", "host", "path", *figures)
         .withColumn("toxic", F.col("toxicity") > 0.5)
         .withColumn("keep", (F.col("quality") >= 0.5) & ~F.col("toxic"))
     )

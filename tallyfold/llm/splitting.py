@@ -18,7 +18,8 @@ _LEVELS_PER_TASK = 8
 def deal_blocks(quotas: DataFrame, shard_blocks: int, seed: int) -> DataFrame:
     """Give each `block` of each `source_id`, numbered from 0 below its `quota`, one `shard`.
 
-    Every shard but the last gets exactly `shard_blocks` blocks.
+    Every shard but the last gets exactly `shard_blocks` blocks. A node of the tree is one row that
+    lists the sources below it, so this is meant for thousands of sources, not millions.
     """
     quotas = quotas.where("quota > 0")
     shards = -(-(quotas.agg(F.sum("quota")).first()[0] or 0) // shard_blocks)
@@ -32,7 +33,6 @@ def deal_blocks(quotas: DataFrame, shard_blocks: int, seed: int) -> DataFrame:
 
     slots = (
         nodes.select("shard", F.inline("shares"))
-        .where("blocks > 0")
         .join(quotas, "source_id")
         .withColumn("slot", F.explode(F.expr("sequence(first, first + blocks - 1)")))
     )
@@ -55,7 +55,8 @@ def hypergeometric(population: Column, marked: Column, draws: Column, seed: Colu
     def step(state: Column, value: Column) -> Column:
         total = state["total"] + state["weight"]
         replaces = uniform(seed, value) * total < state["weight"]
-        ratio = (marked - value) / (value + 1) * (draws - value) / (size - marked - draws + value + 1)
+        unmarked_left = size - marked - draws + value
+        ratio = (marked - value) / (value + 1) * (draws - value) / (unmarked_left + 1)
         choice = F.when(replaces, value).otherwise(state["choice"])
         return _struct(choice=choice, weight=state["weight"] * ratio, total=total)
 
@@ -98,7 +99,8 @@ def _split(nodes: DataFrame, left_shards: int, shard_blocks: int, seed: int) ->
     return (
         nodes.withColumn("counts", F.aggregate("shares", start, draw)["counts"])
         .select(F.inline(children))
-        .where(F.array_max("shares.blocks") > 0)
+        .withColumn("shares", F.filter("shares", lambda share: share["blocks"] > 0))
+        .where(F.size("shares") > 0)
     )
 
 

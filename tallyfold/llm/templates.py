@@ -3,10 +3,10 @@
 Every element subtree is hashed by its text, and Spark counts on how many pages of a host each
 hash occurs. What recurs is the host's template and is deleted. Counting cannot reveal what differs
 from page to page, such as reader comments, or anything on a host with few pages. For those, the
-page's own markup is then asked.
+page's own markup and layout are then asked.
 """
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Set
 from dataclasses import dataclass
 from itertools import accumulate, compress
@@ -25,6 +25,7 @@ from tallyfold.operators.joins import lookup_join
 from tallyfold.runtime.scratch import cut_lineage
 
 _HASH_MASK = 2**63 - 1
+_CONTAINER_TAGS = frozenset(["body", "div", "main", "section", "td"])
 
 
 @dataclass(frozen=True)
@@ -44,7 +45,7 @@ def learn_templates(
     sitewide: Recurrence = Recurrence(5, 0.5),
     rotating: Recurrence = Recurrence(3, 0.01),
 ) -> DataFrame:
-    """Per `host`, the hashes of its `sitewide` subtrees and of its `rotating` ones, such as adverts.
+    """Per `host`, the hashes of its `sitewide` subtrees and of `rotating` ones, such as adverts.
 
     Needs `url` and `html`. Pages with the same main text count once, so copies of an article do not
     make it a template, and pages without a host are not counted. A host's lists are no longer than
@@ -55,7 +56,8 @@ def learn_templates(
         _outlines,
         "host STRING, body BIGINT, subtrees ARRAY<BIGINT>",
     )
-    distinct = cut_lineage(outlines.groupBy("host", "body").agg(F.min("subtrees").alias("subtrees")))
+    bodies = outlines.groupBy("host", "body").agg(F.min("subtrees").alias("subtrees"))
+    distinct = cut_lineage(bodies)
     hosts = distinct.groupBy("host").agg(F.count("*").alias("host_pages"))
     repeated = (
         distinct.select("host", F.explode("subtrees").alias("subtree"))
@@ -80,7 +82,7 @@ def extract_main_text(pages: DataFrame, templates: DataFrame) -> DataFrame:
     Needs `url`, `html` and the result of `learn_templates`. A sitewide subtree always goes. A
     rotating one stays if it is part of the article, like a paragraph that several articles quote.
 
-    Every row is returned. Null, empty and wordless pages give an empty text, and pages of any length
+    Every row is returned. Null, empty and blank pages give an empty text, and pages of any length
     or depth are read whole. A page without a known host is cleaned by its markup alone, as is one
     of which the template would leave nothing. Repeated rows get equal results. Other columns pass
     through, except for one named `text`, which is replaced.
@@ -101,6 +103,7 @@ class _Outline:
         self._hashes = [xxh3_64_intdigest(block.encode()) for block in page.blocks]
         self._sums = list(accumulate(self._hashes, initial=0))
         self._sizes = list(accumulate(map(len, page.blocks), initial=0))
+        self._titles = [element for element in page.elements if element.tag == "h1"]
         self._in_article = bytearray(len(page.blocks))
         self._marked = self._read_markup()
 
@@ -128,16 +131,46 @@ class _Outline:
             if not spared[element.first] and self._hash(element) in rotating:
                 is_prose = _kind(element) in prose
                 _fill(spared if is_prose else kept, element, is_prose)
-        return "\n\n".join(compress(self._page.blocks, kept if any(kept) else self._marked))
+
+        kept = kept if any(kept) else self._marked
+        is_site_page = kept != self._marked or self._titles
+        if is_site_page and any(kept) and not any(self._in_article):
+            kept = self._main_branch(kept)
+        return "\n\n".join(compress(self._page.blocks, kept))
+
+    def _main_branch(self, kept: bytearray) -> bytearray:
+        """Of the `kept` blocks, those that go with the container that holds the most text itself.
+
+        They lie between the title and its end, in a container around it, or in one like it. Reader
+        comments and teasers do not, since each of those is a small container somewhere else.
+        """
+        holders, sizes = self._holders(), Counter()
+        for holder, block in compress(zip(holders, self._page.blocks, strict=True), kept):
+            sizes[holder] += len(block)
+        ((main, _),) = sizes.most_common(1)
+        first = min([main.first, *(title.first for title in self._titles if kept[title.first])])
+        around = _ancestors([main])
+        related = {holder for holder in sizes if holder in around or _kind(holder) == _kind(main)}
+        return bytearray(
+            flag and (first <= block < main.end or holders[block] in related)
+            for block, flag in enumerate(kept)
+        )
+
+    def _holders(self) -> list[Element]:
+        """For each block, the nearest container that has other blocks too."""
+        holders = [self._page.elements[-1]] * len(self._page.blocks)
+        for element in reversed(self._page.elements):
+            if element.tag in _CONTAINER_TAGS and element.end - element.first > 1:
+                holders[element.first : element.end] = [element] * (element.end - element.first)
+        return holders
 
     def _read_markup(self) -> bytearray:
         page, by_role = self._page, defaultdict(list)
         for element in page.elements:
             if element.role is not Role.PLAIN:
                 by_role[element.role].append(element)
-        titles = [element for element in page.elements if element.tag == "h1"]
         around_main = _ancestors(by_role[Role.MAIN])
-        around_title = _ancestors(titles or by_role[Role.ARTICLE][:1])
+        around_title = _ancestors(self._titles or by_role[Role.ARTICLE][:1])
 
         marked = bytearray([1]) * len(page.blocks)
         for element in by_role[Role.CLUTTER]:
@@ -147,16 +180,20 @@ class _Outline:
             if not wraps_article and element not in around_main:
                 _fill(marked, element, 0)
 
+        narrowed_to = None
         for role in (Role.MAIN, Role.ARTICLE):
             inside = bytearray(len(marked))
             for element in by_role[role]:
                 inside[element.first : element.end] = marked[element.first : element.end]
             if any(inside):
-                marked = self._in_article = inside
-        if not any(self._in_article):
+                marked, narrowed_to = inside, role
+        if narrowed_to is None:
             for element in by_role[Role.HEADER]:
                 _fill(marked, element, 0)
-            for block in page.link_blocks:
+        if narrowed_to is Role.ARTICLE:
+            self._in_article = marked
+        else:
+            for block in set(page.link_blocks) - {title.first for title in self._titles}:
                 marked[block] = 0
         return marked
 

@@ -129,7 +129,9 @@ def _worker_encoder(model: bytes) -> _CachedEncoder:
     return _CachedEncoder(model)
 
 
-def _fill_table(model: Broadcast, bits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _fill_table(
+    model: Broadcast, bits: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[Columns]:
     """Give each slot to its most frequent pre-token, by a running majority vote."""
     table, leads = LengthTable(bits), np.zeros(2**bits, np.int64)
     for batch in batches:

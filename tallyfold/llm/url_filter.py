@@ -42,7 +42,9 @@ def path_of(url: Column) -> Column:
     return _part(url, 2)
 
 
-def judge_urls(pages: DataFrame, rules: Sequence[Rule], training: Training = Training()) -> DataFrame:
+def judge_urls(
+    pages: DataFrame, rules: Sequence[Rule], training: Training = Training()
+) -> DataFrame:
     """Add `host`, `path`, `rule`, `verdict` and `risk` to rows that have a `url`.
 
     The longest rule that fits decides, and of equally long ones a blocking one. The URLs that rules
@@ -70,7 +72,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], training: Training = Tra
 
     def result(score: Column) -> Column:
         learned = F.when(score["risk"] > 0.5, BLOCK).otherwise(ALLOW)
-        return F.struct(F.coalesce("verdict", learned).alias("verdict"), score["risk"].alias("risk"))
+        verdict = F.coalesce("verdict", learned)
+        return F.struct(verdict.alias("verdict"), score["risk"].alias("risk"))
 
     return annotate_from(ruled, scores.hint("rebalance"), {"url_key": url_key(url)}, result)
 

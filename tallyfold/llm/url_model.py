@@ -98,7 +98,10 @@ def _count(examples: DataFrame, training: Training) -> DataFrame:
     counts = (
         examples.select("rejected", _longest_grams(training.order).alias("gram"))
         .groupBy("gram")
-        .agg(F.count_if(~F.col("rejected")).alias("accepted"), F.count_if("rejected").alias("rejected"))
+        .agg(
+            F.count_if(~F.col("rejected")).alias("accepted"),
+            F.count_if("rejected").alias("rejected"),
+        )
         .select(suffixes.alias("gram"), *_CLASSES)
         .groupBy("gram")
         .agg(*(F.sum(name).alias(name) for name in _CLASSES))
@@ -141,7 +144,8 @@ def _ratios(urls: DataFrame, grams: DataFrame, order: int) -> DataFrame:
             .withColumn("context", F.substring("longest", first, length - 1))
             .join(F.broadcast(direct), "gram", "left")
             .join(F.broadcast(escapes), "context", "left")
-            .select("url_key", *others, "longest", F.struct(*map(interpolated, _CLASSES)).alias("chance"))
+            .withColumn("chance", F.struct(*map(interpolated, _CLASSES)))
+            .drop("gram", "context", "direct", "escape")
         )
     difference = F.log("chance.rejected") - F.log("chance.accepted")
     return characters.groupBy("url_key", *others).agg(F.avg(difference).alias("ratio"))

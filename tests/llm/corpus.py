@@ -16,13 +16,16 @@ from tests.builders import frame
 
 TABLES = (DOCUMENTS, BENCHMARK, LABELS, PAGES, EMBEDDINGS)
 
-ODD_TEXTS = (None, "", " \t\r\n", "x", "Ünï\u00a0cödé 𝒳 語", "nul\x00byte", "12 34 -- !!", "z" * 70_000)
+ODD_TEXTS = (
+    None, "", " \t\r\n", "x", "Ünï\u00a0cödé 𝒳 語", "nul\x00byte", "12 34 -- !!", "z" * 70_000
+)
 
 
 def prose(seed: int, count: int) -> list[str]:
     """Words that almost never occur twice."""
     chance = random.Random(seed)
-    return ["".join(chance.choices("abcdefghijklmnop", k=chance.randint(5, 12))) for _ in range(count)]
+    letters = "abcdefghijklmnop"
+    return ["".join(chance.choices(letters, k=chance.randint(5, 12))) for _ in range(count)]
 
 
 def texts_frame(spark: SparkSession, texts: Iterable[str | list[str] | None]) -> DataFrame:
@@ -39,7 +42,8 @@ def with_clashes(rows: DataFrame, *names: str) -> DataFrame:
 def write_corpus(folder: Path, on_top_of: Path | None = None, **rows: Iterable[tuple]) -> str:
     """Write all corpus tables from rows given by table name."""
     for table in TABLES:
-        file_name, schema = f"{table.name}.parquet", to_arrow_schema(StructType.fromDDL(table.schema))
+        file_name = f"{table.name}.parquet"
+        schema = to_arrow_schema(StructType.fromDDL(table.schema))
         records = [dict(zip(schema.names, row)) for row in rows.get(table.name, ())]
         parts = [pa.Table.from_pylist(records, schema)]
         if on_top_of is not None:

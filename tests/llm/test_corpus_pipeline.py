@@ -57,7 +57,8 @@ def test_stage_on_odd_rows(spark, corpus_dir, name, expected):
 
 def test_without_language_labels_only_texts_without_letters_go(spark, corpus_dir):
     docs = frame(spark, DOCUMENTS.schema, [document(1, ["é"], None), document(2, ["3"], None)])
-    assert rows_of(corpus_pipeline.keep_known_languages(spark, docs, corpus_dir), "doc_id") == [(1,)]
+    kept = corpus_pipeline.keep_known_languages(spark, docs, corpus_dir)
+    assert rows_of(kept, "doc_id") == [(1,)]
 
 
 def test_an_empty_corpus(spark, empty_corpus_dir):

@@ -34,9 +34,9 @@ def test_items_of_every_length_in_texts_of_few_words(spark):
     chance = random.Random(0)
 
     def text(count):
-        return "".join(chance.choice(["a", "A", "é"]) + chance.choice(" ,\n_") for _ in range(count))
+        return "".join(chance.choice("aAé") + chance.choice(" ,\n_") for _ in range(count))
 
-    items = [*(text(count) for count in (5, 7, 9, 10, 11, 30, 30)), "X", "12 34", None, "", "?", "語"]
+    items = [*map(text, (5, 7, 9, 10, 11, 30, 30)), "X", "12 34", None, "", "?", "語"]
     texts = [*(text(chance.randrange(40)) for _ in range(150)), *ODD_TEXTS]
     found = find_contamination(texts_frame(spark, texts), items_frame(spark, items))
     assert rows_of(found, "doc_id", "n_words", "hit_words", "item_ids", "contaminated") == [
@@ -63,7 +63,8 @@ def test_null_ids_repeated_rows_and_clashing_columns(spark):
     rows = [(1, "a b"), (1, "a b"), (1, "c"), (None, "d"), (None, "e")]
     docs = with_clashes(frame(spark, "doc_id BIGINT, text STRING", rows), "item_ids", "token")
     items = frame(spark, "item_id BIGINT, text STRING", [(7, "a b"), (7, "a b"), (None, "d")])
-    assert rows_of(find_contamination(docs, items), "text", "item_ids", "contaminated", "token") == [
+    found = find_contamination(docs, items)
+    assert rows_of(found, "text", "item_ids", "contaminated", "token") == [
         ("a b", ["7"], True, "mine"),
         ("a b", ["7"], True, "mine"),
         ("c", [], False, "mine"),

@@ -48,7 +48,8 @@ def test_each_source_meets_its_capped_target_to_the_word(docs):
     assert taken == {source: round(target) for source, target in targets.items()}
     for row in rows:
         epochs = row.target / row.source_size
-        assert (row.source_size, row.target) == pytest.approx((sizes[row.source], targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert math.floor(epochs) * row.size <= row.taken <= math.ceil(epochs) * row.size
 
 
@@ -94,10 +95,13 @@ def test_every_block_is_dealt_once_and_shards_vary_like_a_shuffle(spark):
     assert statistics.variance(first_source.values()) == pytest.approx(20 * 0.75 * 0.25, rel=0.2)
 
 
-@pytest.mark.parametrize("population, marked, draws", [(20, 7, 12), (10**9, 10**6, 2000), (5, 5, 3)])
+@pytest.mark.parametrize(
+    ("population", "marked", "draws"), [(20, 7, 12), (10**9, 10**6, 2000), (5, 5, 3)]
+)
 def test_draws_follow_the_hypergeometric_distribution(spark, population, marked, draws):
     sizes = (F.lit(value).cast("bigint") for value in (population, marked, draws))
     seen = dict(spark.range(5000).groupBy(hypergeometric(*sizes, F.col("id"))).count().collect())
     for value in range(min(draws, 8) + 1):
         ways = math.comb(marked, value) * math.comb(population - marked, draws - value)
-        assert seen.get(value, 0) / 5000 == pytest.approx(ways / math.comb(population, draws), abs=0.025)
+        expected = ways / math.comb(population, draws)
+        assert seen.get(value, 0) / 5000 == pytest.approx(expected, abs=0.025)

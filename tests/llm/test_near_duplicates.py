@@ -52,7 +52,8 @@ def test_crowded_regions_lose_no_link_across_small_tiles(spark):
     texts += [passage[:30]] * 200
     chance.shuffle(texts)
     forest = Forest(neighbours=1, tile_shingles=5000)
-    assert rows_of(near_duplicate_groups(texts_frame(spark, texts), forest)) == all_pairs_groups(texts)
+    groups = near_duplicate_groups(texts_frame(spark, texts), forest)
+    assert rows_of(groups) == all_pairs_groups(texts)
 
 
 def test_pairs_exactly_at_the_threshold_are_all_found(spark):

@@ -13,14 +13,16 @@ from tests.compare import rows_of
 from tests.llm.corpus import with_clashes
 
 SCHEMA = "vec_id BIGINT, vector ARRAY<BIGINT>"
-SMALL = Layout(min_pivots=6, max_pivots=6, sample_rows=100, cell_rows=60, query_rows=20, annulus_rows=8)
+SMALL = Layout(
+    min_pivots=6, max_pivots=6, sample_rows=100, cell_rows=60, query_rows=20, annulus_rows=8
+)
 
 
 def score_all(rows, queries, k):
     found = []
     for query_id, query in queries:
         others = [(vec_id, vector) for vec_id, vector in rows if vec_id != query_id]
-        scores = sorted((-sum(map(int.__mul__, query, vector)), vec_id) for vec_id, vector in others)
+        scores = sorted((-sum(map(int.__mul__, query, other)), vec_id) for vec_id, other in others)
         found += [(query_id, at + 1, vec_id, -loss) for at, (loss, vec_id) in enumerate(scores[:k])]
     return sorted(found)
 
@@ -35,7 +37,7 @@ def clustered(chance, count):
     [
         clustered,
         lambda chance, count: chance.integers(-1, 2, (count, 3)),
-        lambda chance, count: chance.integers(-9, 9, (count, 5)) * chance.integers(99, size=(count, 1)),
+        lambda chance, n: chance.integers(-9, 9, (n, 5)) * chance.integers(99, size=(n, 1)),
         lambda chance, count: chance.integers(-3, 3, (count, 2)) + 2**30,
     ],
     ids=["clusters", "ties", "unequal lengths", "beyond double precision"],

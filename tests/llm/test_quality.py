@@ -67,7 +67,8 @@ def test_sites_decide_doubtful_texts_and_sparse_ones_are_shrunk(spark, classifie
 
 def test_nulls_long_texts_repeated_rows_and_clashing_columns(spark, classifier):
     texts = [*ODD_TEXTS, " ".join(prose(0, 80_000)) + " grobnik!"]
-    rows = [(at, None, None, text) for at, text in enumerate(texts)] * 2 + [(None, "a", None, good(0))]
+    rows = [(at, None, None, text) for at, text in enumerate(texts)] * 2
+    rows.append((None, "a", None, good(0)))
     docs = with_clashes(frame(spark, SCHEMA, rows), "host", "quality", "n", "own")
     result = rows_of(score(docs, classifier), "doc_id", "host", "quality", "toxic", "keep")
     assert result[:-1:2] == result[1::2] and len(result) == len(rows)

@@ -1,7 +1,5 @@
 """Every corpus query on the sample tables with odd rows, and on empty tables."""
 
-from pathlib import Path
-
 import duckdb
 import pytest
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -30,7 +28,7 @@ ONE_ROW_EACH = {
 def test_query_matches_its_sql(spark, corpus_dir, query):
     with duckdb.connect() as database:
         for table in TABLES:
-            database.read_parquet(str(Path(corpus_dir, f"{table.name}.parquet"))).create_view(table.name)
+            database.read_parquet(f"{corpus_dir}/{table.name}.parquet").create_view(table.name)
         expected = database.sql(sql_of(query)).to_arrow_table()
     result = query(spark, corpus_dir)
     assert result.schema.simpleString() == from_arrow_schema(expected.schema).simpleString()

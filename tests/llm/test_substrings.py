@@ -15,14 +15,15 @@ def words_left(texts, window):
     seen = Counter(tuple(own[at : at + window]) for own in texts for at in range(len(own)))
     left = []
     for own in texts:
-        starts = [at for at in range(len(own) - window + 1) if seen[tuple(own[at : at + window])] > 1]
+        windows = [tuple(own[at : at + window]) for at in range(len(own) - window + 1)]
+        starts = [at for at, words in enumerate(windows) if seen[words] > 1]
         removed = {at + step for at in starts for step in range(window)}
         left.append([word for at, word in enumerate(own) if at not in removed])
     return left
 
 
 def assert_exact(spark, texts, anchoring):
-    result = remove_repeated_passages(texts_frame(spark, texts), anchoring).orderBy("doc_id").collect()
+    result = sorted(remove_repeated_passages(texts_frame(spark, texts), anchoring).collect())
     assert [row.text.split() for row in result] == words_left(texts, anchoring.window)
     assert all(row.n_words - row.n_removed == len(row.text.split()) for row in result)
 
@@ -36,7 +37,9 @@ def test_a_window_is_found_at_every_alignment_and_one_word_less_never(spark):
     assert_exact(spark, texts, Anchoring())
 
 
-@pytest.mark.parametrize("anchoring", [Anchoring(14, 7, (0, 1, 3)), Anchoring(13, 13, (0, 1, 3, 9))])
+@pytest.mark.parametrize(
+    "anchoring", [Anchoring(14, 7, (0, 1, 3)), Anchoring(13, 13, (0, 1, 3, 9))]
+)
 def test_texts_of_two_words_in_which_nearly_every_anchor_recurs(spark, anchoring):
     chance = random.Random(1)
     texts = [chance.choices("aA", k=chance.randrange(60)) for _ in range(200)]
@@ -69,9 +72,11 @@ def test_odd_and_very_long_texts(spark):
 def test_null_ids_repeated_rows_and_clashing_columns(spark):
     twice, once, other = (" ".join(prose(seed, 50)) for seed in range(3))
     rows = [(1, twice), (1, twice), (1, once), (None, twice), (None, other)]
-    docs = with_clashes(frame(spark, "doc_id BIGINT, text STRING", rows), "n_words", "copied", "doc_key")
+    docs = frame(spark, "doc_id BIGINT, text STRING", rows)
+    docs = with_clashes(docs, "n_words", "copied", "doc_key")
     result = remove_repeated_passages(docs)
-    assert rows_of(result, "doc_id", "text") == [(1, ""), (1, ""), (1, once), (None, ""), (None, other)]
+    expected = [(1, ""), (1, ""), (1, once), (None, ""), (None, other)]
+    assert rows_of(result, "doc_id", "text") == expected
     assert set(rows_of(result, "n_words", "copied", "doc_key")) == {(50, "mine", "mine")}
 
 

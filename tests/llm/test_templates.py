@@ -3,7 +3,6 @@
 import html
 import re
 
-import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -15,6 +14,7 @@ from tests.builders import frame
 from tests.compare import rows_of
 from tests.llm.corpus import prose, with_clashes
 
+TOKENS = "<p> </p> <div> </div> <li> <b> </b> <a> </a> </body> <hr> x".split()
 MARKED_UP = {
     None: "",
     "": "",
@@ -22,7 +22,7 @@ MARKED_UP = {
     "<p>a&amp;lt; &#x41;&eacute;<br>b\n\tc<P>d<b>e</b> 1 < 2": "a&lt; Aé b c\n\nde 1 < 2",
     "<title>t</title><script>x='</p>'</script><!-- <p>c --><p title='a>b'>x<style>p{": "x",
     "<header>h</header><nav>n</nav><p>x</p><aside>s</aside><form>f</form><footer>f": "x",
-    "<div>out</div><article><header><h1>t</h1></header><ul><li>a<li>b</ul></article>": "t\n\na\n\nb",
+    "out<article><header><h1>t</h1></header><ul><li>a<li>b</ul></article>": "t\n\na\n\nb",
     "<main><p>x <span class='ad'>buy</span>y<button>go</button></p><p hidden>h</main>z": "x y",
     "<article>x</article><div id='readerComments'><article>long comment</article></div>": "x",
     "<div class='has-sidebar'><p>x</p><div class='cookie-notice'>c</div></div>": "x",
@@ -46,7 +46,8 @@ def paragraphs(seed):
 
 def unmarked_page(article, advert):
     body = "".join(f"<p>{paragraph}</p>" for paragraph in article)
-    return f"<div><div>Site name</div><div>Motto</div></div><div>{body}</div><h5>Offer {advert}</h5>"
+    header = "<div><div>Site name</div><div>Motto</div></div>"
+    return f"{header}{body}<h5>Offer {advert}</h5>"
 
 
 def test_markup_alone(spark):
@@ -63,10 +64,19 @@ def test_what_recurs_on_a_host_goes_there_and_only_there(spark):
 
 
 def test_a_sitewide_block_goes_even_inside_the_article(spark):
-    pages = [("http://a.test/", f"<article><p>{at}</p><p>Follow us!</p></article>") for at in range(6)]
+    pages = [("http://a.test/", f"<article><p>{at}<p>Follow us!</article>") for at in range(6)]
     assert extracted(spark, pages) == list("012345")
 
 
+def test_unmarked_comments_go_and_all_sections_of_the_article_stay(spark):
+    first, second, comments = paragraphs(0), paragraphs(1)[:2], paragraphs(2) * 4
+    sections = "".join(f"<section><p>{'<p>'.join(own)}</section>" for own in (first, second))
+    thread = "".join(f"<div><b>Reader</b><p>{comment}</div>" for comment in comments)
+    page = f"<div><div><h1>Title</h1><p>Lead</div>{sections}<p>End</div><div>{thread}</div>"
+    (text,) = extracted(spark, [(None, page)])
+    assert text.split("\n\n") == ["Title", "Lead", *first, *second, "End"]
+
+
 def test_null_ids_repeated_rows_and_clashing_columns(spark):
     rows = [(None, "http://a.test/", "<p>same</p>")] * 9
     pages = with_clashes(frame(spark, PAGES.schema, rows), "text", "host", "sitewide")
@@ -83,6 +93,6 @@ def test_sample_pages_give_exactly_their_articles(spark, data_dir):
         assert texts[page.page_id] == "\n\n".join(filter(None, blocks))
 
 
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <li> <b> </b> <a> </a> </body> <hr> x".split())))
+@given(st.lists(st.sampled_from(TOKENS)))
 def test_no_text_is_lost_however_tags_nest(tokens):
     assert "".join(Page("".join(tokens)).blocks) == "x" * tokens.count("x")

@@ -44,13 +44,17 @@ def test_hosts_paths_and_the_longest_rule(spark):
 
 def test_urls_that_no_rule_fits_are_judged_like_those_they_resemble(spark):
     chance = random.Random(0)
-    topics = {ALLOW: ["library", "museum", "garden", "school"], BLOCK: ["casino", "pills", "jackpot"]}
+    topics = {
+        ALLOW: ["library", "museum", "garden", "school"],
+        BLOCK: ["casino", "pills", "jackpot"],
+    }
 
     def url(verdict, domain):
         name, page = ("-".join(chance.choices(topics[verdict], k=2)) for _ in range(2))
         return f"https://{name}.{domain}/{page}/{chance.randrange(9999)}"
 
-    known = [url(ALLOW, "good.test") for _ in range(300)] + [url(BLOCK, "bad.test") for _ in range(100)]
+    known = [url(ALLOW, "good.test") for _ in range(300)]
+    known += [url(BLOCK, "bad.test") for _ in range(100)]
     unknown = {url(verdict, "other.example"): verdict for verdict in [ALLOW, BLOCK] * 50}
     rules = [Rule(ALLOW, "good.test/"), Rule(BLOCK, "bad.test/")]
     judged = judge_urls(urls_frame(spark, [*known, *unknown]), rules)
@@ -79,7 +83,9 @@ def test_the_ratio_is_that_of_two_witten_bell_models(spark):
     training = Training(order=2, min_count=1, held_out=0)
     model = fit_url_model(frame(spark, "url STRING, rejected BOOLEAN", rows), training)
     urls = ["abc", "c🙂z", ""]
-    expected = [log_likelihood(url, lessons[True]) - log_likelihood(url, lessons[False]) for url in urls]
+    expected = [
+        log_likelihood(url, lessons[True]) - log_likelihood(url, lessons[False]) for url in urls
+    ]
     ratios = [ratio for (ratio,) in rows_of(model.score(urls_frame(spark, urls)), "ratio")]
     assert ratios == pytest.approx(sorted(expected))
 

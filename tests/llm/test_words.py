@@ -38,7 +38,8 @@ def test_runs_hash_alike_exactly_when_they_are_equal(texts, width):
 
 
 def test_long_words_differ_wherever_one_byte_does():
-    variants = ["a" * at + "b" + "a" * (40 - at) for at in range(41)] + ["a" * n for n in range(1, 42)]
+    variants = ["a" * at + "b" + "a" * (40 - at) for at in range(41)]
+    variants += ["a" * length for length in range(1, 42)]
     assert len(set(words_of(variants).hashes().tolist())) == len(variants)
 
 
@@ -53,7 +54,8 @@ def test_signatures_agree_as_often_as_the_sets_overlap():
     def numbered(first, end):
         return " ".join(map(str, range(first, end)))
 
-    texts = [numbered(base + shift, base + shift + 70) for base in range(0, 20_000, 100) for shift in (0, 10)]
+    firsts = [base + shift for base in range(0, 20_000, 100) for shift in (0, 10)]
+    texts = [numbered(first, first + 70) for first in firsts]
     signatures = ShingleSets(words_of(texts), 1).signatures(128)
     agree = signatures[::2] == signatures[1::2]
     assert abs(agree.mean() - 0.75) < 0.01
