@@ -5,7 +5,7 @@ but the last return the columns of `documents`. Any other column is dropped, so
 a result. An empty table passes through every stage. The operators' docstrings say what becomes of
 ties and repeated rows.
 
-    spark-submit --conf spark.checkpoint.dir=hdfs:///scratch corpus_pipeline.py SOURCE_DIR OUTPUT_DIR
+    spark-submit --conf spark.checkpoint.dir=hdfs:///scratch corpus_pipeline.py SOURCE OUTPUT
 """
 
 import argparse
