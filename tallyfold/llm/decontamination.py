@@ -95,7 +95,7 @@ def _hits(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame:
     """The `hit_words` and `item_ids` of each text that has any."""
     items = benchmark.select(F.col("item_id").cast("string"), "text")
     schema = "item_id STRING, words ARRAY<BINARY>, shingles ARRAY<BIGINT>"
-    windows = map_batches(items, partial(_item_windows, overlap), schema)
+    windows = map_batches(items, partial(_item_windows, overlap), schema).distinct()
     windows = cut_lineage(windows.withColumn("window_id", F.monotonically_increasing_id()))
     width = F.least(F.size("words"), F.lit(overlap.shingle))
     widths = [row[0] for row in windows.select(width).distinct().collect()]
