@@ -6,17 +6,23 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyfold.functions.text import clock_minutes, has_token
-from tallyfold.operators.joins import lookup_join
+from tallyfold.operators.joins import lookup_join, salted_lookup_join
 
 
 def enrich_details(
-    details: DataFrame, headers: DataFrame, on: Sequence[str], header_cols: Sequence[str]
+    details: DataFrame,
+    headers: DataFrame,
+    on: Sequence[str],
+    header_cols: Sequence[str],
+    salted: bool = False,
 ) -> DataFrame:
     """Add `header_cols` to each detail row and drop details that have no header.
 
-    Repeated headers multiply their details; pass them through `dedup_first` to avoid that.
+    Repeated headers multiply their details; pass them through `dedup_first` to avoid that. Choose
+    `salted` where one header may have much of the details and those are cheap to read twice.
     """
-    return lookup_join(details, headers.select(*on, *header_cols), on)
+    join = salted_lookup_join if salted else lookup_join
+    return join(details, headers.select(*on, *header_cols), on)
 
 
 def dedup_first(

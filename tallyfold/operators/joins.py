@@ -20,6 +20,24 @@ def lookup_join(
     return rows.join(lookup.hint("rebalance"), list(on), how)
 
 
+def salted_lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An inner `lookup_join` that spreads hot keys itself, whatever the session's skew settings.
+
+    It costs a count of the keys. One that would fill several shuffle partitions is dealt over that
+    many. There are fewer such keys than partitions, which bounds their broadcast.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = rows.groupBy(*on).agg(F.count("*").alias("_rows"))
+    filled = F.floor(F.col("_rows") * partitions / counts.select(F.sum("_rows")).scalar())
+    hot = F.broadcast(counts.select(*on, filled.alias("_salts")).where("_salts > 1"))
+
+    salts = F.coalesce("_salts", F.lit(1))
+    own_salt, every_salt = F.pmod(F.xxhash64(*rows.columns), salts), F.sequence(F.lit(0), salts - 1)
+    dealt = rows.join(hot, list(on), "left").select(*rows.columns, own_salt.alias("_salt"))
+    copied = lookup.join(hot, list(on), "left").withColumn("_salt", F.explode(every_salt))
+    return dealt.join(copied, [*on, "_salt"]).drop("_salt", "_salts")
+
+
 def per_period(df: DataFrame, period: str, value: Column) -> Column:
     """Look up, by a row's own `period`, the aggregate `value` that `df` has for that period.
 

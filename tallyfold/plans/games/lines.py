@@ -27,8 +27,8 @@ def surviving_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def dated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every delivered line that has a header, with its game's date, season and teams."""
-    headers = first_headers(GAMES.read(spark, source_dir))
-    return enrich_details(raw_lines(spark, source_dir), headers, GAME, headers.drop(*GAME).columns)
+    lines, headers = raw_lines(spark, source_dir), first_headers(GAMES.read(spark, source_dir))
+    return enrich_details(lines, headers, GAME, headers.drop(*GAME).columns, salted=True)
 
 
 def line_venues(spark: SparkSession, source_dir: str) -> DataFrame:

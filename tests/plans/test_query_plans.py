@@ -125,6 +125,17 @@ def test_a_hot_key_in_a_lookup_join_is_split_over_tasks(spark, configure):
     assert "skew=true" in executed_plan(joined)
 
 
+def test_a_salted_lookup_spreads_a_hot_key_without_adaptive_execution(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.enabled", False)
+    configure("spark.sql.shuffle.partitions", 32)
+    details = spark.range(30_000).selectExpr("id", "if(id % 3 = 0, 0, id % 1000) AS game")
+    headers = spark.range(1000).selectExpr("id AS game", "id * 2 AS day")
+    joined = enrich_details(details, headers, ["game"], ["day"], salted=True)
+    assert rows_of(joined) == rows_of(details.join(headers, "game"))
+    assert max(size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()) < 5000
+
+
 def test_a_bucketed_snapshot_is_stepped_and_checked_in_place(spark, awkward_dir, warehouse_dir):
     datelists.user_datelist_bucketed_load(spark, awkward_dir, warehouse_dir, jan(20), buckets=4)
     table = BucketedTable(Warehouse(spark, warehouse_dir), USERS_CUMULATED, USER, 4)
