@@ -50,11 +50,12 @@ def user_erasure(
     warehouse_dir: str | None = None,
     requested_by: date = date(2023, 2, 28),
 ) -> DataFrame:
-    """Remove the users who asked by `requested_by` from all stored date lists, bitmaps and arrays.
+    """Remove the users who asked by `requested_by` from the stored date lists, bitmaps and arrays.
 
     Returns what was removed and kept, per table and period. Each table changes in one step, so a
     stop loses nobody else's rows and a rerun finishes the work. The three main tables are first
-    built if they are missing. The sources are not touched, so a rebuild brings the users back.
+    built if they are missing. The sources, `typed_events` and the tables of streams are not
+    touched, so a rebuild or a new hit brings a user back until the job runs again.
 
     Replaced files that this run wrote itself are deleted. Those of earlier runs still hold the
     users: the job logs their folders, and the erasure is complete once you have deleted them.
