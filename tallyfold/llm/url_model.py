@@ -54,7 +54,7 @@ class UrlModel:
 
     def score(self, urls: DataFrame) -> DataFrame:
         """Per distinct `url`: its `url_key`, `ratio` and `risk`, the probability of rejection."""
-        ratios = _ratios(urls.select("url").distinct(), self.grams, self.order)
+        ratios = _ratios(urls.select("url"), self.grams, self.order)
         log_odds = self.slope * F.col("ratio") + self.intercept
         return ratios.withColumn("risk", 1 / (1 + F.exp(-log_odds)))
 
@@ -129,7 +129,10 @@ def _ratios(urls: DataFrame, grams: DataFrame, order: int) -> DataFrame:
     )
     others = [name for name in urls.columns if name != "url"]
     unseen = F.struct(*(F.lit(_UNSEEN_PROBABILITY).alias(name) for name in _CLASSES))
-    characters = urls.withColumn("url_key", url_key(F.col("url"))).select(
+    # Spark would size the tasks by the URLs, each of which is about to become dozens of rows.
+    tasks = int(urls.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    urls = urls.distinct().withColumn("url_key", url_key(F.col("url")))
+    characters = urls.repartition(tasks, "url_key").select(
         "url_key", *others, _longest_grams(order).alias("longest"), unseen.alias("chance")
     )
 
