@@ -30,7 +30,8 @@ def find_jobs() -> dict[str, Job]:
             for name, function in inspect.getmembers(module, inspect.isfunction):
                 parameters = inspect.signature(function).parameters.values()
                 required = [p.name for p in parameters if p.default is p.empty]
-                if required == ["spark", "source_dir"] and not name.startswith("_"):
+                is_public = function.__module__ == found.name and not name.startswith("_")
+                if is_public and required == ["spark", "source_dir"]:
                     jobs[name] = function
     return dict(sorted(jobs.items()))
 

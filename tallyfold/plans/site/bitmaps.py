@@ -20,15 +20,9 @@ from tallyfold.operators.bitmap import (
 )
 from tallyfold.operators.datelist import dated_events, datelist_snapshot
 from tallyfold.plans.site.datelists import current_datelists, stored_snapshot
-from tallyfold.plans.site.model import (
-    EVENT_DAY,
-    FIRST_DAY,
-    REPORT_DAY,
-    USER,
-    USERS_CUMULATED,
-    read_hits,
-)
+from tallyfold.plans.site.model import FIRST_DAY, REPORT_DAY, USER, USERS_CUMULATED
 from tallyfold.sources.coverage import CoverageGap
+from tallyfold.sources.hits import EVENT_DAY, read_hits
 from tallyfold.sources.spec import TableSpec
 from tallyfold.sources.warehouse import Warehouse
 

@@ -17,18 +17,17 @@ from tallyfold.operators.datelist import (
     merge_datelists,
 )
 from tallyfold.plans.site.model import (
-    EVENT_DAY,
     EVENT_TIME,
     FIRST_DAY,
     LAST_DAY,
     REPORT_DAY,
     USER,
     USERS_CUMULATED,
-    read_hits,
 )
 from tallyfold.plans.site.text_events import parse_text_events
 from tallyfold.sources.buckets import BucketedTable, buckets_for
 from tallyfold.sources.coverage import Coverage
+from tallyfold.sources.hits import EVENT_DAY, read_hits
 from tallyfold.sources.raw import TEXT_EVENTS
 from tallyfold.sources.warehouse import MissingTable, Table, Warehouse
 

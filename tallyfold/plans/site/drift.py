@@ -11,14 +11,8 @@ from tallyfold.operators.datelist import dated_events
 from tallyfold.operators.metric_arrays import metric_array_to_days
 from tallyfold.plans.site.datelists import stored_snapshot
 from tallyfold.plans.site.metrics import stored_hit_arrays
-from tallyfold.plans.site.model import (
-    EVENT_DAY,
-    FIRST_DAY,
-    LAST_DAY,
-    USER,
-    USERS_CUMULATED,
-    read_hits,
-)
+from tallyfold.plans.site.model import FIRST_DAY, LAST_DAY, USER, USERS_CUMULATED
+from tallyfold.sources.hits import EVENT_DAY, read_hits
 from tallyfold.sources.warehouse import Warehouse
 
 

@@ -14,15 +14,7 @@ from tallyfold.plans.site.bitmaps import USER_BITMAP_BLOCKS, USER_BITMAPS
 from tallyfold.plans.site.datelists import load_snapshots
 from tallyfold.plans.site.expiry import USERS_RECENT
 from tallyfold.plans.site.metrics import hit_arrays
-from tallyfold.plans.site.model import (
-    ARRAY_METRICS,
-    EVENT_DAY,
-    FIRST_DAY,
-    LAST_DAY,
-    USER,
-    USERS_CUMULATED,
-    read_hits,
-)
+from tallyfold.plans.site.model import ARRAY_METRICS, FIRST_DAY, LAST_DAY, USER, USERS_CUMULATED
 from tallyfold.plans.site.wide_ids import (
     WIDE_ARRAY_METRICS,
     WIDE_USER_BITMAPS,
@@ -30,6 +22,7 @@ from tallyfold.plans.site.wide_ids import (
 )
 from tallyfold.runtime.scratch import Interim, cut_lineage
 from tallyfold.sources.buckets import BucketedTable
+from tallyfold.sources.hits import EVENT_DAY, read_hits
 from tallyfold.sources.raw import ERASURE_REQUESTS
 from tallyfold.sources.warehouse import Table, Warehouse
 

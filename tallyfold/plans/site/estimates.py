@@ -16,7 +16,8 @@ from tallyfold.operators.sketches import (
     monthly_sketches,
 )
 from tallyfold.plans.site.metrics import user_daily_hits
-from tallyfold.plans.site.model import EVENT_DAY, USER, read_hits
+from tallyfold.plans.site.model import USER
+from tallyfold.sources.hits import EVENT_DAY, read_hits
 from tallyfold.sources.spec import TableSpec
 from tallyfold.sources.warehouse import Warehouse
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tallyfold.functions.bits import WIDTH
 from tallyfold.functions.dates import ONE_DAY, day_range, union_dates
 from tallyfold.operators.datelist import datelist_expire, datelist_snapshot, datelist_step
-from tallyfold.plans.site.model import EVENT_DAY, USER, read_hits
+from tallyfold.plans.site.model import USER
+from tallyfold.sources.hits import EVENT_DAY, read_hits
 from tallyfold.sources.spec import TableSpec
 from tallyfold.sources.warehouse import Warehouse
 

@@ -20,16 +20,15 @@ from tallyfold.plans.site.datelists import load_snapshots
 from tallyfold.plans.site.metrics import hit_arrays, loaded_days
 from tallyfold.plans.site.model import (
     ARRAY_METRICS,
-    EVENT_DAY,
     FIRST_DAY,
     LAST_DAY,
     SITE_HITS,
     USER,
     USERS_CUMULATED,
-    read_hits,
 )
 from tallyfold.runtime.scratch import cut_lineage
 from tallyfold.sources.coverage import Coverage
+from tallyfold.sources.hits import EVENT_DAY, read_hits
 from tallyfold.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)

@@ -23,16 +23,9 @@ from tallyfold.operators.metric_arrays import (
 )
 from tallyfold.operators.profiling import array_length_histogram
 from tallyfold.operators.selection import top_rows
-from tallyfold.plans.site.model import (
-    ARRAY_METRICS,
-    EVENT_DAY,
-    FIRST_DAY,
-    LAST_DAY,
-    SITE_HITS,
-    USER,
-    read_hits,
-)
+from tallyfold.plans.site.model import ARRAY_METRICS, FIRST_DAY, LAST_DAY, SITE_HITS, USER
 from tallyfold.sources.coverage import Coverage, CoverageGap
+from tallyfold.sources.hits import EVENT_DAY, read_hits
 from tallyfold.sources.warehouse import Table, Warehouse
 
 

@@ -2,15 +2,10 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from tallyfold.sources.raw import SITE_EVENTS
 from tallyfold.sources.spec import TableSpec
 
 USER = ("user_id",)
 EVENT_TIME = "event_time"
-EVENT_DAY = "activity_date"
 SITE_HITS = "site_hits"
 
 FIRST_DAY = date(2023, 1, 2)
@@ -30,14 +25,3 @@ ARRAY_METRICS = TableSpec(
     key=("user_id", "month_start", "metric_name"),
     partition_by=("metric_name", "month_start"),
 )
-
-
-def read_hits(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The hit log with `EVENT_DAY`, which is its partition column if it is laid out by day."""
-    events = SITE_EVENTS.read(spark, source_dir)
-    return events if EVENT_DAY in events.columns else with_event_day(events)
-
-
-def with_event_day(events: DataFrame) -> DataFrame:
-    """Add the day on which each hit happened."""
-    return events.withColumn(EVENT_DAY, F.to_date(EVENT_TIME))

@@ -14,17 +14,10 @@ from tallyfold.operators.metric_arrays import (
 )
 from tallyfold.operators.selection import periods_in
 from tallyfold.plans.site.metrics import loaded_days
-from tallyfold.plans.site.model import (
-    ARRAY_METRICS,
-    EVENT_DAY,
-    FIRST_DAY,
-    SITE_HITS,
-    USER,
-    USERS_CUMULATED,
-    read_hits,
-)
+from tallyfold.plans.site.model import ARRAY_METRICS, FIRST_DAY, SITE_HITS, USER, USERS_CUMULATED
 from tallyfold.runtime.scratch import Interim
 from tallyfold.sources.coverage import Coverage, CoverageGap
+from tallyfold.sources.hits import EVENT_DAY, read_hits
 from tallyfold.sources.warehouse import Table, Warehouse
 
 NIGHT = date(2023, 2, 2)

@@ -30,15 +30,9 @@ from tallyfold.operators.metric_arrays import (
     sum_metric_arrays,
 )
 from tallyfold.operators.profiling import array_length_histogram, first_last_seen
-from tallyfold.plans.site.model import (
-    EVENT_DAY,
-    EVENT_TIME,
-    FIRST_DAY,
-    LAST_DAY,
-    REPORT_DAY,
-    read_hits,
-)
+from tallyfold.plans.site.model import EVENT_TIME, FIRST_DAY, LAST_DAY, REPORT_DAY
 from tallyfold.runtime.scratch import cut_lineage
+from tallyfold.sources.hits import EVENT_DAY, read_hits
 
 PAGE = ("host", "url")
 PAGE_HITS = "page_hits"

@@ -13,15 +13,13 @@ from tallyfold.plans.site.datelists import load_night
 from tallyfold.plans.site.metrics import seed_hit_arrays, upsert_hits
 from tallyfold.plans.site.model import (
     ARRAY_METRICS,
-    EVENT_DAY,
     FIRST_DAY,
     LAST_DAY,
     SITE_HITS,
     USERS_CUMULATED,
-    read_hits,
-    with_event_day,
 )
 from tallyfold.plans.site.text_events import TYPED_EVENTS, text_event_load
+from tallyfold.sources.hits import EVENT_DAY, read_hits, with_event_day
 from tallyfold.sources.spec import TableSpec
 from tallyfold.sources.warehouse import Warehouse
 

@@ -10,8 +10,9 @@ from tallyfold.operators.datelist import active_dates, dated_events
 from tallyfold.operators.engagement import activity_lapses
 from tallyfold.operators.selection import periods_in
 from tallyfold.plans.site.metrics import hit_arrays
-from tallyfold.plans.site.model import ARRAY_METRICS, EVENT_DAY, EVENT_TIME, USER, with_event_day
+from tallyfold.plans.site.model import ARRAY_METRICS, EVENT_TIME, USER
 from tallyfold.runtime.scratch import Interim
+from tallyfold.sources.hits import EVENT_DAY, with_event_day
 from tallyfold.sources.raw import SITE_EVENTS
 from tallyfold.sources.spec import TableSpec
 from tallyfold.sources.warehouse import Warehouse

@@ -19,8 +19,9 @@ from tallyfold.plans.players.history import scoring_ranges
 from tallyfold.plans.players.model import PLAYERS_SCD
 from tallyfold.plans.site import bitmaps, datelists, engagement, layout, metrics
 from tallyfold.plans.site.late_events import recount_late_days
-from tallyfold.plans.site.model import EVENT_DAY, EVENT_TIME, USER, USERS_CUMULATED, read_hits
+from tallyfold.plans.site.model import EVENT_TIME, USER, USERS_CUMULATED
 from tallyfold.sources.buckets import BucketedTable
+from tallyfold.sources.hits import EVENT_DAY, read_hits
 from tallyfold.sources.raw import GAME_DETAILS, PLAYER_SEASONS, SITE_EVENTS
 from tallyfold.sources.warehouse import Warehouse
 from tests.builders import jan
