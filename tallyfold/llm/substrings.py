@@ -11,7 +11,7 @@ Only where contexts differ, at the ends of a copy, are the windows around the an
 by one. Occurrences are compared through their group, never in pairs, and by 128 bits of hash.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -43,9 +43,13 @@ from tallyfold.runtime.scratch import cut_lineage
 
 _OCCURRENCE = f"""{ROW_KEY_SCHEMA}, position INT, fingerprint BIGINT, context BIGINT,
     copied BOOLEAN, contested BOOLEAN"""
+_OCCURRENCES_AT_ONCE = 2**18
 _RESULT = """text STRING, n_words BIGINT, n_removed BIGINT,
     removed_spans ARRAY<STRUCT<start: INT, end: INT>>"""
 
+# The row, word position, fingerprint and context of some anchors or windows.
+_Found = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class Anchoring:
@@ -97,7 +101,7 @@ def remove_repeated_passages(docs: DataFrame, anchoring: Anchoring = Anchoring()
 
 def _shared_anchors(texts: DataFrame, anchoring: Anchoring) -> DataFrame:
     """Per text, the anchors whose context is `copied`, and those `contested` by another context."""
-    occurrences = map_batches(texts, partial(_anchors, anchoring), _OCCURRENCE)
+    occurrences = map_batches(texts, partial(_occurrences, _anchors, anchoring), _OCCURRENCE)
     group = Window.partitionBy("fingerprint")
     differs = F.min("context").over(group) != F.max("context").over(group)
     contested = differs | F.max("contested").over(group)
@@ -124,9 +128,8 @@ def _extend(docs: DataFrame, anchors: DataFrame, anchoring: Anchoring) -> DataFr
     contested = anchors.where(F.size("contested") > 0).drop("copied")
     tasks = annotate_from(docs, contested, row_key("text"), task, "inner")
     tasks = tasks.toDF(*(private_name() for _ in tasks.columns))
-    occurrences = map_batches(
-        tasks, lambda *columns: _windows(anchoring, *columns[-1].flatten()), _OCCURRENCE
-    )
+    find = partial(_occurrences, _windows, anchoring)
+    occurrences = map_batches(tasks, lambda *columns: find(*columns[-1].flatten()), _OCCURRENCE)
     copies = F.count("*").over(Window.partitionBy("fingerprint", "context"))
     return (
         occurrences.withColumn("copied", F.col("copied") | (copies > 1))
@@ -136,11 +139,27 @@ def _extend(docs: DataFrame, anchors: DataFrame, anchoring: Anchoring) -> DataFr
     )
 
 
-def _anchors(
-    anchoring: Anchoring, doc_keys: pa.Array, variants: pa.Array, column: pa.Array
+def _occurrences(
+    find: Callable[..., Iterator[_Found]],
+    anchoring: Anchoring,
+    doc_keys: pa.Array,
+    variants: pa.Array,
+    *columns: pa.Array,
 ) -> Iterator[Columns]:
+    """What `find` gives for one batch, combined a bounded number at a time."""
+    parts, size = [], 0
+    for part in find(anchoring, *columns):
+        parts.append(part)
+        size += len(part[0])
+        if size >= _OCCURRENCES_AT_ONCE:
+            yield _combine(doc_keys, variants, parts)
+            parts, size = [], 0
+    if size:
+        yield _combine(doc_keys, variants, parts)
+
+
+def _anchors(anchoring: Anchoring, column: pa.Array) -> Iterator[_Found]:
     in_cover = np.isin(np.arange(anchoring.period), np.mod(anchoring.cover, anchoring.period))
-    parts = []
     for rows, texts in chunks(column):
         words = Words(texts, AS_WRITTEN)
         hasher = RunHasher(words.hashes())
@@ -152,36 +171,25 @@ def _anchors(
         first, end = _context(anchoring, words, owners, positions)
         contexts = hasher(first, end) + mix(starts - first)
         fingerprints = hasher(starts, starts + anchoring.anchor)
-        parts.append((owners + rows.start, positions, fingerprints, contexts))
-    yield from _combine(doc_keys, variants, parts)
+        yield owners + rows.start, positions, fingerprints, contexts
 
 
-def _windows(
-    anchoring: Anchoring,
-    doc_keys: pa.Array,
-    variants: pa.Array,
-    column: pa.Array,
-    contested: pa.ListArray,
-) -> Iterator[Columns]:
-    parts = []
+def _windows(anchoring: Anchoring, column: pa.Array, contested: pa.ListArray) -> Iterator[_Found]:
     for rows, texts in chunks(column):
         words = Words(texts, AS_WRITTEN)
         first, end = _context(anchoring, words, *_unnest(contested[rows]))
         starts = np.flatnonzero(covered(len(words), first, end - anchoring.window + 1))
         owners, hashes = words.owners(starts), words.hashes()
         halves = (RunHasher(hashes, family)(starts, starts + anchoring.window) for family in (0, 1))
-        parts.append((owners + rows.start, starts - words.firsts[owners], *halves))
-    yield from _combine(doc_keys, variants, parts)
+        yield owners + rows.start, starts - words.firsts[owners], *halves
 
 
-def _combine(doc_keys: pa.Array, variants: pa.Array, parts: list[tuple]) -> Iterator[Columns]:
-    """Compare the occurrences of one batch, so that only one of each meets other batches.
+def _combine(doc_keys: pa.Array, variants: pa.Array, parts: list[_Found]) -> Columns:
+    """Compare the occurrences at hand, so that only one of each meets those of other texts.
 
     The others already have their verdict. Their fingerprints are salted, which spreads a passage
     that is everywhere over all partitions.
     """
-    if not parts:
-        return
     owners, positions, fingerprints, contexts = map(np.concatenate, zip(*parts, strict=True))
     order = np.argsort(fingerprints)
     groups = run_starts(fingerprints[order])
@@ -195,7 +203,7 @@ def _combine(doc_keys: pa.Array, variants: pa.Array, parts: list[tuple]) -> Iter
     follows[np.minimum.reduceat(order, groups)] = False
     keys = doc_keys.to_numpy()[owners]
     fingerprints[follows] += mix(mix(keys[follows]) + (positions[follows] + 1).astype(np.uint64))
-    yield keys, variants.to_numpy()[owners], positions, fingerprints, contexts, copied, contested
+    return keys, variants.to_numpy()[owners], positions, fingerprints, contexts, copied, contested
 
 
 def _cut(
