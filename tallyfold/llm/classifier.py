@@ -25,7 +25,9 @@ _KIND_TABLE = bytes.maketrans(
 _SHAPE_MEASURES = len(_KINDS) + 5
 _THRESHOLDS = 23
 _FITTING_STEPS = 25
+_STEPS_WITH_ALL_FEATURES = 6
 _SPARSITY = 1.0
+_NEGLIGIBLE = 0.01
 
 
 @dataclass(frozen=True)
@@ -130,21 +132,36 @@ def _features(measures: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
 
 
 def _sparse_logistic(features: np.ndarray, outcomes: np.ndarray) -> np.ndarray:
-    """Weights under an L1 penalty, by Newton steps on a ridge that is reweighted each time."""
-    design, weights = features.astype(np.float64), np.zeros(features.shape[1])
+    """Weights under an L1 penalty, by Newton steps on a ridge that is reweighted each time.
+
+    A feature whose weight has vanished is left out of the later steps.
+    """
+    weights, ridge = np.zeros(features.shape[1]), np.ones(features.shape[1])
     sparsity = np.append(np.full(len(weights) - 1, _SPARSITY), _SPARSITY / 10)
+    for number in range(_FITTING_STEPS):
+        active = (np.abs(weights) > _NEGLIGIBLE) | (number < _STEPS_WITH_ALL_FEATURES)
+        active[-1] = True
+        design = features[:, active].astype(np.float32)
+        moved = _newton_step(design, outcomes, weights[active], ridge[active], sparsity[active])
+        weights[active], weights[~active] = moved, 0
+        ridge = sparsity / (np.abs(weights) + _NEGLIGIBLE)
+    return weights
 
+
+def _newton_step(
+    design: np.ndarray,
+    outcomes: np.ndarray,
+    weights: np.ndarray,
+    ridge: np.ndarray,
+    sparsity: np.ndarray,
+) -> np.ndarray:
     def loss(candidate: np.ndarray) -> float:
-        log_odds = design @ candidate
+        log_odds = design @ candidate.astype(np.float32)
         misfit = np.logaddexp(0, log_odds) - outcomes * log_odds
         return misfit.sum() + sparsity @ np.abs(candidate)
 
-    ridge = np.ones(len(weights))
-    for _ in range(_FITTING_STEPS):
-        chances = (1 + np.tanh(design @ weights / 2)) / 2
-        scaled = design * np.sqrt(chances * (1 - chances))[:, None]
-        gradient = design.T @ (outcomes - chances) - ridge * weights
-        step = np.linalg.solve(scaled.T @ scaled + np.diag(ridge), gradient)
-        weights = min((weights + length * step for length in (2, 1, 0.5, 0.1)), key=loss)
-        ridge = sparsity / (np.abs(weights) + 0.01)
-    return weights
+    chances = (1 + np.tanh(design @ weights.astype(np.float32) / 2)) / 2
+    scaled = design * np.sqrt(chances * (1 - chances))[:, None]
+    gradient = design.T @ (outcomes - chances).astype(np.float32) - ridge * weights
+    step = np.linalg.solve(scaled.T @ scaled + np.diag(ridge), gradient)
+    return min((weights + length * step for length in (2, 1, 0.5, 0.1)), key=loss)
