@@ -54,6 +54,8 @@ _CLUTTER_WORDS = frozenset(
 )
 # A class name with one of these words describes its element, as in `has-sidebar` or `tag-social`.
 _DESCRIBING_WORDS = frozenset("category has no tag with without".split())
+# With one of these, a header is that of the article and not of the site.
+_ARTICLE_WORDS = frozenset("article entry post story".split())
 
 
 class Role(Enum):
@@ -95,6 +97,7 @@ class Page:
         self.elements: list[Element] = []
         self._pieces: list[str] = []
         self._linked: set[int] = set()
+        self._line_is_blank = False
         # Each open element, with the depth of the nearest block and the pieces that came before it.
         self._open = [(Element("body", "", Role.PLAIN, None, 0), 0, 0)]
         self._depths = defaultdict(list)
@@ -114,6 +117,14 @@ class Page:
         if self._depths["a"]:
             self._linked.add(len(self._pieces))
         self._pieces.append(unescape(text))
+        self._line_is_blank = self._line_is_blank and text.isspace()
+
+    def _break_line(self) -> None:
+        """One break is white space, and two in a row end the block."""
+        if self._line_is_blank:
+            self._end_block()
+        self._pieces.append(" ")
+        self._line_is_blank = True
 
     def _start_tag(self, tag: str, attributes: str) -> None:
         is_block = tag in _BLOCK_TAGS
@@ -123,7 +134,7 @@ class Page:
                 self._close_from(self._open[-1][1])
             self._end_block()
         if tag == "br":
-            self._pieces.append(" ")
+            self._break_line()
         elif tag not in _VOID_TAGS and (is_block or tag == "a" or not attributes.endswith("/")):
             depth, (parent, block_depth, _) = len(self._open), self._open[-1]
             element = Element(tag, *_describe(tag, attributes), parent, len(self.blocks))
@@ -191,4 +202,5 @@ def _describe(tag: str, attributes: str) -> tuple[str, Role]:
         return classes, Role.SUSPECT
     if "article" in (tag, aria_role):
         return classes, Role.ARTICLE
-    return classes, Role.HEADER if "header" in (tag, *words) else Role.PLAIN
+    is_site_header = "header" in (tag, *words) and not words & _ARTICLE_WORDS
+    return classes, Role.HEADER if is_site_header else Role.PLAIN

@@ -80,7 +80,7 @@ def extract_main_text(pages: DataFrame, templates: DataFrame) -> DataFrame:
     """Add `text`: the blocks of `html` that are left, in page order and joined by blank lines.
 
     Needs `url`, `html` and the result of `learn_templates`. A sitewide subtree always goes. A
-    rotating one stays if it is part of the article, like a paragraph that several articles quote.
+    rotating one stays if it is running text, like a paragraph that several articles quote.
 
     Every row is returned. Null, empty and blank pages give an empty text, and pages of any length
     or depth are read whole. A page without a known host is cleaned by its markup alone, as is one
@@ -117,7 +117,7 @@ class _Outline:
 
     def main_text(self, sitewide: Set[int], rotating: Set[int]) -> str:
         """What neither the template nor the markup rules out."""
-        kept, spared = bytearray(self._marked), bytearray(self._in_article)
+        kept, spared = bytearray(self._marked), bytearray(len(self._marked))
         # Siblings of one kind are running text if any of them is new, or they fill the page.
         prose, filled = set(), defaultdict(int)
         for element in self._page.elements:
@@ -129,7 +129,8 @@ class _Outline:
                 prose.add(kind)
         for element in reversed(self._page.elements):
             if not spared[element.first] and self._hash(element) in rotating:
-                is_prose = _kind(element) in prose
+                is_box = element.tag in _CONTAINER_TAGS or not self._in_article[element.first]
+                is_prose = _kind(element) in prose or not is_box
                 _fill(spared if is_prose else kept, element, is_prose)
 
         kept = kept if any(kept) else self._marked

@@ -28,6 +28,7 @@ MARKED_UP = {
     "<div class='has-sidebar'><p>x</p><div class='cookie-notice'>c</div></div>": "x",
     "<form><h1>t</h1><p>the whole page is a form</p></form>": "t\n\nthe whole page is a form",
     "<div><a href=/>Home</a> | <a href=/a/>About</a></div><p>see <a href=x>this</a>": "see this",
+    "<div class=header>h</div><div class=post-header>t</div>a<br> <br>b<br>c": "t\n\na\n\nb c",
     "<table><tr><td>a<td>b<tr><td>c</table>": "a\n\nb\n\nc",
     "<div>" * 20_000 + "deep": "deep",
     "<p>many" * 20_000: "\n\n".join(["many"] * 20_000),
@@ -63,9 +64,13 @@ def test_what_recurs_on_a_host_goes_there_and_only_there(spark):
     assert elsewhere == "Site name\n\nMotto\n\nx\n\nOffer 0"
 
 
-def test_a_sitewide_block_goes_even_inside_the_article(spark):
-    pages = [("http://a.test/", f"<article><p>{at}<p>Follow us!</article>") for at in range(6)]
-    assert extracted(spark, pages) == list("012345")
+def test_sitewide_blocks_and_rotating_boxes_go_even_inside_the_article(spark):
+    pages = [
+        f"<article><p>Story {at}<div>Offer {at % 3}</div><p>Quote {at % 3}<p>Follow us!</article>"
+        for at in range(9)
+    ]
+    texts = extracted(spark, [("http://a.test/", page) for page in pages])
+    assert texts == [f"Story {at}\n\nQuote {at % 3}" for at in range(9)]
 
 
 def test_unmarked_comments_go_and_all_sections_of_the_article_stay(spark):
