@@ -70,6 +70,7 @@ def late_event_datelist_repair(
     if not table.exists():
         load_snapshots(table, events.where(days_late() == 0), first_day, last_day)
 
+    first_day = max(first_day, table.coverage().first or first_day)
     late = events.where(days_late() > 0)
     repaired = cut_lineage(
         datelist_repair(table.snapshot(last_day), late, USER, EVENT_DAY, first_day, last_day)

@@ -207,10 +207,11 @@ def upsert_hits(table: Table, events: DataFrame, day: date) -> None:
 
 
 def stored_hit_arrays(spark: SparkSession, source_dir: str, warehouse_dir: str | None) -> DataFrame:
-    """The stored hit arrays. A missing table is first loaded through the latest day with a hit."""
+    """The stored hit arrays. Missing ones are first loaded through the latest day with a hit."""
     table = Warehouse(spark, warehouse_dir).table(ARRAY_METRICS)
-    if not table.exists():
-        table.replace(metric_array_trim(hit_arrays(read_hits(spark, source_dir))), clustered=True)
+    if table.coverage().last is None and SITE_HITS not in dict(table.partitions()):
+        arrays = metric_array_trim(hit_arrays(read_hits(spark, source_dir)))
+        table.write_snapshot(arrays, clustered=True)
     return table.read().where(F.col("metric_name") == SITE_HITS)
 
 
