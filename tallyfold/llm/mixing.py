@@ -94,7 +94,10 @@ class Mix:
         )
 
     def shards(self) -> DataFrame:
-        """The drawn documents with `epoch`, `taken` and `shard`, in order of `shuffle_key`."""
+        """The drawn documents with `epoch`, `taken` and `shard`, in order of `shuffle_key`.
+
+        Rows that agree in id, source and text all show the other columns of one of them.
+        """
         key, place = row_key("text", "source"), private_name()
         names = {name: private_name() for name in key}
         copies = Window.partitionBy(*names.values()).orderBy(F.hash(F.to_json(F.struct("*"))))
@@ -139,7 +142,8 @@ def mix_sources(docs: DataFrame, recipe: Recipe) -> Mix:
     quotas = sources.select("source_id", quota.alias("quota"))
     blocks = cut_lineage(deal_blocks(quotas, recipe.shard_blocks, recipe.seed))
     uses = _uses(_lay_end_to_end(ledger.where("size > 0"), recipe.seed), recipe)
-    return Mix(docs, ledger, uses.join(blocks, ["source_id", "block"]))
+    # The blocks grow with the corpus, but compress so well that Spark would broadcast them.
+    return Mix(docs, ledger, uses.join(blocks.hint("merge"), ["source_id", "block"]))
 
 
 def _source_targets(sized: DataFrame, recipe: Recipe) -> DataFrame:
