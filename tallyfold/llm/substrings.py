@@ -6,9 +6,9 @@ equal, shorter *anchor* at cover positions of both texts, and only those positio
 shuffled: 5 in 21 by default.
 
 A shared anchor is then extended. Its *context* is the stretch that windows around it can reach.
-Where all occurrences have the same context, as inside a long copy, the whole context is repeated.
-Only where contexts differ, at the ends of a copy, are the windows around the anchor compared one
-by one. Occurrences are compared through their group, never in pairs, and by 128 bits of hash.
+A context that occurs twice, as inside a long copy, is repeated as a whole. Only where an anchor has
+several contexts, at the ends of a copy, are their windows compared one by one, once per context.
+Occurrences are compared through their group, never in pairs, and by 128 bits of hash.
 """
 
 from collections.abc import Callable, Iterator
@@ -100,12 +100,19 @@ def remove_repeated_passages(docs: DataFrame, anchoring: Anchoring = Anchoring()
 
 
 def _shared_anchors(texts: DataFrame, anchoring: Anchoring) -> DataFrame:
-    """Per text, the anchors whose context is `copied`, and those `contested` by another context."""
+    """Per text, the anchors whose context is `copied`, and those `contested` by another context.
+
+    Of the occurrences that share a context, only the first is marked as contested.
+    """
     occurrences = map_batches(texts, partial(_occurrences, _anchors, anchoring), _OCCURRENCE)
-    group = Window.partitionBy("fingerprint")
-    differs = F.min("context").over(group) != F.max("context").over(group)
-    contested = differs | F.max("contested").over(group)
-    copied = F.col("copied") | ((F.count("*").over(group) > 1) & ~contested)
+    in_order = Window.partitionBy("fingerprint").orderBy("context", *ROW_KEY, "position")
+    group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    context = F.col("context")
+    like_previous = context.eqNullSafe(F.lag(context).over(in_order))
+    like_next = context.eqNullSafe(F.lead(context).over(in_order))
+    differs = F.min(context).over(group) != F.max(context).over(group)
+    contested = (differs | F.max("contested").over(group)) & ~like_previous
+    copied = F.col("copied") | like_previous | like_next
     return (
         occurrences.withColumns({"copied": copied, "contested": contested})
         .where("copied OR contested")
@@ -191,21 +198,27 @@ def _combine(doc_keys: pa.Array, variants: pa.Array, parts: list[_Found]) -> Col
     that is everywhere over all partitions.
     """
     owners, positions, fingerprints, contexts = map(np.concatenate, zip(*parts, strict=True))
-    order = np.argsort(fingerprints)
-    groups = run_starts(fingerprints[order])
-    sizes = np.diff(groups, append=len(order))
-    ordered = contexts[order]
-    differs = np.minimum.reduceat(ordered, groups) != np.maximum.reduceat(ordered, groups)
-
-    copied, contested, follows = np.ones((3, len(order)), bool)
-    copied[order] = np.repeat((sizes > 1) & ~differs, sizes)
-    contested[order] = np.repeat(differs, sizes)
-    follows[np.minimum.reduceat(order, groups)] = False
+    leads_context, context_copies = _firsts_and_counts(fingerprints + contexts)
+    leads_anchor, anchor_copies = _firsts_and_counts(fingerprints)
+    copied = context_copies > 1
+    contested = (anchor_copies > context_copies) & leads_context
+    follows = ~leads_anchor
     keys = doc_keys.to_numpy()[owners]
     fingerprints[follows] += mix(mix(keys[follows]) + (positions[follows] + 1).astype(np.uint64))
     return keys, variants.to_numpy()[owners], positions, fingerprints, contexts, copied, contested
 
 
+def _firsts_and_counts(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each element, whether it is the first with its value, and how many have that value."""
+    order = np.argsort(values)
+    groups = run_starts(values[order])
+    sizes = np.diff(groups, append=len(order))
+    is_first, counts = np.zeros(len(order), bool), np.empty_like(order)
+    is_first[np.minimum.reduceat(order, groups)] = True
+    counts[order] = np.repeat(sizes, sizes)
+    return is_first, counts
+
+
 def _cut(
     anchoring: Anchoring, column: pa.Array, copied: pa.ListArray, windows: pa.ListArray
 ) -> Iterator[Columns]:
