@@ -6,7 +6,10 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyfold.runtime.files import locate
-from tallyfold.session import runs_locally
+from tallyfold.session import default_settings, runs_locally
+
+# Without this, shuffle files stay on disk until the JVM happens to collect its garbage.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
@@ -32,9 +35,13 @@ class Interim:
         self._release()
 
     def hold(self, rows: DataFrame) -> DataFrame:
-        """Compute `rows` once and continue from their files, in this object's session."""
+        """Compute `rows` once and continue from their files, in this object's session.
+
+        The shuffle files that it took are no longer needed then, and Spark is told to drop them.
+        """
         path = scratch_dir(self._spark, "step")
-        rows.write.parquet(path)
+        with default_settings(rows.sparkSession, _RELEASE_SHUFFLES):
+            rows.write.parquet(path)
         self._release()
         self._written = path
         return self._spark.read.schema(rows.schema).parquet(path)

@@ -1,6 +1,7 @@
 """A Spark session with the settings that the jobs are tuned for."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -36,3 +37,16 @@ def build_session(
 def runs_locally(spark: SparkSession) -> bool:
     """Whether all of the session's tasks run inside one process on this machine."""
     return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Fill in those of `settings` that the session leaves open, for the length of a block."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

@@ -1,15 +1,14 @@
 """What all streamed tables share: starting the query, and storing changes exactly once."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyfold.session import runs_locally
+from tallyfold.session import default_settings, runs_locally
 from tallyfold.sources.raw import Source
 from tallyfold.sources.spec import TableSpec
 from tallyfold.sources.warehouse import Warehouse
@@ -59,7 +58,7 @@ class LiveTable(ABC):
         if not self.table.exists():
             self.table.create()
         trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
-        with _state_settings(arrivals.sparkSession):
+        with default_settings(arrivals.sparkSession, _state_settings(arrivals.sparkSession)):
             return (
                 self.changes(arrivals)
                 .writeStream.outputMode("update")
@@ -123,21 +122,12 @@ class LiveEntityTable(LiveTable):
         return self.log.read()
 
 
-@contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """Fill in the state settings that the session leaves open, while a query starts.
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """The settings that a query starts with, where the session has no others.
 
     Every shuffle partition is a state store, and Spark never merges them. There is one per core,
     but no fewer than Spark's default on a cluster, which may still grow.
     """
     cores = spark.sparkContext.defaultParallelism
     partitions = cores if runs_locally(spark) else max(cores, int(spark.conf.get(_PARTITIONS)))
-    settings = {**STATE_SETTINGS, _PARTITIONS: str(partitions)}
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+    return {**STATE_SETTINGS, _PARTITIONS: str(partitions)}

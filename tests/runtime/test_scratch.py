@@ -1,3 +1,5 @@
+import time
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -31,3 +33,17 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_dir(SimpleNamespace(conf={}, sparkContext=context), "step")
+
+
+def test_storing_a_result_releases_its_shuffle_files(spark):
+    manager = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    folders = [Path(folder.getPath()) for folder in manager.localDirs()]
+
+    def shuffle_files():
+        return {file for folder in folders for file in folder.rglob("shuffle_*.data")}
+
+    before, deadline = shuffle_files(), time.monotonic() + 5
+    cut_lineage(spark.range(1000).repartition(3))
+    while shuffle_files() - before:
+        assert time.monotonic() < deadline
+        time.sleep(0.05)
