@@ -20,6 +20,7 @@ from tallyfold.runtime.scratch import scratch_dir
 # Some rows of a result, as one Arrow array, NumPy array or list for each column.
 Columns = Sequence[pa.Array | np.ndarray | list]
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _supplied_contexts = WeakSet()
 
 
@@ -27,7 +28,7 @@ def map_partitions(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """The rows that `function` yields as it streams through the batches of each partition."""
-    _supply_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -53,7 +54,7 @@ def map_cogroups(
     schema: str,
 ) -> DataFrame:
     """The rows that `function` yields for each key's rows on both sides, which must fit memory."""
-    _supply_package(left.sparkSession)
+    _prepare(left.sparkSession)
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(left_rows: pa.Table, right_rows: pa.Table) -> pa.Table:
@@ -65,7 +66,7 @@ def map_cogroups(
 
 def per_row(function: Callable[..., Iterable[Columns]], schema: str, *inputs: Column) -> Column:
     """A struct column from a `function` that yields one row for each input row, in order."""
-    _supply_package(SparkSession.active())
+    _prepare(SparkSession.active())
     struct = StructType.fromDDL(schema)
     fields = to_arrow_schema(struct)
 
@@ -92,10 +93,21 @@ def _as_batch(columns: Columns, fields: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(arrays, schema=fields)
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Ready a session for these workers.
+
+    A batch of texts is held several times over, on both sides of the JVM's border and outside its
+    heap. So batches are kept small, unless the session has chosen a size.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "8m")
+    if spark.sparkContext not in _supplied_contexts:
+        _supply_package(spark)
+        _supplied_contexts.add(spark.sparkContext)
+
+
 def _supply_package(spark: SparkSession) -> None:
-    """Make this library importable on every executor, present or future, once per application."""
-    if spark.sparkContext in _supplied_contexts:
-        return
+    """Make this library importable on every executor, present or future."""
     content = BytesIO()
     with ZipFile(content, "w") as archive:
         _add_sources(archive, files("tallyfold"), "tallyfold")
@@ -106,7 +118,6 @@ def _supply_package(spark: SparkSession) -> None:
     finally:
         stream.close()
     spark.sparkContext.addPyFile(path.toString())
-    _supplied_contexts.add(spark.sparkContext)
 
 
 def _add_sources(archive: ZipFile, folder: Traversable, name: str) -> None:
