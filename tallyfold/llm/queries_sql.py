@@ -6,6 +6,19 @@ _LOWER_CASE = (
 _WORD = r"'[^\x20\x09-\x0D]+'"
 _ALPHANUMERIC_WORDS = rf"regexp_extract_all({_LOWER_CASE}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
 
+# A row for each word of `docs`.
+_PLACED = """placed AS (
+    SELECT doc_id, len(words) AS n, unnest(range(len(words))) AS place, unnest(words) AS word
+    FROM docs
+)"""
+
+
+def _run_of(width: int | str, partition: str = "doc_id") -> str:
+    """The `width` words from a placed word on, joined by spaces."""
+    frame = f"ORDER BY place ROWS BETWEEN CURRENT ROW AND ({width} - 1) FOLLOWING"
+    return f"string_agg(word, ' ') OVER (PARTITION BY {partition} {frame})"
+
+
 CONTAMINATION_REPORT = f"""
 WITH docs AS (SELECT doc_id, {_ALPHANUMERIC_WORDS} AS words FROM documents),
 items AS (
@@ -16,14 +29,14 @@ windows AS (
            unnest([words[i:i + width - 1] FOR i IN range(1, len(words) - width + 2)]) AS passage
     FROM items WHERE width > 0
 ),
+{_PLACED},
 stretches AS (
-    SELECT doc_id, unnest(range(1, len(words) - width + 2)) AS place,
-           unnest([words[i:i + width - 1] FOR i IN range(1, len(words) - width + 2)]) AS passage
-    FROM docs, (SELECT DISTINCT width FROM windows)
+    SELECT doc_id, place, width, {_run_of("width", "doc_id, width")} AS stretch
+    FROM placed, (SELECT DISTINCT width FROM windows)
 ),
 hits AS (
-    SELECT doc_id, item, unnest(range(place, place + width)) AS word
-    FROM stretches JOIN windows USING (passage)
+    SELECT doc_id, item, unnest(range(place, place + w.width)) AS word
+    FROM stretches s JOIN windows w ON s.width = w.width AND stretch = array_to_string(passage, ' ')
 )
 SELECT doc_id, any_value(len(words)) AS n_words, count(DISTINCT word) AS n_hit,
        count(DISTINCT item) AS n_items,
@@ -37,15 +50,12 @@ NEAR_DUPLICATE_REPORT = f"""
 WITH RECURSIVE docs AS (
     SELECT doc_id, regexp_extract_all({_LOWER_CASE}, {_WORD}) AS words FROM documents
 ),
+{_PLACED},
 sets AS (
-    SELECT doc_id, list_distinct([
-        array_to_string(words[i:i + 4], ' ')
-        FOR i IN range(1, greatest(len(words) - 4, least(len(words), 1)) + 1)
-    ]) AS shingles
-    FROM docs
+    SELECT DISTINCT doc_id, {_run_of(5)} AS shingle FROM placed QUALIFY place <= greatest(n - 5, 0)
 ),
-members AS (SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets),
-links AS (
+members AS (SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM sets),
+links AS MATERIALIZED (
     SELECT a.doc_id AS one, b.doc_id AS other
     FROM members a JOIN members b USING (shingle)
     GROUP BY a.doc_id, b.doc_id, a.size, b.size
@@ -56,9 +66,9 @@ reach(doc_id, reached) AS (
     UNION
     SELECT doc_id, other FROM reach JOIN links ON reached = one
 )
-SELECT doc_id, any_value(len(shingles)) AS n_shingles, min(reached) AS component_id,
+SELECT doc_id, coalesce(any_value(size), 0) AS n_shingles, min(reached) AS component_id,
        min(reached) = doc_id AS kept
-FROM sets JOIN reach USING (doc_id)
+FROM reach LEFT JOIN (SELECT DISTINCT doc_id, size FROM members) USING (doc_id)
 GROUP BY doc_id
 """
 
@@ -84,12 +94,9 @@ REPEATED_PASSAGE_REPORT = f"""
 WITH docs AS (
     SELECT doc_id, regexp_extract_all(coalesce(text, ''), {_WORD}) AS words FROM documents
 ),
-placed AS (SELECT doc_id, unnest(range(len(words))) AS place, unnest(words) AS word FROM docs),
+{_PLACED},
 windows AS (
-    SELECT doc_id, unnest(range(len(words) - 34)) AS start,
-           unnest([array_to_string(words[i + 1:i + 35], ' ') FOR i IN range(len(words) - 34)])
-               AS passage
-    FROM docs
+    SELECT doc_id, place AS start, {_run_of(35)} AS passage FROM placed QUALIFY place + 35 <= n
 ),
 repeated AS (SELECT doc_id, start FROM windows QUALIFY count(*) OVER (PARTITION BY passage) > 1),
 removed AS (SELECT doc_id, unnest(range(start, start + 35)) AS place FROM repeated),
