@@ -6,6 +6,7 @@ pivot, whose k-th best score becomes its floor. It is then sent only to the pivo
 the triangle inequality cannot keep below that floor, and `annuli` prunes again inside each cell.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -99,7 +100,7 @@ def top_k(index: PivotIndex, queries: DataFrame, k: int) -> DataFrame:
     queries = _complete(queries).groupBy("vec_id").agg(F.min("vector").alias("vector"))
     queries = cut_lineage(_keyed(queries, index.shells.pivots))
     shells = queries.sparkSession.sparkContext.broadcast(index.shells)
-    search = partial(_search, index, shells, queries.count() // index.layout.query_rows + 1, k)
+    search = partial(_search, index, shells, k)
 
     at_home = _in_cells(queries, index)
     nearby = cut_lineage(search(at_home.withColumn("floor", F.lit(int(NO_FLOOR)))))
@@ -140,13 +141,22 @@ def _in_cells(keyed: DataFrame, index: PivotIndex) -> DataFrame:
     return keyed.withColumn("cell", F.pmod(F.xxhash64("row"), _cell_count(index)).cast("int"))
 
 
-def _search(
-    index: PivotIndex, shells: Broadcast, lanes: int, k: int, visits: DataFrame
-) -> DataFrame:
-    """Let each cell meet its visitors, who are divided into `lanes` blocks of bounded size."""
-    keys = ["pivot", "cell", "lane"]
-    members = _in_cells(index.entries, index).withColumn(
-        "lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1)))
+def _lane_count(index: PivotIndex, visits: DataFrame) -> Column:
+    """How many blocks of queries each cell of a row's pivot has to meet."""
+    lanes = [0] * len(index.cells)
+    for pivot, count in visits.groupBy("pivot").count().collect():
+        lanes[pivot] = math.ceil(count / (index.cells[pivot] * index.layout.query_rows))
+    return F.get(F.lit(lanes), F.col("pivot"))
+
+
+def _search(index: PivotIndex, shells: Broadcast, k: int, visits: DataFrame) -> DataFrame:
+    """Let each cell meet its visitors, who are divided into *lanes* of bounded size.
+
+    A cell is shuffled once for each of its own lanes, and not at all if nobody visits its pivot.
+    """
+    keys, lanes = ["pivot", "cell", "lane"], _lane_count(index, visits)
+    members = _in_cells(index.entries.where(lanes > 0), index).withColumn(
+        "lane", F.explode(F.sequence(F.lit(0), lanes - 1))
     )
     visits = visits.withColumn("lane", F.pmod(F.xxhash64("vec_id"), lanes).cast("int"))
     return map_cogroups(

@@ -6,8 +6,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tallyfold.llm import pivot_search
 from tallyfold.llm.annuli import NO_FLOOR, Leaders
 from tallyfold.llm.pivot_search import Layout, build_index, quantize, top_k
+from tallyfold.llm.workers import map_cogroups
 from tests.builders import frame
 from tests.compare import rows_of
 from tests.llm.corpus import with_clashes
@@ -57,6 +59,21 @@ def test_bounds_rule_out_most_pivots_of_clustered_vectors(spark):
     assert (index.shells.ceilings(vectors) >= fifth_best).mean() < 0.4
 
 
+def test_a_cell_is_copied_only_for_its_own_visitors(spark, monkeypatch):
+    shuffled = []
+
+    def count_members(members, *others):
+        shuffled.append(members.count())
+        return map_cogroups(members, *others)
+
+    monkeypatch.setattr(pivot_search, "map_cogroups", count_members)
+    rows = list(enumerate((1000 * np.eye(4, dtype=int)).repeat(40, axis=0).tolist()))
+    table, queries = frame(spark, SCHEMA, rows), rows[:120]
+    index = build_index(table, Layout(query_rows=20))
+    assert rows_of(top_k(index, table.where("vec_id < 120"), 2)) == score_all(rows, queries, 2)
+    assert shuffled == [2 * len(queries), 0]
+
+
 def test_expansion_stops_before_the_far_annuli():
     vectors, ids = np.arange(1000)[:, None] * [[3, 4]], np.arange(1000)
     leaders = Leaders(np.array([-1]), vectors[[990]], np.array([NO_FLOOR]), k=2)
