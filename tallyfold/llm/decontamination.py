@@ -24,6 +24,7 @@ from tallyfold.llm.frames import (
     ROW_KEY,
     ROW_KEY_SCHEMA,
     annotate_from,
+    annotate_from_salted,
     filter_by_key,
     named,
     row_key,
@@ -103,13 +104,15 @@ def _hits(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame:
     prefixes = cut_lineage(_prefixes(docs, windows, widths, overlap))
     sight = partial(_sightings, overlap, widths, broadcast_filter(prefixes.select("token")))
     sightings = map_batches(docs.select(*named(row_key("text")), "text"), sight, _SIGHTING)
-    return cut_lineage(_verified_hits(sightings.join(prefixes, "token")))
+    key, counts = {"token": F.col("token")}, prefixes.select("token", "count").distinct()
+    matches = annotate_from_salted(sightings, prefixes, key, lambda found: found, counts, "inner")
+    return cut_lineage(_verified_hits(matches))
 
 
 def _prefixes(
     docs: DataFrame, windows: DataFrame, widths: Sequence[int], overlap: Overlap
 ) -> DataFrame:
-    """The rarest shingles of each window: one more than an occurrence may lack."""
+    """Each window's rarest shingles with their `count`: one more than an occurrence may lack."""
     size = F.size("shingles")
     needed = F.ceil(F.round(size * overlap.containment, 9))
     tokens = windows.select(
@@ -131,7 +134,8 @@ def _prefixes(
         lookup_join(tokens, frequencies, ["token"], "left")
         .withColumn("place", F.row_number().over(rarity))
         .where("place <= n_shingles - needed + 1 AND seen > 0")
-        .select("token", "offset", "item_id", "words", "n_shingles", "needed")
+        .withColumnRenamed("seen", "count")
+        .select("token", "count", "offset", "item_id", "words", "n_shingles", "needed")
     )
 
 

@@ -59,6 +59,34 @@ def annotate_from(
     return annotate(joined, result(F.col(found))).drop(found, *own.values())
 
 
+def annotate_from_salted(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Mapping[str, Column],
+    result: Callable[[Column], Column],
+    counts: DataFrame,
+    how: str = "left",
+) -> DataFrame:
+    """Like `annotate_from`, where one key may hold much of `rows`. `counts` has each key's `count`.
+
+    A key that would fill several shuffle partitions is dealt over that many. There are fewer such
+    keys than partitions, which bounds their broadcast. Rows are dealt by the partition that they
+    come from, which spreads identical rows too and is the same when a task is retried.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    filled = F.floor(F.col("count") / counts.select(F.sum("count")).scalar() * partitions)
+    hot = F.broadcast(cut_lineage(counts.select(*keys, filled.alias("salts")).where("salts > 1")))
+    salt = private_name()
+
+    def own_salt(found: Column) -> Column:
+        return F.struct(F.zeroifnull(F.spark_partition_id() % found["salts"]).alias(salt))
+
+    every_salt = F.explode(F.sequence(F.lit(0), F.zeroifnull(F.col("salts") - 1)))
+    copies = table.join(hot, list(keys), "left").select(*table.columns, every_salt.alias("salt"))
+    dealt, salted_keys = annotate_from(rows, hot, keys, own_salt), {**keys, "salt": F.col(salt)}
+    return annotate_from(dealt, cut_lineage(copies), salted_keys, result, how).drop(salt)
+
+
 def filter_by_key(
     rows: DataFrame, table: DataFrame, keys: Mapping[str, Column], how: str = "left_semi"
 ) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from tallyfold.llm.frames import annotate_from
+from tallyfold.llm.frames import annotate_from_salted, named
 from tallyfold.llm.markup import Element, Page, Role
 from tallyfold.llm.url_filter import host_of
 from tallyfold.llm.words import chunks
@@ -92,7 +92,8 @@ def extract_main_text(pages: DataFrame, templates: DataFrame) -> DataFrame:
         inputs = F.col("html"), template["sitewide"], template["rotating"]
         return per_row(_extract, "text STRING", *inputs)
 
-    return annotate_from(pages, templates, {"host": host_of(F.col("url"))}, result)
+    key = {"host": host_of(F.col("url"))}
+    return annotate_from_salted(pages, templates, key, result, pages.groupBy(*named(key)).count())
 
 
 class _Outline:
