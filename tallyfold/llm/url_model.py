@@ -4,6 +4,10 @@ Each is a Witten-Bell smoothed Markov model. Rare n-grams are left out and their
 to the next shorter context, so the order varies from character to character. A URL's *ratio* is
 the log-likelihood under the rejected model less that under the accepted one, per character. A
 logistic curve, fitted on examples that the models never saw, turns the ratio into a probability.
+
+All examples are counted and the models stay a table of any size. Each distinct n-gram of the URLs
+is scored once. The scores of the most frequent ones are broadcast, and the others, of which none
+can be hot, are joined by a shuffle.
 """
 
 import math
@@ -13,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from tallyfold.llm.frames import uniform
+from tallyfold.llm.frames import annotate_from_salted, uniform
 from tallyfold.runtime.scratch import cut_lineage
 
 _CLASSES = ("accepted", "rejected")
@@ -31,30 +35,28 @@ class Training:
     Attributes:
         order: The longest context, in characters.
         min_count: How often an n-gram must occur to be kept.
-        max_grams: The most n-grams that are kept, which bounds the broadcast model.
-        max_examples: About how many distinct examples are used at most.
-        held_out: The share of those that calibrates the ratio instead of being counted.
+        held_out: The share of the examples that calibrates the ratio instead of being counted.
+        broadcast_grams: The most n-grams whose scores are broadcast. Affects only speed.
     """
 
     order: int = 4
     min_count: int = 2
-    max_grams: int = 200_000
-    max_examples: int = 1_000_000
     held_out: float = 0.2
+    broadcast_grams: int = 500_000
 
 
 @dataclass(frozen=True)
 class UrlModel:
-    """Both models as one table of `grams`, and the calibration of their ratio."""
+    """Both models as one table of `terms`, and the calibration of their ratio."""
 
-    grams: DataFrame
-    order: int
+    terms: DataFrame
+    training: Training
     slope: float
     intercept: float
 
     def score(self, urls: DataFrame) -> DataFrame:
         """Per distinct `url`: its `url_key`, `ratio` and `risk`, the probability of rejection."""
-        ratios = _ratios(urls.select("url"), self.grams, self.order)
+        ratios = _ratios(urls.select("url"), self.terms, self.training)
         log_odds = self.slope * F.col("ratio") + self.intercept
         return ratios.withColumn("risk", 1 / (1 + F.exp(-log_odds)))
 
@@ -70,15 +72,14 @@ def fit_url_model(examples: DataFrame, training: Training = Training()) -> UrlMo
     Without held-out examples nothing can be calibrated, and every URL gets a risk of one half.
     """
     examples = cut_lineage(examples.select("url", "rejected").distinct())
-    share = min(training.max_examples / max(examples.count(), 1), 1.0)
-    draw = uniform("url") / share
-    grams = cut_lineage(_count(examples.where(draw.between(training.held_out, 1)), training))
+    held_out = uniform("url") < training.held_out
+    terms = cut_lineage(_terms(_count(examples.where(~held_out), training)))
     histogram = (
-        _ratios(examples.where(draw < training.held_out), grams, training.order)
+        _ratios(examples.where(held_out), terms, training)
         .groupBy(F.round("ratio", 2).alias("ratio"), "rejected")
         .count()
     )
-    return UrlModel(grams, training.order, *_calibrate(sorted(histogram.collect())))
+    return UrlModel(terms, training, *_calibrate(sorted(histogram.collect())))
 
 
 def _longest_grams(order: int) -> Column:
@@ -115,43 +116,77 @@ def _count(examples: DataFrame, training: Training) -> DataFrame:
     return (
         counts.withColumns({"seen": F.col("accepted") + F.col("rejected"), **shares})
         .where(F.col("seen") >= training.min_count)
-        .orderBy(F.desc("seen"), "gram")
-        .limit(training.max_grams)
         .select("gram", *_CLASSES)
     )
 
 
-def _ratios(urls: DataFrame, grams: DataFrame, order: int) -> DataFrame:
-    """The distinct rows of `urls`, with `url_key` in place of `url`, and their `ratio`."""
-    direct = grams.select("gram", F.struct(*_CLASSES).alias("direct"))
-    escapes = grams.groupBy(_context(F.col("gram")).alias("context")).agg(
-        F.struct(*((1 - F.sum(name)).alias(name) for name in _CLASSES)).alias("escape")
+def _terms(grams: DataFrame) -> DataFrame:
+    """Each n-gram's own probability, and the share that each context leaves to the next shorter."""
+    escapes = grams.groupBy(_context(F.col("gram")).alias("gram")).agg(
+        *((1 - F.sum(name)).alias(name) for name in _CLASSES), F.lit(True).alias("is_context")
+    )
+    return escapes.unionByName(grams.withColumn("is_context", F.lit(False)))
+
+
+def _differences(counts: DataFrame, terms: DataFrame, order: int) -> DataFrame:
+    """Add to the `count` of each `longest` n-gram the `difference` of its two log-probabilities."""
+    wanted = [
+        F.struct(gram.alias("gram"), F.lit(is_context).alias("is_context"))
+        for suffix in (F.right("longest", F.lit(length)) for length in range(1, order + 2))
+        for gram, is_context in ((_context(suffix), True), (suffix, False))
+    ]
+    key = {"gram": F.col("wanted.gram"), "is_context": F.col("wanted.is_context")}
+    steps = counts.select("*", F.posexplode(F.array(wanted)).alias("step", "wanted"))
+    demand = steps.groupBy(*key.values()).count()
+
+    def numbered(found: Column) -> Column:
+        fields = (found[name].alias(name) for name in ("is_context", *_CLASSES))
+        return F.struct(F.when(found.isNotNull(), F.struct("step", *fields)).alias("term"))
+
+    def log_probability(name: str) -> Column:
+        def apply(chance: Column, term: Column) -> Column:
+            return F.when(term["is_context"], chance * term[name]).otherwise(chance + term[name])
+
+        return F.log(F.aggregate("terms", F.lit(_UNSEEN_PROBABILITY), apply))
+
+    difference = log_probability("rejected") - log_probability("accepted")
+    return (
+        annotate_from_salted(steps, terms, key, numbered, demand)
+        .groupBy("longest", "count")
+        .agg(F.sort_array(F.collect_list("term")).alias("terms"))
+        .select("longest", "count", difference.alias("difference"))
     )
+
+
+def _ratios(urls: DataFrame, terms: DataFrame, training: Training) -> DataFrame:
+    """The distinct rows of `urls`, with `url_key` in place of `url`, and their `ratio`."""
     others = [name for name in urls.columns if name != "url"]
-    unseen = F.struct(*(F.lit(_UNSEEN_PROBABILITY).alias(name) for name in _CLASSES))
     # Spark would size the tasks by the URLs, each of which is about to become dozens of rows.
     tasks = int(urls.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     urls = urls.distinct().withColumn("url_key", url_key(F.col("url")))
     characters = urls.repartition(tasks, "url_key").select(
-        "url_key", *others, _longest_grams(order).alias("longest"), unseen.alias("chance")
+        "url_key", *others, _longest_grams(training.order).alias("longest")
+    )
+    counts = cut_lineage(characters.groupBy("longest").count())
+    differences = cut_lineage(_differences(counts, terms, training.order))
+    return (
+        _look_up(characters, differences, training.broadcast_grams)
+        .groupBy("url_key", *others)
+        .agg(F.avg("difference").alias("ratio"))
     )
 
-    def interpolated(name: str) -> Column:
-        passed_down = F.coalesce(F.col("escape")[name], F.lit(1.0)) * F.col("chance")[name]
-        return (F.zeroifnull(F.col("direct")[name]) + passed_down).alias(name)
-
-    for length in range(1, order + 2):
-        first = order + 2 - length
-        characters = (
-            characters.withColumn("gram", F.substring("longest", first, length))
-            .withColumn("context", F.substring("longest", first, length - 1))
-            .join(F.broadcast(direct), "gram", "left")
-            .join(F.broadcast(escapes), "context", "left")
-            .withColumn("chance", F.struct(*map(interpolated, _CLASSES)))
-            .drop("gram", "context", "direct", "escape")
-        )
-    difference = F.log("chance.rejected") - F.log("chance.accepted")
-    return characters.groupBy("url_key", *others).agg(F.avg(difference).alias("ratio"))
+
+def _look_up(characters: DataFrame, differences: DataFrame, bound: int) -> DataFrame:
+    """Join up to `bound` n-grams by broadcast, and any others by a shuffle.
+
+    Where there are more, fewer than `bound` can each make up over a `bound`-th of the characters.
+    """
+    distinct, total = differences.agg(F.count("*"), F.sum("count")).first()
+    if distinct <= bound:
+        return characters.join(F.broadcast(differences), "longest")
+    frequent = F.broadcast(differences.where(F.col("count") > total / bound))
+    rare = characters.join(frequent, "longest", "left_anti")
+    return characters.join(frequent, "longest").unionByName(rare.join(differences, "longest"))
 
 
 def _calibrate(histogram: Sequence[Row]) -> tuple[float, float]:

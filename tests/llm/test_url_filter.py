@@ -62,7 +62,8 @@ def test_urls_that_no_rule_fits_are_judged_like_those_they_resemble(spark):
     assert dict(rows_of(judged.where("rule IS NULL"), "url", "verdict")) == unknown
 
 
-def test_the_ratio_is_that_of_two_witten_bell_models(spark):
+@pytest.mark.parametrize("broadcast_grams", [8, 1000])
+def test_the_ratio_is_that_of_two_witten_bell_models(spark, broadcast_grams):
     lessons = {False: ["abab", "abc🙂"], True: ["bca", "cc"]}
 
     def log_likelihood(url, examples):
@@ -80,9 +81,9 @@ def test_the_ratio_is_that_of_two_witten_bell_models(spark):
         return total / (len(url) + 1)
 
     rows = [(url, rejected) for rejected, urls in lessons.items() for url in urls]
-    training = Training(order=2, min_count=1, held_out=0)
+    training = Training(order=2, min_count=1, held_out=0, broadcast_grams=broadcast_grams)
     model = fit_url_model(frame(spark, "url STRING, rejected BOOLEAN", rows), training)
-    urls = ["abc", "c🙂z", ""]
+    urls = ["abc", "c🙂z", "", "ab" * 20]
     expected = [
         log_likelihood(url, lessons[True]) - log_likelihood(url, lessons[False]) for url in urls
     ]
