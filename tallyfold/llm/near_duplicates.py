@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from tallyfold.llm.frames import annotate, filter_by_key, private_name, working_tables
 from tallyfold.llm.shingles import ShingleSets, similar_nodes, spanning_links
+from tallyfold.llm.tiles import deal_into_tiles
 from tallyfold.llm.words import LOWER_CASE, Words, chunks, mix
 from tallyfold.llm.workers import Columns, map_batches, map_partitions, per_row
 from tallyfold.operators.identity import component_roots
@@ -51,7 +52,7 @@ class Forest:
         trees, root_depth: A pair of similarity `s` shares a region in some tree with probability
             `1 - (1 - s ** root_depth) ** trees`.
         neighbours: How many of its deepest neighbours a document meets first. Affects only speed.
-        tile_shingles: About how many shingles each side of a tile holds. Affects only speed.
+        tile_shingles: About the most shingles that a side of a tile holds. Affects only speed.
     """
 
     shingle: int = 5
@@ -198,33 +199,17 @@ def _unsettled_crowds(places: DataFrame, roots: DataFrame) -> DataFrame:
 
 def _crowd_tiles(members: DataFrame, suspects: DataFrame, forest: Forest) -> DataFrame:
     """Tiles in which each outsider of a crowd meets each of its members."""
-    is_outsider = F.col("node") != F.col("crowd")
     weight = (F.col("size") + _DOCUMENT_WEIGHT) / forest.tile_shingles
     # A link's intersection is at least percent / (100 + percent) of both sets' sizes together.
     smallest = members.groupBy("crowd").agg(F.min("size").alias("smallest"))
-    members = lookup_join(members, smallest, ["crowd"]).where(
-        (100 + forest.percent) * F.col("shared") >= forest.percent * F.expr("size + smallest")
-    )
-    grids = members.groupBy("crowd").agg(
-        F.ceil(F.sum(F.when(is_outsider, weight))).alias("height"),
-        F.ceil(F.sum(weight)).alias("width"),
-    )
-
-    def tile(row: Column, column: Column) -> Column:
-        return F.xxhash64("crowd", row, column)
-
-    def all_of(side: str) -> Column:
-        return F.sequence(F.lit(0), F.col(side) - 1)
-
-    own_row, own_column = (F.pmod(F.xxhash64("doc_id"), side) for side in ("height", "width"))
-    down = F.transform(all_of("height"), lambda row: tile(row, own_column))
-    across = F.transform(all_of("width"), lambda column: tile(own_row, column))
-    tiles = F.when(is_outsider, F.array_union(down, across)).otherwise(down)
-    return (
-        lookup_join(members, grids.where("height > 0"), ["crowd"])
-        .join(suspects.select("text_id", "text"), "text_id")
-        .select(F.explode(tiles).alias("tile"), "node", "text")
+    needed = forest.percent * F.expr("size + smallest")
+    members = (
+        lookup_join(members, smallest, ["crowd"])
+        .where((100 + forest.percent) * F.col("shared") >= needed)
+        .withColumns({"outsider": F.col("node") != F.col("crowd"), "weight": weight})
     )
+    tiles = deal_into_tiles(members, suspects.select("text_id", "text"))
+    return tiles.select("tile", "node", "text")
 
 
 def _linkable_members(crowds: DataFrame, suspects: DataFrame, forest: Forest) -> DataFrame:
