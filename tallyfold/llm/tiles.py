@@ -1,15 +1,16 @@
 """Letting the outsiders of a crowd of any size meet all of its members, in tasks of bounded size.
 
 A crowd is laid out as a grid of *tiles*. Every member is copied down one column, and every outsider
-also across one row, so the two meet where these cross. Tiles are about square: a column is no
-heavier than a row. So few outsiders give many small tiles, at the cost of copying the outsiders
-about as much as the members.
+also across one row, so the two meet where these cross (Okcan and Riedewald, 2011). Tiles are about
+square, which copies least for their area. They shrink below full size where a crowd has few
+outsiders, or where full tiles would leave tasks without work. Who meets whom stays the same.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfold.operators.joins import lookup_join
+from tallyfold.runtime.scratch import cut_lineage
 
 # Below this share of a full side, setting up a tile would cost more than its comparisons.
 _SHORTEST_SIDE = 1 / 32
@@ -22,7 +23,8 @@ def deal_into_tiles(members: DataFrame, texts: DataFrame) -> DataFrame:
     side of a tile weighs 1. A crowd without outsiders gets no tiles.
     """
     own_row, own_column = (F.pmod(F.xxhash64("text_id"), side) for side in ("height", "width"))
-    placed = lookup_join(members, _grids(members), ["crowd"]).join(texts, "text_id")
+    # Sums of weights can round differently each time, and all copies must follow the same grid.
+    placed = lookup_join(members, cut_lineage(_grids(members)), ["crowd"]).join(texts, "text_id")
     down = placed.withColumn("row", F.explode(F.sequence(F.lit(0), F.col("height") - 1)))
     across = _in_every_column(placed.where("outsider")).where(F.col("column") != own_column)
     return (
@@ -34,12 +36,19 @@ def deal_into_tiles(members: DataFrame, texts: DataFrame) -> DataFrame:
 
 def _grids(members: DataFrame) -> DataFrame:
     """The `height` and `width`, in tiles, of each crowd that has outsiders."""
-    outsiders = F.sum(F.when(F.col("outsider"), F.col("weight")))
-    side = F.least(F.greatest(outsiders, F.lit(_SHORTEST_SIDE)), F.lit(1.0))
-    return (
-        members.groupBy("crowd")
-        .agg(F.ceil(outsiders).alias("height"), F.ceil(F.sum("weight") / side).alias("width"))
-        .where("height > 0")
+    crowds = members.groupBy("crowd").agg(
+        F.count_if("outsider").alias("outsiders"),
+        F.count("*").alias("members"),
+        F.sum(F.when(F.col("outsider"), F.col("weight"))).alias("outer_weight"),
+        F.sum("weight").alias("weight"),
+    )
+    area = crowds.select(F.sum(F.col("outer_weight") * F.col("weight"))).scalar()
+    longest = F.least("outer_weight", F.sqrt(area / _tasks(members)), F.lit(1.0))
+    side = F.greatest(longest, F.lit(_SHORTEST_SIDE))
+    return crowds.where("outsiders > 0").select(
+        "crowd",
+        F.least(F.ceil(F.col("outer_weight") / side), "outsiders").alias("height"),
+        F.least(F.ceil(F.col("weight") / side), "members").alias("width"),
     )
 
 
@@ -49,10 +58,13 @@ def _in_every_column(outsiders: DataFrame) -> DataFrame:
     The copies are made in two steps of sqrt(width) with a shuffle between them, so that a lone
     outsider of a vast crowd is not copied by one task.
     """
-    tasks = int(outsiders.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     stride = F.ceil(F.sqrt("width"))
     return (
         outsiders.withColumn("column", F.explode(F.sequence(F.lit(0), stride - 1)))
-        .repartition(tasks, "text_id", "column")
+        .repartition(_tasks(outsiders), "text_id", "column")
         .withColumn("column", F.explode(F.sequence("column", F.col("width") - 1, stride)))
     )
+
+
+def _tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -37,5 +37,12 @@ def test_a_large_crowd_with_few_outsiders_is_spread_over_small_tiles(spark):
     assert sum(sizes) < 2 * 4000
 
 
+def test_a_crowd_that_fits_one_tile_is_still_shared_among_the_tasks(spark, configure):
+    configure("spark.sql.shuffle.partitions", 32)
+    sizes = list(map(len, tiles_of(spark, size=800, outsiders=400, weight=0.001)))
+    assert 32 <= len(sizes) < 64
+    assert max(sizes) < 800 / 3
+
+
 def test_a_crowd_without_outsiders_needs_no_tiles(spark):
     assert tiles_of(spark, size=50, outsiders=0, weight=0.1) == []
