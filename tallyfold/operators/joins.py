@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from tallyfold.functions.keys import all_same
 
+# The most keys that the driver is asked to build a hash table of.
+BROADCAST_KEYS = 2_000_000
+
 
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
@@ -38,6 +41,14 @@ def salted_lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) ->
     return dealt.join(copied, [*on, "_salt"]).drop("_salt", "_salts")
 
 
+def broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """Mark stored `keys` to be broadcast in a join if they are few, and else to be shuffled.
+
+    They are counted, since the size of their files says little about the memory that they take.
+    """
+    return F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys.hint("merge")
+
+
 def per_period(df: DataFrame, period: str, value: Column) -> Column:
     """Look up, by a row's own `period`, the aggregate `value` that `df` has for that period.
 

@@ -176,7 +176,8 @@ def scd2_lookup(
 
     Ranges are expanded so that this is an equi-join with one partner per fact, in place of a
     range join that would test every fact against all ranges of its entity. Facts with a null key
-    bypass the join, where they would all meet in one task.
+    bypass the join, where they would all meet in one task. The expanded ranges are never
+    broadcast: Spark would judge them by their stored size, which is hundreds of times smaller.
     """
     renamed = zip([*history.keys, history.period], [*keys, period], strict=True)
     valid = scd2_expand(scd, history).select(
@@ -187,7 +188,7 @@ def scd2_lookup(
     )
     known = all_filled([*keys, period])
     return (
-        lookup_join(facts.where(known), valid, [*keys, period], "left")
+        lookup_join(facts.where(known), valid.hint("merge"), [*keys, period], "left")
         .unionByName(facts.where(~known), allowMissingColumns=True)
         .select(*facts.columns, *history.tracked, history.start, history.end)
     )

@@ -1,11 +1,13 @@
 """The one job that a lasting warehouse needs after every season."""
 
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfold.operators.dimensions import dimension_snapshots, inactivity
+from tallyfold.operators.joins import broadcast_if_few
 from tallyfold.operators.merge import diff_rows
 from tallyfold.operators.scd import scd2_from_changes, scd2_lookup
 from tallyfold.plans.players.dimension import first_season_of
@@ -18,6 +20,7 @@ from tallyfold.plans.players.model import (
     SCORING_HISTORY,
 )
 from tallyfold.runtime.scratch import cut_lineage
+from tallyfold.runtime.sizing import partition_for
 from tallyfold.sources.coverage import Coverage, CoverageGap
 from tallyfold.sources.raw import PLAYER_SEASONS
 from tallyfold.sources.warehouse import Table, Warehouse
@@ -38,12 +41,15 @@ def warehouse_season_close(
     """
     warehouse = Warehouse(spark, warehouse_dir)
     changes = close_season(warehouse, PLAYER_SEASONS.read(spark, source_dir), season)
-    snapshots = warehouse.table(REBUILT_PLAYERS).read()
-    shown = snapshots.select(*REBUILT_PLAYERS.key, "seasons", *SCORING_HISTORY.tracked)
-    bounds_only = replace(SCORING_HISTORY, tracked=())
+    snapshots, key = warehouse.table(REBUILT_PLAYERS).read(), list(REBUILT_PLAYERS.key)
+    shown = snapshots.select(*key, "seasons", *SCORING_HISTORY.tracked)
+    ranges, bounds_only = warehouse.table(PLAYERS_SCD).read(), replace(SCORING_HISTORY, tracked=())
+    # Only keys go through the lookup, so that the histories are shuffled once.
+    bounds = scd2_lookup(snapshots.select(*key), ranges, bounds_only, PLAYER, _SEASON)
     return (
-        scd2_lookup(shown, warehouse.table(PLAYERS_SCD).read(), bounds_only, PLAYER, _SEASON)
-        .join(changes, list(REBUILT_PLAYERS.key), "left")
+        partition_for(shown, key, snapshots.count())
+        .join(bounds.hint("merge"), key, "left")
+        .join(changes.hint("merge"), key, "left")
         .fillna({"action": "kept"})
     )
 
@@ -71,23 +77,30 @@ def close_season(warehouse: Warehouse, reports: DataFrame, season: int) -> DataF
 
 
 def _to_restate(table: Table, reports: DataFrame) -> DataFrame:
-    """The players with a report that the table may lack, such as one of its last delivery day."""
+    """The players with a report that the table may lack, such as one of its last delivery day.
+
+    Without a record of deliveries that is every player, a list that is never broadcast.
+    """
     covers = table.coverage()
-    if covers.delivered is not None:
-        is_recent = F.col("reported_on") >= F.lit(covers.delivered)
-        reports = reports.where(is_recent | (F.col("season") > covers.last))
-    return cut_lineage(reports.select(*PLAYER).distinct())
+    if covers.delivered is None:
+        return cut_lineage(reports.select(*PLAYER).distinct()).hint("merge")
+    is_recent = F.col("reported_on") >= F.lit(covers.delivered)
+    lacking = reports.where(is_recent | (F.col("season") > covers.last))
+    return broadcast_if_few(cut_lineage(lacking.select(*PLAYER).distinct()))
 
 
 def _close_snapshots(table: Table, reports: DataFrame, target: Coverage) -> DataFrame:
     before, affected = table.read(), _to_restate(table, reports)
-    careers = reports.distinct().join(affected, list(PLAYER), "left_semi")
-    restated = dimension_snapshots(careers, REBUILT_DIMENSION, target.first, target.last)
+    if table.coverage().delivered is not None:
+        reports = reports.distinct().join(affected, list(PLAYER), "left_semi")
+    restated = dimension_snapshots(reports, REBUILT_DIMENSION, target.first, target.last)
 
     newest = max(table.partitions(), default=target.last)
-    through = F.when(F.col(_SEASON) == newest, target.last).otherwise(F.col(_SEASON))
     others = before.join(affected, list(PLAYER), "left_anti")
-    carried = others.withColumn(_SEASON, F.explode(F.sequence(_SEASON, through)))
+    latest = others.where(F.col(_SEASON) == newest)
+    # Each new season has tasks of its own, so that none sorts more rows than it reads.
+    added = (latest.withColumn(_SEASON, F.lit(new)) for new in range(newest + 1, target.last + 1))
+    carried = reduce(DataFrame.union, added, others)
     table.replace(restated.unionByName(inactivity(carried, REBUILT_DIMENSION)), target)
 
     def may_differ(rows: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from tallyfold.operators.scd import (
     scd2_unchanged,
 )
 from tests.builders import frame
-from tests.compare import rows_of
+from tests.compare import executed_plan, rows_of
 
 HISTORY = History(keys=["id"], tracked=["state"], period="period", start="start", end="end")
 SNAPSHOTS = "id INT, state STRING, period INT"
@@ -115,3 +115,11 @@ def test_overlaps_include_nested_backward_and_unbounded_ranges(spark):
     bounds = [(1, 1, 9), (1, 2, 3), (1, 5, 6), (1, 10, 10), (2, 5, 4), (3, 1, None)]
     overlaps = range_overlaps(frame(spark, "id INT, start INT, end INT", bounds), HISTORY)
     assert rows_of(overlaps, "id", "start") == [(1, 2), (1, 5), (2, 5), (3, 1)]
+
+
+def test_a_lookup_does_not_broadcast_a_few_ranges_that_expand_into_many_rows(spark):
+    ranges = frame(spark, RANGES, [(1, "A", 1, 50_000, 50_000)])
+    facts = frame(spark, "who INT, at INT", [(1, 7)])
+    found = scd2_lookup(facts, ranges, HISTORY, ["who"], "at")
+    assert "Broadcast" not in executed_plan(found)
+    assert rows_of(found) == [(1, 7, "A", 1, 50_000)]

@@ -6,6 +6,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from tallyfold.operators import joins
 from tallyfold.plans.players import season_close
 from tallyfold.plans.players.careers import player_history_lookup
 from tallyfold.plans.players.dimension_sql import PLAYER_SNAPSHOTS_REBUILD
@@ -34,8 +35,8 @@ from tallyfold.plans.site.wide_ids import wide_id_activity_load
 from tallyfold.sources.coverage import CoverageGap
 from tallyfold.sources.raw import PLAYER_SEASONS
 from tallyfold.sources.warehouse import Warehouse
-from tests.builders import erasure_requests, hit, jan
-from tests.compare import assert_matches_sql, rows_of
+from tests.builders import erasure_requests, hit, jan, report
+from tests.compare import assert_matches_sql, executed_plan, rows_of
 
 FEBRUARY = date(2023, 2, 1)
 
@@ -188,3 +189,20 @@ def test_erasure_deletes_its_own_files_and_names_older_ones(spark, sources, ware
 
 def test_an_unknown_player_has_no_history(spark, awkward_dir):
     assert player_history_lookup(spark, awkward_dir, name="Nobody").isEmpty()
+
+
+def test_a_close_that_restates_many_players_broadcasts_none(spark, sources, warehouse, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_KEYS", 1)
+    known = [report("Ana", 2021, 21.0), report("Cy", 2021, 11.0, "2022-05-01")]
+    folder = sources(player_seasons=[*known, report("Bo", 2022, 5.0)])
+    reports = PLAYER_SEASONS.read(spark, folder)
+    season_close.close_season(warehouse, reports.where("season = 2021"), 2021)
+    closed = season_close.warehouse_season_close(spark, folder, warehouse.path, 2022)
+    assert "Broadcast" not in executed_plan(closed)
+    assert rows_of(closed, "player_name", "current_season", "start_season", "action") == [
+        ("Ana", 2021, 2021, "kept"),
+        ("Ana", 2022, 2022, "inserted"),
+        ("Bo", 2022, 2022, "inserted"),
+        ("Cy", 2021, 2021, "kept"),
+        ("Cy", 2022, 2022, "inserted"),
+    ]
