@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyfold.operators.quality import ConstraintViolation
-from tallyfold.sources.warehouse import Table
+from tallyfold.runtime.sizing import tasks_for
+from tallyfold.sources.warehouse import Partition, Table
 
 
 def reset_table(table: Table, recreate: bool = False) -> None:
@@ -27,26 +28,36 @@ def compact(table: Table, file_bytes: int = 2**27) -> None:
     """Rewrite a table into few files that each cover one stretch of the key order.
 
     Shuffles scatter similar rows, which costs compression and makes lookups read every file. Each
-    partition gets a file for every `file_bytes` that it takes now, and always fewer files than it
-    has, down to one. The old files stay current until the new ones are confirmed to hold the same
-    rows.
+    partition gets a file for every `file_bytes` that it takes now, or more if one task could not
+    sort that many rows, and always fewer files than it has, down to one. Every file has a task of
+    its own. The old files stay current until the new ones are confirmed to hold the same rows.
     """
     spec, before = table.spec, table.read()
     order, small, parts = spec.key or before.columns, [], []
+    label = F.concat_ws("/", *(F.col(name).cast("string") for name in spec.partition_by))
+    row_counts = dict(before.groupBy(label).count().collect())
     for partition in table.partitions():
         size, files, _ = table.footprint(partition)
-        wanted = min(ceil(size / file_bytes), files - 1)
+        tasks = tasks_for(row_counts.get(_label(partition), 0))
+        wanted = min(max(ceil(size / file_bytes), tasks), files - 1)
         if wanted > 1:
             parts.append(table.read([partition]).repartitionByRange(wanted, *order))
         else:
             small.append(partition)
-    parts.append(table.read(small).repartition(max(len(small), 1), *spec.partition_by))
+    # A hash of the partition columns would put several partitions in one task and none in others.
+    labels = F.lit([_label(partition) for partition in small]).cast("array<string>")
+    own_task = (F.array_position(labels, label) - 1).cast("int")
+    parts.append(table.read(small).repartitionById(max(len(small), 1), own_task))
     staged = table.stage(reduce(DataFrame.union, parts))
     if _fingerprint(staged.rows) != _fingerprint(before):
         raise ConstraintViolation(f"compacting {table.spec.name} would change its rows")
     table.publish(staged)
 
 
+def _label(partition: Partition) -> str:
+    return "/".join(map(str, partition if isinstance(partition, tuple) else (partition,)))
+
+
 def _fingerprint(rows: DataFrame) -> Row:
     """The row count and the exact sum of all row hashes: equal for equal rows in any order."""
     return rows.agg(F.count("*"), F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))).first()

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyfold.operators.quality import ConstraintViolation
 from tallyfold.plans.players.model import PLAYERS_SCD
+from tallyfold.runtime import sizing
 from tallyfold.sources.coverage import Coverage
 from tallyfold.sources.maintenance import compact, reset_table
 from tallyfold.sources.raw import SchemaMismatch
@@ -181,3 +182,30 @@ def test_coverage_lasts_until_it_is_restated_or_the_table_emptied(table):
     for _ in range(7):
         table.truncate()
         assert (table.coverage(), table.partitions()) == (Coverage(), [])
+
+
+def test_compaction_gives_every_partition_a_task_of_its_own(spark, warehouse):
+    table = warehouse.table(SPEC)
+    table.replace(frame(spark, SPEC.schema, [("Ana", year, "A") for year in range(12)]))
+    compact(table)
+    tasks = {Path(name).name.split("-")[1] for name in table.read().inputFiles()}
+    assert len(tasks) == 12
+
+
+def test_compaction_splits_a_partition_of_few_bytes_but_many_rows(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 60)
+    rows = [(f"name {n:03d}", int(n < 150), "A") for n in range(200)]
+    warehouse.table(replace(SPEC, key=())).replace(frame(spark, SPEC.schema, rows).repartition(6))
+    table = warehouse.table(SPEC)
+    compact(table)
+    assert [table.footprint(year).files for year in table.partitions()] == [1, 3]
+    assert rows_of(table.read()) == rows
+
+
+@pytest.mark.parametrize("partition_by", [(), ("year", "grade")])
+def test_compaction_needs_no_single_partition_column(spark, warehouse, partition_by):
+    table = warehouse.table(replace(SPEC, partition_by=partition_by))
+    table.replace(frame(spark, SPEC.schema, STORED).repartition(3))
+    compact(table)
+    assert len(table.read().inputFiles()) == len(table.partitions())
+    assert rows_of(table.read()) == STORED
