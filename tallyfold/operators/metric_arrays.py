@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyfold.functions.arrays import (
+    MAX_SLOTS,
     fill_slots,
     running_totals,
     sum_by_slot,
@@ -46,7 +47,7 @@ def metric_array_backfill(
     start: date | None = None,
     end: date | None = None,
 ) -> DataFrame:
-    """What stepping through the days `start` to `end` gives, in one shuffle.
+    """What stepping through the days `start` to `end` gives, in one pass over `daily`.
 
     `daily` has `activity_date` and a column for each of `metrics`. Rows of the same day add up,
     so single events can be passed as they are. Without `end`, arrays span their whole month.
@@ -207,7 +208,32 @@ def rolling_metric_arrays(df: DataFrame, keys: Sequence[str], span: int) -> Data
 
 
 def _monthly_slots(daily: DataFrame, keys: Sequence[str], metrics: Sequence[str]) -> DataFrame:
-    """Arrays of 31 slots that are still null on the days without a value."""
+    """Arrays of 31 slots that are still null on the days without a value.
+
+    Rows are added up per day first, and a month gathers only the days that it has, at most 31. The
+    slots are laid out last, so no task holds or shuffles the empty ones.
+    """
+    if daily.isStreaming:
+        return _streamed_slots(daily, keys, metrics)
+    day = F.col("activity_date")
+    entry = F.when(day.isNotNull(), F.struct(F.dayofmonth(day), "_sums"))
+
+    def laid_out(metric: str) -> Column:
+        numbers = F.lit(list(range(1, MAX_SLOTS + 1)))
+        slots = F.transform(numbers, lambda n: F.try_element_at("_days", n)[metric])
+        return F.struct(F.lit(metric).alias("metric_name"), slots.alias("metrics_array"))
+
+    return (
+        daily.groupBy(*keys, day)
+        .agg(F.struct(*(F.sum(m).alias(m) for m in metrics)).alias("_sums"))
+        .groupBy(*keys, F.trunc(day, "month").alias("month_start"))
+        .agg(F.map_from_entries(F.collect_list(entry)).alias("_days"))
+        .select(*keys, "month_start", F.inline(F.array(*map(laid_out, metrics))))
+    )
+
+
+def _streamed_slots(daily: DataFrame, keys: Sequence[str], metrics: Sequence[str]) -> DataFrame:
+    """The same arrays from the single aggregation that a stream in update mode allows."""
     day = F.col("activity_date")
     named = [F.struct(F.lit(m).alias("metric_name"), F.col(m).alias("_value")) for m in metrics]
     return (

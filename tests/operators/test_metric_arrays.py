@@ -14,7 +14,7 @@ from tallyfold.operators.metric_arrays import (
 )
 from tallyfold.runtime.scratch import cut_lineage
 from tests.builders import frame, jan
-from tests.compare import rows_of
+from tests.compare import executed_plan, rows_of
 
 ARRAYS = "user INT, month_start DATE, metric_name STRING, metrics_array ARRAY<INT>"
 DAILY = "user INT, activity_date DATE, hits BIGINT"
@@ -96,3 +96,15 @@ def test_a_trailing_sum_reaches_only_into_the_month_just_before(spark):
     table = frame(spark, ARRAYS, [(1, month, "hits", values) for month, values in months.items()])
     series = rows_of(rolling_metric_arrays(table, USER, 3), "month_start", "rolling_3")
     assert [values[:3] for _, values in series] == [[1, 2, 3], [2, 1, 0], [2, 4, 6]]
+
+
+def test_a_backfill_holds_one_sum_per_metric_and_none_for_empty_slots(spark, configure):
+    configure("spark.sql.debug.maxToStringFields", 1000)
+    rows = [(1, jan(1), 2, None), (1, jan(1), 3, None), (1, jan(31), None, 4)]
+    daily = frame(spark, f"{DAILY}, sales INT", rows)
+    arrays = metric_array_backfill(daily, USER, ["hits", "sales"])
+    assert executed_plan(arrays).count("partial_sum(") == 2
+    assert rows_of(arrays, "metric_name", "metrics_array") == [
+        ("hits", [5] + [0] * 30),
+        ("sales", [0] * 30 + [4]),
+    ]
