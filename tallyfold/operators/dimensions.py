@@ -3,6 +3,9 @@
 Periods are consecutive integers. The input has at most one distinct observation per entity and
 period. Copies collapse inside each task before the shuffle, so an entity's group is bounded by
 the number of periods however often its rows repeat.
+
+Snapshots of many periods are far larger than their observations. The operators that build them
+count them as soon as they are called, and deal the entities of a large result over more tasks.
 """
 
 from collections.abc import Sequence
@@ -15,6 +18,7 @@ from tallyfold.functions.dates import within
 from tallyfold.functions.keys import all_filled
 from tallyfold.functions.tiers import Tiers
 from tallyfold.operators.merge import pair_rows
+from tallyfold.runtime.sizing import partition_for
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -72,13 +76,18 @@ def dimension_step(
 def dimension_backfill(
     observed: DataFrame, dim: Dimension, start: int, end: int, final_only: bool = False
 ) -> DataFrame:
-    """What stepping from an empty table through `start` to `end` gives, in one shuffle.
+    """What stepping from an empty table through `start` to `end` gives, all at once.
 
     The state after each observation is worked out once and repeated until the next one.
     """
     in_order = Window.partitionBy(*dim.keys).orderBy(dim.period)
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    states = _observations(observed, dim, start, end).select(
+    observations = _observations(observed, dim, start, end)
+    if not final_only:
+        in_range = observed.where(F.col(dim.period).between(start, end))
+        row_count = period_spine(in_range, dim, start, end).count()
+        observations = partition_for(observations, dim.keys, row_count)
+    states = observations.select(
         *dim.keys,
         *(F.last(name, ignorenulls=True).over(so_far).alias(name) for name in dim.attributes),
         F.collect_list(_entry(dim)).over(so_far).alias(dim.history),
@@ -101,7 +110,10 @@ def dimension_snapshots(
     Unlike in `dimension_backfill`, an entity that was seen before `start` is present from `start`
     on, with an empty history until it is observed again.
     """
-    snapshots = _spread(_whole_lives(observed, dim, start), dim, end if final_only else start, end)
+    lives = _whole_lives(observed, dim, start)
+    if not final_only:
+        lives = partition_for(lives, dim.keys, period_spine(observed, dim, start, end).count())
+    snapshots = _spread(lives, dim, end if final_only else start, end)
     return _describe(_cut_history(snapshots, dim), dim)
 
 

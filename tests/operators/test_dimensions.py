@@ -1,6 +1,7 @@
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyfold.functions.tiers import Tiers
 from tallyfold.operators.dimensions import (
@@ -16,6 +17,7 @@ from tallyfold.operators.dimensions import (
     static_attributes,
     unnest_history,
 )
+from tallyfold.runtime import sizing
 from tallyfold.runtime.scratch import cut_lineage
 from tests.builders import frame
 from tests.compare import rows_of
@@ -94,3 +96,19 @@ def test_a_first_value_of_zero_divides_by_one(observed):
     last = dimension_backfill(observed, DIM, 1996, 1999, final_only=True)
     ratios = rows_of(first_vs_latest(last, DIM, "pts"), "name", "ratio")
     assert ratios == [("Ana", 0.5), ("Bo", 8.0), ("Cy", 1.0)]
+
+
+@pytest.mark.parametrize("build", [dimension_snapshots, dimension_backfill])
+@pytest.mark.parametrize("partitions", [2, 10])
+def test_tasks_follow_the_number_of_snapshots(spark, configure, monkeypatch, build, partitions):
+    configure("spark.sql.shuffle.partitions", partitions)
+    observed = spark.range(500).selectExpr(
+        "string(id) AS name", "2001 AS year", "1 AS gp", "id / 10 AS pts", "'6-1' AS height"
+    )
+    expected = rows_of(build(observed, DIM, 2001, 2010))
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 500)
+    snapshots = build(observed, DIM, 2001, 2010)
+    assert rows_of(snapshots) == expected
+    per_task = snapshots.groupBy(F.spark_partition_id()).count().collect()
+    assert max(size for _, size in per_task) < 1000
