@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfold.operators.facts import dedup_first, enrich_details
-from tallyfold.operators.joins import null_safe_join
-from tallyfold.operators.quality import tag_key_problems
+from tallyfold.operators.joins import broadcast_if_few, null_safe_join
+from tallyfold.operators.quality import key_violations, tag_key_problems
 from tallyfold.operators.selection import periods_in
 from tallyfold.plans.games.facts import as_facts, first_headers
 from tallyfold.plans.games.model import (
@@ -41,7 +41,8 @@ class LiveGameFacts(LiveEntityTable):
     A new line can beat a stored version or collide with another game on its day. So the best
     version of every line is kept in a table of its own, and only the fact keys that a batch touches
     are derived from it again. A fact that a collision removes is stored once more as `withdrawn`.
-    `games` is a fixed table of headers.
+    Rivals and collisions are found from keys alone, so a line that has neither is written without
+    being shuffled again. `games` is a fixed table of headers.
     """
 
     source = GAME_DETAILS
@@ -60,28 +61,43 @@ class LiveGameFacts(LiveEntityTable):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         """Merge one batch into the three tables. Repeating it after a stop between them is safe."""
-        with Interim(self.warehouse.spark) as interim:
-            best = interim.hold(dedup_first(batch, LINE))
-            arrived = enrich_details(best, self.headers, GAME, _HEADER_COLUMNS)
-            self.lines.put(dedup_first(self._rivals(arrived).unionByName(arrived), LINE), batch_id)
-        facts = tag_key_problems(as_facts(self.lines.table.snapshot(batch_id)), FACT_KEY)
-        problem = F.col("problem")
-        self.rejects.put(facts.where(problem.isNotNull()), batch_id)
-        keyed = facts.where(~problem.eqNullSafe("null_key")).dropDuplicates(list(FACT_KEY))
-        self.log.put(keyed.withColumn("withdrawn", problem.isNotNull()), batch_id)
+        self._store_lines(batch, batch_id)
+        self._store_facts(as_facts(self.lines.table.snapshot(batch_id)), batch_id)
 
     def read(self) -> DataFrame:
         """The facts that stand."""
         return super().read().where(~F.col("withdrawn")).drop("withdrawn")
 
-    def _rivals(self, arrived: DataFrame) -> DataFrame:
-        """The stored versions of all lines that have the fact key of one that has arrived."""
+    def _store_lines(self, batch: DataFrame, batch_id: int) -> None:
+        """Store the best version of every line that has the fact key of one that has arrived."""
         if not self.lines.table.exists():
             self.lines.table.create()
-        same_days = F.col("game_date_est").isin(periods_in(arrived, "game_date_est"))
-        stored = self.lines.table.read().where(same_days).drop("batch")
-        keys = arrived.select(*_FACT_KEY_OF_LINE).distinct()
-        return null_safe_join(stored, keys, _FACT_KEY_OF_LINE, "left_semi")
+        spark, key = self.warehouse.spark, _FACT_KEY_OF_LINE
+        with Interim(spark) as held_lines, Interim(spark) as held_keys:
+            best = dedup_first(batch, LINE)
+            arrived = held_lines.hold(enrich_details(best, self.headers, GAME, _HEADER_COLUMNS))
+            same_days = F.col("game_date_est").isin(periods_in(arrived, "game_date_est"))
+            stored = self.lines.table.read().where(same_days).drop("batch")
+            new_keys = arrived.select(*key).distinct().hint("merge")
+            in_both = null_safe_join(stored.select(*key), new_keys, key, "left_semi")
+            contested = broadcast_if_few(held_keys.hold(in_both.distinct()))
+            rivals = null_safe_join(stored.unionByName(arrived), contested, key, "left_semi")
+            unrivalled = null_safe_join(arrived, contested, key, "left_anti")
+            self.lines.put(unrivalled.unionByName(dedup_first(rivals, LINE)), batch_id)
+
+    def _store_facts(self, facts: DataFrame, batch_id: int) -> None:
+        """Store the facts of one batch's lines, and reject those that break the key."""
+        with Interim(self.warehouse.spark) as held_keys:
+            violations = key_violations(facts, FACT_KEY).select(*FACT_KEY)
+            broken = broadcast_if_few(held_keys.hold(violations))
+            rejected = null_safe_join(facts, broken, FACT_KEY, "left_semi")
+            self.rejects.put(tag_key_problems(rejected, FACT_KEY), batch_id)
+
+            shared = self.rejects.table.snapshot(batch_id).where("problem = 'duplicate_key'")
+            withdrawn = shared.dropDuplicates(list(FACT_KEY)).withColumn("withdrawn", F.lit(True))
+            sound = null_safe_join(facts, broken, FACT_KEY, "left_anti")
+            standing = sound.withColumn("withdrawn", F.lit(False))
+            self.log.put(standing.union(withdrawn.select(*standing.columns)), batch_id)
 
 
 def stream_game_fact(

@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from tallyfold.sources.raw import GAMES, SITE_EVENTS
 from tallyfold.sources.warehouse import Warehouse
+from tallyfold.streaming import games as live_games
 from tallyfold.streaming.activity import (
     LiveBitmaps,
     LiveDatelists,
@@ -162,3 +163,33 @@ def test_a_source_folder_is_followed_without_a_copy(spark, sources, warehouse, t
         lists = stream_user_datelist(spark, str(tmp_path / "raw"), warehouse.path)
     assert rows_of(lists) == [(1, [jan(5), jan(2)], jan(5))]
     assert not list(Path(warehouse.path).glob("*/inbox/**/*.parquet"))
+
+
+def test_only_contested_lines_are_shuffled_a_second_time(spark, sources, warehouse, monkeypatch):
+    games = sources(games=[game(1, "2022-01-01"), game(2, "2022-01-01")])
+    live = LiveGameFacts(warehouse, GAMES.read(spark, games))
+    first = [line(1, 10, player, pts=9) for player in [None, *range(20)]]
+    second = [line(1, 10, player, pts=3) for player in [None, *range(19, 40)]] + [line(2, 10, 0)]
+    live.store(live.source.read(spark, sources(game_details=first)), 0)
+
+    shuffled = []
+
+    def counting(operator):
+        def counted(rows, keys):
+            shuffled.append(rows.count())
+            return operator(rows, keys)
+
+        return counted
+
+    for name in ("dedup_first", "tag_key_problems"):
+        monkeypatch.setattr(live_games, name, counting(getattr(live_games, name)))
+    live.store(live.source.read(spark, sources(game_details=second)), 1)
+    assert shuffled == [len(second), 6, 3]
+    assert rows_of(live.read(), "dim_player_id", "m_pts") == [
+        (player, 9 if player < 19 else 3) for player in range(1, 40)
+    ]
+    assert rows_of(live.rejects.read(), "dim_player_id", "m_pts", "problem") == [
+        (0, 9, "duplicate_key"),
+        (0, None, "duplicate_key"),
+        (None, 3, "null_key"),
+    ]
